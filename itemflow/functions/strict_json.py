@@ -35,11 +35,6 @@ def with_parsed_json(rows: DataFrame, text: str, name: str, shape: str) -> DataF
     )
 
 
-def json_type(value: Column) -> Column:
-    """The outer type of a variant, such as 'STRING', 'OBJECT', 'ARRAY' or 'VOID' for JSON null."""
-    return F.substring_index(F.schema_of_variant(value), "<", 1)
-
-
 def is_json_string(value: Column) -> Column:
     """Whether a variant is present and a string; never null."""
     return F.schema_of_variant(value).eqNullSafe("STRING")

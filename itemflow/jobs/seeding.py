@@ -75,14 +75,14 @@ def load_seeds_resumably(
     ``ledger``, one row per file, which it returns.
     """
     log = BatchLog(spark, subfolder(out_dir, "entries"), ENTRY_SCHEMA, split_by="outcome")
-    run_no = log.next_number()
+    run_no = log.last_number() + 1
     pending = read_seed_files(spark, seeds_path, seed_format).join(
         log.read().select("file_path").distinct(), "file_path", "left_anti"
     )
     if share < 1:
-        log.append(run_no, seed_entries(pending.sample(float(share), seed=run_no)))
+        log.write(run_no, seed_entries(pending.sample(float(share), seed=run_no)))
         return None
-    log.append(run_no, seed_entries(pending))
+    log.write(run_no, seed_entries(pending))
 
     entries = log.read()
     survivors = latest(accepted_entries(entries), ["table_name", "item_id"], ENTRY_ORDER)

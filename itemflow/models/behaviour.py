@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions.status import FAULT, UNDETERMINED
-from itemflow.plans.materialize import saved
+from itemflow.plans.materialize import checkpointed, saved
 from itemflow.plans.measures import previous
 from itemflow.reports.timeline import ARRIVAL_ORDER, stored_item_updates
 
@@ -42,12 +42,13 @@ def cluster_behaviour(items: DataFrame, updates: DataFrame, clusters: int = 4) -
     points, weighted by their items. Clusters are numbered from the least to the most often faulty.
     """
     shares = saved(behaviour_shares(items, updates), "shares")
-    if shares.isEmpty():
+    points = checkpointed(shares.groupBy(*SHARES).agg(F.count("*").alias("items")).sortWithinPartitions(*SHARES))
+    if len(points.take(2)) < 2:
         return shares.withColumn("cluster_no", F.lit(0))
 
     assembly = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    points = assembly.transform(shares.groupBy(*SHARES).agg(F.count("*").alias("items")).sortWithinPartitions(*SHARES))
-    model = KMeans(k=clusters, weightCol="items", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED).fit(points)
+    k_means = KMeans(k=clusters, weightCol="items", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED)
+    model = k_means.fit(assembly.transform(points))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(assembly.transform(shares)).select(

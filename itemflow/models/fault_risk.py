@@ -7,9 +7,9 @@ of its image address, which give its site and camera. Nothing is fetched.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +21,12 @@ from itemflow.plans.measures import previous
 from itemflow.plans.positions import with_position
 from itemflow.reports.timeline import CLOCK_ORDER
 
-# Hashing bounds the model, whatever the number of different words.
-HASHED_FEATURES = 1 << 14
+# The commonest words become the features, which bounds the model whatever the size of the table.
+VOCABULARY_SIZE = 256
 # The precision of the Gaussian prior on each weight; it keeps rare words from mattering much.
 PRIOR_PRECISION = 10.0
-MAX_ITERATIONS = 40
-TOLERANCE = 1e-4
+# Newton's method settles to this in a handful of passes, where gradient methods need dozens.
+TOLERANCE = 1e-3
 CHANCE_DIGITS = 6
 
 
@@ -41,22 +41,30 @@ def _description(*facts: Column) -> Column:
     return F.array_distinct(F.concat(tagged("name:", words), tagged("image:", folders), F.array(*facts)))
 
 
+def _vocabulary(examples: DataFrame) -> list[str]:
+    counts = examples.select(F.explode("description").alias("word")).groupBy("word").count()
+    return [word for word, _ in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+
+
 def _with_fault_chance(examples: DataFrame, cases: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
     """Learn ``is_fault`` from ``description`` and ``numbers``; without both outcomes the chance is 0.5."""
-    example_count, fault_count = examples.agg(F.count("*"), F.count_if("is_fault")).first()
-    if fault_count in (0, example_count):
-        return cases.withColumn("fault_chance", F.lit(0.5))
-
-    hashing = HashingTF(inputCol="description", outputCol="hashed", numFeatures=HASHED_FEATURES, binary=True)
-    assembly = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
-    regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / example_count, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-    )
-    labelled = examples.withColumn("label", F.col("is_fault").cast("double"))
-    model = regression.fit(assembly.transform(hashing.transform(labelled)))
-    # Tasks add up gradients in any order. Dropping the last digits keeps that noise out of rankings.
-    chance = F.round(vector_to_array(F.col("probability"))[1], CHANCE_DIGITS)
-    return model.transform(assembly.transform(hashing.transform(cases))).select(*cases.columns, chance.alias("fault_chance"))
+    examples = examples.select(F.col("is_fault").cast("double").alias("label"), "description", *numbers).persist()
+    try:
+        example_count, fault_count = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+        if fault_count in (0, example_count):
+            return cases.withColumn("fault_chance", F.lit(0.5))
+        # MLlib takes no empty vocabulary; the empty word, which no description has, stands in for one.
+        words = CountVectorizerModel.from_vocabulary(_vocabulary(examples) or [""], "description", "words")
+        features = PipelineModel([words, VectorAssembler(inputCols=["words", *numbers], outputCol="features")])
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=PRIOR_PRECISION / example_count, tol=TOLERANCE
+        )
+        model = regression.fit(features.transform(examples))
+    finally:
+        examples.unpersist()
+    # Tasks add up their sums in any order. Dropping the last digits keeps that noise out of rankings.
+    chance = F.round("prediction", CHANCE_DIGITS)
+    return model.transform(features.transform(cases)).select(*cases.columns, chance.alias("fault_chance"))
 
 
 def triage_undetermined(items: DataFrame) -> DataFrame:

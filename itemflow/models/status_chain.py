@@ -5,9 +5,7 @@ row by row: the class left, then the class entered.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import product
-from operator import add, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,27 +18,36 @@ from itemflow.plans.positions import with_position
 from itemflow.reports.timeline import ARRIVAL_ORDER, stored_item_updates
 
 CLASSES = len(STATUS_CLASSES)
-MOVE_KINDS = range(CLASSES * CLASSES)
 # A name's chances lean on those of all items with the weight of this many moves.
 PRIOR_MOVES = 20
 SCORE_DIGITS = 6
 
 
+def _per_kind(template: str) -> Column:
+    """An array of one SQL expression for each kind of move."""
+    return F.expr(f"array({', '.join(template.format(kind=kind) for kind in range(CLASSES * CLASSES))})")
+
+
+def _summed_moves() -> Column:
+    return _per_kind("sum(moves[{kind}])")
+
+
+def _leaving(moves: str, left: int | str) -> str:
+    """SQL for the number of moves out of one class."""
+    return "(" + " + ".join(f"{moves}[{left} * {CLASSES} + {entered}]" for entered in range(CLASSES)) + ")"
+
+
 def _item_moves(items: DataFrame, updates: DataFrame) -> DataFrame:
     class_no = F.coalesce(status_code(F.col("status")), F.lit(CLASSES)) - 1
-    kind = F.col("before.class_no") * CLASSES + F.col("class_no")
+    moves = _per_kind(f"sum(int(before.class_no * {CLASSES} + class_no = {{kind}}))")
     return (
         stored_item_updates(items, updates.select("seq", "item_id", class_no.alias("class_no")), ARRIVAL_ORDER, ["name"])
         .scan(before=previous("class_no"))
         .where(F.col("before").isNotNull())
-        .aggregate(F.array(*(F.count_if(kind == number) for number in MOVE_KINDS)).alias("moves"), by=["name"])
+        .aggregate(F.count("*").alias("move_count"), moves.alias("moves"), by=["name"])
     )
 
 
-def _summed_moves() -> Column:
-    return F.array(*(F.sum(F.col("moves")[kind]) for kind in MOVE_KINDS))
-
-
 def _trees_into(root: int) -> Iterator[dict[int, int]]:
     """Every choice of one move out of each other class by which all of them lead to ``root``."""
     others = [number for number in range(CLASSES) if number != root]
@@ -53,6 +60,19 @@ def _trees_into(root: int) -> Iterator[dict[int, int]]:
             yield step
 
 
+def _tree_weight(root: int) -> str:
+    """SQL for a number proportional to the long-run share of a class.
+
+    A tree's chance is the product of its counts over the totals of all classes but the root.
+    Multiplying every weight by all four totals leaves just the root's, as a factor.
+    """
+    products = (
+        " * ".join(f"(moves[{left * CLASSES + entered}] + 1D)" for left, entered in tree.items())
+        for tree in _trees_into(root)
+    )
+    return f"({_leaving('moves', root)} + {CLASSES}) * ({' + '.join(products)})"
+
+
 def long_run_status_mix(items: DataFrame, updates: DataFrame) -> DataFrame:
     """Per name, the mix of status classes that one more move would leave unchanged.
 
@@ -60,47 +80,32 @@ def long_run_status_mix(items: DataFrame, updates: DataFrame) -> DataFrame:
     tree theorem a class's share is proportional to the summed chances of the trees that lead into
     it. That is exact without iterating, and adds only positive terms.
     """
-
-    def chances_out_of(left: int) -> Column:
-        counts = [F.col("moves")[left * CLASSES + entered] + 1 for entered in range(CLASSES)]
-        leaving = reduce(add, counts)
-        return F.array(*(count / leaving for count in counts))
-
-    chance = {(left, entered): F.col("chances")[left][entered] for left, entered in product(range(CLASSES), repeat=2)}
-    weights = [
-        reduce(add, (reduce(mul, (chance[move] for move in tree.items())) for tree in _trees_into(root)))
-        for root in range(CLASSES)
-    ]
-    all_weights = reduce(add, (F.col("weights")[number] for number in range(CLASSES)))
+    weights = F.expr(f"array({', '.join(map(_tree_weight, range(CLASSES)))})")
     return (
         _item_moves(items, updates)
         .groupBy("name")
-        .agg(_summed_moves().alias("moves"))
-        .withColumn("chances", F.array(*(chances_out_of(left) for left in range(CLASSES))))
-        .select("name", _move_count().alias("move_count"), F.array(*weights).alias("weights"))
-        .select("*", F.posexplode(F.lit(list(STATUS_CLASSES))).alias("class_no", "status_class"))
-        .select("name", "status_class", "move_count", (F.get("weights", "class_no") / all_weights).alias("long_run_share"))
+        .agg(F.sum("move_count").alias("move_count"), _summed_moves().alias("moves"))
+        .withColumn("weights", weights)
+        .withColumn("all_weights", F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(STATUS_CLASSES)), "weights")).alias("status_class", "weight"))
+        .select("name", "status_class", "move_count", (F.col("weight") / F.col("all_weights")).alias("long_run_share"))
     )
 
 
-def _move_count() -> Column:
-    return reduce(add, (F.col("moves")[kind] for kind in MOVE_KINDS))
-
+def _expected_moves() -> Column:
+    """For each kind of move, how often an item would make it if it left each class as its peers do."""
+    left = f"int(kind / {CLASSES})"
+    own, of_name, of_all = (_leaving(moves, left) for moves in ("moves", "name_moves", "all_moves"))
+    overall_chance = f"(all_moves[kind] + 1) / ({of_all} + {CLASSES})"
+    peer_chance = f"(name_moves[kind] - observed + {PRIOR_MOVES} * {overall_chance}) / ({of_name} - {own} + {PRIOR_MOVES})"
+    return F.expr(f"transform(moves, (observed, kind) -> {own} * {peer_chance})")
 
-def _departure(observed: Column, kind: Column) -> Column:
-    """One kind of move's term of the G statistic, with what was observed and expected."""
 
-    def leaving(moves: str) -> Column:
-        return reduce(add, (F.get(moves, kind - kind % CLASSES + entered) for entered in range(CLASSES)))
-
-    overall_chance = (F.get("all_moves", kind) + 1) / (leaving("all_moves") + CLASSES)
-    peer_moves, peers_leaving = F.get("name_moves", kind) - observed, leaving("name_moves") - leaving("moves")
-    expected = leaving("moves") * (peer_moves + PRIOR_MOVES * overall_chance) / (peers_leaving + PRIOR_MOVES)
+def _term(observed: Column, kind: Column) -> Column:
+    """One kind of move's term of the G statistic, or null if the item never made it."""
+    expected = F.get("expected", kind)
     term = 2 * observed * F.log(observed / expected)
-    return F.when(
-        observed > 0,
-        F.struct(term.alias("term"), kind.alias("kind"), observed.alias("observed"), expected.alias("expected")),
-    )
+    return F.when(observed > 0, F.struct(term.alias("term"), kind.alias("kind")))
 
 
 def unusual_histories(items: DataFrame, updates: DataFrame) -> DataFrame:
@@ -117,22 +122,23 @@ def unusual_histories(items: DataFrame, updates: DataFrame) -> DataFrame:
     per_name = moves.groupBy("peer_group").agg(_summed_moves().alias("name_moves"))
 
     score = F.aggregate("terms", F.lit(0.0), lambda so_far, move: so_far + move["term"])
-    worst, names = F.array_max("terms"), F.lit(list(STATUS_CLASSES))
+    worst, names = F.array_max("terms")["kind"], F.lit(list(STATUS_CLASSES))
     scored = (
         KeyedLog.of(moves, "peer_group", ["item_id"])
         .join(per_name, "inner")
         .rows()
         .withColumn("all_moves", moves.agg(_summed_moves()).scalar())
-        .withColumn("terms", F.array_compact(F.transform("moves", _departure)))
+        .withColumn("expected", _expected_moves())
+        .withColumn("terms", F.array_compact(F.transform("moves", _term)))
         .select(
             "item_id",
             "name",
-            _move_count().alias("move_count"),
+            "move_count",
             F.round(score, SCORE_DIGITS).alias("departure"),
-            F.get(names, (worst["kind"] / CLASSES).cast("int")).alias("from_class"),
-            F.get(names, worst["kind"] % CLASSES).alias("to_class"),
-            worst["observed"].alias("observed_moves"),
-            worst["expected"].alias("expected_moves"),
+            F.get(names, (worst / CLASSES).cast("int")).alias("from_class"),
+            F.get(names, worst % CLASSES).alias("to_class"),
+            F.get("moves", worst).alias("observed_moves"),
+            F.get("expected", worst).alias("expected_moves"),
         )
     )
     return with_position(scored, [F.desc("departure"), F.asc("item_id")], "review_position")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.functions.strict_json import computed_once, json_type, with_parsed_json
+from itemflow.functions.strict_json import computed_once, with_parsed_json
 from itemflow.schemas import ITEM_COLUMNS
 
 VALID = "valid"
@@ -58,29 +58,37 @@ def project_items(records: DataFrame) -> Checked:
     return Checked(records.where(is_complete()).select(*ITEM_COLUMNS), check_records(records.where(~is_complete())))
 
 
-def _field_fault(field: str, required: bool) -> Column:
-    kind = F.col("_types")[field]
-    fault = F.when(kind == "VOID", f"{field}:null").when(kind.isin("OBJECT", "ARRAY"), f"{field}:type")
-    return fault.when(kind.isNull(), f"{field}:missing") if required else fault
+def _field_type(field: str) -> str:
+    return f"substring_index(schema_of_variant(_members.{field}), '<', 1) AS {field}"
 
 
-def _field_text(field: str) -> Column:
+def _field_fault(field: str, required: bool) -> str:
+    return f"""
+        CASE WHEN _types.{field} IS NULL AND {required} THEN '{field}:missing'
+             WHEN _types.{field} = 'VOID' THEN '{field}:null'
+             WHEN _types.{field} IN ('OBJECT', 'ARRAY') THEN '{field}:type' END
+    """
+
+
+def _field_text(field: str) -> str:
     # A variant keeps an integer of more than 38 digits as a double, so those are read from the body.
-    return F.when(F.col("_types")[field] == "DOUBLE", F.get_json_object("body", f"$.{field}")).otherwise(
-        F.col("_members")[field].cast("string")
-    )
+    return f"""
+        CASE WHEN size(errors) > 0 THEN NULL
+             WHEN _types.{field} = 'DOUBLE' THEN get_json_object(body, '$.{field}')
+             ELSE CAST(_members.{field} AS string) END AS {field}
+    """
 
 
 def _check_bodies(requests: DataFrame, fields: Sequence[str], optional: Collection[str] = ()) -> DataFrame:
-    shape = "struct<" + ", ".join(f"{field}: variant" for field in fields) + ">"
-    types = F.struct(*(json_type(F.col("_members")[field]).alias(field) for field in fields))
-    faults = F.array_compact(F.array(*(_field_fault(field, field not in optional) for field in fields)))
-    errors = F.when(F.col("_members").isNull(), F.array(F.lit("body:malformed"))).otherwise(faults)
+    members = ", ".join(f"{field}: variant" for field in fields)
+    types = ", ".join(map(_field_type, fields))
+    faults = ", ".join(_field_fault(field, field not in optional) for field in fields)
+    errors = f"if(_members IS NULL, array('body:malformed'), array_compact(array({faults})))"
     return (
-        with_parsed_json(requests, "body", "_members", shape)
-        .withColumn("_types", computed_once(types))
-        .withColumn("errors", computed_once(errors))
-        .select(*requests.columns, *(F.when(is_valid(), _field_text(field)).alias(field) for field in fields), "errors")
+        with_parsed_json(requests, "body", "_members", f"struct<{members}>")
+        .withColumn("_types", computed_once(F.expr(f"struct({types})")))
+        .withColumn("errors", computed_once(F.expr(errors)))
+        .select(*requests.columns, *(F.expr(_field_text(field)) for field in fields), "errors")
     )
 
 

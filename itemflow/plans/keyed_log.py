@@ -19,6 +19,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from itemflow.plans.measures import Measure
 from itemflow.plans.slices import sample_for_cuts, slice_rows, with_slice
 
+# However large its share, a key with fewer rows than this is no burden to one task.
+MIN_HOT_ROWS_SETTING = "spark.itemflow.minHotKeyRows"
+MIN_HOT_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class _HotKeys:
@@ -31,7 +35,7 @@ class _HotKeys:
 
 def _find_hot_keys(rows: DataFrame, key: str, order: Sequence[str], size: int) -> _HotKeys | None:
     spark = rows.sparkSession
-    rows_per_slice = slice_rows(spark, size)
+    rows_per_slice = max(slice_rows(spark, size), int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))))
     if size <= rows_per_slice:
         return None
     places = rows.select(F.col(key).alias("_hot_key"), F.struct(*order).alias("_place"))

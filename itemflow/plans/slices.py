@@ -1,30 +1,34 @@
 """Cutting a long ordered sequence into slices that separate tasks can work through."""
 
+import json
 import math
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MIN_SLICE_ROWS_SETTING = "spark.itemflow.minSliceRows"
-MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 32
 SAMPLE_SEED = 20_240_101
 
+_LOWEST = -(2**63)
 
-def slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """How many rows a slice should hold.
 
-    It is a fraction of a shuffle partition, so that slices even out among the partitions, and never
-    so few that there would be more than ``MAX_SLICES``. That bounds everything collected or
-    broadcast about slices, whatever the size of the data.
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices to cut a whole log.
+
+    There are several per shuffle partition, so that they even out, and never more than
+    ``MAX_SLICES``. That bounds everything collected or broadcast about slices, whatever the size
+    of the data.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    floor = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(floor, math.ceil(total_rows / slices))
+    return min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+
+
+def slice_rows(spark: SparkSession, total_rows: int) -> int:
+    """How many rows a slice of a log of this size holds."""
+    return max(1, math.ceil(total_rows / slice_count(spark)))
 
 
 def sample_for_cuts(rows: DataFrame, rows_per_slice: int) -> tuple[DataFrame, int]:
@@ -49,10 +53,9 @@ def with_slice(rows: DataFrame, place: Column, cuts: Column, most_cuts: int) ->
     return rows
 
 
-def _bigint_array(values: list[int | None]) -> Column:
+def _bigint_array(values: Iterable[int]) -> Column:
     # One literal that Catalyst folds into an array, rather than one JVM call per element.
-    text = ",".join("null" if value is None else str(value) for value in values)
-    return F.from_json(F.lit(f"[{text}]"), "array<bigint>")
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
 def with_running_max(log: DataFrame, order: str, value: str, name: str) -> DataFrame:
@@ -65,15 +68,11 @@ def with_running_max(log: DataFrame, order: str, value: str, name: str) -> DataF
     cuts = sorted(set(sorted(sample.toArrow()[order].to_pylist())[stride::stride]))
     sliced = with_slice(log, F.col(order), _bigint_array(cuts), max(len(cuts), 1))
     peaks = dict(sliced.groupBy("_slice").agg(F.max(value)).collect())
-    inherited = accumulate(
-        (peaks.get(number) for number in range(len(cuts))),
-        lambda *pair: max((peak for peak in pair if peak is not None), default=None),
-        initial=None,
-    )
+    inherited = accumulate((peaks.get(number, _LOWEST) for number in range(len(cuts))), max, initial=_LOWEST)
     so_far = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.groupBy("_slice", *log.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn(name, F.greatest(F.max(value).over(so_far), F.get(_bigint_array(list(inherited)), "_slice")))
+        .withColumn(name, F.greatest(F.max(value).over(so_far), F.get(_bigint_array(inherited), "_slice")))
         .drop("_slice")
     )

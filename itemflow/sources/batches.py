@@ -25,54 +25,62 @@ class BatchLog:
         self.split_by = split_by
         self._schema = StructType.fromDDL(f"{schema}, batch bigint, attempt string")
         self.columns = self._schema.names[:-2]
+        # A finished batch never changes, so the file system is asked about it only once.
+        self._folders: dict[int, str] = {}
 
-    def append(self, number: int, rows: DataFrame) -> DataFrame:
-        """Write a batch unless it is finished already, and return it as written."""
-        folder = write_once(
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Write a batch unless it is finished already."""
+        self._folders[number] = write_once(
             self.spark,
             subfolder(self.path, f"batch={number}"),
-            lambda attempt: rows.select(*self.columns).write.parquet(attempt, partitionBy=self.split_by),
+            lambda attempt: rows.selectExpr(*self.columns).write.parquet(attempt, partitionBy=self.split_by),
         )
-        return self._scan([folder]).select(*self.columns)
 
-    def read(self, before: int | None = None, after: int = -1, numbered: bool = False) -> DataFrame:
-        """The rows of the finished batches strictly between two numbers; ``numbered`` adds their ``batch``."""
-        rows = self._scan([folder for _, folder in self._finished(before, after)])
-        return rows.select(*self.columns, *(["batch"] if numbered else []))
+    def append(self, number: int, rows: DataFrame) -> DataFrame:
+        """:meth:`write` a batch and return it as written, for later steps to build on."""
+        self.write(number, rows)
+        return self.batch(number)
+
+    def numbers(self, before: int | None = None, after: int = -1) -> Iterator[int]:
+        """The numbers of the finished batches strictly between two numbers, newest first."""
+        names = (name.partition("batch=") for name in child_names(self.spark, self.path))
+        for number in sorted((int(digits) for _, found, digits in names if found), reverse=True):
+            if number > after and (before is None or number < before) and self._folder(number):
+                yield number
 
     def last_number(self, before: int | None = None) -> int:
         """The number of the newest finished batch, or -1."""
-        return next((number for number, _ in self._finished(before)), -1)
+        return next(self.numbers(before), -1)
 
-    def next_number(self) -> int:
-        """The number after that of the newest finished batch."""
-        return self.last_number() + 1
+    def read(self, before: int | None = None, after: int = -1, numbered: bool = False) -> DataFrame:
+        """The rows of the batches that :meth:`numbers` gives; ``numbered`` adds each row's ``batch``."""
+        return self._scan([self._folder(number) for number in self.numbers(before, after)], numbered)
 
-    def last(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest finished batch alone."""
-        number = self.last_number(before)
-        return self.read(before=number + 1, after=number - 1)
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one batch; none if it is not finished."""
+        folder = self._folder(number)
+        return self._scan([folder] if folder else [])
 
-    def _finished(self, before: int | None, after: int = -1) -> Iterator[tuple[int, str]]:
-        names = (name.partition("batch=") for name in child_names(self.spark, self.path))
-        for number in sorted((int(digits) for _, found, digits in names if found), reverse=True):
-            if number > after and (before is None or number < before):
-                if folder := finished_attempt(self.spark, subfolder(self.path, f"batch={number}")):
-                    yield number, folder
+    def _folder(self, number: int) -> str | None:
+        if number not in self._folders:
+            if folder := finished_attempt(self.spark, subfolder(self.path, f"batch={number}")):
+                self._folders[number] = folder
+        return self._folders.get(number)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
-        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
+    def _scan(self, folders: list[str], numbered: bool = False) -> DataFrame:
+        if folders:
+            rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
+        else:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
+            rows = self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return rows.selectExpr(*self.columns, *(["batch"] if numbered else []))
 
 
 class KeyedTable:
     """A table with one row per key, of which every batch publishes a new version.
 
-    A batch writes only the rows it changed, so its cost follows its own size and not the table's.
-    Readers lay those changes over the last snapshot, and every so many batches a new snapshot keeps
-    that work small.
+    A batch writes only the rows it changed, not the table. Readers lay those changes over the last
+    snapshot, and every so many batches a new snapshot keeps that work small.
     """
 
     def __init__(
@@ -90,28 +98,33 @@ class KeyedTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows`` version 0, unless there is one already."""
-        self._snapshots.append(0, rows)
+        self._snapshots.write(0, rows)
 
     def version(self) -> int:
         """The newest finished version."""
         return max(self._changes.last_number(), 0)
 
-    def publish(self, version: int, upserts: DataFrame, removals: DataFrame | None = None) -> DataFrame:
-        """Remove the keys of ``removals``, then put ``upserts``; returns the upserts as written."""
+    def publish(self, version: int, upserts: DataFrame, removals: DataFrame | None = None) -> None:
+        """Remove the keys of ``removals``, then put ``upserts``, as one new version."""
         changes = upserts.withColumn("is_live", F.lit(True))
         if removals is not None:
-            changes = changes.unionByName(
-                removals.select(*self.key, F.lit(False).alias("is_live")), allowMissingColumns=True
-            )
-        written = self._changes.append(version, changes)
+            tombstones = removals.select(*self.key, F.lit(False).alias("is_live"))
+            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        self._changes.write(version, changes)
         if version - self._snapshots.last_number(version) >= self.batches_per_snapshot:
-            self._snapshots.append(version, self.read(version + 1).sortWithinPartitions(*self.key))
-        return written.where("is_live").drop("is_live")
+            self._snapshots.write(version, self.read(version + 1).sortWithinPartitions(*self.key))
+
+    def upserts(self, version: int) -> DataFrame:
+        """The rows that one version put."""
+        return self._changes.batch(version).where("is_live").drop("is_live")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest finished version, or the newest one below ``before``."""
         snapshot_no = self._snapshots.last_number(before)
+        snapshot = self._snapshots.batch(snapshot_no)
+        if self._changes.last_number(before) <= snapshot_no:
+            return snapshot
         changes = self._changes.read(before, after=snapshot_no, numbered=True)
-        unchanged = self._snapshots.last(snapshot_no + 1).join(changes.select(*self.key), self.key, "left_anti")
+        unchanged = snapshot.join(changes.select(*self.key), self.key, "left_anti")
         changed = latest(changes, self.key, ["batch", "is_live"]).where("is_live")
-        return unchanged.select(*self._snapshots.columns).union(changed.select(*self._snapshots.columns))
+        return unchanged.selectExpr(*snapshot.columns).union(changed.selectExpr(*snapshot.columns))

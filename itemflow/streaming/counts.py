@@ -31,26 +31,27 @@ class StatusTotalsStream(StreamJob):
         untouched = self.stored.select("item_id", "status", F.lit(None).cast("bigint").alias("last_seq"))
         self.statuses.start_from(untouched.withColumn("before", F.struct("status", "last_seq")))
         counts = F.count("*").alias("item_count"), F.count("last_seq").alias("updated_count")
-        self.totals.append(0, untouched.groupBy("status").agg(*counts))
+        self.totals.write(0, untouched.groupBy("status").agg(*counts))
 
     def process(self, batch: DataFrame, version: int) -> None:
         changed = with_newer_update(self.statuses.read(version), batch).select(
             "item_id", "update.status", F.col("update.seq").alias("last_seq"), F.struct("status", "last_seq").alias("before")
         )
-        moves = self.statuses.publish(version, changed)
+        self.statuses.publish(version, changed)
+        moves = self.statuses.upserts(version)
         entering = moves.select("status", F.lit(1), F.lit(1))
         leaving = moves.select("before.status", F.lit(-1), F.when(F.col("before.last_seq").isNull(), 0).otherwise(-1))
         totals = (
-            self.totals.last(version)
+            self.totals.batch(version - 1)
             .union(entering)
             .union(leaving)
             .groupBy("status")
             .agg(F.sum("item_count").alias("item_count"), F.sum("updated_count").alias("updated_count"))
         )
-        self.totals.append(version, totals.where(F.col("item_count") > 0))
+        self.totals.write(version, totals.where(F.col("item_count") > 0))
 
     def result(self) -> DataFrame:
-        return self.totals.last()
+        return self.totals.batch(self.totals.last_number())
 
 
 class HourlyUpdatesStream(StreamJob):

@@ -39,7 +39,7 @@ class OpenFaultStream(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         is_fault = F.col("status") == FAULT
         faults = batch.where(is_fault).select(*self.reports.columns)
-        self.reports.append(version, unseen(faults, self.reports, version))
+        self.reports.write(version, unseen(faults, self.reports, version))
 
         restarts = ~F.greatest("cleared_seq", "new_cleared_seq").eqNullSafe(F.col("cleared_seq"))
         touched = self.touched.append(

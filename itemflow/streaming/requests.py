@@ -75,7 +75,7 @@ class CreateRequestStream(StreamJob):
         self.ledger = BatchLog(spark, subfolder(out_dir, "requests"), schema, split_by="outcome")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.ledger.append(version, review_create_requests(unseen(batch, self.ledger, version), self.namespace))
+        self.ledger.write(version, review_create_requests(unseen(batch, self.ledger, version), self.namespace))
 
     def result(self) -> DataFrame:
         return created_items(self.ledger.read())

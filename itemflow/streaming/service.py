@@ -66,7 +66,7 @@ class ServiceStream(StreamJob):
         self.table.publish(after_updates, latest(answers.where((F.col("route") == UPDATE) & (F.col("outcome") == OK))))
 
         pages = self.listings.append(version, listing_pages(items, routed, self.page_size))
-        self.responses.append(version, build_responses(routed, answers, pages))
+        self.responses.write(version, build_responses(routed, answers, pages))
 
     def result(self) -> DataFrame:
         """Every response with its ``batch``, which together with ``listing`` leads to a list's pages."""
