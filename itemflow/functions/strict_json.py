@@ -21,7 +21,8 @@ def with_parsed_json(rows: DataFrame, text: str, name: str, shape: str) -> DataF
     """Add the JSON in column ``text`` as column ``name`` of the Spark type ``shape``.
 
     The result is null unless the whole text is one JSON value of that outer shape. Parts that do
-    not fit their inner type are null.
+    not fit their inner type are null. Every JSON value fits ``string``, but only a JSON string fits
+    ``binary``, which makes that type a cheap test for strings.
     """
     # The variant parser stops after the first complete value and ignores what follows. Parsing
     # "[text,seal]" and finding the text's own hash in second place proves that nothing followed.
@@ -33,8 +34,3 @@ def with_parsed_json(rows: DataFrame, text: str, name: str, shape: str) -> DataF
         .withColumn(name, computed_once(F.when(is_whole, F.try_variant_get("_sealed", "$[0]", shape))))
         .drop("_sealed")
     )
-
-
-def is_json_string(value: Column) -> Column:
-    """Whether a variant is present and a string; never null."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from itemflow.operators.export import PAGE_SIZE, envelope_pages, export_json
 from itemflow.operators.listing import BY_KEY, NEWEST_FIRST, Ordering, number_items, resolve_ordering

@@ -14,9 +14,9 @@ from itemflow.operators.replay import answer_item_requests, applied_updates
 from itemflow.operators.requests import (
     ACCEPTED,
     CREATE_NAMESPACE,
+    classify_create_requests,
+    classify_update_requests,
     created_items,
-    review_create_requests,
-    review_update_requests,
     store_created_items,
 )
 from itemflow.operators.routing import FETCH, route_requests
@@ -87,15 +87,15 @@ def update_items(spark: SparkSession, items_path: str, requests_path: str, out_d
     """
     require_new(spark, out_dir)
     items, requests = scan_items(spark, items_path), read_parquet(spark, requests_path, UPDATE_REQUEST_SCHEMA)
-    reviewed = _write_by_outcome(review_update_requests(items, requests), out_dir)
-    updated = apply_status_updates(items, reviewed.where(F.col("outcome") == ACCEPTED))
+    classified = _write_by_outcome(classify_update_requests(items, requests), out_dir)
+    updated = apply_status_updates(items, classified.where(F.col("outcome") == ACCEPTED))
     return write_snapshot(updated, subfolder(out_dir, "items"))
 
 
 def _create(spark: SparkSession, requests_path: str, out_dir: str, namespace: str) -> DataFrame:
     require_new(spark, out_dir)
     requests = read_parquet(spark, requests_path, CREATE_REQUEST_SCHEMA)
-    return created_items(_write_by_outcome(review_create_requests(requests, namespace), out_dir))
+    return created_items(_write_by_outcome(classify_create_requests(requests, namespace), out_dir))
 
 
 def create_items(spark: SparkSession, requests_path: str, out_dir: str, namespace: str = CREATE_NAMESPACE) -> DataFrame:

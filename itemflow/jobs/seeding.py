@@ -1,5 +1,8 @@
 """Bulk loads from seed documents, and backups to them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +18,16 @@ from itemflow.operators.seeds import (
     accepted_entries,
     as_seed_documents,
     seed_entries,
+    seeded_items,
 )
 from itemflow.operators.validation import project_items
 from itemflow.plans.latest import latest
-from itemflow.schemas import ITEM_COLUMNS, STATUS_UPDATE_SCHEMA
+from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA, STATUS_UPDATE_SCHEMA
 from itemflow.sources.batches import BatchLog
 from itemflow.sources.folders import require_new, subfolder, write_once
 from itemflow.sources.item_table import scan_items, write_snapshot
 from itemflow.sources.seed_files import read_seed_files
-from itemflow.sources.tables import read_parquet, write_table, write_table_once
+from itemflow.sources.tables import read_parquet, write_table
 
 LIFE_CYCLE_STAGES = ("load", "update", "export")
 
@@ -44,9 +48,11 @@ def load_seeds(
     require_new(spark, out_dir)
     files = read_seed_files(spark, seeds_path, seed_format)
     entries = write_table(seed_entries(files), subfolder(out_dir, "entries"), split_by="outcome")
-    puts = accepted_entries(entries, table_name)
-    items = puts.select(*ITEM_COLUMNS).limit(0) if items_path is None else scan_items(spark, items_path)
-    return write_snapshot(put_items(items, puts, ENTRY_ORDER), subfolder(out_dir, "items"))
+    if items_path is None:
+        items = seeded_items(entries, table_name)
+    else:
+        items = put_items(scan_items(spark, items_path), accepted_entries(entries, table_name), ENTRY_ORDER)
+    return write_snapshot(items, subfolder(out_dir, "items"))
 
 
 def _file_ledger(entries: DataFrame, survivors: DataFrame) -> DataFrame:
@@ -103,30 +109,37 @@ def seed_update_and_export(
 ) -> DataFrame:
     """Load a table from seed documents, apply the update log and export it, newest change first.
 
-    Every output is written once. Run again with the same ``out_dir``, after a crash or a
-    ``stop_after`` of 'load' or 'update', the job skips what is finished. It returns the result of
-    the last stage it was asked for.
+    The stage 'load' writes ``entries``, with the quarantine in ``outcome=rejected``, and ``loaded``.
+    'update' writes ``updated``, and updates for unknown keys to ``unmatched``. 'export' sets items
+    with a null aside in ``incomplete`` and writes ``listing``. Run again with the same ``out_dir``,
+    after a crash or an early ``stop_after``, the job skips every output that is finished. It returns
+    the result of the last stage it was asked for.
     """
     if stop_after not in LIFE_CYCLE_STAGES:
         raise ValueError(f"stop_after must be one of {LIFE_CYCLE_STAGES}, not {stop_after!r}")
 
-    def stage_output(name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
-        return write_table_once(rows, subfolder(out_dir, name), split_by)
+    def output(name: str, schema: str, compute: Callable[[], DataFrame], split_by: str | None = None) -> DataFrame:
+        def write(path: str) -> None:
+            compute().write.parquet(path, partitionBy=split_by)
+
+        return read_parquet(spark, write_once(spark, subfolder(out_dir, name), write), schema)
 
-    entries = stage_output("entries", seed_entries(read_seed_files(spark, seeds_path, seed_format)), "outcome")
-    loaded = stage_output("loaded", latest(accepted_entries(entries, table_name), order=ENTRY_ORDER).select(*ITEM_COLUMNS))
+    entries = output(
+        "entries", ENTRY_SCHEMA, lambda: seed_entries(read_seed_files(spark, seeds_path, seed_format)), "outcome"
+    )
+    loaded = output("loaded", ITEM_SCHEMA, lambda: seeded_items(entries, table_name))
     if stop_after == "load":
         return loaded
 
     updates = read_parquet(spark, updates_path, STATUS_UPDATE_SCHEMA)
-    updated = stage_output("updated", apply_status_updates(loaded, updates))
-    stage_output("unmatched", unmatched_updates(loaded, updates))
+    updated = output("updated", ITEM_SCHEMA, lambda: apply_status_updates(loaded, updates))
+    output("unmatched", STATUS_UPDATE_SCHEMA, lambda: unmatched_updates(loaded, updates))
     if stop_after == "update":
         return updated
 
     complete, incomplete = project_items(updated)
-    stage_output("incomplete", incomplete)
-    listing = write_once(spark, subfolder(out_dir, "listing"), lambda path: export_listing(complete, NEWEST_FIRST, path))
+    output("incomplete", ITEM_SCHEMA, lambda: incomplete)
+    listing = write_once(spark, subfolder(out_dir, "listing"), partial(export_listing, complete, NEWEST_FIRST))
     return read_listing(spark, listing)
 
 
@@ -137,7 +150,8 @@ def back_up_items(spark: SparkSession, items_path: str, table_name: str, out_dir
     system. Returns them loaded back, and reading that result fails on any reject.
     """
     require_new(spark, out_dir)
-    documents = write_table(as_seed_documents(scan_items(spark, items_path), table_name), subfolder(out_dir, "documents"))
+    items = scan_items(spark, items_path)
+    documents = write_table(as_seed_documents(items, table_name), subfolder(out_dir, "documents"))
     unreadable = F.raise_error(F.concat_ws(": ", F.lit("the backup does not load"), "file_path", "reason"))
     return (
         seed_entries(documents)

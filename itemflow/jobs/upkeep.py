@@ -80,7 +80,8 @@ def retry_updates(spark: SparkSession, items_path: str, puts_path: str, updates_
     verdicts = write_table(retry_parked_updates(items, puts, updates), subfolder(out_dir, "verdicts"))
     write_table(verdicts.where(F.col("verdict") == WAITING).select(*updates.columns), subfolder(out_dir, "waiting"))
     created = latest(puts.dropna(subset="item_id")).select(*ITEM_COLUMNS).join(items, "item_id", "left_anti")
-    write_snapshot(apply_status_updates(created, verdicts.where(F.col("verdict") == APPLIED)), subfolder(out_dir, "new_items"))
+    applied = verdicts.where(F.col("verdict") == APPLIED)
+    write_snapshot(apply_status_updates(created, applied), subfolder(out_dir, "new_items"))
     return verdicts
 
 

@@ -22,6 +22,7 @@ from itemflow.plans.positions import with_position
 from itemflow.reports.timeline import CLOCK_ORDER
 
 # The commonest words become the features, which bounds the model whatever the size of the table.
+# The solver takes up to about 4000 of them, at a cost that grows with the square of their number.
 VOCABULARY_SIZE = 256
 # The precision of the Gaussian prior on each weight; it keeps rare words from mattering much.
 PRIOR_PRECISION = 10.0
@@ -29,6 +30,8 @@ PRIOR_PRECISION = 10.0
 TOLERANCE = 1e-3
 CHANCE_DIGITS = 6
 
+_HISTORY_NUMBERS = ("fault_evidence", "other_evidence")
+
 
 def _description(*facts: Column) -> Column:
     def tagged(tag: str, parts: Column) -> Column:
@@ -41,37 +44,38 @@ def _description(*facts: Column) -> Column:
     return F.array_distinct(F.concat(tagged("name:", words), tagged("image:", folders), F.array(*facts)))
 
 
-def _vocabulary(examples: DataFrame) -> list[str]:
+def _vocabulary(examples: DataFrame, size: int) -> list[str]:
     counts = examples.select(F.explode("description").alias("word")).groupBy("word").count()
-    return [word for word, _ in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+    # MLlib takes no empty vocabulary; the empty word, which no description has, stands in for one.
+    return [word for word, _ in counts.orderBy(F.desc("count"), "word").take(size)] or [""]
 
 
-def _with_fault_chance(examples: DataFrame, cases: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+def _with_fault_chance(
+    examples: DataFrame, cases: DataFrame, vocabulary_size: int, numbers: Sequence[str] = ()
+) -> DataFrame:
     """Learn ``is_fault`` from ``description`` and ``numbers``; without both outcomes the chance is 0.5."""
-    examples = examples.select(F.col("is_fault").cast("double").alias("label"), "description", *numbers).persist()
+    example_count, fault_count = examples.agg(F.count("*"), F.count_if("is_fault")).first()
+    if fault_count in (0, example_count):
+        return cases.withColumn("fault_chance", F.lit(0.5))
+
+    words = CountVectorizerModel.from_vocabulary(_vocabulary(examples, vocabulary_size), "description", "words")
+    features = PipelineModel([words, VectorAssembler(inputCols=["words", *numbers], outputCol="features")])
+    regression = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_PRECISION / example_count, tol=TOLERANCE)
+    training = features.transform(examples).select(F.col("is_fault").cast("double").alias("label"), "features")
     try:
-        example_count, fault_count = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-        if fault_count in (0, example_count):
-            return cases.withColumn("fault_chance", F.lit(0.5))
-        # MLlib takes no empty vocabulary; the empty word, which no description has, stands in for one.
-        words = CountVectorizerModel.from_vocabulary(_vocabulary(examples) or [""], "description", "words")
-        features = PipelineModel([words, VectorAssembler(inputCols=["words", *numbers], outputCol="features")])
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=PRIOR_PRECISION / example_count, tol=TOLERANCE
-        )
-        model = regression.fit(features.transform(examples))
+        model = regression.fit(training.persist())
     finally:
-        examples.unpersist()
+        training.unpersist()
     # Tasks add up their sums in any order. Dropping the last digits keeps that noise out of rankings.
     chance = F.round("prediction", CHANCE_DIGITS)
     return model.transform(features.transform(cases)).select(*cases.columns, chance.alias("fault_chance"))
 
 
-def triage_undetermined(items: DataFrame) -> DataFrame:
+def triage_undetermined(items: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """The items awaiting a verdict in the order to inspect them, learned from the items that have one."""
     described = items.select("item_id", "status", _description().alias("description"))
     examples = described.where(F.col("status").isin(*VERDICTS)).withColumn("is_fault", F.col("status") == FAULT)
-    scored = _with_fault_chance(examples, described.where(F.col("status") == UNDETERMINED))
+    scored = _with_fault_chance(examples, described.where(F.col("status") == UNDETERMINED), vocabulary_size)
     ranking = [F.desc("fault_chance"), F.asc("item_id")]
     return with_position(scored.select("item_id", "fault_chance"), ranking, "review_position")
 
@@ -79,10 +83,8 @@ def triage_undetermined(items: DataFrame) -> DataFrame:
 def with_first_verdict(ranked: DataFrame, updates: DataFrame) -> DataFrame:
     """Add the first 'normal' or 'fault' that each item went on to get, to see how good a ranking was."""
     verdicts = updates.where(F.col("status").isin(*VERDICTS))
-    return ranked.join(verdicts.groupBy("item_id").agg(F.min_by("status", "seq").alias("first_verdict")), "item_id", "left")
-
-
-_HISTORY_NUMBERS = ("fault_evidence", "other_evidence")
+    first = verdicts.groupBy("item_id").agg(F.min_by("status", "seq").alias("first_verdict"))
+    return ranked.join(first, "item_id", "left")
 
 
 def _history_features(last_status: Column, updates: Column, faults: Column) -> dict[str, Column]:
@@ -95,7 +97,9 @@ def _history_features(last_status: Column, updates: Column, faults: Column) -> d
     }
 
 
-def predict_next_fault(items: DataFrame, updates: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_next_fault(
+    items: DataFrame, updates: DataFrame, cutoff: datetime, vocabulary_size: int = VOCABULARY_SIZE
+) -> DataFrame:
     """Each item's chance that its first update from ``cutoff`` on reports a fault, and what did happen.
 
     Only updates before the cutoff are learned from. The last of them is an item's one example,
@@ -115,17 +119,16 @@ def predict_next_fault(items: DataFrame, updates: DataFrame, cutoff: datetime) -
     known = saved(items.select("item_id", "name", "image", "status").join(pasts, "item_id", "left").fillna(0), "pasts")
 
     past_updates, past_faults = F.col("past_updates"), F.col("past_faults")
+    faults_before_last = past_faults - F.col("is_fault").cast("int")
     examples = (
         known.where(past_updates > 0)
         .withColumn("is_fault", F.col("last.status") == FAULT)
-        .withColumns(
-            _history_features(F.col("last.before.status"), past_updates - 1, past_faults - F.col("is_fault").cast("int"))
-        )
+        .withColumns(_history_features(F.col("last.before.status"), past_updates - 1, faults_before_last))
     )
     cases = known.withColumns(_history_features(F.col("last.status"), past_updates, past_faults))
     outcomes = updates.where(~is_past).groupBy("item_id").agg(F.min_by(is_fault, place).alias("next_is_fault"))
     return (
-        _with_fault_chance(examples, cases, _HISTORY_NUMBERS)
+        _with_fault_chance(examples, cases, vocabulary_size, _HISTORY_NUMBERS)
         .join(outcomes, "item_id", "left")
         .select("item_id", "past_updates", "next_is_fault", "fault_chance")
     )

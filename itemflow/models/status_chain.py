@@ -40,8 +40,9 @@ def _leaving(moves: str, left: int | str) -> str:
 def _item_moves(items: DataFrame, updates: DataFrame) -> DataFrame:
     class_no = F.coalesce(status_code(F.col("status")), F.lit(CLASSES)) - 1
     moves = _per_kind(f"sum(int(before.class_no * {CLASSES} + class_no = {{kind}}))")
+    classed = updates.select("seq", "item_id", class_no.alias("class_no"))
     return (
-        stored_item_updates(items, updates.select("seq", "item_id", class_no.alias("class_no")), ARRIVAL_ORDER, ["name"])
+        stored_item_updates(items, classed, ARRIVAL_ORDER, carrying=["name"])
         .scan(before=previous("class_no"))
         .where(F.col("before").isNotNull())
         .aggregate(F.count("*").alias("move_count"), moves.alias("moves"), by=["name"])
@@ -81,13 +82,14 @@ def long_run_status_mix(items: DataFrame, updates: DataFrame) -> DataFrame:
     it. That is exact without iterating, and adds only positive terms.
     """
     weights = F.expr(f"array({', '.join(map(_tree_weight, range(CLASSES)))})")
+    by_class = F.map_from_arrays(F.lit(list(STATUS_CLASSES)), "weights")
     return (
         _item_moves(items, updates)
         .groupBy("name")
         .agg(F.sum("move_count").alias("move_count"), _summed_moves().alias("moves"))
         .withColumn("weights", weights)
         .withColumn("all_weights", F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(STATUS_CLASSES)), "weights")).alias("status_class", "weight"))
+        .select("*", F.explode(by_class).alias("status_class", "weight"))
         .select("name", "status_class", "move_count", (F.col("weight") / F.col("all_weights")).alias("long_run_share"))
     )
 
@@ -97,7 +99,8 @@ def _expected_moves() -> Column:
     left = f"int(kind / {CLASSES})"
     own, of_name, of_all = (_leaving(moves, left) for moves in ("moves", "name_moves", "all_moves"))
     overall_chance = f"(all_moves[kind] + 1) / ({of_all} + {CLASSES})"
-    peer_chance = f"(name_moves[kind] - observed + {PRIOR_MOVES} * {overall_chance}) / ({of_name} - {own} + {PRIOR_MOVES})"
+    peer_moves = f"(name_moves[kind] - observed + {PRIOR_MOVES} * {overall_chance})"
+    peer_chance = f"{peer_moves} / ({of_name} - {own} + {PRIOR_MOVES})"
     return F.expr(f"transform(moves, (observed, kind) -> {own} * {peer_chance})")
 
 

@@ -115,7 +115,8 @@ def summarise_listings(items: DataFrame, requests: DataFrame) -> DataFrame:
         def key_at(time: str | None) -> Column:
             return F.when(F.col(column) == F.lit(time), F.col("item_id"))
 
-        return F.struct(F.min(key_at(first_time)).alias("first_item_id"), F.max(key_at(last_time)).alias("last_item_id"))
+        first, last = F.min(key_at(first_time)), F.max(key_at(last_time))
+        return F.struct(first.alias("first_item_id"), last.alias("last_item_id"))
 
     entries = []
     for column, (least, greatest) in zip(SORT_COLUMNS, extremes):

@@ -83,15 +83,11 @@ def compact_updates(updates: DataFrame) -> DataFrame:
 def put_items(items: DataFrame, puts: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Insert or replace whole rows; the last put in ``order`` wins, with its own nulls and times.
 
-    Puts without a key are left out; :func:`keyless_puts` reports them.
+    Puts without a key are left out; :func:`keyless_puts` reports them. Where the puts have few enough
+    keys for Spark to broadcast them, the table is not shuffled.
     """
-    keyed = puts.where(F.col("item_id").isNotNull())
-    # Stored rows take part as the earliest put of their key, which makes the upsert a single shuffle.
-    candidates = items.withColumn("_is_put", F.lit(False)).unionByName(
-        keyed.select(*items.columns, F.lit(True).alias("_is_put"), F.struct(*order).alias("_order")),
-        allowMissingColumns=True,
-    )
-    return latest(candidates, order=["_is_put", "_order"]).select(*items.columns)
+    winners = latest(puts.dropna(subset="item_id").select(*items.columns, *order), order=order).select(*items.columns)
+    return items.join(winners, "item_id", "left_anti").unionByName(winners)
 
 
 def keyless_puts(puts: DataFrame) -> DataFrame:

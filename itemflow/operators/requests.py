@@ -22,7 +22,7 @@ UNMATCHED = "unmatched"
 CREATE_NAMESPACE = "creates"
 
 
-def review_update_requests(items: DataFrame, requests: DataFrame) -> DataFrame:
+def classify_update_requests(items: DataFrame, requests: DataFrame) -> DataFrame:
     """Each distinct request with its ``status``, ``errors`` and ``outcome``.
 
     The outcome is 'invalid' for a bad body, else 'unmatched' for an unknown key, else 'accepted'.
@@ -36,7 +36,7 @@ def review_update_requests(items: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def review_create_requests(requests: DataFrame, namespace: str = CREATE_NAMESPACE) -> DataFrame:
+def classify_create_requests(requests: DataFrame, namespace: str = CREATE_NAMESPACE) -> DataFrame:
     """Each distinct request with its item, ``errors`` and the ``outcome`` 'valid' or 'invalid'.
 
     ``given_id`` is the key that the body supplied. A valid request without one gets a repeatable
@@ -47,9 +47,9 @@ def review_create_requests(requests: DataFrame, namespace: str = CREATE_NAMESPAC
     return with_outcome(checked.withColumns({"given_id": F.col("item_id"), "item_id": F.coalesce("item_id", new_id)}))
 
 
-def created_items(reviewed: DataFrame) -> DataFrame:
-    """The answers to the valid ones among reviewed create requests."""
-    return reviewed.where(F.col("outcome") == VALID).select("seq", "given_id", *ITEM_COLUMNS)
+def created_items(classified: DataFrame) -> DataFrame:
+    """The answers to the valid ones among classified create requests."""
+    return classified.where(F.col("outcome") == VALID).select("seq", "given_id", *ITEM_COLUMNS)
 
 
 def store_created_items(items: DataFrame, created: DataFrame) -> DataFrame:
@@ -59,14 +59,15 @@ def store_created_items(items: DataFrame, created: DataFrame) -> DataFrame:
     neither stored nor supplied, that is for one made up in this run.
     """
     stored = items.select(F.col("item_id").alias("given_id"), *ITEM_COLUMNS)
-    return (
-        stored.unionByName(created, allowMissingColumns=True)
-        .groupBy("item_id")
+    winners = (
+        created.groupBy("item_id")
         .agg(
-            F.max("given_id").alias("given_id"),
+            F.max("given_id").alias("supplied_id"),
             F.max("seq").alias("source_seq"),
-            # Inside a struct the null seq of a stored row is not skipped but sorts below all others.
-            F.max_by(F.struct(*VALUE_COLUMNS), F.struct("seq")).alias("row"),
+            F.max_by(F.struct(*VALUE_COLUMNS), "seq").alias("row"),
         )
-        .select("given_id", "source_seq", "item_id", "row.*")
+        .join(stored.select("item_id", "given_id"), "item_id", "left")
+        .select(F.coalesce("supplied_id", "given_id").alias("given_id"), "source_seq", "item_id", "row.*")
     )
+    untouched = stored.join(created.select("item_id").distinct(), "item_id", "left_anti")
+    return winners.unionByName(untouched, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from itemflow.operators.export import as_json, cut_into_pages, item_json
 from itemflow.operators.listing import ASCEND, DESCEND, SORT_COLUMNS, requested_ordering
 from itemflow.operators.replay import NOT_FOUND
-from itemflow.operators.requests import review_create_requests
+from itemflow.operators.requests import classify_create_requests
 from itemflow.operators.routing import BAD_METHOD, CREATE, LIST, OTHER_PATH
 from itemflow.operators.validation import INVALID, is_complete
 from itemflow.plans.positions import with_position
@@ -59,7 +59,8 @@ def listing_pages(items: DataFrame, routed: DataFrame, page_size: int) -> DataFr
 
     order = [F.asc("listing_no"), time_if(ASCEND).asc(), time_if(DESCEND).desc(), F.asc("item_id")]
     end_to_end = with_position(listed.select("*", F.posexplode(names).alias("listing_no", "listing")), order, "place")
-    numbered = end_to_end.withColumn("list_position", F.col("place") - F.col("listing_no").cast("bigint") * listed.count())
+    in_earlier_listings = F.col("listing_no").cast("bigint") * listed.count()
+    numbered = end_to_end.withColumn("list_position", F.col("place") - in_earlier_listings)
     first_pages = items.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("listing"))
     return cut_into_pages(numbered, first_pages, page_size, by=["listing"])
 
@@ -72,10 +73,11 @@ def build_responses(routed: DataFrame, answers: DataFrame, pages: DataFrame) ->
     Copying whole listings would multiply the table by the number of list requests.
     """
     route = F.col("route")
-    creates = review_create_requests(routed.where(route == CREATE).select("seq", "ts", "route", "body"), GATEWAY_NAMESPACE)
+    creates = classify_create_requests(routed.where(route == CREATE).drop("item_id"), GATEWAY_NAMESPACE)
     first_pages = pages.where(F.col("page_no") == 1).select("listing", "value")
     lists = routed.where(route == LIST).withColumn("listing", listing_name()).join(F.broadcast(first_pages), "listing")
-    refusal = F.when(route == BAD_METHOD, _refusal(HTTPStatus.METHOD_NOT_ALLOWED)).otherwise(_refusal(HTTPStatus.NOT_FOUND))
+    wrong_method = F.when(route == BAD_METHOD, _refusal(HTTPStatus.METHOD_NOT_ALLOWED))
+    refusal = wrong_method.otherwise(_refusal(HTTPStatus.NOT_FOUND))
 
     def replied(requests: DataFrame, reply: Column, *kept: str) -> DataFrame:
         return requests.withColumn("reply", reply).select("seq", "ts", "route", "item_id", "reply.*", *kept)

@@ -10,8 +10,9 @@ A document is parsed by one task, so a load scales with its number of documents.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemflow.functions.strict_json import computed_once, is_json_string, with_parsed_json
+from itemflow.functions.strict_json import computed_once, with_parsed_json
 from itemflow.operators.validation import Checked
+from itemflow.plans.latest import latest
 from itemflow.plans.slices import slice_count
 from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA
 
@@ -20,6 +21,9 @@ REJECTED = "rejected"
 EMPTY = "empty"
 MALFORMED_FILE = "malformed_file"
 
+# S is read as binary so that it is null for anything but a JSON string.
+DOCUMENT_SHAPE = "map<string, array<struct<PutRequest: struct<Item: map<string, struct<S: binary>>>>>>"
+
 ENTRY_ORIGIN = ("file_path", "table_name", "entry_no")
 ENTRY_ORDER = ("file_path", "entry_no")
 ENTRY_SCHEMA = f"file_path string, table_name string, entry_no int, {ITEM_SCHEMA}, reason string, outcome string"
@@ -36,24 +40,22 @@ def seed_entries(files: DataFrame) -> DataFrame:
     one rejected row with the reason 'malformed_file'. A document or table without entries is one
     'empty' row.
     """
-    tables, attributes = F.col("_tables"), F.col("_attributes")
+    tables, attributes = F.col("_tables"), F.col("_entry.PutRequest.Item")
     is_document = tables.isNotNull() & F.forall(F.map_values(tables), lambda entries: entries.isNotNull())
-    item = F.try_variant_get("_entry", "$.PutRequest.Item", "map<string, struct<S: variant>>")
     reason = (
         F.when(~F.col("_is_document"), MALFORMED_FILE)
         .when(F.col("entry_no").isNull(), None)
         .when(attributes.isNull(), "no_put")
-        .when(~is_json_string(attributes["item_id"]["S"]), "missing_key")
-        .when(~F.forall(F.map_values(attributes), lambda tagged: is_json_string(tagged["S"])), "bad_tag")
+        .when(attributes["item_id"]["S"].isNull(), "missing_key")
+        .when(F.exists(F.map_values(attributes), lambda tagged: tagged["S"].isNull()), "bad_tag")
     )
     is_sound = F.col("reason").isNull()
     outcome = F.when(~is_sound, REJECTED).when(F.col("entry_no").isNull(), EMPTY).otherwise(ACCEPTED)
     return (
-        with_parsed_json(files, "file_text", "_tables", "map<string, array<variant>>")
+        with_parsed_json(files, "file_text", "_tables", DOCUMENT_SHAPE)
         .withColumn("_is_document", is_document)
         .select("*", F.explode_outer(F.when(F.col("_is_document"), tables)).alias("table_name", "_entries"))
         .select("*", F.posexplode_outer("_entries").alias("entry_no", "_entry"))
-        .withColumn("_attributes", computed_once(item))
         .withColumn("reason", computed_once(reason))
         .select(
             *ENTRY_ORIGIN,
@@ -70,6 +72,11 @@ def accepted_entries(entries: DataFrame, table: str | None = None) -> DataFrame:
     return puts if table is None else puts.where(F.col("table_name") == table)
 
 
+def seeded_items(entries: DataFrame, table: str) -> DataFrame:
+    """The items that seed entries give one table: per key the last, by file path and then position."""
+    return latest(accepted_entries(entries, table), order=ENTRY_ORDER).select(*ITEM_COLUMNS)
+
+
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """The files and entries that cannot be loaded, with the reason."""
     return entries.where(F.col("outcome") == REJECTED).select(*ENTRY_ORIGIN, "reason")
@@ -78,7 +85,8 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
 def parse_put_requests(files: DataFrame, table: str | None = None) -> Checked:
     """Flatten seed documents into puts and rejects. The puts carry a ``seq`` for ``put_items``."""
     entries = seed_entries(files)
-    return Checked(accepted_entries(entries, table).withColumn("seq", F.struct(*ENTRY_ORDER)), rejected_entries(entries))
+    puts = accepted_entries(entries, table).withColumn("seq", F.struct(*ENTRY_ORDER))
+    return Checked(puts, rejected_entries(entries))
 
 
 def as_seed_documents(items: DataFrame, table: str, entries_per_document: int = MAX_DOCUMENT_ENTRIES) -> DataFrame:

@@ -100,16 +100,16 @@ class KeyedLog:
         return self.apply(lambda part: part.groupBy(self.key, *by).agg(*aggregates)).rows()
 
     def distinct(self) -> KeyedLog:
-        """Drop redeliveries, which are the rows equal in key and order.
+        """Drop redeliveries: rows equal in the last column of the order, and therefore in all.
 
         Ordinary keys do it in the shuffle and sort that a following scan needs anyway. Hot keys
         aggregate before the shuffle, because the copies themselves may be what makes them hot.
         """
-        place = F.struct(*self.order)
+        identity = F.col(self.order[-1])
+        is_repeat = F.coalesce(F.lag(identity).over(self._window(self.key)) == identity, F.lit(False))
 
         def drop_repeats(part: DataFrame) -> DataFrame:
-            marked = part.withColumn("_repeat", F.lag(place).over(self._window(self.key)).eqNullSafe(place))
-            return marked.where(~F.col("_repeat")).drop("_repeat")
+            return part.withColumn("_repeat", is_repeat).where("NOT _repeat").drop("_repeat")
 
         return self._each(drop_repeats, lambda part: part.distinct())
 

@@ -101,7 +101,9 @@ def status_counts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_counts.counts_by_name(apply_status_updates(spark, data_dir))
 
 
-_COUNT_PER_CLASS = ", ".join(f"count(*) FILTER ({sql.STATUS_CLASS} = '{name}') AS {name}_count" for name in STATUS_CLASSES)
+_COUNT_PER_CLASS = ", ".join(
+    f"count(*) FILTER ({sql.STATUS_CLASS} = '{name}') AS {name}_count" for name in STATUS_CLASSES
+)
 STATUS_COUNTS_SQL = f"""
 SELECT grouping(name) = 1 AS is_total, name, count(*) AS item_count, {_COUNT_PER_CLASS},
        fault_count / nullif(normal_count + fault_count, 0) AS fault_rate

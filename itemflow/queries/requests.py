@@ -13,7 +13,8 @@ from itemflow.sources.tables import table_path, table_paths
 
 def route_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gateway request with its route, read back from the folder of that route."""
-    return requests.split_gateway_traffic(spark, table_path(data_dir, "gateway_requests"), scratch_path(spark, "routes"))
+    traffic_path = table_path(data_dir, "gateway_requests")
+    return requests.split_gateway_traffic(spark, traffic_path, scratch_path(spark, "routes"))
 
 
 ROUTED_REQUESTS_SQL = """

@@ -7,7 +7,8 @@ from itemflow.operators.seeds import parse_put_requests
 from itemflow.queries import sql_parts as sql
 from itemflow.schemas import ITEM_COLUMNS
 from itemflow.sources.folders import scratch_path
-from itemflow.sources.tables import read_table, table_path, table_paths
+from itemflow.sources.seed_files import read_seed_files
+from itemflow.sources.tables import table_path, table_paths
 
 ITEM_TABLE = "asset-table"
 
@@ -20,7 +21,9 @@ WITH files AS (
 arrays AS (
     SELECT file_path, unnest(json_keys(doc)) AS table_name, unnest(json_extract(doc, '$.*')) AS entries FROM files
 ),
-places AS (SELECT *, CAST(unnest(range(CAST(json_array_length(entries) AS BIGINT))) AS INTEGER) AS entry_no FROM arrays),
+places AS (
+    SELECT *, CAST(unnest(range(CAST(json_array_length(entries) AS BIGINT))) AS INTEGER) AS entry_no FROM arrays
+),
 entries AS (
     SELECT file_path, table_name, entry_no,
            json_extract(entries, '$[' || entry_no || '].PutRequest.Item') AS item,
@@ -45,7 +48,7 @@ loaded AS (SELECT {sql.ITEM} FROM survivors WHERE table_name = '{ITEM_TABLE}')
 
 def load_put_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted seed entry as a plain item row, with where it came from."""
-    return parse_put_requests(read_table(spark, data_dir, "bulk_files")).valid.drop("seq")
+    return parse_put_requests(read_seed_files(spark, table_path(data_dir, "bulk_files"))).valid.drop("seq")
 
 
 SEED_PUTS_SQL = f"{SEED_TABLES_SQL} SELECT * FROM puts"
@@ -53,7 +56,7 @@ SEED_PUTS_SQL = f"{SEED_TABLES_SQL} SELECT * FROM puts"
 
 def seed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seed file and entry that cannot be loaded, with the reason."""
-    return parse_put_requests(read_table(spark, data_dir, "bulk_files")).rejects
+    return parse_put_requests(read_seed_files(spark, table_path(data_dir, "bulk_files"))).rejects
 
 
 SEED_REJECTS_SQL = f"""{SEED_TABLES_SQL}

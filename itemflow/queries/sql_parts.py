@@ -53,7 +53,7 @@ def checked_bodies(requests: str, fields: str, optional: str = "") -> str:
                         WHEN {kind} IN ('OBJECT', 'ARRAY') THEN '{field}:type' END"""
 
     names = fields.split(", ")
-    texts = ", ".join(f"CASE WHEN errors = '' THEN json_extract_string(doc, '$.{name}') END AS {name}" for name in names)
+    texts = ", ".join(f"if(errors = '', json_extract_string(doc, '$.{name}'), NULL) AS {name}" for name in names)
     return f"""(
         SELECT *, {texts}
         FROM (

@@ -19,14 +19,15 @@ from itemflow.streaming.service import ServiceStream
 from itemflow.streaming.sessions import SessionStream
 
 
-def _backfilled(job: StreamJob, data_dir: str) -> DataFrame:
-    return backfill(job, read_tables(job.spark, data_dir, *job.feeds), scratch_path(job.spark, "backfill"))
+def _backfilled(job: StreamJob, data_dir: str, instalments: int = 2) -> DataFrame:
+    archives = read_tables(job.spark, data_dir, *job.feeds)
+    return backfill(job, archives, scratch_path(job.spark, "backfill"), instalments)
 
 
 def stream_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table published last by the stream of status updates."""
     job = StatusUpdateStream(spark, scratch_path(spark, "live-items"), scan_items(spark, data_dir))
-    return _backfilled(job, data_dir)
+    return _backfilled(job, data_dir, instalments=3)
 
 
 def stream_puts_and_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATUS_TOTALS_SQL = f"""
-SELECT status, count(*) AS item_count, count(*) FILTER (item_id IN (SELECT item_id FROM status_updates)) AS updated_count
+SELECT status, count(*) AS item_count,
+       count(*) FILTER (item_id IN (SELECT item_id FROM status_updates)) AS updated_count
 FROM {sql.CURRENT_ITEMS} GROUP BY status
 """
 

@@ -114,20 +114,17 @@ def diff_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.diff_stages(*read_tables(spark, data_dir, "stored_items", "staged_items"))
 
 
-STAGE_DIFFERENCES_SQL = " UNION ALL ".join(
-    [
-        """
-        SELECT item_id, 'item_id' AS column_name, 'only_stored' AS difference, item_id AS stored_value,
-               NULL AS staged_value
-        FROM stored_items ANTI JOIN staged_items USING (item_id)
-        """,
-        "SELECT item_id, 'item_id', 'only_staged', NULL, item_id FROM staged_items ANTI JOIN stored_items USING (item_id)",
-        *(
-            f"""
-            SELECT item_id, '{name}', 'changed', a.{name}, b.{name}
-            FROM stored_items a JOIN staged_items b USING (item_id) WHERE a.{name} IS DISTINCT FROM b.{name}
-            """
-            for name in VALUE_COLUMNS
-        ),
-    ]
+_CHANGED_COLUMNS = " UNION ALL ".join(
+    f"""
+    SELECT item_id, '{name}', 'changed', a.{name}, b.{name}
+    FROM stored_items a JOIN staged_items b USING (item_id) WHERE a.{name} IS DISTINCT FROM b.{name}
+    """
+    for name in VALUE_COLUMNS
 )
+STAGE_DIFFERENCES_SQL = f"""
+SELECT item_id, 'item_id' AS column_name, 'only_stored' AS difference, item_id AS stored_value, NULL AS staged_value
+FROM stored_items ANTI JOIN staged_items USING (item_id)
+UNION ALL
+SELECT item_id, 'item_id', 'only_staged', NULL, item_id FROM staged_items ANTI JOIN stored_items USING (item_id)
+UNION ALL {_CHANGED_COLUMNS}
+"""

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions.clock import SECOND, clock, interval, local_day, local_stamp, micros_between
 from itemflow.functions.status import STATUS_CLASSES, status_class
 from itemflow.operators.mutations import updated_by
 from itemflow.plans.keyed_log import KeyedLog
-from itemflow.plans.measures import following, previous, running_sum
+from itemflow.plans.materialize import checkpointed
+from itemflow.plans.measures import following, previous, running_sum, total
 from itemflow.reports.timeline import ARRIVAL_ORDER, CLOCK_ORDER, stored_item_updates
 from itemflow.schemas import ITEM_COLUMNS
 
@@ -54,9 +55,13 @@ def status_transitions(items: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy("from_status", "to_status")
         .agg(F.sum("moves").alias("transition_count"), F.count("*").alias("item_count"))
     )
-    # The window sees one row per pair of status texts, not one per update.
-    leaving = F.sum("transition_count").over(Window.partitionBy("from_status"))
-    return pairs.withColumn("from_share", F.col("transition_count") / leaving)
+    # Statuses are free text, so even the pairs that leave one status can be too many for one task.
+    by_origin = KeyedLog.of(checkpointed(pairs), "from_status", ["to_status"])
+    return (
+        by_origin.scan(leaving=total(F.col("transition_count")))
+        .rows()
+        .select(*pairs.columns, (F.col("transition_count") / F.col("leaving")).alias("from_share"))
+    )
 
 
 def overwritten_updates(items: DataFrame, updates: DataFrame, race_micros: int = SECOND) -> DataFrame:
@@ -84,7 +89,7 @@ def time_in_status(items: DataFrame, updates: DataFrame, start: datetime, end: d
     """The microseconds of the period that each item spent in each status class."""
     opens, closes = clock(start), clock(end)
 
-    def within_period(ts: str):
+    def within_period(ts: str) -> Column:
         # `least` skips a null, so a status that nothing ends lasts until the period does.
         return F.greatest(opens, F.least(F.col(ts), closes))
 

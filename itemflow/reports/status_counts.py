@@ -58,6 +58,7 @@ def daily_census(items: DataFrame, updates: DataFrame) -> DataFrame:
     stored = items.select("item_id", status_class(F.col("status")).alias("stored_class"))
 
     item_days = Window.partitionBy("item_id").orderBy("local_day")
+    steps = F.create_map("entered", F.lit(1), "left", F.lit(-1))
     moves = (
         classed.groupBy("item_id", "local_day")
         .agg(F.max(F.struct("seq", "class")).alias("last"))
@@ -65,7 +66,7 @@ def daily_census(items: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumn("entered", F.max("last").over(item_days.rowsBetween(Window.unboundedPreceding, 0))["class"])
         .withColumn("left", F.coalesce(F.lag("entered").over(item_days), "stored_class"))
         .where(F.col("entered") != F.col("left"))
-        .select("local_day", F.explode(F.create_map("entered", F.lit(1), "left", F.lit(-1))).alias("status_class", "step"))
+        .select("local_day", F.explode(steps).alias("status_class", "step"))
     )
     # The stored counts have no day, which sorts them before the first one.
     opening = stored.select(F.col("stored_class").alias("status_class"), F.lit(1).alias("step"))

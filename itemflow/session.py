@@ -1,6 +1,6 @@
 """A Spark session for the command line, tests and notebooks.
 
-The library gives the same results in any session; these settings only make it faster.
+The library gives the same results in any session; these settings only save time and memory.
 """
 
 from collections.abc import Mapping
@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch compiles more classes than the default cache of 100 keeps for the next one.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Streaming state has a row per key, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -120,11 +120,30 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest finished version, or the newest one below ``before``."""
-        snapshot_no = self._snapshots.last_number(before)
-        snapshot = self._snapshots.batch(snapshot_no)
-        if self._changes.last_number(before) <= snapshot_no:
+        snapshot, changes = self._layers(before)
+        if changes is None:
             return snapshot
-        changes = self._changes.read(before, after=snapshot_no, numbered=True)
         unchanged = snapshot.join(changes.select(*self.key), self.key, "left_anti")
-        changed = latest(changes, self.key, ["batch", "is_live"]).where("is_live")
-        return unchanged.selectExpr(*snapshot.columns).union(changed.selectExpr(*snapshot.columns))
+        return unchanged.unionByName(self._resolve(changes)).selectExpr(*snapshot.columns)
+
+    def matching(self, keyed: DataFrame, before: int) -> DataFrame:
+        """The inner join of :meth:`read` with rows that have distinct keys.
+
+        The join comes first, so only the matching rows are resolved, and the table is not shuffled
+        when there are few enough of them for Spark to broadcast.
+        """
+        snapshot, changes = self._layers(before)
+        if changes is None:
+            return snapshot.join(keyed, self.key)
+        all_versions = snapshot.selectExpr("*", "-1L AS batch", "true AS is_live").unionByName(changes)
+        return self._resolve(all_versions.join(keyed, self.key))
+
+    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The last snapshot and the changes since, if there are any."""
+        snapshot_no = self._snapshots.last_number(before)
+        has_changes = self._changes.last_number(before) > snapshot_no
+        changes = self._changes.read(before, after=snapshot_no, numbered=True) if has_changes else None
+        return self._snapshots.batch(snapshot_no), changes
+
+    def _resolve(self, changes: DataFrame) -> DataFrame:
+        return latest(changes, self.key, ["batch", "is_live"]).where("is_live").drop("batch", "is_live")

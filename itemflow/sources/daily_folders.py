@@ -29,13 +29,9 @@ def write_days(rows: DataFrame, path: str, day: date | None = None) -> None:
     revision = 1 + max((int(name.partition("-")[0]) for name in child_names(spark, markers)), default=0)
     make_folder(spark, subfolder(markers, f"{revision}-started"))
     chosen = rows if day is None else rows.where(F.col("local_day") == F.lit(day.isoformat()).cast("date"))
-    # Sorting by day and key gives each task a few whole days, or a part of a day that is very large.
-    (
-        chosen.repartitionByRange("local_day", "item_id")
-        .withColumn("revision", F.lit(revision))
-        .write.partitionBy("local_day", "revision")
-        .json(path, mode="append", ignoreNullFields=False)
-    )
+    # Rebalancing gives each task a few whole days, or a part of a day that is very large.
+    by_day = chosen.hint("rebalance", "local_day").withColumn("revision", F.lit(revision))
+    by_day.write.partitionBy("local_day", "revision").json(path, mode="append", ignoreNullFields=False)
     make_folder(spark, subfolder(markers, f"{revision}-finished-{day or _ALL_DAYS}"))
 
 

@@ -41,6 +41,19 @@ def write_items(items: DataFrame, path: str) -> DataFrame:
     return write_table(items.select(*ITEM_COLUMNS).orderBy("item_id"), path)
 
 
+def write_bucketed_items(items: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Like :func:`write_items`, but as a catalog table that is bucketed by key.
+
+    Lookups, updates and puts against the returned DataFrame, or ``spark.table(table)``, shuffle only
+    their own rows and never the table. That pays when many logs are applied to one large table.
+    """
+    require_new(items.sparkSession, path)
+    check_constraints(items)
+    writer = items.select(*ITEM_COLUMNS).repartition(buckets, "item_id").write.bucketBy(buckets, "item_id")
+    writer.sortBy("item_id").saveAsTable(table, format="parquet", mode="errorifexists", path=path)
+    return items.sparkSession.table(table)
+
+
 def write_snapshot(items: DataFrame, path: str) -> DataFrame:
     """Store the result of a merge by key, and return a scan of it.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from itemflow.operators.seeds import parse_put_requests
 from itemflow.operators.validation import Checked
+from itemflow.plans.spread import spread
 from itemflow.schemas import SEED_FILE_SCHEMA
 from itemflow.sources.tables import read_parquet
 
@@ -49,7 +50,7 @@ def watch_seed_folder(spark: SparkSession, path: str) -> DataFrame:
 def read_seed_files(spark: SparkSession, path: str, seed_format: str = "parquet") -> DataFrame:
     """Seed documents kept as rows of a table (``'parquet'``) or as one file each (``'json'``)."""
     if seed_format == "parquet":
-        return read_parquet(spark, path, SEED_FILE_SCHEMA)
+        return spread(read_parquet(spark, path, SEED_FILE_SCHEMA), "file_path")
     if seed_format == "json":
         return read_seed_folder(spark, path)
     raise ValueError(f"seed_format must be 'parquet' or 'json', not {seed_format!r}")

@@ -10,6 +10,13 @@ from itemflow.sources.folders import subfolder
 from itemflow.streaming.items import with_newer_update
 from itemflow.streaming.job import StreamJob, unseen
 
+_STATUS_SCHEMA = "item_id string, status string, last_seq bigint, before struct<status: string, last_seq: bigint>"
+_TOTAL_SCHEMA = "status string, item_count bigint, updated_count bigint"
+_COUNTED_SCHEMA = "seq bigint, ts timestamp_ntz, status_class string"
+_HOUR_SCHEMA = (
+    "hour_start timestamp_ntz, status_class string, update_count bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+)
+
 
 class StatusTotalsStream(StreamJob):
     """Keep ``totals`` of items per status text as updates move items from one status to another.
@@ -23,9 +30,8 @@ class StatusTotalsStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, items: DataFrame):
         super().__init__(spark, out_dir)
         self.stored = items
-        schema = "item_id string, status string, last_seq bigint, before struct<status: string, last_seq: bigint>"
-        self.statuses = KeyedTable(spark, subfolder(out_dir, "statuses"), schema)
-        self.totals = BatchLog(spark, subfolder(out_dir, "totals"), "status string, item_count bigint, updated_count bigint")
+        self.statuses = KeyedTable(spark, subfolder(out_dir, "statuses"), _STATUS_SCHEMA)
+        self.totals = BatchLog(spark, subfolder(out_dir, "totals"), _TOTAL_SCHEMA)
 
     def prepare(self) -> None:
         untouched = self.stored.select("item_id", "status", F.lit(None).cast("bigint").alias("last_seq"))
@@ -34,8 +40,11 @@ class StatusTotalsStream(StreamJob):
         self.totals.write(0, untouched.groupBy("status").agg(*counts))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        changed = with_newer_update(self.statuses.read(version), batch).select(
-            "item_id", "update.status", F.col("update.seq").alias("last_seq"), F.struct("status", "last_seq").alias("before")
+        changed = with_newer_update(self.statuses, batch, version).select(
+            "item_id",
+            "update.status",
+            F.col("update.seq").alias("last_seq"),
+            F.struct("status", "last_seq").alias("before"),
         )
         self.statuses.publish(version, changed)
         moves = self.statuses.upserts(version)
@@ -61,12 +70,8 @@ class HourlyUpdatesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.counted = BatchLog(spark, subfolder(out_dir, "counted"), "seq bigint, ts timestamp_ntz, status_class string")
-        schema = (
-            "hour_start timestamp_ntz, status_class string, update_count bigint, "
-            "first_ts timestamp_ntz, last_ts timestamp_ntz"
-        )
-        self.hours = KeyedTable(spark, subfolder(out_dir, "hours"), schema, key=["hour_start", "status_class"])
+        self.counted = BatchLog(spark, subfolder(out_dir, "counted"), _COUNTED_SCHEMA)
+        self.hours = KeyedTable(spark, subfolder(out_dir, "hours"), _HOUR_SCHEMA, key=["hour_start", "status_class"])
 
     def process(self, batch: DataFrame, version: int) -> None:
         classed = batch.select("seq", "ts", status_class(F.col("status")).alias("status_class"))

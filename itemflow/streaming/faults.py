@@ -13,13 +13,19 @@ from itemflow.streaming.job import StreamJob, clock_range, unseen
 
 FOLLOW_UP_WINDOW = 15 * MINUTE
 
+_EVENT_SCHEMA = "seq bigint, item_id string, ts timestamp_ntz"
+_CLEARED_SCHEMA = "item_id string, cleared_seq bigint, has_moved boolean"
+_OPEN_SCHEMA = (
+    "item_id string, name string, image string, since_seq bigint, since_ts timestamp_ntz, report_count bigint"
+)
+
 
 class OpenFaultStream(StreamJob):
-    """Keep a live list of the stored items now reported faulty, and since when.
+    """Keep ``open``, a live list of the stored items now reported faulty, and since when.
 
-    Per item, ``runs`` holds ``cleared_seq``, its last update of another status, and a summary of the
-    fault reports after that. New reports add to the summary. When ``cleared_seq`` moves on, even
-    into the middle of a run, the run is recounted from ``reports``; only reports from the batch's
+    An item's open run is its fault reports after ``cleared_seq``, its last update of another status.
+    New reports add to the run. When ``cleared_seq`` moves on, even into the middle of the run, the
+    item leaves the list and its run is counted anew from ``reports``. Only reports from the batch's
     lowest ``seq`` on can then be part of it, so older history is never read.
     """
 
@@ -28,48 +34,54 @@ class OpenFaultStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, items: DataFrame):
         super().__init__(spark, out_dir)
         self.stored = items
-        self.reports = BatchLog(spark, subfolder(out_dir, "reports"), "seq bigint, item_id string, ts timestamp_ntz")
-        schema = (
-            "item_id string, name string, image string, cleared_seq bigint, "
-            "since struct<seq: bigint, ts: timestamp_ntz>, report_count bigint"
-        )
-        self.runs = KeyedTable(spark, subfolder(out_dir, "runs"), schema)
-        self.touched = BatchLog(spark, subfolder(out_dir, "touched"), f"{schema}, restarts boolean")
+        self.reports = BatchLog(spark, subfolder(out_dir, "reports"), _EVENT_SCHEMA)
+        self.cleared = KeyedTable(spark, subfolder(out_dir, "cleared"), _CLEARED_SCHEMA)
+        self.open = KeyedTable(spark, subfolder(out_dir, "open"), _OPEN_SCHEMA)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        is_fault = F.col("status") == FAULT
-        faults = batch.where(is_fault).select(*self.reports.columns)
+        faults = batch.where(F.col("status") == FAULT).select(*self.reports.columns)
         self.reports.write(version, unseen(faults, self.reports, version))
+        self.cleared.publish(version, self._cleared_after(batch, version))
 
-        restarts = ~F.greatest("cleared_seq", "new_cleared_seq").eqNullSafe(F.col("cleared_seq"))
-        touched = self.touched.append(
-            version,
+        touched = self.cleared.upserts(version)
+        lowest_seq = batch.agg(F.min("seq")).first()[0]
+        continued = self.open.matching(touched.where("NOT has_moved").select("item_id"), version)
+        runs = (
+            self._reports_to_count(touched, lowest_seq, version)
+            .unionByName(continued.drop("name", "image"))
+            .groupBy("item_id")
+            .agg(
+                F.min("since_seq").alias("since_seq"),
+                F.min_by("since_ts", "since_seq").alias("since_ts"),
+                F.sum("report_count").alias("report_count"),
+            )
+        )
+        listed = runs.join(self.stored.select("item_id", "name", "image"), "item_id")
+        self.open.publish(version, listed, removals=touched.where("has_moved"))
+
+    def _cleared_after(self, batch: DataFrame, version: int) -> DataFrame:
+        cleared_seq = F.greatest("cleared_seq", "cleared_in_batch")
+        return (
             batch.groupBy("item_id")
-            .agg(F.max(F.when(~is_fault, F.col("seq"))).alias("new_cleared_seq"))
-            .join(self.stored.select("item_id", "name", "image"), "item_id")
-            .join(self.runs.read(version).drop("name", "image"), "item_id", "left")
-            .withColumns({"restarts": restarts, "cleared_seq": F.greatest("cleared_seq", "new_cleared_seq")}),
+            .agg(F.max(F.when(F.col("status") != FAULT, F.col("seq"))).alias("cleared_in_batch"))
+            .join(self.cleared.matching(batch.select("item_id").distinct(), version), "item_id", "left")
+            .withColumns({"has_moved": ~cleared_seq.eqNullSafe(F.col("cleared_seq")), "cleared_seq": cleared_seq})
         )
 
-        lowest_seq = batch.agg(F.min("seq")).first()[0]
+    def _reports_to_count(self, touched: DataFrame, lowest_seq: int | None, version: int) -> DataFrame:
+        """Each open report that the list does not count yet, as a run of its own."""
         recent = self.reports.read(version + 1, numbered=True).where(F.col("seq") >= F.lit(lowest_seq))
         is_open = F.col("cleared_seq").isNull() | (F.col("seq") > F.col("cleared_seq"))
-        counted = (
+        return (
             KeyedLog.of(recent)
-            .join(touched.select("item_id", "cleared_seq", "restarts"), "inner")
-            .where(is_open & (F.col("restarts") | (F.col("batch") == version)))
-            .aggregate(F.min(F.struct("seq", "ts")).alias("first_counted"), F.count("*").alias("counted"))
+            .join(touched, "inner")
+            .where(is_open & (F.col("has_moved") | (F.col("batch") == version)))
+            .rows()
+            .selectExpr("item_id", "seq AS since_seq", "ts AS since_ts", "1L AS report_count")
         )
-        goes_on = ~F.col("restarts")
-        run = {
-            "since": F.least(F.when(goes_on, F.col("since")), "first_counted"),
-            "report_count": F.zeroifnull(F.when(goes_on, F.col("report_count"))) + F.zeroifnull("counted"),
-        }
-        self.runs.publish(version, touched.join(counted, "item_id", "left").withColumns(run))
 
     def result(self) -> DataFrame:
-        since = F.col("since.seq").alias("since_seq"), F.col("since.ts").alias("since_ts")
-        return self.runs.read().where(F.col("report_count") > 0).select("item_id", "name", "image", *since, "report_count")
+        return self.open.read()
 
 
 class FaultFollowUpStream(StreamJob):
@@ -85,10 +97,9 @@ class FaultFollowUpStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, window_micros: int = FOLLOW_UP_WINDOW):
         super().__init__(spark, out_dir)
         self.window_micros = window_micros
-        event_schema = "seq bigint, item_id string, ts timestamp_ntz"
-        self.events = BatchLog(spark, subfolder(out_dir, "events"), event_schema)
+        self.events = BatchLog(spark, subfolder(out_dir, "events"), _EVENT_SCHEMA)
         self.follow_ups = KeyedTable(
-            spark, subfolder(out_dir, "follow_ups"), f"{event_schema}, first_fetch_ts timestamp_ntz", key=["seq"]
+            spark, subfolder(out_dir, "follow_ups"), f"{_EVENT_SCHEMA}, first_fetch_ts timestamp_ntz", key=["seq"]
         )
 
     def combine(self, *streams: DataFrame) -> DataFrame:

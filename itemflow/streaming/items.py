@@ -7,19 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from itemflow.operators.mutations import last_updates, updated_by
 from itemflow.operators.seeds import ENTRY_ORDER, ENTRY_SCHEMA, accepted_entries, rejected_entries, seed_entries
 from itemflow.plans.latest import latest
+from itemflow.plans.spread import spread
 from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA, VALUE_COLUMNS
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
 from itemflow.streaming.job import StreamJob
 
 
-def with_newer_update(table: DataFrame, updates: DataFrame) -> DataFrame:
+def with_newer_update(table: KeyedTable, updates: DataFrame, version: int) -> DataFrame:
     """The rows of a table with ``last_seq`` that the updates change, each with its winning ``update``.
 
     An update that is late or redelivered has no higher ``seq`` than the row's, and drops out here.
     """
     is_newer = F.col("last_seq").isNull() | (F.col("update.seq") > F.col("last_seq"))
-    return table.join(last_updates(updates), "item_id").where(is_newer)
+    return table.matching(last_updates(updates), version).where(is_newer)
 
 
 class StatusUpdateStream(StreamJob):
@@ -36,7 +37,7 @@ class StatusUpdateStream(StreamJob):
         self.table.start_from(self.stored.withColumn("last_seq", F.lit(None).cast("bigint")))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        changed = with_newer_update(self.table.read(version), batch)
+        changed = with_newer_update(self.table, batch, version)
         self.table.publish(version, changed.withColumns({**updated_by("update"), "last_seq": F.col("update.seq")}))
 
     def result(self) -> DataFrame:
@@ -113,9 +114,11 @@ class SeedStream(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         key, origin = self.tables.key, F.struct(*ENTRY_ORDER)
-        puts = latest(accepted_entries(self.entries.append(version, seed_entries(batch))), key, ENTRY_ORDER)
-        held = self.tables.read(version).select(*key, origin.alias("held"))
-        self.tables.publish(version, puts.join(held, key, "left").where(F.col("held").isNull() | (origin > F.col("held"))))
+        entries = self.entries.append(version, seed_entries(spread(batch, "file_path")))
+        accepted = accepted_entries(entries)
+        held = self.tables.matching(accepted.select(*key).distinct(), version).select(*key, origin.alias("held"))
+        puts = latest(accepted, key, ENTRY_ORDER).join(held, key, "left")
+        self.tables.publish(version, puts.where(F.col("held").isNull() | (origin > F.col("held"))))
 
     def result(self) -> DataFrame:
         return self.tables.read().drop("entry_no")

@@ -10,9 +10,9 @@ from itemflow.functions.clock import local_stamp
 from itemflow.operators.requests import (
     ACCEPTED,
     CREATE_NAMESPACE,
+    classify_create_requests,
+    classify_update_requests,
     created_items,
-    review_create_requests,
-    review_update_requests,
 )
 from itemflow.schemas import CREATE_REQUEST_SCHEMA, ITEM_SCHEMA, UPDATE_REQUEST_SCHEMA
 from itemflow.sources.batches import BatchLog
@@ -20,7 +20,7 @@ from itemflow.sources.folders import subfolder
 from itemflow.streaming.items import StatusUpdateStream
 from itemflow.streaming.job import StreamJob, unseen
 
-_REVIEW_SCHEMA = "errors array<string>, outcome string"
+_OUTCOME_SCHEMA = "errors array<string>, outcome string"
 
 
 class UpdateRequestStream(StreamJob):
@@ -34,7 +34,7 @@ class UpdateRequestStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, items: DataFrame):
         super().__init__(spark, out_dir)
         self.items = StatusUpdateStream(spark, out_dir, items)
-        schema = f"{UPDATE_REQUEST_SCHEMA}, status string, {_REVIEW_SCHEMA}"
+        schema = f"{UPDATE_REQUEST_SCHEMA}, status string, {_OUTCOME_SCHEMA}"
         self.ledger = BatchLog(spark, subfolder(out_dir, "requests"), schema, split_by="outcome")
 
     def prepare(self) -> None:
@@ -42,8 +42,8 @@ class UpdateRequestStream(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         # Updates never add or remove a key, so the first version of the table has them all.
-        reviewed = review_update_requests(self.items.table.read(before=1), unseen(batch, self.ledger, version))
-        self.items.process(self.ledger.append(version, reviewed).where(F.col("outcome") == ACCEPTED), version)
+        classified = classify_update_requests(self.items.table.read(before=1), unseen(batch, self.ledger, version))
+        self.items.process(self.ledger.append(version, classified).where(F.col("outcome") == ACCEPTED), version)
 
     def result(self) -> DataFrame:
         """The ledger; ``is_current`` marks the requests whose values the table holds."""
@@ -71,11 +71,11 @@ class CreateRequestStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, namespace: str = CREATE_NAMESPACE):
         super().__init__(spark, out_dir)
         self.namespace = namespace
-        schema = f"{CREATE_REQUEST_SCHEMA}, given_id string, {ITEM_SCHEMA}, {_REVIEW_SCHEMA}"
+        schema = f"{CREATE_REQUEST_SCHEMA}, given_id string, {ITEM_SCHEMA}, {_OUTCOME_SCHEMA}"
         self.ledger = BatchLog(spark, subfolder(out_dir, "requests"), schema, split_by="outcome")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.ledger.write(version, review_create_requests(unseen(batch, self.ledger, version), self.namespace))
+        self.ledger.write(version, classify_create_requests(unseen(batch, self.ledger, version), self.namespace))
 
     def result(self) -> DataFrame:
         return created_items(self.ledger.read())

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.operators.export import PAGE_SIZE
 from itemflow.operators.replay import OK, answer_item_requests
 from itemflow.operators.responses import RESPONSE_SCHEMA, build_responses, listing_pages
 from itemflow.operators.routing import UPDATE, route_requests
-from itemflow.operators.seeds import ENTRY_ORDER, ENTRY_SCHEMA, accepted_entries, seed_entries
+from itemflow.operators.seeds import ENTRY_SCHEMA, seed_entries, seeded_items
 from itemflow.plans.latest import latest
+from itemflow.plans.spread import spread
 from itemflow.schemas import ITEM_SCHEMA
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
 from itemflow.streaming.job import StreamJob, unseen
 
+# Every list response repeats its first page, so these pages are smaller than those of an export.
+RESPONSE_PAGE_SIZE = 25
+
 _ROUTED_SCHEMA = (
     "seq bigint, ts timestamp_ntz, route string, item_id string, "
     "created_at_arg string, updated_at_arg string, body string"
@@ -33,7 +36,9 @@ class ServiceStream(StreamJob):
 
     feeds = ("gateway_requests", "bulk_files")
 
-    def __init__(self, spark: SparkSession, out_dir: str, items: DataFrame, table_name: str, page_size: int = PAGE_SIZE):
+    def __init__(
+        self, spark: SparkSession, out_dir: str, items: DataFrame, table_name: str, page_size: int = RESPONSE_PAGE_SIZE
+    ):
         super().__init__(spark, out_dir)
         self.stored = items
         self.table_name = table_name
@@ -57,11 +62,13 @@ class ServiceStream(StreamJob):
         after_loads, after_updates = 2 * version - 1, 2 * version
         is_document = F.col("file_path").isNotNull()
 
-        entries = self.entries.append(version, seed_entries(batch.where(is_document).select("file_path", "file_text")))
-        self.table.publish(after_loads, latest(accepted_entries(entries, self.table_name), order=ENTRY_ORDER))
+        documents = spread(batch.where(is_document).select("file_path", "file_text"), "file_path")
+        entries = self.entries.append(version, seed_entries(documents))
+        self.table.publish(after_loads, seeded_items(entries, self.table_name))
         items = self.table.read(after_updates)
 
-        routed = self.requests.append(version, unseen(route_requests(batch.where(~is_document)), self.requests, version))
+        delivered = route_requests(batch.where(~is_document))
+        routed = self.requests.append(version, unseen(delivered, self.requests, version))
         answers = self.answers.append(version, answer_item_requests(items, routed))
         self.table.publish(after_updates, latest(answers.where((F.col("route") == UPDATE) & (F.col("outcome") == OK))))
 

@@ -15,16 +15,17 @@ import pyarrow.parquet as pq
 from itemflow.schemas import ITEM_COLUMNS
 
 HOT_KEY = "1"
-STORED_KEYS = [HOT_KEY, "01", "1 ", "1.0", "", "a", "A", "é", "é", "～", "\U0001f552", "k" * 300]
+STORED_KEYS = [HOT_KEY, "01", "1 ", "1.0", "", "a", "A", "\u00e9", "e\u0301", "\uff5e", "\U0001f552", "k" * 300]
 STORED_KEYS += [str(number) for number in range(2, 140)]
 UNKNOWN_KEYS = ["001", "new-1", "new-2", "new-3", "never"]
-NAMES = [None, "", " ", "fan", "fan", "fan", "Fan", "pump", 'say "hi"\\', "two\nlines\r\t", " ", "null"]
+NAMES = [None, "", " ", "fan", "fan", "fan", "Fan", "pump", 'say "hi"\\', "two\nlines\r\t", "\u2028", "null"]
 STATUSES = ["fault"] * 6 + ["normal"] * 5 + ["undetermined"] * 2 + ["Fault", " normal ", "\tfault", "3", "", "null"]
 TIMES = [
     *["2023-05-01 10:00:00"] * 4,
-    *[None, "", "soon", "～", "\U0001f552", "2023-05-01", "2023-05-01 10:00:00\n", "２０２３-05-01 10:00:00"],
+    *[None, "", "soon", "\uff5e", "\U0001f552", "2023-05-01", "2023-05-01 10:00:00\n"],
     *["2024-02-29 23:59:59", "2023-02-29 00:00:00", "2023-13-01 00:00:00", "0000-01-01 00:00:00"],
-    *["0001-01-01 00:00:00", "1582-10-10 00:00:00", "2023-01-01 24:00:00", "2023-01-01 23:59:60", "2024-03-10 02:30:00"],
+    *["0001-01-01 00:00:00", "1582-10-10 00:00:00", "2023-01-01 24:00:00", "2023-01-01 23:59:60"],
+    *["2024-03-10 02:30:00", "\uff12\uff10\uff12\uff13-05-01 10:00:00"],
 ]
 # Period edges, local midnight, and the hour that New York skips, both in UTC and in local time.
 ANCHORS = [
@@ -39,6 +40,7 @@ ANCHORS = [
 OFFSETS = [timedelta(seconds=seconds) for seconds in (0, 0, 1, 600, 900, 1800, 3600, 5400, 86_400)]
 BROKEN_JSON = [None, "", " ", "null", "7", '"fault"', "[]", '[{"status":"fault"}]', '{"status":"fau', "{'status':'x'}"]
 BROKEN_JSON += ['{"status":"a","status":"b"}', '{"status":"a","x":{"y":1,"y":2}}', '{"status":"a"} x', "{}{}", "{}]"]
+NO_PUTS = [None, 3, [], {}, {"PutRequest": {}}, {"PutRequest": {"Item": []}}, {"DeleteRequest": {}}]
 PATHS = ["/", "/api/v1/items", "/api/v1/items//", "/api/v1/items/1/", "/API/v1/items/1", "/x/api/v1/items/1"]
 SORT_ARGUMENTS = [None, "", " ", "ascend", "descend", "ASCEND", "asc"]
 
@@ -93,7 +95,7 @@ class _Inventor(random.Random):
 
     def entry(self):
         if self.random() < 0.15:
-            return self.choice([None, 3, [], {}, {"PutRequest": {}}, {"PutRequest": {"Item": []}}, {"DeleteRequest": {}}])
+            return self.choice(NO_PUTS)
         item = {name: {"S": value} for name, value in self.item(self.key()).items() if value is not None}
         if self.random() < 0.3:
             tagged = self.choice([{"N": "5"}, {"s": "x"}, {"S": None}, {"S": 5}, "x", None, {"S": "kept", "N": "5"}])
@@ -135,7 +137,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "stored_items": stored,
         "staged_items": staged + [invent.item(key) for key in UNKNOWN_KEYS],
-        "bulk_files": [{"file_path": f"load/batch-{number}.json", "file_text": invent.document()} for number in range(70)],
+        "bulk_files": [{"file_path": f"load/batch-{no}.json", "file_text": invent.document()} for no in range(70)],
         "item_puts": invent.log(120, lambda: invent.item(invent.choice([None, "new-1", *[invent.key()] * 6]))),
         "status_updates": invent.log(700, lambda: {"item_id": invent.key(), "status": invent.choice(STATUSES)}),
         "update_requests": invent.log(250, lambda: {"item_id": invent.key(), "body": invent.update_body()}),

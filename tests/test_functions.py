@@ -38,7 +38,8 @@ def test_a_clock_with_a_zone_is_converted(spark):
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
-    clocks = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 16))])
+    skipped_in_new_york, local_midnight = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 16)
+    clocks = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(skipped_in_new_york, local_midnight)])
     a, b = F.col("a"), F.col("b")
     assert rows(clocks.select(floor_to(a, HOUR), micros_between(a, b), local_day(b))) == [
         (datetime(2024, 3, 10, 2), 27 * HOUR // 2, date(2024, 3, 11))
@@ -72,7 +73,7 @@ def test_status_codes_and_names(spark):
 
 
 def test_only_spaces_and_ascii_case_are_forgiven(spark):
-    cases = {" FAULT ": "fault", " 2": "normal", "\tfault": None, "UNDETERMİNED": None, "": None}
+    cases = {" FAULT ": "fault", " 2": "normal", "\tfault": None, "UNDETERM\u0130NED": None, "": None}
     assert evaluate(spark, "string", cases, intended_status) == cases
 
 

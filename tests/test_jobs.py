@@ -84,10 +84,11 @@ def test_waiting_updates_are_applied_by_a_later_run(spark, awkward, awkward_dir,
     items_path, puts_path, updates_path = table_paths(awkward_dir, "stored_items", "item_puts", "status_updates")
     upkeep.retry_updates(spark, items_path, puts_path, updates_path, f"{tmp_path}/first")
     new_items = scan_items(spark, f"{tmp_path}/first/new_items")
-    assert_matches_sql(new_items, f"SELECT {sql.ITEM} FROM ({REBUILT_ITEMS_SQL}) WHERE NOT {sql.IS_STORED}", awkward_dir)
+    rebuilt_and_new = f"SELECT {sql.ITEM} FROM ({REBUILT_ITEMS_SQL}) WHERE NOT {sql.IS_STORED}"
+    assert_matches_sql(new_items, rebuilt_and_new, awkward_dir)
 
     last = max(records(spark.read.parquet(f"{tmp_path}/first/waiting")), key=lambda row: row["seq"])
-    write_rows(tmp_path / "puts.parquet", "item_puts", [{"seq": last["seq"], "ts": last["ts"], "item_id": last["item_id"]}])
+    write_rows(tmp_path / "puts.parquet", "item_puts", [{**last, "status": "as put"}])
     upkeep.retry_updates(spark, items_path, f"{tmp_path}/puts.parquet", f"{tmp_path}/first/waiting", f"{tmp_path}/next")
     [created] = records(scan_items(spark, f"{tmp_path}/next/new_items"))
     assert (created["item_id"], created["status"]) == (last["item_id"], last["status"])

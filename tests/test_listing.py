@@ -59,7 +59,7 @@ def test_the_two_sorts_need_a_known_direction(spark):
 
 
 def test_json_keeps_every_text_and_spells_out_nulls(spark):
-    odd = item('"\\', name="two\nlines   \U0001f552", image="", status=None)
+    odd = item('"\\', name="two\nlines \u2028 \U0001f552", image="", status=None)
     [(line,)] = rows(export_json(item_frame(spark, [odd])))
     assert list(json.loads(line).items()) == list(zip(ITEM_COLUMNS, odd))
 
@@ -74,7 +74,7 @@ def test_recently_changed_items_come_in_list_order(spark, awkward_dir, many_part
     listing = records(exports.list_recently_changed(spark, *table_paths(awkward_dir, "stored_items", "status_updates")))
     assert [row["list_position"] for row in listing] == list(range(1, len(listing) + 1))
     by_key = sorted(listing, key=lambda row: row["item_id"])
-    assert listing == sorted(by_key, key=lambda row: [row["updated_at"]] * (row["updated_at"] is not None), reverse=True)
+    assert listing == sorted(by_key, key=lambda row: (row["updated_at"] is not None, row["updated_at"]), reverse=True)
 
 
 def test_exported_files_and_their_splits_keep_the_list_order(spark, awkward, awkward_dir, out_dir, many_partitions):

@@ -1,6 +1,5 @@
 """Models against brute force where they are exact, and on held-out outcomes where they predict."""
 
-import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -42,7 +41,8 @@ def folder_of(tmp_path, stored, statuses_by_key):
         {"seq": seq, "item_id": key, "status": status, "ts": datetime(2024, 1, 1) + timedelta(minutes=seq)}
         for seq, (key, status) in enumerate(reports)
     ]
-    return write_data_folder(tmp_path, stored_items=[dict(zip(ITEM_COLUMNS, row)) for row in stored], status_updates=updates)
+    items = [dict(zip(ITEM_COLUMNS, row)) for row in stored]
+    return write_data_folder(tmp_path, stored_items=items, status_updates=updates)
 
 
 def test_the_long_run_mix_is_where_repeated_moves_lead(spark, any_dir, hot_keys):
@@ -117,7 +117,8 @@ def test_predictions_cope_with_next_to_no_history(spark, tmp_path, logs):
 
 
 def test_triage_ranks_every_waiting_item_by_its_texts_alone(spark, any_dir):
-    waiting = {row["item_id"]: (row, log) for row, log in stored_histories(any_dir, "seq") if row["status"] == "undetermined"}
+    items = stored_histories(any_dir, "seq")
+    waiting = {row["item_id"]: (row, log) for row, log in items if row["status"] == "undetermined"}
     result = records(models.triage_undetermined_items(spark, any_dir))
     result.sort(key=lambda row: (-row["fault_chance"], row["item_id"]))
     assert [row["review_position"] for row in result] == list(range(1, len(waiting) + 1))
@@ -129,6 +130,21 @@ def test_triage_ranks_every_waiting_item_by_its_texts_alone(spark, any_dir):
         assert chances.setdefault((stored["name"], stored["image"]), row["fault_chance"]) == row["fault_chance"]
 
 
+def test_both_models_learn_a_planted_kind_and_site(spark, tmp_path):
+    kinds = {"fault": ("Fan x-1", "https://h/east/{}.jpg"), "normal": ("pump x-1", "https://h/west/{}.jpg")}
+    known = [
+        item(f"{status}-{no}", name, image.format(no), status)
+        for status, (name, image) in kinds.items()
+        for no in range(40)
+    ]
+    unseen = [("both", "fan y-2", "east/a.jpg"), ("kind", "fan", None), ("none", None, ""), ("safe", "pump", "")]
+    stored = known + [item(*texts, status="undetermined") for texts in unseen]
+    data_dir = folder_of(tmp_path, stored, {row[0]: [row[3]] for row in known})
+    for model in (models.triage_undetermined_items, models.predict_next_fault):
+        chance = {row["item_id"]: row["fault_chance"] for row in records(model(spark, data_dir))}
+        assert chance["both"] > chance["kind"] > chance["none"] > chance["safe"]
+
+
 def test_triage_foresees_first_verdicts(spark, sample_dir):
     result = records(models.triage_undetermined_items(spark, sample_dir))
     known = [(row["fault_chance"], row["first_verdict"] == "fault") for row in result if row["first_verdict"]]
@@ -160,6 +176,6 @@ def test_clusters_are_tight_and_settled(spark, any_dir):
 
 
 def test_items_that_all_behave_alike_share_one_cluster(spark, tmp_path):
-    logs = {str(number): ["normal"] * random.Random(number).randint(5, 9) for number in range(6)}
+    logs = {str(number): ["normal"] * (5 + number) for number in range(6)}
     result = records(models.cluster_item_behaviour(spark, folder_of(tmp_path, map(item, logs), logs)))
     assert [row["cluster_no"] for row in result] == [0] * 6

@@ -44,7 +44,8 @@ def test_every_requested_key_gets_an_answer(spark):
 
 def test_an_update_restamps_even_an_equal_status_and_creates_nothing(spark):
     items = item_frame(spark, STORED)
-    assert rows(update_status(items, "1", "normal", EARLY)) == [item("1", updated_at="2024-01-01 08:00:00"), *STORED[1:]]
+    restamped = item("1", updated_at="2024-01-01 08:00:00")
+    assert rows(update_status(items, "1", "normal", EARLY)) == [restamped, *STORED[1:]]
     assert rows(update_status(items, "2", "fault", EARLY)) == STORED
 
 

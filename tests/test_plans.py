@@ -17,9 +17,7 @@ from itemflow.plans.positions import with_position
 from itemflow.plans.quantiles import exact_quantiles
 from itemflow.plans.slices import MAX_SLICES, with_slice
 from itemflow.sources.tables import read_table, read_tables
-from tests.frames import bag, configured, frame, plan, records, rows
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.frames import NO_BROADCAST, bag, configured, frame, plan, records, rows
 
 
 def largest_partition_share(result) -> float:
@@ -77,7 +75,8 @@ def test_a_log_without_hot_keys_is_shuffled_once(spark, sample_dir):
 
 
 def test_the_slice_search_copes_with_the_most_cuts(spark):
-    places = spark.range(-1, 3 * MAX_SLICES, 997).withColumn("cuts", F.sequence(F.lit(0), F.lit(2 * MAX_SLICES - 1), F.lit(2)))
+    even_numbers = F.sequence(F.lit(0), F.lit(2 * MAX_SLICES - 1), F.lit(2))
+    places = spark.range(-1, 3 * MAX_SLICES, 997).withColumn("cuts", even_numbers)
     for place, number in rows(with_slice(places, F.col("id"), F.col("cuts"), MAX_SLICES).drop("cuts")):
         assert number == min(place // 2 + 1, MAX_SLICES)
 

@@ -47,16 +47,14 @@ def quarantine(spark, folder):
 def test_a_folder_of_files_is_read_whole_and_nothing_goes_unreported(spark, seed_folder):
     puts, rejects = load_put_requests(spark, str(seed_folder), "things")
     assert rows(put_items(item_frame(spark, []), puts)) == [("1", "last", None, None, None, None)]
-    assert Counter((Path(row["file_path"]).name, row["entry_no"], row["reason"]) for row in records(rejects)) == Counter(
-        [
-            ("a+b%20.json", 1, "no_put"),
-            ("a+b%20.json", 2, "missing_key"),
-            ("a+b%20.json", 3, "bad_tag"),
-            ("cut.json", None, "malformed_file"),
-            ("empty.json", None, "malformed_file"),
-            ("latin.json", None, "malformed_file"),
-        ]
-    )
+    assert sorted((Path(row["file_path"]).name, row["entry_no"], row["reason"]) for row in records(rejects)) == [
+        ("a+b%20.json", 1, "no_put"),
+        ("a+b%20.json", 2, "missing_key"),
+        ("a+b%20.json", 3, "bad_tag"),
+        ("cut.json", None, "malformed_file"),
+        ("empty.json", None, "malformed_file"),
+        ("latin.json", None, "malformed_file"),
+    ]
 
 
 def test_a_folder_of_files_can_be_watched(spark, seed_folder, out_dir, tmp_path):

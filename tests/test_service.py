@@ -77,7 +77,8 @@ def test_responses_equal_serving_requests_one_by_one(spark, awkward, awkward_dir
             status, expected = serve(table, listable, request)
             body = json.loads(response["response"])
             if response["listing"]:
-                own = [page for page in pages if (page["batch"], page["listing"]) == (response["batch"], response["listing"])]
+                listing = response["batch"], response["listing"]
+                own = [page for page in pages if (page["batch"], page["listing"]) == listing]
                 assert own[0]["value"] == response["response"]
                 body = {"data": [row for page in own for row in json.loads(page["value"])["data"]]}
             elif status == 200 and expected["item_id"] is None:

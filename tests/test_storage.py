@@ -10,10 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from itemflow import ConstraintError, get_item, scan_items, write_items
+from itemflow import ConstraintError, apply_status_updates, get_item, scan_items, write_items
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import SHARED_FOLDER_SETTING, shared_folder
-from tests.frames import bag, frame, item, item_frame, plan, rows
+from itemflow.sources.item_table import write_bucketed_items
+from itemflow.sources.tables import read_tables
+from tests.frames import NO_BROADCAST, bag, configured, frame, item, item_frame, plan, rows
 
 PAIR = "item_id string, value int"
 
@@ -23,7 +25,8 @@ def test_items_are_stored_in_files_of_separate_key_ranges(spark, out_dir, many_p
     assert bag(write_items(item_frame(spark, stored), out_dir)) == Counter(stored)
     files = sorted(Path(out_dir).glob("part-*"))
     assert len(files) > 1
-    assert [key for file in files for key in pq.read_table(file)["item_id"].to_pylist()] == sorted(row[0] for row in stored)
+    keys = [key for file in files for key in pq.read_table(file)["item_id"].to_pylist()]
+    assert keys == sorted(row[0] for row in stored)
     assert "EqualTo(item_id,07)" in plan(get_item(scan_items(spark, out_dir), "07"))
 
 
@@ -41,6 +44,15 @@ def test_an_existing_table_is_never_overwritten(spark, out_dir):
     assert rows(scan_items(spark, out_dir)) == [item("1")]
 
 
+def test_a_bucketed_table_is_updated_without_being_shuffled(spark, awkward_dir, out_dir):
+    items, updates = read_tables(spark, awkward_dir, "stored_items", "status_updates")
+    bucketed = write_bucketed_items(items.dropna(), "bucketed_items", out_dir, buckets=8)
+    with configured(spark, NO_BROADCAST):
+        updated = apply_status_updates(bucketed, updates)
+        assert plan(updated).count("Exchange") == 1
+        assert bag(updated) == bag(apply_status_updates(items.dropna(), updates))
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

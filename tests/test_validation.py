@@ -14,7 +14,7 @@ EDGE_BODIES = [
     *[None, "", " ", "null", "7", '"fault"', "[]", "{}", "status=fault"],
     *['{"status":"a"} x', '{"status":"a"}{}', '{"status":"a"}}', '{"status":"a"}]', '{"status":"a"},1]'],
     *['{"status":"a",}', "{'status':'a'}", '{status:"a"}', '{"status":NaN}', '{"status":01}', '/**/{"status":"a"}'],
-    *['{"status":"a\tb"}', '{"status":"\\x"}', '﻿{"status":"a"}', ' \n{"status" : "a"}\r\n'],
+    *['{"status":"a\tb"}', '{"status":"\\x"}', '\ufeff{"status":"a"}', ' \n{"status" : "a"}\r\n'],
     *['{"status":"a","status":"a"}', '{"status":"a","st\\u0061tus":"b"}', '{"status":"a","b":[{"c":1,"c":2}]}'],
     *['{"st\\u0061tus":"\\u00e9\\ud83d\\udd52\\u0000"}', '{"Status":"a"}', '{"Status":1,"status":" a "}'],
     *['{"status":null}', '{"status":"null"}', '{"status":{}}', '{"status":[]}', '{"status":"{}"}', '{"status":""}'],
