@@ -77,8 +77,8 @@ def load_seeds_resumably(
 
     A run parses the files that ``entries`` does not hold yet and adds them there in one write, so a
     file is either finished, its quarantine included, or untouched. A ``share`` below 1 stops after
-    about that part of them. A full run then writes ``tables``, one row per table name and key, and
-    ``ledger``, one row per file, which it returns.
+    about that part of them. A full run then writes ``tables/run=N``, one row per table name and key,
+    and ``ledger/run=N``, one row per file, which it returns.
     """
     log = BatchLog(spark, subfolder(out_dir, "entries"), ENTRY_SCHEMA, split_by="outcome")
     run_no = log.last_number() + 1

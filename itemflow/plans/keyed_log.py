@@ -12,10 +12,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from itemflow.plans.materialize import checkpointed
 from itemflow.plans.measures import Measure
 from itemflow.plans.slices import sample_for_cuts, slice_rows, with_slice
 
@@ -131,6 +132,13 @@ class KeyedLog:
             lambda part: self._scan_slices(part, measures),
         )
 
+    def recut(self) -> KeyedLog:
+        """Find hot keys and cuts anew, after a step has moved rows to other places in the order."""
+        if self.hot is None:
+            return self
+        moved = KeyedLog.of(checkpointed(self.hot), self.key, self.order)
+        return replace(moved, ordinary=self.ordinary.unionByName(moved.ordinary))
+
     def _scan_slices(self, part: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         place, slice_id = F.struct(*self.order), ["_hot_no", "_slice"]
         with_cuts = part.join(F.broadcast(self.hot_keys.cuts), F.col(self.key).eqNullSafe(F.col("_hot_key")))
@@ -142,10 +150,11 @@ class KeyedLog:
             summaries.append(measure.summary(place).alias(name))
             inherited.append(measure.inherited(F.col(name), across).alias(f"_inherited_{name}"))
             values.append(measure.combine(measure.within(within), F.col(f"_inherited_{name}")).alias(name))
+        # One row per slice, so it is bounded like the cuts.
         handover = sliced.groupBy(*slice_id).agg(*summaries).select(*slice_id, *inherited)
         return sliced.join(F.broadcast(handover), slice_id).select(*part.columns, *values)
 
-    def _window(self, *partition: str):
+    def _window(self, *partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*self.order)
 
     def _each(self, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]) -> KeyedLog:

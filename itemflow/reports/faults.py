@@ -81,6 +81,7 @@ def flapping_items(items: DataFrame, updates: DataFrame, window_micros: int = DA
         .scan(before=previous("status"))
         .where(F.col("before.status") != F.col("status"))
         .apply(as_steps)
+        .recut()
         .scan(load=running_sum(F.col("step")))
         .aggregate(F.sum("flips").alias("flip_count"), F.max("load").alias("peak_flips"), peak["ts"].alias("peak_ts"))
         .where(F.col("peak_flips") >= min_flips)

@@ -83,7 +83,7 @@ class PutAndUpdateStream(StreamJob):
         if self.table.version() >= version:
             # Spark saves a batch's state only while the batch is read, so a replay must read it too.
             batch.write.format("noop").mode("append").save()
-        stored = self.table.read(before=1).select("item_id", F.struct(*VALUE_COLUMNS).alias("stored"))
+        stored = self.stored.select("item_id", F.struct(*VALUE_COLUMNS).alias("stored"))
         outlives_put = F.col("put").isNull() | (F.col("update.seq") >= F.col("put.seq"))
         rows = (
             batch.join(stored, "item_id", "left")

@@ -77,17 +77,22 @@ class StreamJob(ABC):
         return self.start(*streams, checkpoint=checkpoint, every=every)
 
 
-def unseen(rows: DataFrame, log: BatchLog, version: int) -> DataFrame:
-    """The distinct rows whose ``seq`` is in no earlier batch of the log.
+def seen_before(batch: DataFrame, log: BatchLog, version: int) -> DataFrame:
+    """The ``seq`` values in earlier batches of the log that this batch might be redelivering.
 
     ``seq`` is the arrival order, so a batch spans a short range of it. Only that range of the log
     is read; Parquet statistics skip the rest of its history.
     """
+    earlier = log.read(version).select("seq")
     if log.last_number(version) < 0:
-        return rows.distinct()
-    lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
-    seen = log.read(version).select("seq").where(F.col("seq").between(F.lit(lowest), F.lit(highest)))
-    return rows.distinct().join(seen, "seq", "left_anti")
+        return earlier
+    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+    return earlier.where(F.col("seq").between(F.lit(lowest), F.lit(highest)))
+
+
+def unseen(rows: DataFrame, log: BatchLog, version: int) -> DataFrame:
+    """The distinct rows whose ``seq`` is in no earlier batch of the log."""
+    return rows.distinct().join(seen_before(rows, log, version), "seq", "left_anti")
 
 
 def clock_range(rows: DataFrame) -> tuple[Column, Column]:

@@ -18,7 +18,7 @@ from itemflow.schemas import CREATE_REQUEST_SCHEMA, ITEM_SCHEMA, UPDATE_REQUEST_
 from itemflow.sources.batches import BatchLog
 from itemflow.sources.folders import subfolder
 from itemflow.streaming.items import StatusUpdateStream
-from itemflow.streaming.job import StreamJob, unseen
+from itemflow.streaming.job import StreamJob, seen_before
 
 _OUTCOME_SCHEMA = "errors array<string>, outcome string"
 
@@ -41,9 +41,10 @@ class UpdateRequestStream(StreamJob):
         self.items.prepare()
 
     def process(self, batch: DataFrame, version: int) -> None:
-        # Updates never add or remove a key, so the first version of the table has them all.
-        classified = classify_update_requests(self.items.table.read(before=1), unseen(batch, self.ledger, version))
-        self.items.process(self.ledger.append(version, classified).where(F.col("outcome") == ACCEPTED), version)
+        # Updates never add or remove a key, so the table that the stream started from has them all.
+        classified = classify_update_requests(self.items.stored, batch)
+        new = classified.join(seen_before(batch, self.ledger, version), "seq", "left_anti")
+        self.items.process(self.ledger.append(version, new).where(F.col("outcome") == ACCEPTED), version)
 
     def result(self) -> DataFrame:
         """The ledger; ``is_current`` marks the requests whose values the table holds."""
@@ -75,7 +76,8 @@ class CreateRequestStream(StreamJob):
         self.ledger = BatchLog(spark, subfolder(out_dir, "requests"), schema, split_by="outcome")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.ledger.write(version, classify_create_requests(unseen(batch, self.ledger, version), self.namespace))
+        classified = classify_create_requests(batch, self.namespace)
+        self.ledger.write(version, classified.join(seen_before(batch, self.ledger, version), "seq", "left_anti"))
 
     def result(self) -> DataFrame:
         return created_items(self.ledger.read())
