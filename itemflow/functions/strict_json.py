@@ -4,17 +4,10 @@
 null one. Variants keep those apart, and their parser refuses a name that occurs twice in an object.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def computed_once(value: Column) -> Column:
-    """``value`` as a one-row generator, to be selected as a column of its own.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into every use,
-    which would parse a document once per condition. It does not look through a generator.
-    """
-    return F.explode(F.array(value))
+from itemflow.functions.barrier import computed_once
 
 
 def with_parsed_json(rows: DataFrame, text: str, name: str, shape: str) -> DataFrame:

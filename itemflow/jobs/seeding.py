@@ -15,6 +15,8 @@ from itemflow.operators.seeds import (
     ENTRY_SCHEMA,
     MALFORMED_FILE,
     REJECTED,
+    SEEDED_ROW_SCHEMA,
+    TABLE_KEY,
     accepted_entries,
     as_seed_documents,
     seed_entries,
@@ -29,6 +31,7 @@ from itemflow.sources.item_table import scan_items, write_snapshot
 from itemflow.sources.seed_files import read_seed_files
 from itemflow.sources.tables import read_parquet, write_table
 
+LEDGER_SCHEMA = "file_path string, outcome string, accepted bigint, rejected bigint, surviving bigint"
 LIFE_CYCLE_STAGES = ("load", "update", "export")
 
 
@@ -71,31 +74,37 @@ def _file_ledger(entries: DataFrame, survivors: DataFrame) -> DataFrame:
 
 
 def load_seeds_resumably(
-    spark: SparkSession, seeds_path: str, out_dir: str, share: float = 1.0, seed_format: str = "parquet"
+    spark: SparkSession,
+    seeds_path: str,
+    out_dir: str,
+    instalments: int = 2,
+    stop_after: int | None = None,
+    seed_format: str = "parquet",
 ) -> DataFrame | None:
     """Bulk-load every table that the seed documents name, going on where an earlier run stopped.
 
-    A run parses the files that ``entries`` does not hold yet and adds them there in one write, so a
-    file is either finished, its quarantine included, or untouched. A ``share`` below 1 stops after
-    about that part of them. A full run then writes ``tables/run=N``, one row per table name and key,
-    and ``ledger/run=N``, one row per file, which it returns.
+    The files that ``entries`` does not hold yet are parsed in instalments, each added there by one
+    write. A file is thus either finished, its quarantine included, or untouched, and a crash loses
+    at most one instalment. With ``stop_after``, the run ends after that many and returns nothing.
+    Otherwise it writes ``tables``, one row per table name and key, and ``ledger``, one row per file,
+    which it returns. Both get a new ``batch=N`` folder whenever a later run has found new files.
     """
     log = BatchLog(spark, subfolder(out_dir, "entries"), ENTRY_SCHEMA, split_by="outcome")
-    run_no = log.last_number() + 1
-    pending = read_seed_files(spark, seeds_path, seed_format).join(
-        log.read().select("file_path").distinct(), "file_path", "left_anti"
+    finished = log.read().select("file_path").distinct()
+    pending = (
+        read_seed_files(spark, seeds_path, seed_format)
+        .join(finished, "file_path", "left_anti")
+        .withColumn("instalment", F.pmod(F.xxhash64("file_path"), F.lit(instalments)))
     )
-    if share < 1:
-        log.write(run_no, seed_entries(pending.sample(float(share), seed=run_no)))
+    for (instalment,) in sorted(pending.select("instalment").distinct().collect())[:stop_after]:
+        log.write(log.last_number() + 1, seed_entries(pending.where(F.col("instalment") == instalment)))
+    if stop_after is not None:
         return None
-    log.write(run_no, seed_entries(pending))
 
-    entries = log.read()
-    survivors = latest(accepted_entries(entries), ["table_name", "item_id"], ENTRY_ORDER)
-    tables = write_table(
-        survivors.sortWithinPartitions("table_name", "item_id"), subfolder(out_dir, "tables", f"run={run_no}")
-    )
-    return write_table(_file_ledger(entries, tables), subfolder(out_dir, "ledger", f"run={run_no}"))
+    entries, version = log.read(), log.last_number() + 1
+    survivors = latest(accepted_entries(entries), TABLE_KEY, ENTRY_ORDER).sortWithinPartitions(*TABLE_KEY)
+    tables = BatchLog(spark, subfolder(out_dir, "tables"), SEEDED_ROW_SCHEMA).append(version, survivors)
+    return BatchLog(spark, subfolder(out_dir, "ledger"), LEDGER_SCHEMA).append(version, _file_ledger(entries, tables))
 
 
 def seed_update_and_export(

@@ -12,6 +12,7 @@ from itemflow.operators.replay import NOT_FOUND
 from itemflow.operators.requests import classify_create_requests
 from itemflow.operators.routing import BAD_METHOD, CREATE, LIST, OTHER_PATH
 from itemflow.operators.validation import INVALID, is_complete
+from itemflow.plans.materialize import checkpointed
 from itemflow.plans.positions import with_position
 
 RESPONSE_SCHEMA = (
@@ -52,7 +53,8 @@ def listing_pages(items: DataFrame, routed: DataFrame, page_size: int) -> DataFr
     """
     asked = routed.where(F.col("route") == LIST).select(listing_name()).distinct().collect()
     names = F.lit(sorted(name for (name,) in asked)).cast("array<string>")
-    listed = items.where(is_complete())
+    # The count and the sort read the table three times between them; without a list request, nothing does.
+    listed = checkpointed(items.where(is_complete())) if asked else items.where(F.lit(False))
 
     def time_if(direction: str) -> Column:
         return F.coalesce(*(F.when(F.col("listing") == f"{name}-{direction}", F.col(name)) for name in SORT_COLUMNS))

@@ -10,7 +10,8 @@ A document is parsed by one task, so a load scales with its number of documents.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemflow.functions.strict_json import computed_once, with_parsed_json
+from itemflow.functions.barrier import computed_once
+from itemflow.functions.strict_json import with_parsed_json
 from itemflow.operators.validation import Checked
 from itemflow.plans.latest import latest
 from itemflow.plans.slices import slice_count
@@ -28,6 +29,10 @@ ENTRY_ORIGIN = ("file_path", "table_name", "entry_no")
 ENTRY_ORDER = ("file_path", "entry_no")
 ENTRY_SCHEMA = f"file_path string, table_name string, entry_no int, {ITEM_SCHEMA}, reason string, outcome string"
 
+# Table names are data and can be any text, so all seeded tables share one folder and a compound key.
+TABLE_KEY = ("table_name", "item_id")
+SEEDED_ROW_SCHEMA = f"table_name string, {ITEM_SCHEMA}, file_path string, entry_no int"
+
 # The most entries that a bulk write takes in one document.
 MAX_DOCUMENT_ENTRIES = 25
 

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.functions.strict_json import computed_once, with_parsed_json
+from itemflow.functions.barrier import computed_once
+from itemflow.functions.strict_json import with_parsed_json
 from itemflow.schemas import ITEM_COLUMNS
 
 VALID = "valid"

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+The method is that of Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
 In each pass every vertex joins the vertex of its neighbourhood with the lowest hash, which shrinks
 any graph by a constant factor. A chain of n links takes about log2(n) passes instead of n, and
 the passes together cost a small multiple of the first.

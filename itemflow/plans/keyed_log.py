@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -52,12 +53,15 @@ def _find_hot_keys(rows: DataFrame, key: str, order: Sequence[str], size: int) -
     if found.num_rows == 0:
         return None
     keys = found["_hot_key"].to_pylist()
-    numbered = found.append_column("_hot_no", pa.array(range(len(keys)), pa.int32()))
+    cut_counts = [len(key_cuts) for key_cuts in found["_cuts"]]
+    # Slices are numbered through all hot keys, because Spark sorts by a single integer much faster.
+    first_slices = pa.array(accumulate((count + 1 for count in cut_counts[:-1]), initial=0), pa.int32())
+    schema = StructType([*cuts.schema, StructField("_first_slice", IntegerType(), nullable=False)])
     named = F.col(key).isNotNull() & F.col(key).isin([value for value in keys if value is not None])
     return _HotKeys(
         holds=named | F.col(key).isNull() if None in keys else named,
-        cuts=spark.createDataFrame(numbered, StructType([*cuts.schema, StructField("_hot_no", IntegerType())])),
-        most_cuts=max(len(key_cuts) for key_cuts in found["_cuts"]),
+        cuts=spark.createDataFrame(found.append_column("_first_slice", first_slices), schema),
+        most_cuts=max(cut_counts),
     )
 
 
@@ -140,19 +144,23 @@ class KeyedLog:
         return replace(moved, ordinary=self.ordinary.unionByName(moved.ordinary))
 
     def _scan_slices(self, part: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        place, slice_id = F.struct(*self.order), ["_hot_no", "_slice"]
+        place = F.struct(*self.order)
         with_cuts = part.join(F.broadcast(self.hot_keys.cuts), F.col(self.key).eqNullSafe(F.col("_hot_key")))
-        sliced = with_slice(with_cuts, place, F.col("_cuts"), self.hot_keys.most_cuts).drop("_hot_key", "_cuts")
+        sliced = (
+            with_slice(with_cuts, place, F.col("_cuts"), self.hot_keys.most_cuts)
+            .withColumn("_slice", F.col("_slice") + F.col("_first_slice"))
+            .drop("_hot_key", "_cuts")
+        )
 
-        across, within = Window.partitionBy("_hot_no").orderBy("_slice"), self._window(*slice_id)
-        summaries, inherited, values = [], [], []
+        across, within = Window.partitionBy("_first_slice").orderBy("_slice"), self._window("_slice")
+        summaries, inherited, values = [F.max("_first_slice").alias("_first_slice")], [], []
         for name, measure in measures.items():
             summaries.append(measure.summary(place).alias(name))
             inherited.append(measure.inherited(F.col(name), across).alias(f"_inherited_{name}"))
             values.append(measure.combine(measure.within(within), F.col(f"_inherited_{name}")).alias(name))
         # One row per slice, so it is bounded like the cuts.
-        handover = sliced.groupBy(*slice_id).agg(*summaries).select(*slice_id, *inherited)
-        return sliced.join(F.broadcast(handover), slice_id).select(*part.columns, *values)
+        handover = sliced.groupBy("_slice").agg(*summaries).select("_slice", *inherited)
+        return sliced.join(F.broadcast(handover), "_slice").select(*part.columns, *values)
 
     def _window(self, *partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*self.order)

@@ -8,6 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from itemflow.functions.barrier import computed_once
+
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 32
@@ -45,12 +47,12 @@ def with_slice(rows: DataFrame, place: Column, cuts: Column, most_cuts: int) ->
 
     This is a binary search with one projection per step, so it stays in generated code.
     """
-    rows = rows.withColumn("_slice", F.lit(0))
-    passed = F.col("_slice")
+    rows = rows.withColumn("_passed", F.lit(0))
+    passed = F.col("_passed")
     for bit in reversed(range(most_cuts.bit_length())):
         further = passed + (1 << bit)
-        rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) <= place, further).otherwise(passed))
-    return rows
+        rows = rows.withColumn("_passed", F.when(F.get(cuts, further - 1) <= place, further).otherwise(passed))
+    return rows.withColumn("_slice", computed_once(passed)).drop("_passed")
 
 
 def _bigint_array(values: Iterable[int]) -> Column:

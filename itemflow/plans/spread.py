@@ -11,5 +11,5 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     JSON compresses so well that minutes of parsing can lie in a single row group. A scan with
     several splits per core keeps all of them busy as it is, so large inputs are never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > SPLITS_PER_CORE * cores else scan.repartition(cores, key)
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan if splits > SPLITS_PER_CORE * cores else scan.repartition(max(cores, splits), key)

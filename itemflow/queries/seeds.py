@@ -80,7 +80,7 @@ SELECT * FROM loaded UNION ALL SELECT {sql.ITEM} FROM stored_items ANTI JOIN loa
 def seed_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of a bulk load of all tables that stops midway and is resumed."""
     seeds_path, out_dir = table_path(data_dir, "bulk_files"), scratch_path(spark, "seed-resume")
-    seeding.load_seeds_resumably(spark, seeds_path, out_dir, share=0.5)
+    seeding.load_seeds_resumably(spark, seeds_path, out_dir, stop_after=1)
     return seeding.load_seeds_resumably(spark, seeds_path, out_dir)
 
 

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from itemflow.operators.mutations import last_updates, updated_by
-from itemflow.operators.seeds import ENTRY_ORDER, ENTRY_SCHEMA, accepted_entries, rejected_entries, seed_entries
+from itemflow.operators.seeds import (
+    ENTRY_ORDER,
+    ENTRY_SCHEMA,
+    SEEDED_ROW_SCHEMA,
+    TABLE_KEY,
+    accepted_entries,
+    rejected_entries,
+    seed_entries,
+)
 from itemflow.plans.latest import latest
 from itemflow.plans.spread import spread
 from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA, VALUE_COLUMNS
@@ -108,8 +116,7 @@ class SeedStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        schema = f"table_name string, {ITEM_SCHEMA}, file_path string, entry_no int"
-        self.tables = KeyedTable(spark, subfolder(out_dir, "tables"), schema, key=["table_name", "item_id"])
+        self.tables = KeyedTable(spark, subfolder(out_dir, "tables"), SEEDED_ROW_SCHEMA, TABLE_KEY)
         self.entries = BatchLog(spark, subfolder(out_dir, "entries"), ENTRY_SCHEMA, split_by="outcome")
 
     def process(self, batch: DataFrame, version: int) -> None:

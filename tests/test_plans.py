@@ -11,11 +11,11 @@ from itemflow import apply_status_updates, validate_items
 from itemflow.operators.listing import newest_per_status
 from itemflow.operators.seeds import parse_put_requests
 from itemflow.plans.components import connected_components
-from itemflow.plans.keyed_log import KeyedLog
+from itemflow.plans.keyed_log import MIN_HOT_ROWS_SETTING, KeyedLog
 from itemflow.plans.measures import following, last_seen, previous, running_sum, total
 from itemflow.plans.positions import with_position
 from itemflow.plans.quantiles import exact_quantiles
-from itemflow.plans.slices import MAX_SLICES, with_slice
+from itemflow.plans.slices import MAX_SLICES, with_running_max, with_slice
 from itemflow.sources.tables import read_table, read_tables
 from tests.frames import NO_BROADCAST, bag, configured, frame, plan, records, rows
 
@@ -81,6 +81,15 @@ def test_the_slice_search_copes_with_the_most_cuts(spark):
         assert number == min(place // 2 + 1, MAX_SLICES)
 
 
+def test_plans_stay_small_with_the_slices_of_a_large_cluster(spark):
+    log = spark.range(MAX_SLICES, numPartitions=2).selectExpr("string(id * 0) AS item_id", "id AS seq", "-id AS value")
+    with configured(spark, {"spark.sql.shuffle.partitions": "10000", MIN_HOT_ROWS_SETTING: "1"}):
+        keyed, peaks = KeyedLog.of(log), with_running_max(log, "seq", "value", "peak")
+    assert keyed.hot_keys.most_cuts == MAX_SLICES
+    assert keyed.scan(place=running_sum(F.lit(1))).rows().where("place = seq + 1").count() == MAX_SLICES
+    assert peaks.where("peak = 0").count() == MAX_SLICES
+
+
 def test_positions_spread_a_value_that_all_rows_share(spark, many_partitions):
     tied = spark.range(2000).select((-F.col("id")).alias("key"), (F.col("id") * 0).alias("time"))
     numbered = with_position(tied, [F.asc("time"), F.desc("key")], "position")

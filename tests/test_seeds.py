@@ -73,9 +73,10 @@ def test_loading_twice_equals_loading_once(spark, awkward_dir, tmp_path):
 
 def test_a_load_that_stops_twice_reads_each_file_once(spark, awkward, awkward_dir, out_dir):
     seeds_path = table_path(awkward_dir, "bulk_files")
-    for share in (0.2, 0.7):
-        assert seeding.load_seeds_resumably(spark, seeds_path, out_dir, share) is None
+    for instalments in (5, 2):
+        assert seeding.load_seeds_resumably(spark, seeds_path, out_dir, instalments, stop_after=1) is None
     ledger = seeding.load_seeds_resumably(spark, seeds_path, out_dir)
+    assert bag(seeding.load_seeds_resumably(spark, seeds_path, out_dir)) == bag(ledger)
 
     assert_matches_sql(ledger, SEED_LEDGER_SQL, awkward_dir)
     assert_matches_sql(quarantine(spark, f"{out_dir}/entries"), SEED_REJECTS_SQL, awkward_dir)
