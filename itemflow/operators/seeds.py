@@ -14,7 +14,6 @@ from itemflow.functions.barrier import computed_once
 from itemflow.functions.strict_json import with_parsed_json
 from itemflow.operators.validation import Checked
 from itemflow.plans.latest import latest
-from itemflow.plans.slices import slice_count
 from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA
 
 ACCEPTED = "accepted"
@@ -35,6 +34,7 @@ SEEDED_ROW_SCHEMA = f"table_name string, {ITEM_SCHEMA}, file_path string, entry_
 
 # The most entries that a bulk write takes in one document.
 MAX_DOCUMENT_ENTRIES = 25
+SHARDS_PER_PARTITION = 8
 
 
 def seed_entries(files: DataFrame) -> DataFrame:
@@ -100,11 +100,12 @@ def as_seed_documents(items: DataFrame, table: str, entries_per_document: int =
     Items are dealt to shards by key and cut into documents within each shard. That takes one
     shuffle and no global order, and a retried task builds the same documents again.
     """
+    shards = SHARDS_PER_PARTITION * int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.row_number().over(Window.partitionBy("shard").orderBy("item_id")) - 1
     tagged = (F.when(F.col(name).isNotNull(), F.struct(F.col(name).alias("S"))).alias(name) for name in ITEM_COLUMNS)
     entry = F.struct(F.struct(F.struct(*tagged).alias("Item")).alias("PutRequest"))
     return (
-        items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(slice_count(items.sparkSession))))
+        items.withColumn("shard", F.pmod(F.xxhash64("item_id"), F.lit(shards)))
         .withColumn("document_no", F.floor(place / entries_per_document))
         .groupBy("shard", "document_no")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))

@@ -21,6 +21,8 @@ from itemflow.plans.materialize import checkpointed
 from itemflow.plans.measures import Measure
 from itemflow.plans.slices import sample_for_cuts, slice_rows, with_slice
 
+# A key is hot from this many slices on, which is a quarter of a shuffle partition's fair share.
+MIN_HOT_SLICES = 8
 # However large its share, a key with fewer rows than this is no burden to one task.
 MIN_HOT_ROWS_SETTING = "spark.itemflow.minHotKeyRows"
 MIN_HOT_ROWS = 50_000
@@ -28,7 +30,7 @@ MIN_HOT_ROWS = 50_000
 
 @dataclass(frozen=True)
 class _HotKeys:
-    """The keys with more than a slice of rows. All their cuts together number about ``MAX_SLICES`` at most."""
+    """The hot keys and where to cut each. All cuts together number about ``MAX_SLICES`` at most."""
 
     holds: Column
     cuts: DataFrame
@@ -37,8 +39,9 @@ class _HotKeys:
 
 def _find_hot_keys(rows: DataFrame, key: str, order: Sequence[str], size: int) -> _HotKeys | None:
     spark = rows.sparkSession
-    rows_per_slice = max(slice_rows(spark, size), int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))))
-    if size <= rows_per_slice:
+    rows_per_slice = slice_rows(spark, size)
+    hot_rows = max(MIN_HOT_SLICES * rows_per_slice, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))))
+    if size < hot_rows:
         return None
     places = rows.select(F.col(key).alias("_hot_key"), F.struct(*order).alias("_place"))
     sample, stride = sample_for_cuts(places, rows_per_slice)
@@ -46,7 +49,9 @@ def _find_hot_keys(rows: DataFrame, key: str, order: Sequence[str], size: int) -
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy("_hot_key").orderBy("_place")))
         .where(F.col("_rank") % stride == 0)
         .groupBy("_hot_key")
-        .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"), F.count("*").alias("_slices"))
+        .where(F.col("_slices") * rows_per_slice >= hot_rows)
+        .drop("_slices")
     )
     # Collecting fixes the cuts, so every branch of a plan and every retried task uses the same ones.
     found = cuts.toArrow()

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.barrier import computed_once
 
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 32
 MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 32
+SAMPLES_PER_SLICE = 16
 SAMPLE_SEED = 20_240_101
 
 _LOWEST = -(2**63)
@@ -21,7 +21,7 @@ _LOWEST = -(2**63)
 def slice_count(spark: SparkSession) -> int:
     """Into how many slices to cut a whole log.
 
-    There are several per shuffle partition, so that they even out, and never more than
+    There are many per shuffle partition, so that they even out, and never more than
     ``MAX_SLICES``. That bounds everything collected or broadcast about slices, whatever the size
     of the data.
     """

@@ -83,7 +83,7 @@ def test_the_slice_search_copes_with_the_most_cuts(spark):
 
 def test_plans_stay_small_with_the_slices_of_a_large_cluster(spark):
     log = spark.range(MAX_SLICES, numPartitions=2).selectExpr("string(id * 0) AS item_id", "id AS seq", "-id AS value")
-    with configured(spark, {"spark.sql.shuffle.partitions": "10000", MIN_HOT_ROWS_SETTING: "1"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2048", MIN_HOT_ROWS_SETTING: "1"}):
         keyed, peaks = KeyedLog.of(log), with_running_max(log, "seq", "value", "peak")
     assert keyed.hot_keys.most_cuts == MAX_SLICES
     assert keyed.scan(place=running_sum(F.lit(1))).rows().where("place = seq + 1").count() == MAX_SLICES

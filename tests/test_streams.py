@@ -94,6 +94,18 @@ def test_a_late_verdict_shortens_an_open_run_and_a_new_one_ends_it(spark, out_di
     assert open_runs(update(5, "normal")) == []
 
 
+def test_late_fetches_and_faults_find_each_other_at_the_edge_of_the_window(spark, out_dir, tmp_path):
+    deliveries = Deliveries(tmp_path, lambda: FaultFollowUpStream(spark, out_dir))
+
+    def first_fetches(faults, fetch_minutes):
+        job = deliveries.run(faults, [update(99, None, minutes) for minutes in fetch_minutes])
+        return {seq: ts and ts.minute for seq, ts in rows(job.result().select("seq", "first_fetch_ts"))}
+
+    assert first_fetches([update(1, "fault", 0)], [16, 45]) == {1: None}
+    assert first_fetches([], [15]) == {1: 15}
+    assert first_fetches([update(2, "fault", 30)], []) == {1: 15, 2: 45}
+
+
 def test_a_late_update_joins_two_sessions(spark, out_dir, tmp_path):
     deliveries = Deliveries(tmp_path, lambda: SessionStream(spark, out_dir))
     assert deliveries.run([update(1, "fault", 0), update(2, "normal", 60)]).result().count() == 2
