@@ -36,7 +36,8 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
 def sample_for_cuts(rows: DataFrame, rows_per_slice: int) -> tuple[DataFrame, int]:
     """A sample and a stride: in order, every stride-th sampled row lies about one slice after the last.
 
-    The sample only decides where to cut. Any cuts give the same results.
+    The sample has about ``SAMPLES_PER_SLICE * MAX_SLICES`` rows at most and only decides where to
+    cut. Any cuts give the same results.
     """
     stride = min(SAMPLES_PER_SLICE, rows_per_slice)
     return rows.sample(stride / rows_per_slice, SAMPLE_SEED), stride
@@ -67,7 +68,8 @@ def with_running_max(log: DataFrame, order: str, value: str, name: str) -> DataF
     Each slice is one window partition, started from the peak of all the slices before it.
     """
     sample, stride = sample_for_cuts(log.select(order), slice_rows(log.sparkSession, log.count()))
-    cuts = sorted(set(sorted(sample.toArrow()[order].to_pylist())[stride::stride]))
+    every_stride = F.filter(F.sort_array(F.collect_list(order)), lambda _, index: (index + 1) % stride == 0)
+    cuts = sample.agg(F.array_distinct(every_stride)).first()[0]
     sliced = with_slice(log, F.col(order), _bigint_array(cuts), max(len(cuts), 1))
     peaks = dict(sliced.groupBy("_slice").agg(F.max(value)).collect())
     inherited = accumulate((peaks.get(number, _LOWEST) for number in range(len(cuts))), max, initial=_LOWEST)

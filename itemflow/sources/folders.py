@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
+# By default a file stream silently skips a file that is delivered with a modification time a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def subfolder(folder: str, *names: str) -> str:

@@ -10,6 +10,7 @@ from itemflow.operators.seeds import parse_put_requests
 from itemflow.operators.validation import Checked
 from itemflow.plans.spread import spread
 from itemflow.schemas import SEED_FILE_SCHEMA
+from itemflow.sources.folders import ANY_FILE_AGE
 from itemflow.sources.tables import read_parquet
 
 _JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
@@ -44,7 +45,8 @@ def read_seed_folder(spark: SparkSession, path: str) -> DataFrame:
 def watch_seed_folder(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty ``*.json`` files that appear at or below ``path``, as a stream."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _documents(spark.readStream.format("binaryFile").schema(schema).options(**_JSON_FILES).load(path))
+    reader = spark.readStream.format("binaryFile").schema(schema).options(**_JSON_FILES, **ANY_FILE_AGE)
+    return _documents(reader.load(path))
 
 
 def read_seed_files(spark: SparkSession, path: str, seed_format: str = "parquet") -> DataFrame:

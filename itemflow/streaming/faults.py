@@ -1,6 +1,6 @@
 """Streams that watch fault reports: which faults are open, and which nobody looked at in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.functions.clock import MINUTE, epoch_micros, interval
@@ -9,7 +9,7 @@ from itemflow.plans.keyed_log import KeyedLog
 from itemflow.plans.measures import last_seen
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
-from itemflow.streaming.job import StreamJob, clock_range, unseen
+from itemflow.streaming.job import StreamJob, unseen, value_range
 
 FOLLOW_UP_WINDOW = 15 * MINUTE
 
@@ -44,7 +44,7 @@ class OpenFaultStream(StreamJob):
         self.cleared.publish(version, self._cleared_after(batch, version))
 
         touched = self.cleared.upserts(version)
-        lowest_seq = batch.agg(F.min("seq")).first()[0]
+        lowest_seq, _ = value_range(batch, F.col("seq"))
         continued = self.open.matching(touched.where("NOT has_moved").select("item_id"), version)
         runs = (
             self._reports_to_count(touched, lowest_seq, version)
@@ -68,9 +68,9 @@ class OpenFaultStream(StreamJob):
             .withColumns({"has_moved": ~cleared_seq.eqNullSafe(F.col("cleared_seq")), "cleared_seq": cleared_seq})
         )
 
-    def _reports_to_count(self, touched: DataFrame, lowest_seq: int | None, version: int) -> DataFrame:
+    def _reports_to_count(self, touched: DataFrame, lowest_seq: Column, version: int) -> DataFrame:
         """Each open report that the list does not count yet, as a run of its own."""
-        recent = self.reports.read(version + 1, numbered=True).where(F.col("seq") >= F.lit(lowest_seq))
+        recent = self.reports.read(version + 1, numbered=True).where(F.col("seq") >= lowest_seq)
         is_open = F.col("cleared_seq").isNull() | (F.col("seq") > F.col("cleared_seq"))
         return (
             KeyedLog.of(recent)
@@ -97,7 +97,7 @@ class FaultFollowUpStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, window_micros: int = FOLLOW_UP_WINDOW):
         super().__init__(spark, out_dir)
         self.window_micros = window_micros
-        self.events = BatchLog(spark, subfolder(out_dir, "events"), _EVENT_SCHEMA)
+        self.events = BatchLog(spark, subfolder(out_dir, "events"), f"{_EVENT_SCHEMA}, countdown bigint")
         self.follow_ups = KeyedTable(
             spark, subfolder(out_dir, "follow_ups"), f"{_EVENT_SCHEMA}, first_fetch_ts timestamp_ntz", key=["seq"]
         )
@@ -109,13 +109,11 @@ class FaultFollowUpStream(StreamJob):
         return faults.unionByName(fetches.select("item_id", "ts"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        added = self.events.append(version, batch.distinct())
-        earliest, newest = clock_range(added)
         window, ts, is_fetch = interval(self.window_micros), F.col("ts"), F.col("seq").isNull()
-        nearby = self.events.read(version + 1, numbered=True).where(ts.between(earliest - window, newest + window))
+        added = self.events.append(version, batch.distinct().withColumn("countdown", -epoch_micros(ts)))
 
         # At equal clocks the null seq puts a fetch first, so that a fault sees it.
-        backwards = KeyedLog.of(nearby.withColumn("countdown", -epoch_micros(ts)), order=["countdown", "seq"])
+        backwards = KeyedLog.of(self.near(added, version + 1), order=["countdown", "seq"])
         in_time = F.col("fetch.ts") <= ts + window
         is_news = (F.col("batch") == version) | (in_time & (F.col("fetch.batch") == version))
         changed = (
@@ -126,5 +124,11 @@ class FaultFollowUpStream(StreamJob):
         )
         self.follow_ups.publish(version, changed.withColumn("first_fetch_ts", F.when(in_time, F.col("fetch.ts"))))
 
+    def near(self, events: DataFrame, version: int) -> DataFrame:
+        """The events logged before ``version`` that lie within a window of these events' clocks."""
+        low, high = value_range(events, -epoch_micros(F.col("ts")))
+        is_near = F.col("countdown").between(low - self.window_micros, high + self.window_micros)
+        return self.events.read(version, numbered=True).where(is_near)
+
     def result(self) -> DataFrame:
         return self.follow_ups.read().withColumn("was_seen", F.col("first_fetch_ts").isNotNull())

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from itemflow.functions.clock import clock
 from itemflow.schemas import TABLE_SCHEMAS
 from itemflow.sources.batches import BatchLog
-from itemflow.sources.folders import child_names, exists, make_folder, subfolder
+from itemflow.sources.folders import ANY_FILE_AGE, child_names, exists, make_folder, subfolder
 
 _STARTED_MARKER = "_started"
 
@@ -69,34 +68,35 @@ class StreamJob(ABC):
         self, *sources: str, checkpoint: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """:meth:`start` on folders into which Parquet files are delivered, one per feed."""
-        options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+        pace = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
         streams = [
-            self.spark.readStream.schema(TABLE_SCHEMAS[feed]).options(**options).parquet(source)
+            self.spark.readStream.schema(TABLE_SCHEMAS[feed]).options(**ANY_FILE_AGE, **pace).parquet(source)
             for feed, source in zip(self.feeds, sources, strict=True)
         ]
         return self.start(*streams, checkpoint=checkpoint, every=every)
 
 
+def value_range(rows: DataFrame, number: Column) -> tuple[Column, Column]:
+    """The least and the greatest value of a number as literals, or two nulls if there are no rows.
+
+    A filter on them lets a Parquet scan skip all other history by its statistics. Spark does that
+    for integers but not for ``timestamp_ntz``, so tables that are read by time keep microseconds too.
+    """
+    least, greatest = rows.agg(F.min(number), F.max(number)).first()
+    return F.lit(least).cast("bigint"), F.lit(greatest).cast("bigint")
+
+
 def seen_before(batch: DataFrame, log: BatchLog, version: int) -> DataFrame:
     """The ``seq`` values in earlier batches of the log that this batch might be redelivering.
 
-    ``seq`` is the arrival order, so a batch spans a short range of it. Only that range of the log
-    is read; Parquet statistics skip the rest of its history.
+    ``seq`` is the arrival order, so a batch spans a short range of it, and only that range is read.
     """
     earlier = log.read(version).select("seq")
     if log.last_number(version) < 0:
         return earlier
-    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-    return earlier.where(F.col("seq").between(F.lit(lowest), F.lit(highest)))
+    return earlier.where(F.col("seq").between(*value_range(batch, F.col("seq"))))
 
 
 def unseen(rows: DataFrame, log: BatchLog, version: int) -> DataFrame:
     """The distinct rows whose ``seq`` is in no earlier batch of the log."""
     return rows.distinct().join(seen_before(rows, log, version), "seq", "left_anti")
-
-
-def clock_range(rows: DataFrame) -> tuple[Column, Column]:
-    """The earliest and the newest ``ts`` as literals, which a scan can skip files by; nulls without rows."""
-    ends = rows.agg(F.min("ts"), F.max("ts")).toArrow().to_pylist()[0].values()
-    earliest, newest = (F.lit(None).cast("timestamp_ntz") if end is None else clock(end) for end in ends)
-    return earliest, newest

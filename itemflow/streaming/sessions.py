@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemflow.functions.clock import MINUTE, floor_to, interval
+from itemflow.functions.clock import MINUTE, epoch_micros, floor_to, interval
 from itemflow.functions.status import FAULT
 from itemflow.schemas import STATUS_UPDATE_SCHEMA
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
-from itemflow.streaming.job import StreamJob, clock_range, unseen
+from itemflow.streaming.job import StreamJob, unseen, value_range
 
 SESSION_GAP = 30 * MINUTE
 
@@ -72,19 +72,26 @@ class SessionStream(StreamJob):
         super().__init__(spark, out_dir)
         self.gap_micros = gap_micros
         self.updates = BatchLog(spark, subfolder(out_dir, "updates"), STATUS_UPDATE_SCHEMA)
-        self.sessions = KeyedTable(spark, subfolder(out_dir, "sessions"), _SESSION_SCHEMA, key=["first_ts", "item_id"])
+        self.sessions = KeyedTable(
+            spark, subfolder(out_dir, "sessions"), f"{_SESSION_SCHEMA}, last_micros bigint", ["first_ts", "item_id"]
+        )
 
     def process(self, batch: DataFrame, version: int) -> None:
         added = self.updates.append(version, unseen(batch, self.updates, version))
-        earliest, newest = clock_range(added)
-        gap = interval(self.gap_micros)
-        reopened = (
+        reopened = self.near(added, version)
+        merged = merge_sessions(session_pieces(added, self.gap_micros).unionByName(reopened), self.gap_micros)
+        self.sessions.publish(version, merged.withColumn("last_micros", epoch_micros(F.col("last_ts"))), reopened)
+
+    def near(self, updates: DataFrame, version: int) -> DataFrame:
+        """The sessions published before ``version`` that these updates might extend or join."""
+        earliest, newest = value_range(updates, epoch_micros(F.col("ts")))
+        return (
             self.sessions.read(version)
-            .where((F.col("last_ts") >= earliest - gap) & (F.col("first_ts") <= newest + gap))
-            .join(added.select("item_id").distinct(), "item_id", "left_semi")
+            .where(F.col("last_micros") >= earliest - self.gap_micros)
+            .where(epoch_micros(F.col("first_ts")) <= newest + self.gap_micros)
+            .join(updates.select("item_id").distinct(), "item_id", "left_semi")
+            .drop("last_micros")
         )
-        merged = merge_sessions(session_pieces(added, self.gap_micros).unionByName(reopened), self.gap_micros)
-        self.sessions.publish(version, merged, removals=reopened)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().withColumn("closing_status", F.col("closing.status")).drop("closing")
+        return self.sessions.read().withColumn("closing_status", F.col("closing.status")).drop("closing", "last_micros")

@@ -1,6 +1,8 @@
 """Streaming jobs give the batch result under any delivery order, redelivery, stop and crash."""
 
+import os
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -17,9 +19,10 @@ from itemflow.streaming.faults import FaultFollowUpStream, OpenFaultStream
 from itemflow.streaming.items import PutAndUpdateStream, SeedStream, StatusUpdateStream
 from itemflow.streaming.requests import CreateRequestStream, UpdateRequestStream
 from itemflow.streaming.sessions import SessionStream
+from tests.awkward_data import write_rows
 from tests.compare import assert_matches_sql
 from tests.deliveries import Deliveries, crashing_after_first_write
-from tests.frames import bag, item, item_frame, rows
+from tests.frames import bag, frame, item, item_frame, plan, rows
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -106,6 +109,30 @@ def test_late_fetches_and_faults_find_each_other_at_the_edge_of_the_window(spark
     assert first_fetches([update(2, "fault", 30)], []) == {1: 15, 2: 45}
 
 
+@pytest.mark.parametrize("kind", [SessionStream, FaultFollowUpStream])
+def test_history_is_narrowed_by_a_filter_that_parquet_can_skip_by(spark, out_dir, tmp_path, kind):
+    def build_job():
+        job = kind(spark, out_dir)
+        if kind is SessionStream:
+            job.sessions.batches_per_snapshot = 1
+        return job
+
+    job = Deliveries(tmp_path, build_job).run(*[[update(1, "fault")]] * len(kind.feeds))
+    next_day = frame(spark, STATUS_UPDATE_SCHEMA, [(2, "1", "fault", NOON + timedelta(days=1))])
+    near = job.near(next_day, version=2)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\((last_micros|countdown),", plan(near))
+    assert rows(near) == []
+
+
+def test_a_file_is_read_however_old_its_modification_time(spark, out_dir, tmp_path):
+    deliveries = Deliveries(tmp_path, lambda: StatusUpdateStream(spark, out_dir, item_frame(spark, [item("1")])))
+    deliveries.run([update(1, "normal")])
+    archived = tmp_path / "status_updates" / "archived.parquet"
+    write_rows(archived, "status_updates", [update(2, "fault")])
+    os.utime(archived, (NOON.timestamp(), NOON.timestamp()))
+    assert rows(deliveries.run([]).result().select("status")) == [("fault",)]
+
+
 def test_a_late_update_joins_two_sessions(spark, out_dir, tmp_path):
     deliveries = Deliveries(tmp_path, lambda: SessionStream(spark, out_dir))
     assert deliveries.run([update(1, "fault", 0), update(2, "normal", 60)]).result().count() == 2
