@@ -111,14 +111,15 @@ def create_id_conflicts(items: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def linked_item_groups(items: DataFrame, puts: DataFrame, max_keys_per_image: int = MAX_KEYS_PER_IMAGE) -> DataFrame:
-    """Each key with the group that chains of shared images put it in, named by its smallest key."""
-    sightings = items.select("item_id", "image").union(puts.select("item_id", "image")).dropna(subset="item_id")
+def image_links(sightings: DataFrame, max_keys_per_image: int = MAX_KEYS_PER_IMAGE) -> DataFrame:
+    """Edges ``(a, b)`` from the smallest key that has an image to each other one, unless it is a placeholder.
+
+    One key beyond the limit proves an image a placeholder. Spark applies that rank limit in each
+    task before the shuffle, so the keys of a placeholder never gather in one place.
+    """
     holders = Window.partitionBy("image").orderBy("item_id")
     all_holders = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One key beyond the limit proves an image a placeholder. Spark applies that rank limit in each
-    # task before the shuffle, so the keys of a placeholder never gather in one place.
-    links = (
+    return (
         sightings.where(F.col("image") != "")
         .distinct()
         .withColumn("holder_no", F.row_number().over(holders))
@@ -131,7 +132,12 @@ def linked_item_groups(items: DataFrame, puts: DataFrame, max_keys_per_image: in
         .where((F.col("holders") <= max_keys_per_image) & (F.col("a") != F.col("b")))
         .drop("holders")
     )
-    groups = connected_components(links).withColumnRenamed("vertex", "item_id")
+
+
+def linked_item_groups(items: DataFrame, puts: DataFrame, max_keys_per_image: int = MAX_KEYS_PER_IMAGE) -> DataFrame:
+    """Each key with the group that chains of shared images put it in, named by its smallest key."""
+    sightings = items.select("item_id", "image").union(puts.select("item_id", "image")).dropna(subset="item_id")
+    groups = connected_components(image_links(sightings, max_keys_per_image)).withColumnRenamed("vertex", "item_id")
     return (
         sightings.select("item_id")
         .distinct()

@@ -1,6 +1,7 @@
 """Bringing a streaming job up to date from archived logs before it goes live."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,13 @@ QUANTILE_ACCURACY = 100
 
 
 def _instalments(archive: DataFrame, count: int) -> list[Column]:
-    """Conditions that cut an archive into parts of about equal size, in arrival order."""
+    """Range conditions that cut an archive into parts of about equal size, in arrival order."""
     # Seed documents have no arrival order of their own, and loading them does not depend on one.
     arrival = F.col("seq") if "seq" in archive.columns else F.xxhash64("file_path")
-    shares = [part / count for part in range(1, count)]
-    cuts = archive.agg(F.percentile_approx(arrival, shares, QUANTILE_ACCURACY)).first()[0] if shares else []
-    bounds = [None, *(cuts or [0] * len(shares)), None]
-    return [
-        (F.lit(True) if low is None else arrival > low) & (F.lit(True) if high is None else arrival <= high)
-        for low, high in zip(bounds, bounds[1:])
-    ]
+    shares = [part / count for part in range(count)]
+    starts = archive.agg(F.percentile_approx(arrival, shares, QUANTILE_ACCURACY)).first()[0] or [0] * count
+    reaches = [F.lit(True), *(arrival > start for start in starts[1:]), F.lit(False)]
+    return [this_part & ~next_part for this_part, next_part in pairwise(reaches)]
 
 
 def backfill(job: StreamJob, archives: Sequence[DataFrame], work_dir: str, instalments: int = 2) -> DataFrame:

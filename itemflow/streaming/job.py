@@ -19,7 +19,7 @@ class StreamJob(ABC):
 
     Version 0 is the state before the stream. A batch reads only the versions below its own and
     writes each output once, so a batch that Spark replays after a crash finishes what is missing
-    and changes nothing else.
+    and changes nothing else. ``feeds`` names the logs that the job reads, which gives their schemas.
     """
 
     feeds: ClassVar[tuple[str, ...]]

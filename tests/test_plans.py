@@ -16,6 +16,7 @@ from itemflow.plans.measures import following, last_seen, previous, running_sum,
 from itemflow.plans.positions import with_position
 from itemflow.plans.quantiles import exact_quantiles
 from itemflow.plans.slices import MAX_SLICES, with_running_max, with_slice
+from itemflow.reports.quality import image_links
 from itemflow.sources.tables import read_table, read_tables
 from tests.frames import NO_BROADCAST, bag, configured, frame, plan, records, rows
 
@@ -128,5 +129,7 @@ def test_the_log_is_reduced_before_its_shuffle(spark, sample_dir):
     assert steps.index("Exchange hashpartitioning") < steps.index("partial_max_by")
 
 
-def test_the_rank_limit_applies_before_the_shuffle(spark, sample_dir):
-    assert "50, Partial" in plan(newest_per_status(read_table(spark, sample_dir, "stored_items"), 50))
+def test_rank_limits_apply_before_the_shuffle(spark, sample_dir):
+    items = read_table(spark, sample_dir, "stored_items")
+    assert "50, Partial" in plan(newest_per_status(items, 50))
+    assert "21, Partial" in plan(image_links(items.select("item_id", "image"), 20))

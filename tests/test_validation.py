@@ -18,6 +18,7 @@ EDGE_BODIES = [
     *['{"status":"a","status":"a"}', '{"status":"a","st\\u0061tus":"b"}', '{"status":"a","b":[{"c":1,"c":2}]}'],
     *['{"st\\u0061tus":"\\u00e9\\ud83d\\udd52\\u0000"}', '{"Status":"a"}', '{"Status":1,"status":" a "}'],
     *['{"status":null}', '{"status":"null"}', '{"status":{}}', '{"status":[]}', '{"status":"{}"}', '{"status":""}'],
+    *['{"status":100000000000000000000}', '{"status":-0}', '{"status":0.125}'],
     *['{"status":3}', '{"status":-2.5}', '{"status":true}', '{"status":' + "9" * 45 + "}", '{"data":{"status":"a"}}'],
 ]
 
