@@ -5,8 +5,8 @@ softmax reads the average; both are trained together. A misspelling that trainin
 most n-grams, and so most vectors, with the word it stands for.
 
 A few words in hundreds make a text toxic, so a model with a vector for every n-gram would learn the other
-words by heart. Spark therefore first counts in how many texts of each class a subword occurs, and only
-those that the counts tie to toxic texts get a vector. All others count as zero in the average.
+words by heart. Spark therefore first counts each subword in both classes, and only those that the counts
+tie to toxic texts get a vector. All others count as zero in the average.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.llm.shingle_bags import ShingleBags
 from itemflow.llm.support.arrays import (
     as_lists,
     from_lists,
@@ -35,8 +36,11 @@ from itemflow.plans.materialize import saved
 THRESHOLD = 0.3
 NGRAM_SIZES = np.array([3, 4, 5, 6, 7])
 BUCKET_BITS = 24
-# The G statistic that chance exceeds about once in 10,000 subwords.
-MIN_EVIDENCE = 15.0
+# A telling subword is in several toxic texts and this many times as frequent there as in others, with a
+# G statistic that chance exceeds once in a thousand. A text counts only so often, or one rant would be evidence.
+MIN_TOXIC_TEXTS, MIN_LIFT, MIN_EVIDENCE, MAX_COUNT_PER_TEXT = 2, 8, 10.8, 4
+# Examples are taken for near copies if they agree in their least few hashes of this many words.
+FAMILY_HASHES, FAMILY_WORDS = 2, 5
 # Every bag holds this many blanks, so that one doubtful n-gram cannot condemn a text of a few words.
 BLANK_SUBWORDS = 200
 # Telling subwords are rare, so averages are tiny. This factor brings them to a size that trains well.
@@ -99,30 +103,40 @@ class ToxicityModel:
         return softmax(self.logits(*_bags(texts, self.vocabulary)))[:, 1]
 
 
-def _count_texts(block: pa.RecordBatch) -> Columns:
+def _describe(texts: pa.Array) -> Columns:
+    bags = ShingleBags.of(texts, FAMILY_WORDS)
+    least = np.minimum(bags.sizes, FAMILY_HASHES)
+    family = segment_sums(bags.shingles[ranges(bags.offsets[:-1], least)], offsets_of(least))
+    return {"family": family.view(np.int64), "words": Words.of(texts, ALPHANUMERIC).counts}
+
+
+def _count_subwords(block: pa.RecordBatch) -> Columns:
     words = Words.of(block["text"], ALPHANUMERIC, lower=True)
     distinct, numbers = words.vocabulary()
-    text, bucket, _ = _count_per_text(words, numbers, *subword_buckets(distinct))
-    marked = np.sort(bucket << 1 | block["label"].to_numpy()[text])
-    runs = run_offsets(marked >> 1)
-    return {"bucket": marked[runs[:-1]] >> 1, "texts": np.diff(runs), "toxic": segment_sums(marked & 1, runs)}
+    text, bucket, occurrences = _count_per_text(words, numbers, *subword_buckets(distinct))
+    buckets, entry = np.unique(bucket, return_inverse=True)
+    is_toxic, counts = block["label"].to_numpy()[text], np.minimum(occurrences, MAX_COUNT_PER_TEXT)
+    summands = {"toxic_texts": is_toxic, "toxic": counts * is_toxic, "clean": counts * (1 - is_toxic)}
+    return {"bucket": buckets, **{name: np.bincount(entry, values) for name, values in summands.items()}}
 
 
 def _telling_subwords(examples: DataFrame, max_subwords: int) -> np.ndarray:
-    """The buckets that occur in toxic texts more often than chance explains, by a likelihood-ratio test."""
-    all_texts, all_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    """The buckets that are more frequent in toxic texts than chance explains, by a likelihood-ratio test."""
+    words = dict(examples.groupBy("label").sum("words").collect())
+    if not (words.get(0) and words.get(1)):
+        return np.zeros(0, np.int64)
+    toxic, clean, toxic_share = F.col("toxic"), F.col("clean"), words[1] / (words[0] + words[1])
 
-    def log_likelihood(toxic: Column, texts: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0) for part in (toxic, texts - toxic))
+    def surprise(count: Column, share: float) -> Column:
+        return F.when(count > 0, 2 * count * F.log(count / (toxic + clean) / share)).otherwise(0)
 
-    texts, toxic = F.col("texts"), F.col("toxic")
-    apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
-    evidence = 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(all_texts)))
+    evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
     telling = (
-        map_text_blocks(examples, _count_texts, "bucket long, texts long, toxic long", BLOCK_BYTES)
+        map_text_blocks(examples, _count_subwords, "bucket long, toxic_texts long, toxic long, clean long", BLOCK_BYTES)
         .groupBy("bucket")
-        .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
-        .where((toxic * all_texts > texts * all_toxic) & (evidence >= MIN_EVIDENCE))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic_texts", "toxic", "clean")))
+        .where((F.col("toxic_texts") >= MIN_TOXIC_TEXTS) & (evidence >= MIN_EVIDENCE))
+        .where(toxic / words[1] >= MIN_LIFT * clean / words[0])
         .orderBy(evidence.desc(), "bucket")
         .limit(max_subwords)
     )
@@ -158,19 +172,21 @@ def _fit(bags: pa.Table, vocabulary: np.ndarray, dimensions: int) -> ToxicityMod
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_subwords: int = 4096, dimensions: int = 16
+    docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_subwords: int = 8192, dimensions: int = 16
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` of the documents that ``labels(doc_id, toxic)`` marks.
 
     Null ids and null marks teach nothing, and a document that is marked both ways counts as toxic.
-    Equal texts count once. Without examples of both classes the model gives every text the same score.
-    Only ``max_examples`` bags of at most ``max_subwords`` entries leave the executors.
+    Copies and most near copies count once. Without examples of both classes the model gives every text the
+    same score. Only ``max_examples`` bags of at most ``max_subwords`` entries leave the executors.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
     marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = F.broadcast(sample_per_label(marks, F.xxhash64("doc_id"), max_examples))
-    examples = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("text").agg(F.max("label").alias("label"))
-    examples = saved(examples, "toxicity-examples")
+    described = text_function(_describe, "family long, words long")("text")
+    examples = with_fields(docs.select("doc_id", "text").join(drawn, "doc_id"), described)
+    one_of_each = F.min_by(F.struct("text", "words"), F.xxhash64("text")).alias("example")
+    examples = saved(examples.groupBy("label", "family").agg(one_of_each).select("label", "example.*"), "examples")
     vocabulary = _telling_subwords(examples, max_subwords)
 
     def as_bags(texts: pa.Array) -> Columns:
