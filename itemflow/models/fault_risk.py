@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +22,13 @@ from itemflow.plans.measures import previous
 from itemflow.plans.positions import with_position
 from itemflow.reports.timeline import CLOCK_ORDER
 
-# The commonest words become the features, which bounds the model whatever the size of the table.
-# The solver takes up to about 4000 of them, at a cost that grows with the square of their number.
-VOCABULARY_SIZE = 256
+# Every word is hashed to two weights, so words that share one are still told apart by the other. The number
+# of weights follows the vocabulary, up to a bound beyond which words share more of them but none is left out.
+WEIGHTS_PER_HASH, MAX_WEIGHTS = 8, 2**22
 # The precision of the Gaussian prior on each weight; it keeps rare words from mattering much.
-PRIOR_PRECISION = 10.0
-# Newton's method settles to this in a handful of passes, where gradient methods need dozens.
-TOLERANCE = 1e-3
+PRIOR_PRECISION = 20.0
+# Rankings have settled by then, and each further step is a pass over the examples.
+MAX_STEPS = 20
 CHANCE_DIGITS = 6
 
 _HISTORY_NUMBERS = ("fault_evidence", "other_evidence")
@@ -41,41 +42,36 @@ def _description(*facts: Column) -> Column:
     # The last part of an address is the file name, which says nothing about other items.
     address = F.split(F.coalesce("image", F.lit("")), "/")
     folders = F.slice(address, 1, F.size(address) - 1)
-    return F.array_distinct(F.concat(tagged("name:", words), tagged("image:", folders), F.array(*facts)))
+    described = F.array_distinct(F.concat(tagged("name:", words), tagged("image:", folders), F.array(*facts)))
+    return F.flatten(F.transform(described, lambda word: F.array(word, F.concat(F.lit("again:"), word))))
 
 
-def _vocabulary(examples: DataFrame, size: int) -> list[str]:
-    counts = examples.select(F.explode("description").alias("word")).groupBy("word").count()
-    # MLlib takes no empty vocabulary; the empty word, which no description has, stands in for one.
-    return [word for word, _ in counts.orderBy(F.desc("count"), "word").take(size)] or [""]
-
-
-def _with_fault_chance(
-    examples: DataFrame, cases: DataFrame, vocabulary_size: int, numbers: Sequence[str] = ()
-) -> DataFrame:
+def _with_fault_chance(examples: DataFrame, cases: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
     """Learn ``is_fault`` from ``description`` and ``numbers``; without both outcomes the chance is 0.5."""
     example_count, fault_count = examples.agg(F.count("*"), F.count_if("is_fault")).first()
     if fault_count in (0, example_count):
         return cases.withColumn("fault_chance", F.lit(0.5))
 
-    words = CountVectorizerModel.from_vocabulary(_vocabulary(examples, vocabulary_size), "description", "words")
+    (hashes,) = examples.select(F.explode("description").alias("word")).agg(F.approx_count_distinct("word")).first()
+    weights = min(max(WEIGHTS_PER_HASH * hashes, 1024), MAX_WEIGHTS)
+    words = HashingTF(inputCol="description", outputCol="words", numFeatures=weights)
     features = PipelineModel([words, VectorAssembler(inputCols=["words", *numbers], outputCol="features")])
-    regression = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_PRECISION / example_count, tol=TOLERANCE)
+    regression = LogisticRegression(regParam=PRIOR_PRECISION / example_count, standardization=False, maxIter=MAX_STEPS)
     training = features.transform(examples).select(F.col("is_fault").cast("double").alias("label"), "features")
     try:
         model = regression.fit(training.persist())
     finally:
         training.unpersist()
     # Tasks add up their sums in any order. Dropping the last digits keeps that noise out of rankings.
-    chance = F.round("prediction", CHANCE_DIGITS)
+    chance = F.round(vector_to_array(F.col("probability"))[1], CHANCE_DIGITS)
     return model.transform(features.transform(cases)).select(*cases.columns, chance.alias("fault_chance"))
 
 
-def triage_undetermined(items: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+def triage_undetermined(items: DataFrame) -> DataFrame:
     """The items awaiting a verdict in the order to inspect them, learned from the items that have one."""
     described = items.select("item_id", "status", _description().alias("description"))
     examples = described.where(F.col("status").isin(*VERDICTS)).withColumn("is_fault", F.col("status") == FAULT)
-    scored = _with_fault_chance(examples, described.where(F.col("status") == UNDETERMINED), vocabulary_size)
+    scored = _with_fault_chance(examples, described.where(F.col("status") == UNDETERMINED))
     ranking = [F.desc("fault_chance"), F.asc("item_id")]
     return with_position(scored.select("item_id", "fault_chance"), ranking, "review_position")
 
@@ -97,9 +93,7 @@ def _history_features(last_status: Column, updates: Column, faults: Column) -> d
     }
 
 
-def predict_next_fault(
-    items: DataFrame, updates: DataFrame, cutoff: datetime, vocabulary_size: int = VOCABULARY_SIZE
-) -> DataFrame:
+def predict_next_fault(items: DataFrame, updates: DataFrame, cutoff: datetime) -> DataFrame:
     """Each item's chance that its first update from ``cutoff`` on reports a fault, and what did happen.
 
     Only updates before the cutoff are learned from. The last of them is an item's one example,
@@ -128,7 +122,7 @@ def predict_next_fault(
     cases = known.withColumns(_history_features(F.col("last.status"), past_updates, past_faults))
     outcomes = updates.where(~is_past).groupBy("item_id").agg(F.min_by(is_fault, place).alias("next_is_fault"))
     return (
-        _with_fault_chance(examples, cases, vocabulary_size, _HISTORY_NUMBERS)
+        _with_fault_chance(examples, cases, _HISTORY_NUMBERS)
         .join(outcomes, "item_id", "left")
         .select("item_id", "past_updates", "next_is_fault", "fault_chance")
     )

@@ -145,6 +145,16 @@ def test_both_models_learn_a_planted_kind_and_site(spark, tmp_path):
         assert chance["both"] > chance["kind"] > chance["none"] > chance["safe"]
 
 
+def test_both_models_tell_two_thousand_kinds_apart(spark, tmp_path):
+    verdicts = {f"kind{number}": ("fault", "normal")[number % 2] for number in range(2000)}
+    known = [item(f"{kind}-{no}", kind, status=verdict) for kind, verdict in verdicts.items() for no in range(3)]
+    stored = known + [item(kind, kind, status="undetermined") for kind in verdicts]
+    data_dir = folder_of(tmp_path, stored, {row[0]: [row[3]] for row in known})
+    for model in (models.triage_undetermined_items, models.predict_next_fault):
+        chance = {row["item_id"]: row["fault_chance"] for row in records(model(spark, data_dir))}
+        assert area_under_curve([(chance[kind], verdict == "fault") for kind, verdict in verdicts.items()]) > 0.999
+
+
 def test_triage_foresees_first_verdicts(spark, sample_dir):
     result = records(models.triage_undetermined_items(spark, sample_dir))
     known = [(row["fault_chance"], row["first_verdict"] == "fault") for row in result if row["first_verdict"]]
