@@ -16,8 +16,10 @@ from itemflow.reports.timeline import CLOCK_ORDER
 WEEK_DAYS = 7
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 DISTINCT_SKETCH_BITS = 14
-# Tracking this many keys keeps each count within 0.05% of all hits.
-TRACKED_KEYS = 6000
+# Tracking this many keys for each one that could be hot keeps counts within a seventh of the least hot share.
+TRACKED_PER_HOT_KEY = 21
+# The most that Spark's sketch tracks.
+MAX_TRACKED_KEYS = 1_000_000
 # The sketches of the scan tasks are merged by this many tasks first, not all by one.
 MERGE_FAN_IN = 256
 # Quantiles are off by at most one part in this many by rank.
@@ -49,13 +51,19 @@ def active_items(updates: DataFrame) -> DataFrame:
 def hot_items(logs: Sequence[DataFrame], min_share: float = 0.0035) -> DataFrame:
     """The keys that draw about ``min_share`` or more of all rows in the logs, repeats included.
 
-    One scan feeds a frequent-items sketch per task, and no key is shuffled.
+    One scan feeds a frequent-items sketch per task, and no key is shuffled. A share too small for the
+    largest sketch is counted exactly.
     """
     hits = reduce(DataFrame.union, (log.select("item_id").dropna() for log in logs))
+    tracked_keys = math.ceil(TRACKED_PER_HOT_KEY / min_share)
+    is_hot = F.col("estimated_hits") >= min_share * F.col("total_hits")
+    if tracked_keys > MAX_TRACKED_KEYS:
+        counts = hits.groupBy("item_id").agg(F.count("*").alias("estimated_hits"))
+        return counts.withColumn("total_hits", F.lit(hits.count()).cast("bigint")).where(is_hot)
+
     # Spark cannot combine zero sketches; one null hit, which is not counted, provides for empty logs.
     blank = hits.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
-    most_hot_keys = min(math.ceil(2 / min_share), TRACKED_KEYS)
-    tracked = F.lit(TRACKED_KEYS)
+    most_hot_keys, tracked = math.ceil(2 / min_share), F.lit(tracked_keys)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         hits.union(blank)
@@ -68,7 +76,7 @@ def hot_items(logs: Sequence[DataFrame], min_share: float = 0.0035) -> DataFrame
         .agg(F.sum("hits").alias("total_hits"), merged.alias("sketch"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_hot_keys))), "total_hits")
         .toDF("item_id", "estimated_hits", "total_hits")
-        .where(F.col("item_id").isNotNull() & (F.col("estimated_hits") >= min_share * F.col("total_hits")))
+        .where(F.col("item_id").isNotNull() & is_hot)
     )
 
 

@@ -13,6 +13,7 @@ from itemflow.functions.status import STATUS_CODES
 from itemflow.jobs.requests import save_key_screen
 from itemflow.operators.key_screen import screen_keys
 from itemflow.queries import estimates
+from itemflow.reports.estimates import hot_items
 from itemflow.sources.tables import table_path
 from tests.frames import histories, records, table_rows
 
@@ -40,6 +41,13 @@ def test_hot_items_include_all_above_and_none_below_the_margin(spark, any_dir):
         assert abs(row["estimated_hits"] - hits[row["item_id"]]) <= 0.001 * hits.total()
 
 
+@pytest.mark.parametrize("min_share", [0.00003, 0.00002])
+def test_a_small_share_loses_no_hot_key(spark, min_share):
+    key = F.when(F.col("id") < 40_000, F.col("id") % 10_000).otherwise(F.col("id"))
+    hot = hot_items([spark.range(100_000).select(key.cast("string").alias("item_id"))], min_share)
+    assert {row["item_id"] for row in records(hot)} == set(map(str, range(10_000)))
+
+
 def test_recheck_quantiles_are_real_waits_of_nearly_the_right_rank(spark, any_dir):
     waits = defaultdict(list)
     for history in histories(table_rows(any_dir, "status_updates"), "ts", "seq").values():
