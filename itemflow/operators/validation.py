@@ -20,6 +20,9 @@ from itemflow.schemas import ITEM_COLUMNS
 VALID = "valid"
 INVALID = "invalid"
 
+# Strings are matched too, and put back as they were, so that the digits in them stay untouched.
+_BODY_WITH_QUOTED_NUMBERS = r"""regexp_replace(body, r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)', '"$1$2"')"""
+
 
 class Checked(NamedTuple):
     """The rows that passed a check, and those that did not together with the reason."""
@@ -72,10 +75,10 @@ def _field_fault(field: str, required: bool) -> str:
 
 
 def _field_text(field: str) -> str:
-    # A variant keeps an integer of more than 38 digits as a double, so those are read from the body.
+    # A variant keeps a very long or large number as a double, which loses it, so those are read from the body.
     return f"""
         CASE WHEN size(errors) > 0 THEN NULL
-             WHEN _types.{field} = 'DOUBLE' THEN get_json_object(body, '$.{field}')
+             WHEN _types.{field} = 'DOUBLE' THEN get_json_object({_BODY_WITH_QUOTED_NUMBERS}, '$.{field}')
              ELSE CAST(_members.{field} AS string) END AS {field}
     """
 

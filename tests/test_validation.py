@@ -45,6 +45,23 @@ def test_update_bodies_must_be_strict_json(spark):
     assert_checked_like_python(check_update_bodies(requests), ["status"])
 
 
+def test_a_number_too_large_for_a_double_keeps_its_text(spark):
+    numbers = ["1e999", "-1E+999", "1e-999", "2e3"]
+    requests = frame(spark, "body string", [(f'{{"é": 1, "status" : {number} }}',) for number in numbers])
+    assert [row["status"] for row in records(check_update_bodies(requests))] == numbers
+
+
+def test_bodies_beyond_the_limits_of_the_parser_are_rejected_not_lost(spark):
+    def with_ignored_member(digits=1, name=1, depth=0):
+        return f'{{"status":"a","{"n" * name}":{"[" * depth}{"9" * digits}{"]" * depth}}}'
+
+    within = [with_ignored_member(digits=1000), with_ignored_member(name=50_000), with_ignored_member(depth=500)]
+    beyond = [with_ignored_member(digits=1001), with_ignored_member(name=50_001), with_ignored_member(depth=1000)]
+    valid, rejects = validate_updates(frame(spark, "body string", zip(within + beyond)))
+    assert rows(valid) == [("a",)] * 3
+    assert rows(rejects) == [(body, ["body:malformed"]) for body in beyond]
+
+
 @given(st.lists(bodies, min_size=15, max_size=40))
 def test_create_bodies_are_checked_field_by_field(spark, generated):
     requests = frame(spark, "body string", [(body,) for body in generated])
