@@ -5,7 +5,7 @@ pass such values through the session zone and shift those that fall into a dayli
 so everything here is built from interval arithmetic and casts.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,6 +72,12 @@ def local_day(ts: Column) -> Column:
     return _local(ts).cast("date")
 
 
+def on_local_day(ts: Column, day: date) -> Column:
+    """Whether a clock value falls on a local day, as a plain range that reaches the scan."""
+    start = clock(datetime.combine(day, time())) - interval(LOCAL_OFFSET_HOURS * HOUR)
+    return (ts >= start) & (ts < start + interval(DAY))
+
+
 def check_stamp(text: Column) -> Column:
     """Grade a stored time text as 'missing', 'bad_format', 'impossible' or 'ok'."""
     return (

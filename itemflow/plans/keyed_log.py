@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from itemflow.plans.materialize import checkpointed
+from itemflow.functions.barrier import computed_once
+from itemflow.plans.materialize import checkpointed, saved
 from itemflow.plans.measures import Measure
 from itemflow.plans.slices import sample_for_cuts, slice_rows, with_slice
 
@@ -93,6 +94,11 @@ class KeyedLog:
             return cls(key, tuple(order), rows)
         return cls(key, tuple(order), rows.where(~hot_keys.holds), rows.where(hot_keys.holds), hot_keys)
 
+    @classmethod
+    def whole(cls, rows: DataFrame, order: Sequence[str] = ("seq",)) -> KeyedLog:
+        """All rows as the history of one key, for measures that run along an entire log."""
+        return cls.of(rows.withColumn("_whole", computed_once(F.lit(0))), "_whole", order)
+
     def rows(self) -> DataFrame:
         """Both parts as one DataFrame."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
@@ -156,6 +162,8 @@ class KeyedLog:
             .withColumn("_slice", F.col("_slice") + F.col("_first_slice"))
             .drop("_hot_key", "_cuts")
         )
+        # Both the summaries and the windows read the slices, and neither should scan and join the log again.
+        sliced = saved(sliced, "hot-slices")
 
         across, within = Window.partitionBy("_first_slice").orderBy("_slice"), self._window("_slice")
         summaries, inherited, values = [F.max("_first_slice").alias("_first_slice")], [], []

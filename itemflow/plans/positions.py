@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 
 from itemflow.plans.materialize import checkpointed
 
+# Spark pads part numbers to five digits, so only this many files sort by name as they were written.
+MAX_ORDERED_FILES = 100_000
+
+
+def ordered_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Partition by ranges of an order, into no more parts than can be written as files that keep it."""
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_FILES:
+        return rows.repartitionByRange(MAX_ORDERED_FILES, *order)
+    return rows.repartitionByRange(*order)
+
 
 def number_runs(rows: DataFrame, run: Sequence[str], position: str) -> DataFrame:
     """Number rows from 1 that already lie in ordered runs, such as sorted partitions or file splits.

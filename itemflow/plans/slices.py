@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -61,6 +62,16 @@ def _bigint_array(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
+def touched_ranges(rows: DataFrame, number: Column, ranges: Mapping[int, tuple[int, int]]) -> list[int]:
+    """The keys of the closed ranges that hold some row's ``number``. Two rows per range are collected at most."""
+    cuts = sorted({cut for low, high in ranges.values() for cut in (low, min(high + 1, -_LOWEST - 1))})
+    if not cuts:
+        return []
+    sliced = with_slice(rows.select(number.alias("_number")), F.col("_number"), _bigint_array(cuts), len(cuts))
+    found = sorted(least for _, least in sliced.groupBy("_slice").agg(F.min("_number")).collect())
+    return [key for key, (low, high) in ranges.items() if bisect_left(found, low) < bisect_right(found, high)]
+
+
 def with_running_max(log: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Reduce a log to its distinct rows, each with its ``copies`` and the greatest ``value`` so far.
 

@@ -9,6 +9,8 @@ VALUE_COLUMNS = ITEM_COLUMNS[1:]
 
 ITEM_SCHEMA = ", ".join(f"{column} string" for column in ITEM_COLUMNS)
 SEED_FILE_SCHEMA = "file_path string, file_text string"
+SEED_ARRIVAL_SCHEMA = "seq bigint, ts timestamp_ntz, file_path string"
+SEED_LOAD_SCHEMA = f"seq bigint, {SEED_FILE_SCHEMA}"
 PUT_SCHEMA = f"seq bigint, ts timestamp_ntz, {ITEM_SCHEMA}"
 STATUS_UPDATE_SCHEMA = "seq bigint, item_id string, status string, ts timestamp_ntz"
 UPDATE_REQUEST_SCHEMA = "seq bigint, item_id string, ts timestamp_ntz, body string"
@@ -23,6 +25,7 @@ TABLE_SCHEMAS = {
     "stored_items": ITEM_SCHEMA,
     "staged_items": ITEM_SCHEMA,
     "bulk_files": SEED_FILE_SCHEMA,
+    "bulk_arrivals": SEED_ARRIVAL_SCHEMA,
     "item_puts": PUT_SCHEMA,
     "status_updates": STATUS_UPDATE_SCHEMA,
     "update_requests": UPDATE_REQUEST_SCHEMA,
@@ -30,3 +33,4 @@ TABLE_SCHEMAS = {
     "fetch_requests": FETCH_REQUEST_SCHEMA,
     "gateway_requests": GATEWAY_REQUEST_SCHEMA,
 }
+FEED_SCHEMAS = {**TABLE_SCHEMAS, "seed_loads": SEED_LOAD_SCHEMA}

@@ -4,17 +4,19 @@ Each batch is written once, to ``batch=N/attempt=ID``, and is visible only when
 Writing a batch again, as a stream does after a crash, changes nothing. One writer at a time is assumed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemflow.plans.latest import latest
-from itemflow.sources.folders import child_names, finished_attempt, subfolder, write_once
+from itemflow.sources.folders import child_names, finished_attempt, make_folder, subfolder, write_once
 
 BATCHES_PER_SNAPSHOT = 16
 
+_SEQ_RANGE = "_seq_range"
+
 
 class BatchLog:
     """An append-only table of numbered batches; ``split_by`` gives each value of a column its own folder."""
@@ -27,6 +29,7 @@ class BatchLog:
         self.columns = self._schema.names[:-2]
         # A finished batch never changes, so the file system is asked about it only once.
         self._folders: dict[int, str] = {}
+        self._contents: dict[int, list[str]] = {}
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Write a batch unless it is finished already."""
@@ -54,12 +57,44 @@ class BatchLog:
 
     def read(self, before: int | None = None, after: int = -1, numbered: bool = False) -> DataFrame:
         """The rows of the batches that :meth:`numbers` gives; ``numbered`` adds each row's ``batch``."""
-        return self._scan([self._folder(number) for number in self.numbers(before, after)], numbered)
+        return self.batches(self.numbers(before, after), numbered)
 
     def batch(self, number: int) -> DataFrame:
         """The rows of one batch; none if it is not finished."""
-        folder = self._folder(number)
-        return self._scan([folder] if folder else [])
+        return self.batches([number])
+
+    def batches(self, numbers: Iterable[int], numbered: bool = False) -> DataFrame:
+        """The rows of those of the batches that are finished."""
+        return self._scan([folder for number in numbers if (folder := self._folder(number))], numbered)
+
+    def read_split(self, values: Iterable[int], before: int) -> DataFrame:
+        """The numbered rows with these values of ``split_by``. No other folder is scanned or listed."""
+        wanted = {f"{self.split_by}={value}" for value in values}
+        folders = [
+            subfolder(self._folder(number), name)
+            for number in self.numbers(before)
+            for name in wanted.intersection(self._names(number))
+        ]
+        return self._scan(folders, numbered=True)
+
+    def seq_ranges(self, before: int) -> dict[int, tuple[int, int]]:
+        """The least and the greatest ``seq`` of each batch with rows, worked out once and noted in its folder."""
+        ranges = {}
+        for number in self.numbers(before):
+            note = next((name for name in self._names(number) if name.startswith(_SEQ_RANGE)), None)
+            if note is None:
+                bounds = self.batch(number).agg(F.min("seq"), F.max("seq")).first()
+                note = "_".join([_SEQ_RANGE, *(str(bound) for bound in bounds if bound is not None)])
+                make_folder(self.spark, subfolder(self._folder(number), note))
+                self._names(number).append(note)
+            if bounds := note.removeprefix(_SEQ_RANGE).split("_")[1:]:
+                ranges[number] = int(bounds[0]), int(bounds[1])
+        return ranges
+
+    def _names(self, number: int) -> list[str]:
+        if number not in self._contents:
+            self._contents[number] = child_names(self.spark, self._folder(number))
+        return self._contents[number]
 
     def _folder(self, number: int) -> str | None:
         if number not in self._folders:

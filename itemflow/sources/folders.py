@@ -1,9 +1,11 @@
 """Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,32 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a location where nothing is yet."""
+    require_new(spark, target)
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark's readers pass over below a folder because of its name, outermost folders only.
+
+    The file system matches the names level by level, so the other paths never reach Python.
+    """
+    file_system, _ = _locate(spark, folder)
+    level, found = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", qualified(spark, folder)), []
+
+    def matching(pattern: str):
+        return file_system.globStatus(_locate(spark, pattern)[1]) or ()
+
+    while matching(level):
+        found += [status.getPath().toString() for status in matching(f"{level}/{{[_.]*,*._COPYING_}}")]
+        level += "/{[!_.]*,_*=*}"
+    return sorted({path for path in found if not fnmatchcase(posixpath.basename(path), "_*=*")})
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, path)

@@ -39,4 +39,5 @@ def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> Data
     several outputs, such as accepted rows and their quarantine, and they finish or fail together.
     """
     rows.write.parquet(path, mode="errorifexists", partitionBy=split_by)
-    return read_parquet(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    written = read_parquet(rows.sparkSession, path, rows.schema)
+    return written if split_by is None else written.select(*rows.columns)

@@ -51,6 +51,8 @@ ARROW_SCHEMAS = {
     "stored_items": _ITEM,
     "staged_items": _ITEM,
     "bulk_files": {"file_path": _TEXT, "file_text": _TEXT},
+    "bulk_arrivals": {"seq": _NUMBER, "ts": _CLOCK, "file_path": _TEXT},
+    "seed_loads": {"seq": _NUMBER, "file_path": _TEXT, "file_text": _TEXT},
     "item_puts": {"seq": _NUMBER, "ts": _CLOCK, **_ITEM},
     "status_updates": {"seq": _NUMBER, "item_id": _TEXT, "status": _TEXT, "ts": _CLOCK},
     "update_requests": {"seq": _NUMBER, "item_id": _TEXT, "ts": _CLOCK, "body": _TEXT},
@@ -144,6 +146,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "create_requests": invent.log(250, lambda: {"body": invent.create_body()}),
         "fetch_requests": invent.log(250, lambda: {"item_id": invent.key()}),
         "gateway_requests": invent.log(600, invent.gateway_request),
+        "bulk_arrivals": invent.log(120, lambda: {"file_path": f"load/batch-{invent.randrange(75)}.json"}),
     }
 
 

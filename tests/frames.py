@@ -3,9 +3,11 @@
 import io
 from collections import Counter, defaultdict
 from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +70,22 @@ def plan(result) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """Gather the plan of every DataFrame that is written or checkpointed in a block, micro-batches included."""
+    plans, write, checkpoint = [], DataFrame.write.fget, DataFrame.checkpoint
+
+    def noting(action):
+        def noted(result):
+            plans.append(plan(result))
+            return action(result)
+
+        return noted
+
+    with mock.patch.multiple(DataFrame, write=property(noting(write)), checkpoint=noting(checkpoint)):
+        yield plans
+
+
 @contextmanager
 def configured(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
