@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.jobs.exports import export_listing, read_listing
@@ -13,7 +14,6 @@ from itemflow.operators.seeds import (
     ACCEPTED,
     ENTRY_ORDER,
     ENTRY_SCHEMA,
-    MALFORMED_FILE,
     REJECTED,
     SEEDED_ROW_SCHEMA,
     TABLE_KEY,
@@ -33,6 +33,7 @@ from itemflow.sources.tables import read_parquet, write_table
 
 LEDGER_SCHEMA = "file_path string, outcome string, accepted bigint, rejected bigint, surviving bigint"
 LIFE_CYCLE_STAGES = ("load", "update", "export")
+PATHS_SAMPLED_PER_INSTALMENT = 100
 
 
 def load_seeds(
@@ -59,9 +60,10 @@ def load_seeds(
 
 
 def _file_ledger(entries: DataFrame, survivors: DataFrame) -> DataFrame:
-    outcome, is_malformed = F.col("outcome"), F.col("reason").eqNullSafe(MALFORMED_FILE)
+    outcome = F.col("outcome")
+    is_malformed = (outcome == REJECTED) & F.col("entry_no").isNull()
     return (
-        entries.select("file_path", "outcome", "reason")
+        entries.select("file_path", "outcome", "entry_no")
         .unionByName(survivors.select("file_path", F.lit(True).alias("survives")), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
@@ -73,6 +75,15 @@ def _file_ledger(entries: DataFrame, survivors: DataFrame) -> DataFrame:
     )
 
 
+def _path_ranges(files: DataFrame, count: int) -> list[Column]:
+    """Conditions that cut files into at most ``count`` parts of like size, by which a scan can skip the others."""
+    drawn = files.select("file_path").orderBy(F.xxhash64("file_path")).take(PATHS_SAMPLED_PER_INSTALMENT * count)
+    paths = sorted(path for (path,) in drawn)
+    starts = sorted({paths[len(paths) * part // count] for part in range(count)}) if paths else []
+    reaches = [F.col("file_path") >= start if number else F.lit(True) for number, start in enumerate(starts)]
+    return [this_part & ~next_part for this_part, next_part in pairwise([*reaches, F.lit(False)])]
+
+
 def load_seeds_resumably(
     spark: SparkSession,
     seeds_path: str,
@@ -91,13 +102,9 @@ def load_seeds_resumably(
     """
     log = BatchLog(spark, subfolder(out_dir, "entries"), ENTRY_SCHEMA, split_by="outcome")
     finished = log.read().select("file_path").distinct()
-    pending = (
-        read_seed_files(spark, seeds_path, seed_format)
-        .join(finished, "file_path", "left_anti")
-        .withColumn("instalment", F.pmod(F.xxhash64("file_path"), F.lit(instalments)))
-    )
-    for (instalment,) in sorted(pending.select("instalment").distinct().collect())[:stop_after]:
-        log.write(log.last_number() + 1, seed_entries(pending.where(F.col("instalment") == instalment)))
+    pending = read_seed_files(spark, seeds_path, seed_format).join(finished, "file_path", "left_anti")
+    for in_instalment in _path_ranges(pending, instalments)[:stop_after]:
+        log.write(log.last_number() + 1, seed_entries(pending.where(in_instalment)))
     if stop_after is not None:
         return None
 

@@ -20,6 +20,7 @@ ACCEPTED = "accepted"
 REJECTED = "rejected"
 EMPTY = "empty"
 MALFORMED_FILE = "malformed_file"
+HIDDEN_FILE = "hidden_file"
 
 # S is read as binary so that it is null for anything but a JSON string.
 DOCUMENT_SHAPE = "map<string, array<struct<PutRequest: struct<Item: map<string, struct<S: binary>>>>>>"
@@ -37,18 +38,20 @@ MAX_DOCUMENT_ENTRIES = 25
 SHARDS_PER_PARTITION = 8
 
 
-def seed_entries(files: DataFrame) -> DataFrame:
+def seed_entries(files: DataFrame, *kept: str) -> DataFrame:
     """Account for everything in ``(file_path, file_text)`` rows, with at least one row per file.
 
     An entry has the ``outcome`` 'accepted' and its item columns, or 'rejected' and the first
     ``reason`` that applies: 'no_put', 'missing_key' or 'bad_tag'. A file that is not a document is
-    one rejected row with the reason 'malformed_file'. A document or table without entries is one
-    'empty' row.
+    one rejected row with the reason 'malformed_file', or with the one that its reader gave in a
+    column ``unread_because``. A document or table without entries is one 'empty' row. The files'
+    columns named in ``kept`` are passed on.
     """
+    unread_because = F.col("unread_because") if "unread_because" in files.columns else F.lit(None)
     tables, attributes = F.col("_tables"), F.col("_entry.PutRequest.Item")
     is_document = tables.isNotNull() & F.forall(F.map_values(tables), lambda entries: entries.isNotNull())
     reason = (
-        F.when(~F.col("_is_document"), MALFORMED_FILE)
+        F.when(~F.col("_is_document"), F.coalesce(unread_because, F.lit(MALFORMED_FILE)))
         .when(F.col("entry_no").isNull(), None)
         .when(attributes.isNull(), "no_put")
         .when(attributes["item_id"]["S"].isNull(), "missing_key")
@@ -63,6 +66,7 @@ def seed_entries(files: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("_entries").alias("entry_no", "_entry"))
         .withColumn("reason", computed_once(reason))
         .select(
+            *kept,
             *ENTRY_ORIGIN,
             *(F.when(is_sound, attributes[column]["S"].cast("string")).alias(column) for column in ITEM_COLUMNS),
             "reason",
@@ -87,6 +91,11 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("outcome") == REJECTED).select(*ENTRY_ORIGIN, "reason")
 
 
+def with_first_arrival(files: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Seed files with the ``seq`` at which the loader was first run on each, or null if that is not on record."""
+    return files.join(arrivals.groupBy("file_path").agg(F.min("seq").alias("seq")), "file_path", "left")
+
+
 def parse_put_requests(files: DataFrame, table: str | None = None) -> Checked:
     """Flatten seed documents into puts and rejects. The puts carry a ``seq`` for ``put_items``."""
     entries = seed_entries(files)

@@ -1,19 +1,20 @@
 """Seed documents as ``(file_path, file_text)`` rows, from a Parquet table or a folder of JSON files."""
 
-from urllib.parse import unquote
+import posixpath
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.operators.seeds import parse_put_requests
+from itemflow.operators.seeds import HIDDEN_FILE, parse_put_requests
 from itemflow.operators.validation import Checked
 from itemflow.plans.spread import spread
 from itemflow.schemas import SEED_FILE_SCHEMA
-from itemflow.sources.folders import ANY_FILE_AGE
+from itemflow.sources.folders import ANY_FILE_AGE, hidden_paths
 from itemflow.sources.tables import read_parquet
 
-_JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+ANY_NAME = "*"
 
 
 def _plain_path(uri: Column) -> Column:
@@ -25,28 +26,50 @@ def _documents(files: DataFrame) -> DataFrame:
     return files.select(
         _plain_path(F.col("path")).alias("file_path"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+        F.lit(None).cast("string").alias("unread_because"),
     )
 
 
-def read_seed_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``*.json`` file at or below ``path``, each read whole however many lines it spans."""
-    files = spark.read.format("binaryFile").options(**_JSON_FILES).load(path)
-    documents = _documents(files)
-    # Spark lists files of length zero but gives no row for them, and they must not go unreported.
-    listing = pa.table({"uri": pa.array([unquote(uri) for uri in files.inputFiles()], pa.string())})
+def _scan(spark: SparkSession, path: str, name_filter: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_filter)
+
+
+def passed_over_files(spark: SparkSession, path: str, name_filter: str = ANY_NAME) -> DataFrame:
+    """A row for each file that Spark gives none for, so that it is reported: empty files, and hidden ones.
+
+    Hidden names, such as those that start with a dot or an underscore, are how unfinished uploads are
+    marked, so those files are not loaded.
+    """
+    files, java = _scan(spark, path, name_filter), spark._jvm
+    # The listing, which has the empty files too, goes straight from Spark's file index into a table.
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    strings = java.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
     empty = (
-        spark.createDataFrame(listing, "uri string")
-        .select(_plain_path(F.col("uri")).alias("file_path"), F.lit("").alias("file_text"))
-        .join(documents.select("file_path"), "file_path", "left_anti")
+        listed.select(_plain_path(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))).alias("file_path"))
+        .join(_documents(files).select("file_path"), "file_path", "left_anti")
+        .withColumn("file_text", F.lit(""))
+    )
+    names = [name for name in hidden_paths(spark, path) if fnmatchcase(posixpath.basename(name), name_filter)]
+    hidden = spark.createDataFrame(pa.table({"uri": pa.array(names, pa.string())})).select(
+        _plain_path(F.col("uri")).alias("file_path"), F.lit(HIDDEN_FILE).alias("unread_because")
     )
-    return documents.unionByName(empty)
+    return empty.unionByName(hidden, allowMissingColumns=True)
+
+
+def read_seed_folder(spark: SparkSession, path: str, name_filter: str = ANY_NAME) -> DataFrame:
+    """Every file at or below ``path``, or those whose name matches a glob, each read whole."""
+    return _documents(_scan(spark, path, name_filter)).unionByName(passed_over_files(spark, path, name_filter))
+
 
+def watch_seed_folder(spark: SparkSession, path: str, name_filter: str = ANY_NAME) -> DataFrame:
+    """The files that appear at or below ``path`` as a stream, without the :func:`passed_over_files`.
 
-def watch_seed_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty ``*.json`` files that appear at or below ``path``, as a stream."""
+    ``SeedStream.watch`` accounts for both.
+    """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).options(**_JSON_FILES, **ANY_FILE_AGE)
-    return _documents(reader.load(path))
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=name_filter, **ANY_FILE_AGE)
+    return _documents(reader.load(path, "binaryFile", schema))
 
 
 def read_seed_files(spark: SparkSession, path: str, seed_format: str = "parquet") -> DataFrame:
@@ -58,6 +81,6 @@ def read_seed_files(spark: SparkSession, path: str, seed_format: str = "parquet"
     raise ValueError(f"seed_format must be 'parquet' or 'json', not {seed_format!r}")
 
 
-def load_put_requests(spark: SparkSession, path: str, table: str | None = None) -> Checked:
+def load_put_requests(spark: SparkSession, path: str, table: str | None = None, name_filter: str = ANY_NAME) -> Checked:
     """Read a seed file, or a folder of them, as puts for one table or for all, and rejects."""
-    return parse_put_requests(read_seed_folder(spark, path), table)
+    return parse_put_requests(read_seed_folder(spark, path, name_filter), table)

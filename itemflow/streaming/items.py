@@ -19,6 +19,7 @@ from itemflow.plans.spread import spread
 from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA, VALUE_COLUMNS
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
+from itemflow.sources.seed_files import ANY_NAME, passed_over_files, watch_seed_folder
 from itemflow.streaming.job import StreamJob
 
 
@@ -118,10 +119,22 @@ class SeedStream(StreamJob):
         super().__init__(spark, out_dir)
         self.tables = KeyedTable(spark, subfolder(out_dir, "tables"), SEEDED_ROW_SCHEMA, TABLE_KEY)
         self.entries = BatchLog(spark, subfolder(out_dir, "entries"), ENTRY_SCHEMA, split_by="outcome")
+        self._watched: tuple[str, str] | None = None
+
+    def watch(
+        self, folder: str, checkpoint: str, every: str | None = None, name_filter: str = ANY_NAME
+    ) -> StreamingQuery:
+        """:meth:`start` on a folder of JSON files. Each batch also reports the empty and hidden files that are new."""
+        self._watched = folder, name_filter
+        return self.start(watch_seed_folder(self.spark, folder, name_filter), checkpoint=checkpoint, every=every)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        key, origin = self.tables.key, F.struct(*ENTRY_ORDER)
-        entries = self.entries.append(version, seed_entries(spread(batch, "file_path")))
+        key, origin, files = self.tables.key, F.struct(*ENTRY_ORDER), spread(batch, "file_path")
+        if self._watched:
+            reported = rejected_entries(self.entries.read(version)).where(F.col("entry_no").isNull())
+            passed_over = passed_over_files(batch.sparkSession, *self._watched)
+            files = files.unionByName(passed_over.join(reported, "file_path", "left_anti"))
+        entries = self.entries.append(version, seed_entries(files))
         accepted = accepted_entries(entries)
         held = self.tables.matching(accepted.select(*key).distinct(), version).select(*key, origin.alias("held"))
         puts = latest(accepted, key, ENTRY_ORDER).join(held, key, "left")

@@ -9,7 +9,6 @@ import pytest
 from itemflow import load_put_requests, put_items, scan_items
 from itemflow.jobs import seeding
 from itemflow.queries.seeds import ITEM_TABLE, SEED_LEDGER_SQL, SEED_REJECTS_SQL, SEEDED_LISTING_SQL
-from itemflow.sources.seed_files import watch_seed_folder
 from itemflow.sources.tables import table_path, table_paths
 from itemflow.streaming.items import SeedStream
 from tests.compare import assert_matches_sql
@@ -36,9 +35,28 @@ def seed_folder(tmp_path):
     (folder / "empty.json").write_text("")
     (folder / "latin.json").write_bytes(b'{"caf\xe9": []}')
     (folder / "notes.txt").write_text("not a seed file")
+    for name in ("B.JSON", "d", "_c.json", "later/.e.json"):
+        (folder / name).write_text(json.dumps({"named": [put(item_id={"S": name}, name={"S": name})]}))
     return folder
 
 
+FOLDER_REJECTS = [
+    (".e.json", None, "hidden_file"),
+    ("_c.json", None, "hidden_file"),
+    ("a+b%20.json", 1, "no_put"),
+    ("a+b%20.json", 2, "missing_key"),
+    ("a+b%20.json", 3, "bad_tag"),
+    ("cut.json", None, "malformed_file"),
+    ("empty.json", None, "malformed_file"),
+    ("latin.json", None, "malformed_file"),
+    ("notes.txt", None, "malformed_file"),
+]
+
+
+def by_name(rejects):
+    return sorted((Path(row["file_path"]).name, row["entry_no"], row["reason"]) for row in records(rejects))
+
+
 def quarantine(spark, folder):
     rejected = spark.read.parquet(folder).where("outcome = 'rejected'")
     return rejected.select("file_path", "table_name", "entry_no", "reason")
@@ -47,20 +65,29 @@ def quarantine(spark, folder):
 def test_a_folder_of_files_is_read_whole_and_nothing_goes_unreported(spark, seed_folder):
     puts, rejects = load_put_requests(spark, str(seed_folder), "things")
     assert rows(put_items(item_frame(spark, []), puts)) == [("1", "last", None, None, None, None)]
-    assert sorted((Path(row["file_path"]).name, row["entry_no"], row["reason"]) for row in records(rejects)) == [
-        ("a+b%20.json", 1, "no_put"),
-        ("a+b%20.json", 2, "missing_key"),
-        ("a+b%20.json", 3, "bad_tag"),
-        ("cut.json", None, "malformed_file"),
-        ("empty.json", None, "malformed_file"),
-        ("latin.json", None, "malformed_file"),
-    ]
+    assert by_name(rejects) == FOLDER_REJECTS
+    assert bag(load_put_requests(spark, str(seed_folder), "named").valid.select("name")) == Counter(zip(["B.JSON", "d"]))
+
+
+def test_files_can_be_chosen_by_name(spark, seed_folder):
+    puts, rejects = load_put_requests(spark, str(seed_folder), "named", name_filter="*.json")
+    assert (rows(puts), by_name(rejects)) == ([], FOLDER_REJECTS[:-1])
+
+
+def test_the_ledger_of_a_folder_has_every_file_once(spark, seed_folder, out_dir):
+    ledger = seeding.load_seeds_resumably(spark, str(seed_folder), out_dir, seed_format="json")
+    files = [str(file) for file in seed_folder.rglob("*") if file.is_file()]
+    assert bag(ledger.select("file_path")) == Counter(zip(files))
 
 
-def test_a_folder_of_files_can_be_watched(spark, seed_folder, out_dir, tmp_path):
+def test_a_watched_folder_has_each_file_loaded_or_reported_once(spark, seed_folder, out_dir, tmp_path):
     job = SeedStream(spark, out_dir)
-    job.start(watch_seed_folder(spark, str(seed_folder)), checkpoint=str(tmp_path / "progress")).awaitTermination()
-    assert bag(job.result().select("table_name", "name")) == Counter([("things", "last"), ("other", None)])
+    job.watch(str(seed_folder), str(tmp_path / "progress")).awaitTermination()
+    loaded = [("things", "last"), ("other", None), ("named", "B.JSON"), ("named", "d")]
+    assert bag(job.result().select("table_name", "name")) == Counter(loaded)
+    (seed_folder / "void").touch()
+    job.watch(str(seed_folder), str(tmp_path / "progress")).awaitTermination()
+    assert by_name(quarantine(spark, f"{out_dir}/entries")) == [*FOLDER_REJECTS, ("void", None, "malformed_file")]
 
 
 def test_loading_twice_equals_loading_once(spark, awkward_dir, tmp_path):
@@ -82,7 +109,7 @@ def test_a_load_that_stops_twice_reads_each_file_once(spark, awkward, awkward_di
     assert_matches_sql(quarantine(spark, f"{out_dir}/entries"), SEED_REJECTS_SQL, awkward_dir)
     runs = rows(spark.read.parquet(f"{out_dir}/entries").select("batch", "file_path").distinct())
     assert len(runs) == len(awkward["bulk_files"])
-    assert {run for run, _ in runs} == {0, 1, 2}
+    assert {run for run, _ in runs} == {0, 1, 2, 3}
     assert sum(row["surviving"] for row in records(ledger)) == spark.read.parquet(f"{out_dir}/tables").count()
 
 
