@@ -1,6 +1,6 @@
 """Streams that watch fault reports: which faults are open, and which nobody looked at in time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.functions.clock import MINUTE, epoch_micros, interval
@@ -9,7 +9,7 @@ from itemflow.plans.keyed_log import KeyedLog
 from itemflow.plans.measures import last_seen
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
-from itemflow.streaming.job import StreamJob, unseen, value_range
+from itemflow.streaming.job import StreamJob, day_number, days_near, unseen
 
 FOLLOW_UP_WINDOW = 15 * MINUTE
 
@@ -25,8 +25,8 @@ class OpenFaultStream(StreamJob):
 
     An item's open run is its fault reports after ``cleared_seq``, its last update of another status.
     New reports add to the run. When ``cleared_seq`` moves on, even into the middle of the run, the
-    item leaves the list and its run is counted anew from ``reports``. Only reports from the batch's
-    lowest ``seq`` on can then be part of it, so older history is never read.
+    item leaves the list and its run is counted anew from ``reports``. Only reports after the new
+    ``cleared_seq`` can be part of it, and a redelivery moves nothing, so older history is never read.
     """
 
     feeds = ("status_updates",)
@@ -44,10 +44,9 @@ class OpenFaultStream(StreamJob):
         self.cleared.publish(version, self._cleared_after(batch, version))
 
         touched = self.cleared.upserts(version)
-        lowest_seq, _ = value_range(batch, F.col("seq"))
         continued = self.open.matching(touched.where("NOT has_moved").select("item_id"), version)
         runs = (
-            self._reports_to_count(touched, lowest_seq, version)
+            self._reports_to_count(touched, version)
             .unionByName(continued.drop("name", "image"))
             .groupBy("item_id")
             .agg(
@@ -68,12 +67,18 @@ class OpenFaultStream(StreamJob):
             .withColumns({"has_moved": ~cleared_seq.eqNullSafe(F.col("cleared_seq")), "cleared_seq": cleared_seq})
         )
 
-    def _reports_to_count(self, touched: DataFrame, lowest_seq: Column, version: int) -> DataFrame:
+    def recent_reports(self, touched: DataFrame, version: int) -> DataFrame:
+        """The reports of this batch, and of the earlier ones that reach past a ``cleared_seq`` that it has moved."""
+        (moved_to,) = touched.where("has_moved").agg(F.min("cleared_seq")).first()
+        ranges = {} if moved_to is None else self.reports.seq_ranges(version)
+        earlier = [number for number, (_, last_seq) in ranges.items() if last_seq > moved_to]
+        return self.reports.batches([version, *earlier], numbered=True)
+
+    def _reports_to_count(self, touched: DataFrame, version: int) -> DataFrame:
         """Each open report that the list does not count yet, as a run of its own."""
-        recent = self.reports.read(version + 1, numbered=True).where(F.col("seq") >= lowest_seq)
         is_open = F.col("cleared_seq").isNull() | (F.col("seq") > F.col("cleared_seq"))
         return (
-            KeyedLog.of(recent)
+            KeyedLog.of(self.recent_reports(touched, version))
             .join(touched, "inner")
             .where(is_open & (F.col("has_moved") | (F.col("batch") == version)))
             .rows()
@@ -89,7 +94,7 @@ class FaultFollowUpStream(StreamJob):
 
     A range join would pair every fault of a hot item with every fetch near it. Instead both kinds
     of event are read backwards in time, where the next fetch is simply the last one seen. A batch
-    revisits only its own items' ``events`` within a window of its clocks.
+    revisits only its own items' ``events`` on the days within a window of its clocks.
     """
 
     feeds = ("status_updates", "fetch_requests")
@@ -97,7 +102,7 @@ class FaultFollowUpStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, window_micros: int = FOLLOW_UP_WINDOW):
         super().__init__(spark, out_dir)
         self.window_micros = window_micros
-        self.events = BatchLog(spark, subfolder(out_dir, "events"), f"{_EVENT_SCHEMA}, countdown bigint")
+        self.events = BatchLog(spark, subfolder(out_dir, "events"), f"{_EVENT_SCHEMA}, day bigint", split_by="day")
         self.follow_ups = KeyedTable(
             spark, subfolder(out_dir, "follow_ups"), f"{_EVENT_SCHEMA}, first_fetch_ts timestamp_ntz", key=["seq"]
         )
@@ -110,10 +115,12 @@ class FaultFollowUpStream(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         window, ts, is_fetch = interval(self.window_micros), F.col("ts"), F.col("seq").isNull()
-        added = self.events.append(version, batch.distinct().withColumn("countdown", -epoch_micros(ts)))
+        by_day = batch.distinct().withColumn("day", day_number(epoch_micros(ts))).hint("rebalance", "day")
+        added = self.events.append(version, by_day)
+        near = self.near(added, version + 1).withColumn("countdown", -epoch_micros(ts))
 
         # At equal clocks the null seq puts a fetch first, so that a fault sees it.
-        backwards = KeyedLog.of(self.near(added, version + 1), order=["countdown", "seq"])
+        backwards = KeyedLog.of(near, order=["countdown", "seq"])
         in_time = F.col("fetch.ts") <= ts + window
         is_news = (F.col("batch") == version) | (in_time & (F.col("fetch.batch") == version))
         changed = (
@@ -125,10 +132,8 @@ class FaultFollowUpStream(StreamJob):
         self.follow_ups.publish(version, changed.withColumn("first_fetch_ts", F.when(in_time, F.col("fetch.ts"))))
 
     def near(self, events: DataFrame, version: int) -> DataFrame:
-        """The events logged before ``version`` that lie within a window of these events' clocks."""
-        low, high = value_range(events, -epoch_micros(F.col("ts")))
-        is_near = F.col("countdown").between(low - self.window_micros, high + self.window_micros)
-        return self.events.read(version, numbered=True).where(is_near)
+        """The events logged before ``version`` on the days within a window of these events' clocks."""
+        return self.events.read_split(days_near(events, self.window_micros), version)
 
     def result(self) -> DataFrame:
         return self.follow_ups.read().withColumn("was_seen", F.col("first_fetch_ts").isNotNull())

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from itemflow.schemas import TABLE_SCHEMAS
+from itemflow.functions.clock import DAY, epoch_micros
+from itemflow.plans.slices import touched_ranges
+from itemflow.schemas import FEED_SCHEMAS
 from itemflow.sources.batches import BatchLog
 from itemflow.sources.folders import ANY_FILE_AGE, child_names, exists, make_folder, subfolder
 
@@ -23,6 +25,8 @@ class StreamJob(ABC):
     """
 
     feeds: ClassVar[tuple[str, ...]]
+    # Whether the feeds count on one scale and must be delivered in step.
+    feeds_share_seq: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
@@ -70,31 +74,35 @@ class StreamJob(ABC):
         """:meth:`start` on folders into which Parquet files are delivered, one per feed."""
         pace = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
         streams = [
-            self.spark.readStream.schema(TABLE_SCHEMAS[feed]).options(**ANY_FILE_AGE, **pace).parquet(source)
+            self.spark.readStream.schema(FEED_SCHEMAS[feed]).options(**ANY_FILE_AGE, **pace).parquet(source)
             for feed, source in zip(self.feeds, sources, strict=True)
         ]
         return self.start(*streams, checkpoint=checkpoint, every=every)
 
 
-def value_range(rows: DataFrame, number: Column) -> tuple[Column, Column]:
-    """The least and the greatest value of a number as literals, or two nulls if there are no rows.
+def day_number(micros: Column) -> Column:
+    """The UTC day, counted from 1970, of a clock in microseconds."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(DAY)), F.lit(DAY))
 
-    A filter on them lets a Parquet scan skip all other history by its statistics. Spark does that
-    for integers but not for ``timestamp_ntz``, so tables that are read by time keep microseconds too.
+
+def days_near(rows: DataFrame, reach_micros: int) -> list[int]:
+    """The sorted numbers of the days within reach of any row's ``ts``; the calendar bounds them.
+
+    One late row adds its own day to what a batch reads, and not the history since.
     """
-    least, greatest = rows.agg(F.min(number), F.max(number)).first()
-    return F.lit(least).cast("bigint"), F.lit(greatest).cast("bigint")
+    micros = epoch_micros(F.col("ts"))
+    days = F.explode(F.sequence(day_number(micros - reach_micros), day_number(micros + reach_micros)))
+    return sorted(day for (day,) in rows.select(days).distinct().collect())
 
 
 def seen_before(batch: DataFrame, log: BatchLog, version: int) -> DataFrame:
     """The ``seq`` values in earlier batches of the log that this batch might be redelivering.
 
-    ``seq`` is the arrival order, so a batch spans a short range of it, and only that range is read.
+    ``seq`` is the arrival order, so each batch holds a short range of it. Only the batches whose range
+    holds a ``seq`` of this one are read, however far back they lie.
     """
-    earlier = log.read(version).select("seq")
-    if log.last_number(version) < 0:
-        return earlier
-    return earlier.where(F.col("seq").between(*value_range(batch, F.col("seq"))))
+    ranges = log.seq_ranges(version)
+    return log.batches(touched_ranges(batch, F.col("seq"), ranges)).select("seq")
 
 
 def unseen(rows: DataFrame, log: BatchLog, version: int) -> DataFrame:

@@ -1,14 +1,16 @@
 """Inspection sessions: an item's updates that follow each other without a long gap."""
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemflow.functions.clock import MINUTE, epoch_micros, floor_to, interval
+from itemflow.functions.clock import DAY, MINUTE, epoch_micros, floor_to, interval
 from itemflow.functions.status import FAULT
 from itemflow.schemas import STATUS_UPDATE_SCHEMA
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
-from itemflow.streaming.job import StreamJob, unseen, value_range
+from itemflow.streaming.job import StreamJob, days_near, unseen
 
 SESSION_GAP = 30 * MINUTE
 
@@ -59,11 +61,20 @@ def merge_sessions(pieces: DataFrame, gap_micros: int) -> DataFrame:
     return _joined(numbered, F.col("session_no"))
 
 
+def _touches(periods: list[list[int]]) -> Column:
+    """Whether a session overlaps any of these runs of days, as a shallow tree of ranges that reaches the scan."""
+    if len(periods) > 1:
+        return _touches(periods[::2]) | _touches(periods[1::2])
+    if not periods:
+        return F.lit(False)
+    return (F.col("last_micros") >= periods[0][0] * DAY) & (F.col("first_micros") < (periods[0][-1] + 1) * DAY)
+
+
 class SessionStream(StreamJob):
     """Keep a table of inspection ``sessions`` with the verdict that closed each.
 
     No session is ever final, because a late update can extend one or join two. A batch reopens the
-    sessions of its items that lie within a gap of its clocks, and publishes what they merge into.
+    sessions of its items on the days within a gap of its clocks, and publishes what they merge into.
     """
 
     feeds = ("status_updates",)
@@ -72,26 +83,27 @@ class SessionStream(StreamJob):
         super().__init__(spark, out_dir)
         self.gap_micros = gap_micros
         self.updates = BatchLog(spark, subfolder(out_dir, "updates"), STATUS_UPDATE_SCHEMA)
-        self.sessions = KeyedTable(
-            spark, subfolder(out_dir, "sessions"), f"{_SESSION_SCHEMA}, last_micros bigint", ["first_ts", "item_id"]
-        )
+        # Parquet scans skip by the statistics of integers but not of clocks, so sessions keep both.
+        schema = f"{_SESSION_SCHEMA}, first_micros bigint, last_micros bigint"
+        self.sessions = KeyedTable(spark, subfolder(out_dir, "sessions"), schema, ["first_ts", "item_id"])
 
     def process(self, batch: DataFrame, version: int) -> None:
         added = self.updates.append(version, unseen(batch, self.updates, version))
         reopened = self.near(added, version)
         merged = merge_sessions(session_pieces(added, self.gap_micros).unionByName(reopened), self.gap_micros)
-        self.sessions.publish(version, merged.withColumn("last_micros", epoch_micros(F.col("last_ts"))), reopened)
+        in_micros = {f"{end}_micros": epoch_micros(F.col(f"{end}_ts")) for end in ("first", "last")}
+        self.sessions.publish(version, merged.withColumns(in_micros), reopened)
 
     def near(self, updates: DataFrame, version: int) -> DataFrame:
         """The sessions published before ``version`` that these updates might extend or join."""
-        earliest, newest = value_range(updates, epoch_micros(F.col("ts")))
+        runs = groupby(enumerate(days_near(updates, self.gap_micros)), lambda entry: entry[1] - entry[0])
         return (
             self.sessions.read(version)
-            .where(F.col("last_micros") >= earliest - self.gap_micros)
-            .where(epoch_micros(F.col("first_ts")) <= newest + self.gap_micros)
+            .where(_touches([[day for _, day in run] for _, run in runs]))
             .join(updates.select("item_id").distinct(), "item_id", "left_semi")
-            .drop("last_micros")
+            .drop("first_micros", "last_micros")
         )
 
     def result(self) -> DataFrame:
-        return self.sessions.read().withColumn("closing_status", F.col("closing.status")).drop("closing", "last_micros")
+        sessions = self.sessions.read().withColumn("closing_status", F.col("closing.status"))
+        return sessions.drop("closing", "first_micros", "last_micros")

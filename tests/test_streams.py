@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,10 +15,12 @@ from itemflow import stream_status_updates
 from itemflow.queries import items, requests, streams
 from itemflow.queries.seeds import SEED_REJECTS_SQL
 from itemflow.schemas import STATUS_UPDATE_SCHEMA
+from itemflow.sources.batches import BatchLog
 from itemflow.sources.tables import read_table
 from itemflow.streaming.counts import HourlyUpdatesStream, StatusTotalsStream
 from itemflow.streaming.faults import FaultFollowUpStream, OpenFaultStream
 from itemflow.streaming.items import PutAndUpdateStream, SeedStream, StatusUpdateStream
+from itemflow.streaming.job import seen_before, unseen
 from itemflow.streaming.requests import CreateRequestStream, UpdateRequestStream
 from itemflow.streaming.sessions import SessionStream
 from tests.awkward_data import write_rows
@@ -109,19 +113,51 @@ def test_late_fetches_and_faults_find_each_other_at_the_edge_of_the_window(spark
     assert first_fetches([update(2, "fault", 30)], []) == {1: 15, 2: 45}
 
 
-@pytest.mark.parametrize("kind", [SessionStream, FaultFollowUpStream])
-def test_history_is_narrowed_by_a_filter_that_parquet_can_skip_by(spark, out_dir, tmp_path, kind):
-    def build_job():
-        job = kind(spark, out_dir)
-        if kind is SessionStream:
-            job.sessions.batches_per_snapshot = 1
-        return job
+def updates_frame(spark, *updates):
+    return frame(spark, STATUS_UPDATE_SCHEMA, [row.values() for row in updates])
 
-    job = Deliveries(tmp_path, build_job).run(*[[update(1, "fault")]] * len(kind.feeds))
-    next_day = frame(spark, STATUS_UPDATE_SCHEMA, [(2, "1", "fault", NOON + timedelta(days=1))])
-    near = job.near(next_day, version=2)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\((last_micros|countdown),", plan(near))
-    assert rows(near) == []
+
+def folders_read(result, name):
+    return {int(re.search(rf"/{name}=(\d+)/", file)[1]) for file in result.inputFiles()}
+
+
+def test_a_redelivery_reads_only_the_batch_that_it_came_in(spark, out_dir):
+    for number in range(1, 51):
+        folder = Path(out_dir, f"batch={number}", "attempt=1")
+        write_rows(folder / "part-0.parquet", "status_updates", [update(10 * number + no, "fault") for no in (0, 5)])
+        (folder / "_SUCCESS").touch()
+    log = BatchLog(spark, out_dir, STATUS_UPDATE_SCHEMA)
+    batch = updates_frame(spark, *(update(seq, "fault") for seq in (15, 16, 303, 510)))
+    assert folders_read(seen_before(batch, log, 51), "batch") == {1, 30}
+    after_restart = BatchLog(spark, out_dir, STATUS_UPDATE_SCHEMA)
+    with mock.patch.object(after_restart, "batch", side_effect=AssertionError("the ranges are on record")):
+        assert sorted(rows(unseen(batch, after_restart, 51).select("seq"))) == [(16,), (303,), (510,)]
+
+
+def test_a_redelivered_verdict_does_not_reopen_the_reports_since(spark, out_dir):
+    job = OpenFaultStream(spark, out_dir, item_frame(spark, [item("1")]))
+    job.process(updates_frame(spark, update(1, "normal"), update(2, "fault")), 1)
+    job.process(updates_frame(spark, update(1, "normal"), update(3, "fault"), update(4, "normal", item_id="2")), 2)
+    assert folders_read(job.recent_reports(job.cleared.upserts(2), 2), "batch") == {2}
+    assert rows(job.result().select("since_seq", "report_count")) == [(2, 2)]
+
+
+def test_a_late_event_reads_its_own_day_and_not_the_days_since(spark, out_dir, tmp_path):
+    daily = [update(day, "fault", day * 24 * 60) for day in range(6)]
+    job = Deliveries(tmp_path, lambda: FaultFollowUpStream(spark, out_dir)).run(daily, [])
+    near = job.near(updates_frame(spark, daily[0], daily[5]), version=2)
+    first_day = (NOON - datetime(1970, 1, 1)).days
+    assert folders_read(near, "day") == {first_day, first_day + 5}
+    assert rows(job.near(updates_frame(spark, update(9, "fault", 9 * 24 * 60)), version=2)) == []
+
+
+def test_sessions_are_narrowed_by_a_filter_that_parquet_can_skip_by(spark, out_dir):
+    job, daily = SessionStream(spark, out_dir), [update(day, "fault", day * 24 * 60) for day in range(6)]
+    job.sessions.batches_per_snapshot = 1
+    job.process(updates_frame(spark, *daily), 1)
+    near = job.near(updates_frame(spark, daily[0], daily[5]), version=2)
+    assert re.search(r"PushedFilters: .*Or\(And\(GreaterThanOrEqual\(last_micros,", plan(near))
+    assert sorted(rows(near.select("first_ts"))) == [(daily[0]["ts"],), (daily[5]["ts"],)]
 
 
 def test_a_file_is_read_however_old_its_modification_time(spark, out_dir, tmp_path):
