@@ -25,6 +25,7 @@ JOBS = (
     seeding.load_seeds_resumably,
     seeding.seed_update_and_export,
     seeding.back_up_items,
+    requests.throttle_requests,
     requests.split_gateway_traffic,
     requests.check_create_requests,
     requests.check_update_requests,
@@ -33,6 +34,8 @@ JOBS = (
     requests.create_items,
     requests.create_and_store_items,
     requests.replay_requests,
+    requests.answer_lists,
+    requests.read_list_answer,
     requests.save_key_screen,
     requests.screen_fetch_requests,
     exports.list_and_export,

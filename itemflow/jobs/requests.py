@@ -7,7 +7,9 @@ folder ``requests/outcome=invalid`` is its quarantine: the rejects, with their b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemflow.operators.export import PAGE_SIZE
 from itemflow.operators.key_screen import SCREEN_SCHEMA, build_key_screen, screen_keys
+from itemflow.operators.list_answers import answer_list_requests, answered_listing
 from itemflow.operators.lookup import get_items
 from itemflow.operators.mutations import apply_status_updates
 from itemflow.operators.replay import answer_item_requests, applied_updates
@@ -20,6 +22,7 @@ from itemflow.operators.requests import (
     store_created_items,
 )
 from itemflow.operators.routing import FETCH, route_requests
+from itemflow.operators.throttling import ADMITTED, BURST_LIMIT, MONTHLY_QUOTA, RATE_LIMIT, UsagePlan, throttle
 from itemflow.operators.validation import (
     check_item_bodies,
     check_update_bodies,
@@ -27,10 +30,12 @@ from itemflow.operators.validation import (
     with_outcome,
     without_valid_bodies,
 )
+from itemflow.plans.materialize import saved
 from itemflow.schemas import (
     CREATE_REQUEST_SCHEMA,
     FETCH_REQUEST_SCHEMA,
     GATEWAY_REQUEST_SCHEMA,
+    ITEM_SCHEMA,
     UPDATE_REQUEST_SCHEMA,
     VALUE_COLUMNS,
 )
@@ -39,11 +44,37 @@ from itemflow.sources.item_table import scan_items, write_snapshot
 from itemflow.sources.json_lines import write_json_lines
 from itemflow.sources.tables import read_parquet, write_table
 
+LIST_ANSWER_SCHEMA = (
+    f"seq bigint, sort_column string, direction string, item_count bigint, list_position bigint, {ITEM_SCHEMA}"
+)
+
 
 def _write_by_outcome(requests: DataFrame, out_dir: str) -> DataFrame:
     return write_table(requests, subfolder(out_dir, "requests"), split_by="outcome")
 
 
+def throttle_requests(
+    spark: SparkSession,
+    requests_path: str,
+    out_dir: str,
+    burst: int = BURST_LIMIT,
+    rate: int = RATE_LIMIT,
+    quota: int = MONTHLY_QUOTA,
+) -> DataFrame:
+    """Enforce the usage plan on gateway traffic: a burst limit, a rate per second and a monthly quota per caller.
+
+    Writes the ``admitted`` requests unchanged, ready for ``split_gateway_traffic``, and the ``refused`` ones
+    with their outcome. Returns the verdict on each request and the caller's balances after it.
+    """
+    require_new(spark, out_dir)
+    requests = read_parquet(spark, requests_path, GATEWAY_REQUEST_SCHEMA)
+    judged = saved(throttle(requests, UsagePlan(burst, rate, quota)), "judged-requests")
+    is_admitted = F.col("outcome") == ADMITTED
+    write_table(judged.where(is_admitted).select(*requests.columns), subfolder(out_dir, "admitted"))
+    write_table(judged.where(~is_admitted).select(*requests.columns, "outcome"), subfolder(out_dir, "refused"))
+    return judged.select("seq", "caller_id", "ts", "outcome", "microtokens_left", "quota_left")
+
+
 def split_gateway_traffic(spark: SparkSession, requests_path: str, out_dir: str) -> DataFrame:
     """Split mixed gateway traffic into one folder per route, with each request once.
 
@@ -128,6 +159,21 @@ def replay_requests(spark: SparkSession, items_path: str, requests_path: str, ou
     return answers.select("seq", http_method.alias("http_method"), "item_id", "outcome", "status", "updated_at")
 
 
+def answer_lists(spark: SparkSession, items_path: str, requests_path: str, out_dir: str) -> DataFrame:
+    """Answer every list request in gateway traffic with the whole table as the updates before it left it.
+
+    Writes ``answers``, where each holds only what changed since the last one with the same ordering.
+    """
+    require_new(spark, out_dir)
+    routed = route_requests(read_parquet(spark, requests_path, GATEWAY_REQUEST_SCHEMA))
+    return write_table(answer_list_requests(scan_items(spark, items_path), routed), subfolder(out_dir, "answers"))
+
+
+def read_list_answer(spark: SparkSession, answers_path: str, seq: int, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Give one list request's whole listing as JSON envelopes, from the written answers alone."""
+    return answered_listing(read_parquet(spark, answers_path, LIST_ANSWER_SCHEMA), seq, page_size)
+
+
 def save_key_screen(spark: SparkSession, items_path: str, out_dir: str) -> DataFrame:
     """Save a summary of the stored keys, under three bytes each, for ``screen_fetch_requests`` to use."""
     require_new(spark, out_dir)

@@ -1,11 +1,10 @@
 """Items as JSON: one object per row, or pages of them in a ``{"data": [...]}`` envelope."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.operators.listing import BY_KEY, Ordering, number_items
+from itemflow.plans.positions import ordered_ranges
 from itemflow.schemas import ITEM_COLUMNS
 
 PAGE_SIZE = 100
@@ -21,41 +20,33 @@ def item_json() -> Column:
     return as_json(F.struct(*ITEM_COLUMNS))
 
 
-def cut_into_pages(numbered: DataFrame, first_pages: DataFrame, page_size: int, by: Sequence[str] = ()) -> DataFrame:
-    """Group items that carry a ``list_position`` into envelopes, separately for each listing ``by``.
+def envelope_pages(items: DataFrame, ordering: Ordering = BY_KEY, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The whole listing as consecutive envelopes of at most ``page_size`` items, in page order.
 
-    ``first_pages`` has one row per listing; it gives an empty listing its one empty envelope.
+    A single envelope would hold the table in one row. Pages keep the format and bound the row.
+    An empty listing is one empty envelope.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
     page_no = F.call_function("div", F.col("list_position") - 1, F.lit(page_size)) + 1
     entry = F.struct("list_position", F.struct(*ITEM_COLUMNS).alias("item"))
+    first_page = items.sparkSession.range(1, 2, numPartitions=1).toDF("page_no")
+    entries = number_items(items, ordering).select(page_no.alias("page_no"), entry.alias("entry"))
     return (
-        numbered.select(*by, page_no.alias("page_no"), entry.alias("entry"))
-        .unionByName(first_pages.select(*by, F.lit(1).cast("bigint").alias("page_no")), allowMissingColumns=True)
-        .repartitionByRange(*by, "page_no")
-        .groupBy(*by, "page_no")
+        ordered_ranges(entries.unionByName(first_page, allowMissingColumns=True), "page_no")
+        .groupBy("page_no")
         .agg(F.sort_array(F.collect_list("entry"))["item"].alias("data"))
         .select(
-            *by,
             "page_no",
             F.size("data").alias("item_count"),
             F.try_element_at("data", F.lit(1))["item_id"].alias("first_item_id"),
             F.try_element_at("data", F.lit(-1))["item_id"].alias("last_item_id"),
             as_json(F.struct("data")).alias("value"),
         )
-        .sortWithinPartitions(*by, "page_no")
+        .sortWithinPartitions("page_no")
     )
 
 
-def envelope_pages(items: DataFrame, ordering: Ordering = BY_KEY, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The whole listing as consecutive envelopes of at most ``page_size`` items, in page order.
-
-    A single envelope would hold the table in one row. Pages keep the format and bound the row.
-    """
-    return cut_into_pages(number_items(items, ordering), items.sparkSession.range(1, numPartitions=1), page_size)
-
-
 def export_json(
     items: DataFrame, envelope: bool = False, order_by: tuple[str, str] | None = None, page_size: int = PAGE_SIZE
 ) -> DataFrame:
@@ -66,5 +57,6 @@ def export_json(
     ordering = None if order_by is None else Ordering(*order_by)
     if envelope:
         return envelope_pages(items, ordering or BY_KEY, page_size).select("value")
-    ordered = items if ordering is None else items.orderBy(*ordering.sort_keys())
-    return ordered.select(item_json().alias("value"))
+    if ordering is not None:
+        items = ordered_ranges(items, *ordering.sort_keys()).sortWithinPartitions(*ordering.sort_keys())
+    return items.select(item_json().alias("value"))

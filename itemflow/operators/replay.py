@@ -18,12 +18,27 @@ WAITING = "waiting"
 APPLIED = "applied"
 
 
-def answer_item_requests(items: DataFrame, routed: DataFrame) -> DataFrame:
+def _states_amid_puts(items: DataFrame, requests: DataFrame, puts: DataFrame, size: int) -> DataFrame:
+    """Each request with its item as stored or last put, ``found``, and the last ``update`` since."""
+    written = puts.select("seq", "item_id", F.struct("seq", *VALUE_COLUMNS).alias("written"))
+    # A put has no route, and that null sorts it before a request with the same seq.
+    log = KeyedLog.of(requests.unionByName(written, allowMissingColumns=True), order=["seq", "route"], size=size)
+    log = log.scan(put=last_seen(F.col("written")), update=last_seen(F.col("change")))
+    put, update = F.col("put"), F.col("update")
+    state = {
+        **{name: F.when(put.isNull(), F.col(name)).otherwise(put[name]) for name in VALUE_COLUMNS},
+        "found": F.col("found") | put.isNotNull(),
+        "update": F.when(put["seq"].isNull() | (update["seq"] >= put["seq"]), update),
+    }
+    return look_up(log.where(F.col("route").isNotNull()), items).rows().withColumns(state)
+
+
+def answer_item_requests(items: DataFrame, routed: DataFrame, puts: DataFrame | None = None) -> DataFrame:
     """Answer each distinct fetch and update among routed requests as if they ran in ``seq`` order.
 
     ``outcome`` is 'invalid' for an update with a bad body, which has ``errors``, else 'not_found'
     or 'ok'. An ok row shows the item as it stands just after the request: the stored row under the
-    last valid update so far.
+    last valid update so far. ``puts`` add or replace whole rows in between, each before a request of equal ``seq``.
     """
     is_update = F.col("route") == UPDATE
 
@@ -34,24 +49,24 @@ def answer_item_requests(items: DataFrame, routed: DataFrame) -> DataFrame:
             "route",
             "item_id",
             F.when(is_update & ~is_valid(), F.col("errors")).alias("errors"),
-            F.when(is_update & is_valid(), F.struct("status", "ts")).alias("change"),
+            F.when(is_update & is_valid(), F.struct("seq", "status", "ts")).alias("change"),
         )
 
-    requests = KeyedLog.of(routed.where(F.col("route").isin(FETCH, UPDATE))).apply(read_bodies).distinct()
+    requests, items = routed.where(F.col("route").isin(FETCH, UPDATE)), items.select(*ITEM_COLUMNS)
+    if puts is None:
+        log = KeyedLog.of(requests).apply(read_bodies).distinct()
+        states = look_up(log.scan(update=last_seen(F.col("change"))), items).rows()
+    else:
+        states = _states_amid_puts(items, read_bodies(requests).distinct(), puts, requests.count() + puts.count())
     outcome = F.when(F.col("errors").isNotNull(), INVALID).when(F.col("found"), OK).otherwise(NOT_FOUND)
-    return (
-        look_up(requests.scan(update=last_seen(F.col("change"))), items.select(*ITEM_COLUMNS))
-        .rows()
-        .withColumns({**updated_by("update"), "outcome": outcome})
-        .select(
-            "seq",
-            "ts",
-            "route",
-            "item_id",
-            "outcome",
-            "errors",
-            *(F.when(F.col("outcome") == OK, F.col(column)).alias(column) for column in VALUE_COLUMNS),
-        )
+    return states.withColumns({**updated_by("update"), "outcome": outcome}).select(
+        "seq",
+        "ts",
+        "route",
+        "item_id",
+        "outcome",
+        "errors",
+        *(F.when(F.col("outcome") == OK, F.col(column)).alias(column) for column in VALUE_COLUMNS),
     )
 
 

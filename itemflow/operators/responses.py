@@ -6,20 +6,16 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.operators.export import as_json, cut_into_pages, item_json
-from itemflow.operators.listing import ASCEND, DESCEND, SORT_COLUMNS, requested_ordering
+from itemflow.operators.export import as_json, item_json
 from itemflow.operators.replay import NOT_FOUND
 from itemflow.operators.requests import classify_create_requests
 from itemflow.operators.routing import BAD_METHOD, CREATE, LIST, OTHER_PATH
 from itemflow.operators.validation import INVALID, is_complete
-from itemflow.plans.materialize import checkpointed
-from itemflow.plans.positions import with_position
 
-RESPONSE_SCHEMA = (
-    "seq bigint, ts timestamp_ntz, route string, item_id string, http_status int, response string, listing string"
-)
+RESPONSE_SCHEMA = "seq bigint, ts timestamp_ntz, route string, item_id string, http_status int, response string"
 GATEWAY_NAMESPACE = "gateway"
-UNSORTED = "unsorted"
+# Where a client gets the pages of the answer to a list request, by its seq.
+PAGES_ADDRESS = "/api/v1/listings/%d/pages/{page_no}"
 
 
 def _reply(status: HTTPStatus, body: Column) -> Column:
@@ -40,54 +36,35 @@ def _item_reply() -> Column:
     )
 
 
-def listing_name() -> Column:
-    """The listing that a routed list request asks for, such as 'updated_at-descend', or 'unsorted'."""
-    ordering = requested_ordering(F.col("created_at_arg"), F.col("updated_at_arg"))
-    return F.coalesce(F.concat(ordering["sort_column"], F.lit("-"), ordering["direction"]), F.lit(UNSORTED))
-
-
-def listing_pages(items: DataFrame, routed: DataFrame, page_size: int) -> DataFrame:
-    """All pages of each ``listing`` that the requests ask for; there are five at most.
-
-    The listings are laid end to end and numbered by one sort. Incomplete items are left out.
-    """
-    asked = routed.where(F.col("route") == LIST).select(listing_name()).distinct().collect()
-    names = F.lit(sorted(name for (name,) in asked)).cast("array<string>")
-    # The count and the sort read the table three times between them; without a list request, nothing does.
-    listed = checkpointed(items.where(is_complete())) if asked else items.where(F.lit(False))
-
-    def time_if(direction: str) -> Column:
-        return F.coalesce(*(F.when(F.col("listing") == f"{name}-{direction}", F.col(name)) for name in SORT_COLUMNS))
-
-    order = [F.asc("listing_no"), time_if(ASCEND).asc(), time_if(DESCEND).desc(), F.asc("item_id")]
-    end_to_end = with_position(listed.select("*", F.posexplode(names).alias("listing_no", "listing")), order, "place")
-    in_earlier_listings = F.col("listing_no").cast("bigint") * listed.count()
-    numbered = end_to_end.withColumn("list_position", F.col("place") - in_earlier_listings)
-    first_pages = items.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("listing"))
-    return cut_into_pages(numbered, first_pages, page_size, by=["listing"])
+def _list_reply(page_size: int) -> Column:
+    pages = F.greatest(F.call_function("div", F.col("item_count") + page_size - 1, F.lit(page_size)), F.lit(1))
+    body = F.struct(
+        "item_count",
+        F.lit(page_size).alias("page_size"),
+        pages.alias("page_count"),
+        F.format_string(PAGES_ADDRESS, "seq").alias("pages"),
+    )
+    return _reply(HTTPStatus.OK, as_json(body))
 
 
-def build_responses(routed: DataFrame, answers: DataFrame, pages: DataFrame) -> DataFrame:
-    """One response per routed request, given the answers to its fetches and updates and its listings' pages.
+def build_responses(routed: DataFrame, answers: DataFrame, lists: DataFrame, page_size: int) -> DataFrame:
+    """One response per routed request, given the answers to its fetches and updates and the sizes of its lists.
 
-    A fetch, update or create gets the item, or a ``detail`` of what is wrong. A list request gets the
-    envelope of its listing's first page, and in ``listing`` the name under which all pages are found.
-    Copying whole listings would multiply the table by the number of list requests.
+    A fetch, update or create gets the item, or a ``detail`` of what is wrong. A list request gets its
+    numbers of items and pages and the address of the pages, since a row cannot hold the table.
     """
     route = F.col("route")
     creates = classify_create_requests(routed.where(route == CREATE).drop("item_id"), GATEWAY_NAMESPACE)
-    first_pages = pages.where(F.col("page_no") == 1).select("listing", "value")
-    lists = routed.where(route == LIST).withColumn("listing", listing_name()).join(F.broadcast(first_pages), "listing")
     wrong_method = F.when(route == BAD_METHOD, _refusal(HTTPStatus.METHOD_NOT_ALLOWED))
     refusal = wrong_method.otherwise(_refusal(HTTPStatus.NOT_FOUND))
 
-    def replied(requests: DataFrame, reply: Column, *kept: str) -> DataFrame:
-        return requests.withColumn("reply", reply).select("seq", "ts", "route", "item_id", "reply.*", *kept)
+    def replied(requests: DataFrame, reply: Column) -> DataFrame:
+        return requests.withColumn("reply", reply).select("seq", "ts", "route", "item_id", "reply.*")
 
     parts = [
         replied(answers, _item_reply()),
         replied(creates, _item_reply()),
-        replied(lists, _reply(HTTPStatus.OK, F.col("value")), "listing"),
+        replied(lists, _list_reply(page_size)),
         replied(routed.where(route.isin(BAD_METHOD, OTHER_PATH)), refusal),
     ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return reduce(DataFrame.unionByName, parts)

@@ -129,3 +129,14 @@ SELECT seq, if(route = 'fetch', 'GET', 'PATCH') AS http_method, item_id, outcome
        if(outcome = 'ok', coalesce(new_stamp, updated_at), NULL) AS updated_at
 FROM carried LEFT JOIN stored_items USING (item_id)
 """
+
+
+def list_answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written answer to every list request, as the changes since the last answer with its ordering."""
+    paths = table_paths(data_dir, "stored_items", "gateway_requests")
+    return requests.answer_lists(spark, *paths, scratch_path(spark, "list-answers"))
+
+
+def throttle_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the usage plan admits each gateway request, and what its caller has left."""
+    return requests.throttle_requests(spark, table_path(data_dir, "gateway_requests"), scratch_path(spark, "throttled"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from itemflow.operators.seeds import with_first_arrival
 from itemflow.queries import sql_parts as sql
 from itemflow.queries.items import scan_items
 from itemflow.queries.requests import CHECKED_UPDATES_SQL
@@ -141,6 +142,10 @@ WHERE status = 'fault' GROUP BY u.seq, u.item_id, u.ts
 
 
 def stream_whole_service(spark: SparkSession, data_dir: str, table_name: str = ITEM_TABLE) -> DataFrame:
-    """The JSON response to every gateway request while seed loads change the same table."""
+    """The JSON response to every gateway request while seed loads change the same table.
+
+    Each seed file is loaded where it first arrived among the requests, or before them all if that is not on record.
+    """
+    requests, files, arrivals = read_tables(spark, data_dir, "gateway_requests", "bulk_files", "bulk_arrivals")
     job = ServiceStream(spark, scratch_path(spark, "live-service"), scan_items(spark, data_dir), table_name)
-    return _backfilled(job, data_dir)
+    return backfill(job, [requests, with_first_arrival(files, arrivals)], scratch_path(spark, "backfill"))

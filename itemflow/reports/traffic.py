@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions.clock import MINUTE, SECOND, epoch_micros, floor_to, local_day
+from itemflow.operators.throttling import MONTHLY_QUOTA, RATE_LIMIT
 from itemflow.plans.slices import with_running_max
 
-# The usage plan: requests per caller and month, and per second.
-MONTHLY_QUOTA = 5000
-RATE_LIMIT = 100
-
 
 def update_log_health(items: DataFrame, updates: DataFrame, late_micros: int = 10 * MINUTE) -> DataFrame:
     """Per local day, how many updates were redelivered, named unknown keys or arrived late.

@@ -13,12 +13,12 @@ QUANTILE_ACCURACY = 100
 
 
 def _instalments(archive: DataFrame, count: int) -> list[Column]:
-    """Range conditions that cut an archive into parts of about equal size, in arrival order."""
-    # Seed documents have no arrival order of their own, and loading them does not depend on one.
+    """Range conditions that cut an archive into parts of about equal size; rows without ``seq`` are in the first."""
+    # Bare seed documents have no arrival order, and the stream that takes them does not depend on one.
     arrival = F.col("seq") if "seq" in archive.columns else F.xxhash64("file_path")
     shares = [part / count for part in range(count)]
     starts = archive.agg(F.percentile_approx(arrival, shares, QUANTILE_ACCURACY)).first()[0] or [0] * count
-    reaches = [F.lit(True), *(arrival > start for start in starts[1:]), F.lit(False)]
+    reaches = [F.lit(True), *(arrival.isNotNull() & (arrival > start) for start in starts[1:]), F.lit(False)]
     return [this_part & ~next_part for this_part, next_part in pairwise(reaches)]
 
 
@@ -31,7 +31,11 @@ def backfill(job: StreamJob, archives: Sequence[DataFrame], work_dir: str, insta
     """
     require_new(job.spark, work_dir)
     inboxes = [subfolder(work_dir, "inbox", feed) for feed in job.feeds]
-    for parts in zip(*(_instalments(archive, instalments) for archive in archives)):
+    if job.feeds_share_seq:
+        cuts = [_instalments(archives[0], instalments)] * len(archives)
+    else:
+        cuts = [_instalments(archive, instalments) for archive in archives]
+    for parts in zip(*cuts):
         for archive, part, inbox in zip(archives, parts, inboxes, strict=True):
             archive.where(part).write.parquet(inbox, mode="append")
         job.follow(*inboxes, checkpoint=subfolder(work_dir, "checkpoint")).awaitTermination()

@@ -3,82 +3,158 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemflow.operators.export import PAGE_SIZE, envelope_pages
+from itemflow.operators.listing import BY_KEY, resolve_ordering
 from itemflow.operators.replay import OK, answer_item_requests
-from itemflow.operators.responses import RESPONSE_SCHEMA, build_responses, listing_pages
-from itemflow.operators.routing import UPDATE, route_requests
-from itemflow.operators.seeds import ENTRY_SCHEMA, seed_entries, seeded_items
+from itemflow.operators.responses import RESPONSE_SCHEMA, build_responses
+from itemflow.operators.routing import LIST, UPDATE, route_requests
+from itemflow.operators.seeds import ACCEPTED, ENTRY_ORDER, ENTRY_SCHEMA, seed_entries
+from itemflow.operators.validation import is_complete
+from itemflow.plans.keyed_log import KeyedLog
 from itemflow.plans.latest import latest
+from itemflow.plans.measures import previous, running_max, running_sum
 from itemflow.plans.spread import spread
-from itemflow.schemas import ITEM_SCHEMA
+from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
 from itemflow.streaming.job import StreamJob, unseen
 
-# Every list response repeats its first page, so these pages are smaller than those of an export.
-RESPONSE_PAGE_SIZE = 25
-
 _ROUTED_SCHEMA = (
     "seq bigint, ts timestamp_ntz, route string, item_id string, "
     "created_at_arg string, updated_at_arg string, body string"
 )
 _ANSWER_SCHEMA = f"seq bigint, ts timestamp_ntz, route string, outcome string, errors array<string>, {ITEM_SCHEMA}"
-_PAGE_SCHEMA = "listing string, page_no bigint, item_count int, value string"
+# The origin of a row is the seed entry that last replaced it.
+_ROW_SCHEMA = f"{ITEM_SCHEMA}, origin struct<file_path: string, entry_no: int>"
+_WRITE_SCHEMA = f"seq bigint, is_request boolean, {_ROW_SCHEMA}"
+# A load goes before a request with the same seq.
+_WRITE_ORDER = ("seq", "is_request")
 
 
 class ServiceStream(StreamJob):
     """Answer live gateway traffic with JSON ``responses`` while seed loads change the same table.
 
-    Like any live service it acts on things in the order they reach it. A batch first loads its seed
-    documents, then answers its requests in ``seq`` order, each once however often it is redelivered.
-    Fetches and updates see every update before them. Lists see the table as it stood after the
-    batch's loads, and their pages are kept in ``listings``. Creates are answered but store nothing.
+    Requests and loads take effect in the order of their common ``seq``, each once however often it is
+    redelivered, and every request sees all that came before it. As long as they are delivered in that
+    order, batching changes no answer; what is late, or a load without ``seq``, comes first in the batch that
+    brings it. A seed entry replaces a row only if its file path and position come after those of the
+    row's last one, so an old or repeated file never undoes an update. Creates are answered but store nothing.
+
+    A list response gives the size of its listing and the address of its pages, which :meth:`listing`
+    builds when they are asked for. No batch sorts or copies the table.
     """
 
-    feeds = ("gateway_requests", "bulk_files")
+    feeds = ("gateway_requests", "seed_loads")
+    feeds_share_seq = True
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, items: DataFrame, table_name: str, page_size: int = RESPONSE_PAGE_SIZE
+        self, spark: SparkSession, out_dir: str, items: DataFrame, table_name: str, page_size: int = PAGE_SIZE
     ):
         super().__init__(spark, out_dir)
         self.stored = items
         self.table_name = table_name
         self.page_size = page_size
-        self.table = KeyedTable(spark, subfolder(out_dir, "items"), ITEM_SCHEMA)
-        self.entries = BatchLog(spark, subfolder(out_dir, "entries"), ENTRY_SCHEMA, split_by="outcome")
-        self.requests = BatchLog(spark, subfolder(out_dir, "requests"), _ROUTED_SCHEMA)
-        self.answers = BatchLog(spark, subfolder(out_dir, "answers"), _ANSWER_SCHEMA)
-        self.listings = BatchLog(spark, subfolder(out_dir, "listings"), _PAGE_SCHEMA)
-        self.responses = BatchLog(spark, subfolder(out_dir, "responses"), RESPONSE_SCHEMA)
+        self.table = KeyedTable(spark, subfolder(out_dir, "items"), _ROW_SCHEMA)
+
+        def log(name: str, schema: str, split_by: str | None = None) -> BatchLog:
+            return BatchLog(spark, subfolder(out_dir, name), schema, split_by)
+
+        self.entries = log("entries", f"seq bigint, {ENTRY_SCHEMA}", split_by="outcome")
+        self.requests = log("requests", _ROUTED_SCHEMA)
+        self.touched = log("touched", _ROW_SCHEMA)
+        self.loads = log("loads", _WRITE_SCHEMA)
+        self.answers = log("answers", _ANSWER_SCHEMA)
+        self.growth = log("growth", "seq bigint, is_request boolean, added_items bigint")
+        self.sizes = log("sizes", "item_count bigint")
+        self.responses = log("responses", RESPONSE_SCHEMA)
 
     def prepare(self) -> None:
-        self.table.start_from(self.stored)
+        no_origin = F.lit(None).cast("struct<file_path: string, entry_no: int>")
+        self.table.start_from(self.stored.withColumn("origin", no_origin))
+        self.sizes.write(0, self.stored.agg(F.count_if(is_complete()).alias("item_count")))
 
     def combine(self, *streams: DataFrame) -> DataFrame:
         requests, documents = streams
         return requests.unionByName(documents, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        # The table gets two versions per batch: one after the loads and one after the updates.
-        after_loads, after_updates = 2 * version - 1, 2 * version
         is_document = F.col("file_path").isNotNull()
-
-        documents = spread(batch.where(is_document).select("file_path", "file_text"), "file_path")
-        entries = self.entries.append(version, seed_entries(documents))
-        self.table.publish(after_loads, seeded_items(entries, self.table_name))
-        items = self.table.read(after_updates)
-
+        documents = spread(batch.where(is_document).select("seq", "file_path", "file_text"), "file_path")
+        entries = self.entries.append(version, seed_entries(documents, "seq"))
+        puts = entries.where((F.col("outcome") == ACCEPTED) & (F.col("table_name") == self.table_name))
         delivered = route_requests(batch.where(~is_document))
         routed = self.requests.append(version, unseen(delivered, self.requests, version))
-        answers = self.answers.append(version, answer_item_requests(items, routed))
-        self.table.publish(after_updates, latest(answers.where((F.col("route") == UPDATE) & (F.col("outcome") == OK))))
 
-        pages = self.listings.append(version, listing_pages(items, routed, self.page_size))
-        self.responses.write(version, build_responses(routed, answers, pages))
+        keys = puts.select("item_id").union(routed.select("item_id").dropna()).distinct()
+        touched = self.touched.append(version, self.table.matching(keys, version))
+        loads = self.loads.append(version, _effective_puts(puts, touched))
+        answers = self.answers.append(version, answer_item_requests(touched, routed, loads))
 
-    def result(self) -> DataFrame:
-        """Every response with its ``batch``, which together with ``listing`` leads to a list's pages."""
-        return self.responses.read(numbered=True)
+        writes = self._writes(version)
+        origins = writes.unionByName(touched, allowMissingColumns=True).groupBy("item_id").agg(F.max("origin"))
+        changed = latest(writes.drop("origin"), order=_WRITE_ORDER)
+        self.table.publish(version, changed.join(origins.toDF("item_id", "origin"), "item_id"))
 
-    def pages(self) -> DataFrame:
-        """All pages of all listings, by ``batch``, ``listing`` and ``page_no``."""
-        return self.listings.read(numbered=True)
+        growth = self.growth.append(version, _growth(writes, touched))
+        (size,) = self.sizes.batch(version - 1).first()
+        self.sizes.write(version, growth.agg((size + F.zeroifnull(F.sum("added_items"))).alias("item_count")))
+        self.responses.write(version, build_responses(routed, answers, _lists(routed, growth, size), self.page_size))
+
+    def result(self) -> DataFrame:
+        return self.responses.read()
+
+    def listing(self, seq: int) -> DataFrame:
+        """All pages of the answer to a list request: the complete items as they stood at that moment."""
+        request = self.requests.read(numbered=True).where((F.col("seq") == seq) & (F.col("route") == LIST)).first()
+        if request is None or request["batch"] > self.responses.last_number():
+            raise LookupError(f"there is no answer to a list request {seq}")
+        earlier = self._writes(request["batch"]).where(F.col("seq").isNull() | (F.col("seq") <= seq))
+        changed = latest(earlier, order=_WRITE_ORDER).select(*ITEM_COLUMNS)
+        unchanged = self.table.read(request["batch"]).join(changed, "item_id", "left_anti").select(*ITEM_COLUMNS)
+        ordering = resolve_ordering(request["created_at_arg"], request["updated_at_arg"]) or BY_KEY
+        return envelope_pages(unchanged.union(changed).where(is_complete()), ordering, self.page_size)
+
+    def _writes(self, version: int) -> DataFrame:
+        """Each load and update of a batch as the whole row that it left."""
+        updates = self.answers.batch(version).where((F.col("route") == UPDATE) & (F.col("outcome") == OK))
+        updates = updates.select("seq", F.lit(True).alias("is_request"), *ITEM_COLUMNS)
+        return self.loads.batch(version).unionByName(updates, allowMissingColumns=True)
+
+
+def _effective_puts(puts: DataFrame, touched: DataFrame) -> DataFrame:
+    """The seed entries that replace a row when they arrive, because no entry of their key so far is as late."""
+    first_arrivals = puts.groupBy(*ITEM_COLUMNS, F.struct(*ENTRY_ORDER).alias("origin")).agg(
+        F.min(F.struct("seq"))["seq"].alias("seq")
+    )
+    origin = F.col("origin")
+    effective = (
+        KeyedLog.of(first_arrivals, order=["seq", "origin"], size=puts.count())
+        .scan(newest=running_max(origin))
+        .join(touched.select("item_id", origin.alias("held")), "left")
+        .where((origin == F.col("newest")) & (F.col("held").isNull() | (origin > F.col("held"))))
+        .rows()
+    )
+    return latest(effective, ["item_id", "seq"], ["origin"]).withColumn("is_request", F.lit(False))
+
+
+def _growth(writes: DataFrame, touched: DataFrame) -> DataFrame:
+    """The moments at which the number of complete items changes, with the ``added_items``."""
+    listed = is_complete().cast("int")
+    return (
+        KeyedLog.of(writes.select("item_id", *_WRITE_ORDER, listed.alias("listed")), order=_WRITE_ORDER)
+        .scan(before=previous("listed"))
+        .join(touched.select("item_id", listed.alias("was_listed")), "left")
+        .rows()
+        .withColumn("added", F.col("listed") - F.coalesce("before.listed", "was_listed", F.lit(0)))
+        .where("added != 0")
+        .groupBy(*_WRITE_ORDER)
+        .agg(F.sum("added").alias("added_items"))
+    )
+
+
+def _lists(routed: DataFrame, growth: DataFrame, size_before: int) -> DataFrame:
+    """The list requests, each with the ``item_count`` at its moment."""
+    lists = routed.where(F.col("route") == LIST).withColumns({"is_request": F.lit(True), "added_items": F.lit(0)})
+    moments = KeyedLog.whole(lists.unionByName(growth, allowMissingColumns=True), _WRITE_ORDER)
+    counted = moments.scan(added_so_far=running_sum(F.col("added_items"))).rows()
+    return counted.where(F.col("route") == LIST).withColumn("item_count", size_before + F.col("added_so_far"))

@@ -1,21 +1,23 @@
-"""The whole service as a stream, against serving the same requests one by one."""
+"""The whole service as a stream, and the list answers, against serving the same requests one by one."""
 
 import json
-from datetime import timedelta
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from itemflow import ITEM_COLUMNS
+from itemflow.jobs.requests import answer_lists, read_list_answer
 from itemflow.operators.listing import resolve_ordering
 from itemflow.operators.routing import ITEMS_PATH
-from itemflow.queries.seeds import ITEM_TABLE, SEED_PUTS_SQL
+from itemflow.queries.seeds import ITEM_TABLE, SEED_PUTS_SQL, seed_load_job
 from itemflow.queries.streams import stream_whole_service
-from itemflow.sources.tables import read_table
+from itemflow.sources.tables import read_table, table_paths
 from itemflow.streaming.service import ServiceStream
 from tests.compare import connect
 from tests.deliveries import Deliveries, crashing_after_first_write
-from tests.frames import records
+from tests.frames import bag, item, item_frame, records, table_rows
 from tests.plain_json import check_body
 
 PAGE_SIZE = 40
@@ -29,7 +31,7 @@ def listed(table, params):
     return items
 
 
-def serve(table, listable, request):
+def serve(table, request):
     """The status code and, where it carries data, the body of the response to one request."""
     method, key = request["http_method"], request["url_path"].removeprefix(ITEMS_PATH)
     if "/" in key:
@@ -40,7 +42,7 @@ def serve(table, listable, request):
         errors, created = check_body(request["body"], ITEM_COLUMNS, optional={"item_id"})
         return (422, {"detail": errors}) if errors else (200, created)
     if not key:
-        return 200, {"data": listed(listable, request["params"])}
+        return 200, {"data": listed(table, request["params"])}
     if method == "PATCH":
         errors, change = check_body(request["body"], ["status"])
         if errors:
@@ -52,42 +54,105 @@ def serve(table, listable, request):
     return (500, None) if None in table[key].values() else (200, table[key])
 
 
-def test_responses_equal_serving_requests_one_by_one(spark, awkward, awkward_dir, out_dir, tmp_path, hot_keys):
-    traffic = sorted({row["seq"]: row for row in awkward["gateway_requests"]}.values(), key=lambda row: row["seq"])
-    batches = [(traffic[:300], awkward["bulk_files"][:40]), (traffic[300:], awkward["bulk_files"][40:])]
+def in_order(log):
+    return sorted({row["seq"]: row for row in log}.values(), key=lambda row: row["seq"])
+
+
+def items_on(pages):
+    return [row for page in records(pages) for row in json.loads(page["value"])["data"]]
+
+
+def serve_one_by_one(stored, traffic, loads, puts):
+    """What each request is answered, and the final table. An entry counts only if it is its key's latest so far."""
+    table, origins, answers = {row["item_id"]: row for row in stored}, {}, {}
+    for event in sorted(loads + traffic, key=lambda row: (row["seq"] is not None, row["seq"])):
+        if "file_path" not in event:
+            answers[event["seq"]] = serve(table, event)
+            continue
+        for put in (put for put in puts if put["file_path"] == event["file_path"] and put["table_name"] == ITEM_TABLE):
+            if (origin := (put["file_path"], put["entry_no"])) > origins.get(put["item_id"], ()):
+                origins[put["item_id"]], table[put["item_id"]] = origin, {name: put[name] for name in ITEM_COLUMNS}
+    return answers, table
+
+
+@pytest.mark.parametrize("cuts", [[], [200, 700]])
+def test_responses_equal_serving_requests_one_by_one(spark, awkward, awkward_dir, out_dir, tmp_path, request, cuts):
+    if not cuts:
+        request.getfixturevalue("hot_keys")
+    texts = {file["file_path"]: file["file_text"] for file in awkward["bulk_files"]}
+    arrivals = [row for row in awkward["bulk_arrivals"] if row["file_path"] in texts]
+    arrivals += [{"seq": None, "file_path": path} for path in texts.keys() - {row["file_path"] for row in arrivals}]
+    loads = [{"seq": row["seq"], "file_path": row["file_path"], "file_text": texts[row["file_path"]]} for row in arrivals]
     stored = read_table(spark, awkward_dir, "stored_items")
     deliveries = Deliveries(tmp_path, lambda: ServiceStream(spark, out_dir, stored, ITEM_TABLE, PAGE_SIZE))
-    with crashing_after_first_write(), pytest.raises(StreamingQueryException, match="power cut"):
-        deliveries.run(*batches[0])
-    job = deliveries.run(awkward["gateway_requests"], batches[1][1])
 
+    def all_before(cut):
+        """Each delivery repeats all the earlier ones."""
+        return ([row for row in log if (row["seq"] or 0) < cut] for log in (awkward["gateway_requests"], loads))
+
+    for cut in cuts[:1]:
+        with crashing_after_first_write(), pytest.raises(StreamingQueryException, match="power cut"):
+            deliveries.run(*all_before(cut))
+    for cut in [*cuts[1:], 10_000]:
+        job = deliveries.run(*all_before(cut))
+
+    puts = connect(awkward_dir).sql(SEED_PUTS_SQL).to_arrow_table().to_pylist()
+    answers, table = serve_one_by_one(awkward["stored_items"], in_order(awkward["gateway_requests"]), loads, puts)
     responses = records(job.result().orderBy("seq"))
-    assert [row["seq"] for row in responses] == [row["seq"] for row in traffic]
-    pages = records(job.pages().orderBy("page_no"))
-    puts = connect(awkward_dir).sql(f"{SEED_PUTS_SQL} ORDER BY file_path, entry_no").to_arrow_table().to_pylist()
-    table = {row["item_id"]: row for row in awkward["stored_items"]}
-    answered = iter(responses)
-    for requests, files in batches:
-        paths = {file["file_path"] for file in files}
-        for put in puts:
-            if put["file_path"] in paths and put["table_name"] == ITEM_TABLE:
-                table[put["item_id"]] = {column: put[column] for column in ITEM_COLUMNS}
-        listable = dict(table)
-        for request, response in zip(requests, answered):
-            status, expected = serve(table, listable, request)
-            body = json.loads(response["response"])
-            if response["listing"]:
-                listing = response["batch"], response["listing"]
-                own = [page for page in pages if (page["batch"], page["listing"]) == listing]
-                assert own[0]["value"] == response["response"]
-                body = {"data": [row for page in own for row in json.loads(page["value"])["data"]]}
-            elif status == 200 and expected["item_id"] is None:
-                expected["item_id"] = response["item_id"]
-            assert response["http_status"] == status, request
-            assert body == expected or (expected is None and list(body) == ["detail"]), request
+    assert [row["seq"] for row in responses] == list(answers)
+    for response in responses:
+        (status, expected), body = answers[response["seq"]], json.loads(response["response"])
+        if response["route"] == "list":
+            size, address = len(expected["data"]), f"/api/v1/listings/{response['seq']}/pages/{{page_no}}"
+            expected = {"item_count": size, "page_size": PAGE_SIZE, "page_count": -(-size // PAGE_SIZE), "pages": address}
+        elif status == 200 and expected["item_id"] is None:
+            expected["item_id"] = response["item_id"]
+        assert response["http_status"] == status, response
+        assert body == expected or (expected is None and list(body) == ["detail"]), response
 
+    for seq in [row["seq"] for row in responses if row["route"] == "list"][::7]:
+        assert items_on(job.listing(seq)) == answers[seq][1]["data"]
     assert {row["http_status"] for row in responses} == {200, 404, 405, 422, 500}
-    assert {row["item_id"]: row for row in records(job.table.read())} == table
+    assert {row["item_id"]: row for row in records(job.table.read().drop("origin"))} == table
+    loaded = ("item_id", "name", "image", "created_at")
+    assert bag(job.table.read().select(*loaded)) == bag(seed_load_job(spark, awkward_dir).select(*loaded))
+
+
+def test_a_load_goes_before_a_request_of_equal_seq_and_is_not_applied_twice(spark, out_dir, tmp_path):
+    entry = {"PutRequest": {"Item": {name: {"S": value} for name, value in zip(ITEM_COLUMNS, item("1"))}}}
+    load = {"file_path": "a.json", "file_text": json.dumps({ITEM_TABLE: [entry]})}
+    call = {"ts": datetime(2024, 1, 1), "url_path": f"{ITEMS_PATH}1", "body": '{"status": "fault"}'}
+    deliveries = Deliveries(tmp_path, lambda: ServiceStream(spark, out_dir, item_frame(spark, []), ITEM_TABLE))
+    calls = [{**call, "seq": 1, "http_method": "PATCH"}, {**call, "seq": 3, "http_method": "GET"}]
+    job = deliveries.run(calls, [{**load, "seq": 1}, {**load, "seq": 2}])
+    assert [json.loads(row["response"])["status"] for row in records(job.result())] == ["fault", "fault"]
+    with pytest.raises(LookupError):
+        job.listing(3)
+
+
+def test_list_answers_are_the_changes_between_whole_listings(spark, any_dir, out_dir, request):
+    if "awkward" in any_dir:
+        request.getfixturevalue("hot_keys")
+    table = {row["item_id"]: row for row in table_rows(any_dir, "stored_items")}
+    expected, last_listings, wholes = Counter(), {}, {}
+    for call in in_order(table_rows(any_dir, "gateway_requests")):
+        listing = (serve(table, call)[1] or {}).get("data")
+        if listing is None:
+            continue
+        params = call["params"] or {}
+        order = resolve_ordering(params.get("created_at"), params.get("updated_at")) or (None, None)
+        before, last_listings[order] = last_listings.get(order, {}), {row["item_id"]: row for row in listing}
+        changed = [
+            (order[0] and place, *row.values())
+            for place, row in enumerate(listing, 1)
+            if before.get(row["item_id"]) != row
+        ]
+        expected.update((call["seq"], *order, len(listing), *row) for row in changed or [[None] * 7])
+        wholes[order] = call["seq"], listing
+
+    assert bag(answer_lists(spark, *table_paths(any_dir, "stored_items", "gateway_requests"), out_dir)) == expected
+    for seq, listing in wholes.values():
+        assert items_on(read_list_answer(spark, f"{out_dir}/answers", seq, PAGE_SIZE)) == listing
 
 
 def test_no_traffic_gives_no_responses(spark, empty_dir):
