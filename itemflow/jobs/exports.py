@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from itemflow.functions.clock import on_local_day
 from itemflow.operators.export import PAGE_SIZE, envelope_pages, export_json
 from itemflow.operators.listing import BY_KEY, NEWEST_FIRST, Ordering, number_items, resolve_ordering
 from itemflow.operators.mutations import apply_status_updates
@@ -72,6 +74,16 @@ def list_recently_changed(spark: SparkSession, items_path: str, updates_path: st
     return number_items(apply_status_updates(scan_items(spark, items_path), updates), NEWEST_FIRST)
 
 
+def read_updates_of_day(spark: SparkSession, updates_path: str, day: date | None) -> DataFrame:
+    """One local day of the update log, or all. Of a log kept in ``local_day=`` folders, only that one is read."""
+    updates = read_parquet(spark, updates_path, STATUS_UPDATE_SCHEMA)
+    if day is not None:
+        updates = updates.where(on_local_day(F.col("ts"), day))
+        if "local_day" in updates.columns:
+            updates = updates.where(F.col("local_day") == day.isoformat())
+    return updates.select("seq", "item_id", "status", "ts")
+
+
 def export_daily_deltas(
     spark: SparkSession, items_path: str, updates_path: str, out_dir: str, day: date | None = None
 ) -> DataFrame:
@@ -80,7 +92,7 @@ def export_daily_deltas(
     With ``day``, only that day is exported; it takes the place of that day's earlier export in
     ``out_dir`` and leaves the other days alone. Returns all days as they now stand.
     """
-    deltas = daily_deltas(scan_items(spark, items_path), read_parquet(spark, updates_path, STATUS_UPDATE_SCHEMA))
+    deltas = daily_deltas(scan_items(spark, items_path), read_updates_of_day(spark, updates_path, day))
     write_days(deltas, out_dir, day)
     return read_days(spark, out_dir, DAILY_DELTA_SCHEMA)
 

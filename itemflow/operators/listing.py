@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.status import status_class
 from itemflow.operators.validation import is_complete
+from itemflow.plans.keyed_log import KeyedLog
+from itemflow.plans.measures import running_sum
 from itemflow.plans.positions import with_position
 from itemflow.schemas import ITEM_COLUMNS
 
@@ -81,23 +83,35 @@ def number_items(items: DataFrame, ordering: Ordering, position: str = "list_pos
 
 
 def number_both_ways(items: DataFrame, column: str) -> DataFrame:
-    """Each item's ``ascend_position`` and ``descend_position``; ties keep one from mirroring the other."""
-    descending = number_items(items, Ordering(column, DESCEND), "descend_position")
-    return number_items(descending, Ordering(column, ASCEND), "ascend_position")
+    """Each item's ``ascend_position`` and ``descend_position``, from one sort.
+
+    Descending, the groups of equal times come in reverse, but each keeps its own order.
+    """
+    ascending = number_items(items, Ordering(column, ASCEND), "ascend_position")
+    # The mark gives null times a key of their own to be joined by.
+    ascending = ascending.withColumn("_tie", F.concat_ws(":", F.lit("time"), column))
+    ties = ascending.groupBy("_tie").agg((F.min("ascend_position") + F.max("ascend_position")).alias("_ends"))
+    size = items.count()
+    descending = (size + 1 - F.col("_ends") + F.col("ascend_position")).alias("descend_position")
+    placed = KeyedLog.of(ascending, "_tie", ["ascend_position"], size).join(ties, "inner")
+    return placed.rows().select("ascend_position", descending, *items.columns)
 
 
 def newest_per_status(items: DataFrame, count: int) -> DataFrame:
     """The ``count`` most recently changed items of each status class.
 
-    Spark applies a rank limit of up to 1000 in every task before the shuffle, so the four window
-    partitions stay small.
+    Spark applies a small rank limit in every task before the shuffle, so the four window partitions
+    stay small. For a larger one, the classes are ranked in slices like any hot key.
     """
-    place = F.row_number().over(Window.partitionBy("status_class").orderBy(*NEWEST_FIRST.sort_keys()))
-    return (
-        items.withColumn("status_class", status_class(F.col("status")))
-        .select("status_class", place.alias("list_position"), *ITEM_COLUMNS)
-        .where(F.col("list_position") <= count)
-    )
+    classed = items.withColumn("status_class", status_class(F.col("status")))
+    if count <= int(items.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy("status_class").orderBy(*NEWEST_FIRST.sort_keys()))
+        ranked = classed.withColumn("list_position", place)
+    else:
+        by_class = KeyedLog.of(number_items(classed, NEWEST_FIRST, "_place"), "status_class", ["_place"])
+        ranked = by_class.scan(list_position=running_sum(F.lit(1))).rows()
+    position = F.col("list_position")
+    return ranked.where(position <= count).select("status_class", position.cast("int"), *ITEM_COLUMNS)
 
 
 def summarise_listings(items: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,47 +1,47 @@
 """JSON lines in one folder per day, where a day can be exported again without touching the others.
 
-Spark's partition overwrite deletes a day before it moves the new files in, so a consumer or a crash
-in between finds the day missing. Here every export is a new revision instead::
+An export is written aside first and only then swapped in, so a job that fails leaves every day as it
+was. The folder that it replaces is kept, out of readers' sight, to roll back to or to expire::
 
-    local_day=2024-01-09/revision=3/part-....json
-    _revisions/3-started
-    _revisions/3-finished-2024-01-09      (or 3-finished-all)
-
-A day consists of the files of the newest finished revision that covers it.
+    local_day=2024-01-09/part-....json
+    _exports/ID/replaced/local_day=2024-01-09/part-....json
 """
 
-from datetime import date
+import uuid
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from itemflow.sources.folders import child_names, make_folder, subfolder
+from itemflow.sources.folders import child_names, make_folder, move, subfolder
 from itemflow.sources.json_lines import json_reader
 
-_REVISIONS = "_revisions"
-_ALL_DAYS = "all"
+_DAY_FOLDER = "local_day="
 
 
 def write_days(rows: DataFrame, path: str, day: date | None = None) -> None:
-    """Export rows by their ``local_day``: all days, or just the one given."""
-    spark, markers = rows.sparkSession, subfolder(path, _REVISIONS)
-    revision = 1 + max((int(name.partition("-")[0]) for name in child_names(spark, markers)), default=0)
-    make_folder(spark, subfolder(markers, f"{revision}-started"))
+    """Export rows by their ``local_day``: all days, or just the one given.
+
+    Each exported day's folder then holds the new rows and no others; it is empty if the day has none.
+    """
+    spark = rows.sparkSession
+    export = subfolder(path, "_exports", f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    staged = subfolder(export, "staged")
     chosen = rows if day is None else rows.where(F.col("local_day") == F.lit(day.isoformat()).cast("date"))
     # Rebalancing gives each task a few whole days, or a part of a day that is very large.
-    by_day = chosen.hint("rebalance", "local_day").withColumn("revision", F.lit(revision))
-    by_day.write.partitionBy("local_day", "revision").json(path, mode="append", ignoreNullFields=False)
-    make_folder(spark, subfolder(markers, f"{revision}-finished-{day or _ALL_DAYS}"))
+    chosen.hint("rebalance", "local_day").write.partitionBy("local_day").json(staged, ignoreNullFields=False)
+
+    old, new = ({name for name in child_names(spark, each) if name.startswith(_DAY_FOLDER)} for each in (path, staged))
+    for name in sorted(old | new) if day is None else [f"{_DAY_FOLDER}{day}"]:
+        if name in old:
+            move(spark, subfolder(path, name), subfolder(export, "replaced", name))
+        if name in new:
+            move(spark, subfolder(staged, name), subfolder(path, name))
+        else:
+            make_folder(spark, subfolder(path, name))
 
 
 def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every day as last exported. Filters on ``local_day`` prune folders."""
-    markers = (name.partition("-finished-") for name in child_names(spark, subfolder(path, _REVISIONS)))
-    newest = {scope: revision for revision, scope in sorted((int(no), scope) for no, found, scope in markers if found)}
-    current = F.lit(newest.pop(_ALL_DAYS, 0))
-    if newest:
-        by_day = F.map_from_arrays(F.lit(list(newest)), F.lit(list(newest.values())))
-        current = F.greatest(current, F.try_element_at(by_day, F.col("local_day").cast("string")))
-    lines = json_reader(spark, f"{schema}, revision int").load(path)
-    return lines.where(F.col("revision") == current).select(*StructType.fromDDL(schema).names)
+    return json_reader(spark, schema).load(path).select(*StructType.fromDDL(schema).names)

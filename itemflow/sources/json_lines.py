@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from itemflow.plans.positions import number_runs
 
-# Spark pads part numbers to five digits, so only this many files sort by name as they were written.
-MAX_ORDERED_FILES = 100_000
-
 
 def json_reader(spark: SparkSession, schema) -> DataFrameReader:
     """A reader for JSON lines of a declared schema that fails on a damaged line."""
@@ -20,10 +17,7 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_ordered_lines(lines: DataFrame, path: str) -> None:
-    """Write a sorted text column to a new folder whose files, taken in name order, keep that order."""
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if partitions > MAX_ORDERED_FILES:
-        raise ValueError(f"an ordered export needs spark.sql.shuffle.partitions of at most {MAX_ORDERED_FILES}")
+    """Write a text column sorted over ``ordered_ranges`` to a new folder whose files keep that order by name."""
     lines.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
 
 

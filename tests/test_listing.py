@@ -1,6 +1,8 @@
 """Ordering the table and exporting it."""
 
 import json
+import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -8,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemflow import ITEM_COLUMNS, export_json, list_items, sort_by_created_at, sort_by_updated_at
+from itemflow.functions.clock import local_day
 from itemflow.jobs import exports
+from itemflow.operators.listing import newest_per_status, number_both_ways, summarise_listings
 from itemflow.sources.tables import table_path, table_paths
 from tests.awkward_data import write_rows
-from tests.frames import bag, configured, item, item_frame, plan, records, rows
+from tests.frames import bag, configured, frame, item, item_frame, plan, records, rows, written_plans
 
 TIED = [
     item("1", created_at="2021-01-01 00:00:00", updated_at="2021-03-01 00:00:00"),
@@ -106,10 +110,75 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, awkward, awkward_di
     day, other_day = date(2024, 2, 15), date(2024, 3, 1)
 
     first = exports.export_daily_deltas(spark, items_path, updates_path, out_dir)
+    everything = bag(first)
     status = F.when(F.col("local_day") == day, "corrected").otherwise(F.col("status"))
     expected = bag(first.withColumn("status", status).where(F.col("local_day") != other_day))
     assert {day, other_day} <= {row["local_day"] for row in records(first)}
 
+    def other_days_files():
+        files = Path(out_dir).glob("local_day=*/part-*")
+        return {file: file.stat().st_mtime_ns for file in files if file.parent.name != f"local_day={day}"}
+
+    lines, untouched = lines_in_name_order(f"{out_dir}/local_day={day}"), other_days_files()
     exports.export_daily_deltas(spark, items_path, str(corrected), out_dir, day)
+    plainly_read = spark.read.json(f"{out_dir}/local_day={day}").select("item_id", "status")
+    assert bag(plainly_read) == Counter((line["item_id"], "corrected") for line in lines)
+    assert other_days_files() == untouched
+    assert [lines_in_name_order(kept) for kept in Path(out_dir).glob("_exports/*/replaced/*")] == [lines]
+
     assert bag(exports.export_daily_deltas(spark, items_path, str(emptied), out_dir, other_day)) == expected
-    assert bag(exports.export_daily_deltas(spark, items_path, updates_path, out_dir)) == bag(first)
+    assert list(Path(out_dir, f"local_day={other_day}").iterdir()) == []
+    assert bag(exports.export_daily_deltas(spark, items_path, updates_path, out_dir)) == everything
+
+
+def test_exporting_one_day_reads_only_that_day(spark, awkward_dir, out_dir):
+    day, log_path = date(2024, 2, 15), table_path(awkward_dir, "status_updates")
+    spark.read.parquet(log_path).withColumn("local_day", local_day(F.col("ts"))).write.parquet(
+        out_dir, partitionBy="local_day"
+    )
+    flat, by_day = (exports.read_updates_of_day(spark, path, day) for path in (log_path, out_dir))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        assert "GreaterThanOrEqual(ts,2024-02-14T16:00), LessThan(ts,2024-02-15T16:00)" in plan(flat)
+        assert re.search(r"PartitionFilters: \[[^\]]*= 2024-02-15", plan(by_day))
+    assert bag(flat) == bag(by_day) == bag(spark.read.parquet(f"{out_dir}/local_day={day}"))
+
+
+@pytest.mark.parametrize("export", [exports.list_and_export, exports.export_envelopes])
+def test_an_ordered_export_runs_under_any_number_of_partitions(spark, tmp_path, out_dir, export):
+    write_rows(tmp_path / "items", "stored_items", [dict(zip(ITEM_COLUMNS, row)) for row in TIED])
+    with configured(spark, {"spark.sql.shuffle.partitions": "100001"}):
+        export(spark, str(tmp_path / "items"), out_dir, updated_at="descend")
+    lines = lines_in_name_order(f"{out_dir}/listing") or lines_in_name_order(f"{out_dir}/envelopes")[0]["data"]
+    assert [line["item_id"] for line in lines] == ["1", "10", "2"]
+
+
+def test_one_sort_numbers_both_directions_and_ties_keep_their_order(spark):
+    times = {"2": "b", "10": "b", "3": None, "4": None, "5": "", "6": "c"}
+    with written_plans() as plans:
+        numbered = number_both_ways(item_frame(spark, [item(key, updated_at=times[key]) for key in times]), "updated_at")
+    assert "".join([*plans, plan(numbered)]).count("Exchange rangepartitioning") == 1
+    assert sorted(rows(numbered.select("ascend_position", "descend_position", "item_id"))) == [
+        (1, 5, "3"),
+        (2, 6, "4"),
+        (3, 4, "5"),
+        (4, 2, "10"),
+        (5, 3, "2"),
+        (6, 1, "6"),
+    ]
+
+
+def test_long_first_screens_equal_short_ones(spark, awkward_dir, hot_keys):
+    items = spark.read.parquet(table_path(awkward_dir, "stored_items"))
+    assert bag(newest_per_status(items, 1001)) == bag(newest_per_status(items, 1000))
+
+
+def test_a_summary_names_both_ends_and_leaves_incomplete_items_out(spark):
+    items = item_frame(spark, [*TIED, item("0", name=None, updated_at="1999")])
+    asked = [(1, None, "ascend"), (2, "ascend", "descend"), (3, "descend", ""), (4, "ascend", " ")]
+    requests = frame(spark, "seq bigint, created_at_arg string, updated_at_arg string", asked)
+    assert sorted(rows(summarise_listings(items, requests))) == [
+        (1, "updated_at", "ascend", 3, "10", "1"),
+        (2, "updated_at", "descend", 3, "1", "2"),
+        (3, "created_at", "descend", 3, "10", "1"),
+        (4, None, None, 3, None, None),
+    ]
