@@ -6,7 +6,7 @@ import pytest
 
 from itemflow.queries import streams
 from tests.compare import assert_matches_sql
-from tests.frames import plan
+from tests.frames import plan, written_plans
 from tests.stated_queries import STATED_QUERIES
 
 ALL = [pytest.param(query, statement, id=query.__name__) for query, statement in STATED_QUERIES]
@@ -18,9 +18,11 @@ SINGLE_TASK_SORT = re.compile(r"Sort .*\n.*Exchange SinglePartition")
 
 
 def check(spark, query, statement, data_dir):
-    result = query(spark, data_dir)
-    assert not UNWANTED_NODES.search(plan(result))
-    assert not SINGLE_TASK_SORT.search(plan(result))
+    with written_plans() as plans:
+        result = query(spark, data_dir)
+    for text in [*plans, plan(result)]:
+        assert not UNWANTED_NODES.search(text)
+        assert not SINGLE_TASK_SORT.search(text)
     assert_matches_sql(result, statement, data_dir)
 
 
