@@ -1,5 +1,6 @@
 """Adding columns to a corpus, telling its rows apart and picking some of them, whatever other columns it has."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -55,11 +56,9 @@ def map_text_blocks(
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same names."""
-    both = rows.select(F.struct("*").alias("row"), struct.alias("new"))
-    row = F.col("row")
-    for name in both.schema["new"].dataType.names:
-        row = row.withField(name, F.col("new")[name])
-    return both.select(row.alias("row")).select("row.*")
+    holder = f"fields_{uuid.uuid4().hex}"
+    both = rows.withColumn(holder, struct)
+    return both.withColumns({name: both[holder][name] for name in both.schema[holder].dataType.names}).drop(holder)
 
 
 def row_key(rows: DataFrame, id_column: str, *content: str) -> Column:

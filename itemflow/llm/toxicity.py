@@ -9,7 +9,7 @@ words by heart. Spark therefore first counts each subword in both classes, and o
 tie to toxic texts get a vector. All others count as zero in the average.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -143,12 +143,15 @@ def _telling_subwords(examples: DataFrame, max_subwords: int) -> np.ndarray:
     return np.sort(telling.toArrow()["bucket"].to_numpy())
 
 
+def _log_prior(class_sizes: np.ndarray) -> np.ndarray:
+    """One toxic text in a hundred is assumed beforehand, so that a model without examples rejects nothing."""
+    return np.log(class_sizes + [0.99, 0.01])
+
+
 def _fit(bags: pa.Table, vocabulary: np.ndarray, dimensions: int) -> ToxicityModel:
     random, labels = np.random.default_rng(SEED), bags["label"].to_numpy()
-    # One toxic text in a hundred is assumed beforehand, so that a model without examples rejects nothing.
-    prior = np.log(np.bincount(labels, minlength=2) + [0.99, 0.01])
     embeddings, weights = np.zeros((len(vocabulary), dimensions)), random.normal(0, 0.1, (dimensions, 2))
-    model = ToxicityModel(vocabulary, embeddings, weights, prior)
+    model = ToxicityModel(vocabulary, embeddings, weights, _log_prior(np.bincount(labels, minlength=2)))
     if not len(vocabulary):
         return model
     all_entries, sizes = from_lists(bags["entries"].combine_chunks())
@@ -181,7 +184,7 @@ def train_toxicity_model(
     same score. Only ``max_examples`` bags of at most ``max_subwords`` entries leave the executors.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
-    marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
+    marks = saved(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "marks")
     drawn = F.broadcast(sample_per_label(marks, F.xxhash64("doc_id"), max_examples))
     described = text_function(_describe, "family long, words long")("text")
     examples = with_fields(docs.select("doc_id", "text").join(drawn, "doc_id"), described)
@@ -195,7 +198,12 @@ def train_toxicity_model(
 
     bag = text_function(as_bags, "entries array<int>, shares array<float>", BLOCK_BYTES)("text")
     bags = examples.select(F.xxhash64("text").alias("lot"), "label", bag.alias("bag")).select("lot", "label", "bag.*")
-    return _fit(bags.toArrow().sort_by("lot"), vocabulary, dimensions)
+    bags = bags.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
+    model, marked = _fit(bags, vocabulary, dimensions), dict(marks.groupBy("label").count().collect())
+    # The sample favours the rarer class. Taking that out of the bias makes scores true to the corpus.
+    sampled = np.bincount(bags["label"].to_numpy(), minlength=2)
+    shift = _log_prior(np.array([marked.get(0, 0), marked.get(1, 0)])) - _log_prior(sampled)
+    return replace(model, bias=model.bias + shift)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
