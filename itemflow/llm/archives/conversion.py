@@ -33,7 +33,7 @@ _FILE_FIELDS = "arc_path string, warc_path string, n_records long, n_revisits lo
 
 
 class Conversion(NamedTuple):
-    """``files`` has ``arc_path``, ``warc_path``, ``n_records`` and ``n_revisits``; ``rejects`` what could not be read."""
+    """Each file's ``arc_path``, ``warc_path``, ``n_records`` and ``n_revisits``, and what could not be read."""
 
     files: DataFrame
     rejects: DataFrame

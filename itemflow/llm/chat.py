@@ -38,7 +38,9 @@ def trainable_text(formatted: Column, loss_start: Column, loss_end: Column) -> C
     return unescape(F.substring(formatted, loss_start + 1, loss_end - loss_start))
 
 
-def expand_conversations(turns: DataFrame, trainable_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+def expand_conversations(
+    turns: DataFrame, trainable_role: str = "assistant", keep_unanswered: bool = False
+) -> DataFrame:
     """From rows ``(conv_id, turn, role, text)``, make one example per reply, with all turns before it as context.
 
     An example has ``conv_id``, its number ``example`` from 0, ``n_turns``, the formatted ``text`` and ``is_last``

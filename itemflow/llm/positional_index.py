@@ -186,7 +186,9 @@ def _search_block(index: DataFrame, texts: pa.Array, slop: int) -> DataFrame:
     return index.join(F.broadcast(wanted), "term", "left_semi").groupBy("segment").applyInArrow(search, MATCH_FIELDS)
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, block_bytes: int = PHRASE_BLOCK_BYTES) -> DataFrame:
+def find_phrases(
+    index: DataFrame, phrases: DataFrame, slop: int = 0, block_bytes: int = PHRASE_BLOCK_BYTES
+) -> DataFrame:
     """Find all occurrences of each distinct ``phrase``: its terms in order, with at most ``slop`` others among them.
 
     There is one row of ``MATCH_FIELDS`` per phrase and document. ``starts`` and ``ends`` are half-open ranges of the

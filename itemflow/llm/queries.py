@@ -52,7 +52,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by word counts, learned from six folds in seven."""
     docs, is_held_out = read_documents(spark, data_dir), held_out(LANGUAGE_MODEL_FOLDS)
     training = docs.where(~is_held_out)
-    baseline, cost = llm.train_unigram_model(training), llm.code_length("text", llm.train_context_mixing_model(training))
+    baseline = llm.train_unigram_model(training)
+    cost = llm.code_length("text", llm.train_context_mixing_model(training))
     return llm.unigram_scores(docs, baseline, cost.alias("cost")).select(
         "doc_id",
         is_held_out.alias("held_out"),

@@ -35,7 +35,7 @@ class ShingleBags:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleBags:
-        """Hash every ``width`` consecutive words, with A-Z in lower case. Fewer words, but not none, are one shingle."""
+        """Hash every ``width`` consecutive words, with A-Z in lower case. A shorter text is one shingle."""
         words = Words.of(texts, lower=True)
         widths = np.minimum(words.counts, width)
         sizes = np.where(widths > 0, words.counts - widths + 1, 0)
@@ -63,9 +63,9 @@ class ShingleBags:
 
         A shingle has a Poisson process of rate 1 for each level 1, 2, 3, ... of weight, and uses those up to its
         count. Each point falls on a random component, which keeps its earliest point. The levels form a
-        hierarchy: the node (2^(k-1), 2^k] runs one process of their joint rate, and each of its points descends by k - 1
-        random bits to its level. A count of a million thus takes 21 processes. A process stops once it
-        is later than the bag's latest component, so in a large bag most draw a single point.
+        hierarchy: the node (2^(k-1), 2^k] runs one process of their joint rate, and each of its points descends to its
+        level by k - 1 random bits. A count of a million thus takes 21 processes. A process stops once it is later than
+        the bag's latest component, so in a large bag most draw a single point.
         """
         counts, bag = np.diff(self.runs), owners_of(self.sizes)[self.runs[:-1]]
         nodes = np.frexp(counts - 1)[1] + 1

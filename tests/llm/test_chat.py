@@ -49,7 +49,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 def test_nulls_ties_and_repeated_rows_have_one_order(spark):
     turns = [(None, "user", "last"), (1, "user", "b"), (1, "user", "a"), (0, None, None), *[(1, "assistant", None)] * 2]
     found = examples(frame(spark, SCHEMA, [(None, *turn) for turn in turns]), keep_unanswered=True)
-    assert [(row["conv_id"], row["n_turns"], row["target"]) for row in found] == [(None, size, "") for size in (2, 3, 6)]
+    assert [(row["conv_id"], row["n_turns"], row["target"]) for row in found] == [(None, n, "") for n in (2, 3, 6)]
     in_order = [("", ""), ("assistant", ""), ("assistant", ""), ("user", "a"), ("user", "b"), ("user", "last")]
     assert [tuple(turn.values()) for turn in found[-1]["turns"]] == in_order
 

@@ -70,7 +70,8 @@ def language_model(spark):
     writer = Writer(5)
     examples = [(writer.text(writer.randint(3, 90), LANGUAGES[name]), name) for name in LANGUAGES for _ in range(60)]
     examples += [(None, "ab"), ("12 34", "digits"), ("katros", None), *examples[:1] * 100]
-    return llm.train_language_model(with_clashing_columns(frame(spark, "text string, lang string", examples)), steps=150)
+    docs = with_clashing_columns(frame(spark, "text string, lang string", examples))
+    return llm.train_language_model(docs, steps=150)
 
 
 def test_languages_are_told_apart_by_the_order_of_their_bytes(language_model):

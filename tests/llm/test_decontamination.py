@@ -35,8 +35,9 @@ def test_a_stored_index_finds_what_a_scan_finds(spark, monkeypatch, out_dir, slo
     asked = frame(spark, "phrase string", zip([*phrases, *phrases, None, "", "?!"]))
     found = records(llm.find_phrases(llm.open_index(spark, out_dir), asked, slop, block_bytes=400))
     matches = [(row["doc_id"], row["phrase"], *span) for row in found for span in zip(row["starts"], row["ends"])]
-    expected = [(no, each, *span) for no, text in docs for each in phrases for span in scan(terms(text), terms(each), slop)]
-    assert Counter(matches) == Counter(expected)
+    assert Counter(matches) == Counter(
+        (no, each, *span) for no, text in docs for each in phrases for span in scan(terms(text), terms(each), slop)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,8 @@ def leaky():
     """A benchmark, and documents with the words and the items that it hits in each."""
     words = [f"w{number}" for number in range(30)]
     question = " ".join(words)
-    items = [(10, question), (10, question), (9, " ".join(words[20:])), (3, "Short É"), (None, "no id"), (4, None), (5, "!")]
+    items = [(10, question), (10, question), (9, " ".join(words[20:])), (3, "Short É")]
+    items += [(None, "no id"), (4, None), (5, "!")]
     return items, [
         (1, f"before {question.upper()}, after", range(1, 31), [9, 10]),
         (2, "-".join(words[3:13]), range(10), [10]),

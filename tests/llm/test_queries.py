@@ -14,7 +14,10 @@ from tests.frames import records, table_rows
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL), (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL)],
+    [
+        (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+    ],
     ids=["benchmark_overlap", "repeated_passages"],
 )
 def test_reports_equal_their_sql(spark, query, statement):
