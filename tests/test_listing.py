@@ -154,8 +154,9 @@ def test_an_ordered_export_runs_under_any_number_of_partitions(spark, tmp_path,
 
 def test_one_sort_numbers_both_directions_and_ties_keep_their_order(spark):
     times = {"2": "b", "10": "b", "3": None, "4": None, "5": "", "6": "c"}
+    items = item_frame(spark, [item(key, updated_at=time) for key, time in times.items()])
     with written_plans() as plans:
-        numbered = number_both_ways(item_frame(spark, [item(key, updated_at=times[key]) for key in times]), "updated_at")
+        numbered = number_both_ways(items, "updated_at")
     assert "".join([*plans, plan(numbered)]).count("Exchange rangepartitioning") == 1
     assert sorted(rows(numbered.select("ascend_position", "descend_position", "item_id"))) == [
         (1, 5, "3"),

@@ -66,7 +66,8 @@ def test_a_folder_of_files_is_read_whole_and_nothing_goes_unreported(spark, seed
     puts, rejects = load_put_requests(spark, str(seed_folder), "things")
     assert rows(put_items(item_frame(spark, []), puts)) == [("1", "last", None, None, None, None)]
     assert by_name(rejects) == FOLDER_REJECTS
-    assert bag(load_put_requests(spark, str(seed_folder), "named").valid.select("name")) == Counter(zip(["B.JSON", "d"]))
+    oddly_named = load_put_requests(spark, str(seed_folder), "named").valid
+    assert bag(oddly_named.select("name")) == Counter(zip(["B.JSON", "d"]))
 
 
 def test_files_can_be_chosen_by_name(spark, seed_folder):

@@ -1,6 +1,7 @@
 """The whole service as a stream, and the list answers, against serving the same requests one by one."""
 
 import json
+import math
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -82,7 +83,7 @@ def test_responses_equal_serving_requests_one_by_one(spark, awkward, awkward_dir
     texts = {file["file_path"]: file["file_text"] for file in awkward["bulk_files"]}
     arrivals = [row for row in awkward["bulk_arrivals"] if row["file_path"] in texts]
     arrivals += [{"seq": None, "file_path": path} for path in texts.keys() - {row["file_path"] for row in arrivals}]
-    loads = [{"seq": row["seq"], "file_path": row["file_path"], "file_text": texts[row["file_path"]]} for row in arrivals]
+    loads = [{**row, "file_text": texts[row["file_path"]]} for row in arrivals]
     stored = read_table(spark, awkward_dir, "stored_items")
     deliveries = Deliveries(tmp_path, lambda: ServiceStream(spark, out_dir, stored, ITEM_TABLE, PAGE_SIZE))
 
@@ -104,7 +105,8 @@ def test_responses_equal_serving_requests_one_by_one(spark, awkward, awkward_dir
         (status, expected), body = answers[response["seq"]], json.loads(response["response"])
         if response["route"] == "list":
             size, address = len(expected["data"]), f"/api/v1/listings/{response['seq']}/pages/{{page_no}}"
-            expected = {"item_count": size, "page_size": PAGE_SIZE, "page_count": -(-size // PAGE_SIZE), "pages": address}
+            pages = math.ceil(size / PAGE_SIZE)
+            expected = {"item_count": size, "page_size": PAGE_SIZE, "page_count": pages, "pages": address}
         elif status == 200 and expected["item_id"] is None:
             expected["item_id"] = response["item_id"]
         assert response["http_status"] == status, response

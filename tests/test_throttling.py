@@ -44,7 +44,8 @@ def test_fractions_are_kept_and_a_new_month_resets_only_the_quota(spark):
 def test_minutes_of_unbroken_traffic_settle_in_a_few_passes(spark, hot_keys):
     draw, plan = random.Random(0), UsagePlan(burst=30, rate=7, quota=400)
     rates = {1: 80, 2: 8, 3: 7, None: 3}
-    arrivals = [(caller, draw.randrange(-90_000_000, 90_000_000)) for caller in rates for _ in range(180 * rates[caller])]
+    callers = [caller for caller, per_second in rates.items() for _ in range(180 * per_second)]
+    arrivals = [(caller, draw.randrange(-90_000_000, 90_000_000)) for caller in callers]
     calls = [(seq, caller, MONTH_END + timedelta(microseconds=at)) for seq, (caller, at) in enumerate(arrivals)]
     with written_plans() as plans:
         verdicts = throttle(frame(spark, CALL_SCHEMA, calls), plan)

@@ -56,7 +56,8 @@ def test_versions_follow_arrival_and_their_ranges_meet(expect):
 def test_hot_keys_cost_the_history_one_more_scan_of_the_log(spark, awkward_dir, hot_keys):
     with written_plans() as plans:
         versions = status_history(*read_tables(spark, awkward_dir, "stored_items", "status_updates"))
-    assert "".join([*plans, plan(versions)]).count("struct<seq:bigint,item_id:string,status:string,ts:timestamp_ntz>") == 2
+    log_scan = "ReadSchema: struct<seq:bigint,item_id:string,status:string,ts:timestamp_ntz>"
+    assert "".join([*plans, plan(versions)]).count(log_scan) == 2
 
 
 def test_a_null_status_is_an_origin_and_a_repeat_is_a_transition(expect):
@@ -81,7 +82,8 @@ def test_an_item_judged_undetermined_again_is_not_untouched(expect):
 
 def test_repair_quantiles_interpolate_and_skip_open_episodes(expect):
     reports = [("fault", 0), ("normal", 0), ("fault", 10), ("fault", 11), ("", 12.5), ("fault", 20), ("normal", 32.5)]
-    updates = log(*((seq, "1", *report) for seq, report in enumerate(reports)), (8, "1", "fault", 40), (9, "2", "fault", 0))
+    updates = log(*((seq, "1", *report) for seq, report in enumerate(reports)))
+    updates += log((8, "1", "fault", 40), (9, "2", "fault", 0))
     times = [(None, 4, 1, 5.0, 2.5, 10.5), ("fan", 1, 1, None, None, None)]
     expect(history.repair_times_by_name, times, stored_items=table(item("1", None), item("2")), status_updates=updates)
 
@@ -136,7 +138,8 @@ def test_a_number_and_its_text_are_one_id_and_a_redelivery_is_no_conflict(expect
 
 
 def test_stages_differ_where_null_meets_empty_text(expect):
-    stored, staged = table(item("1", None, None), item("2"), item("3")), table(item("1", "", None), item("2"), item("03"))
+    stored = table(item("1", None, None), item("2"), item("3"))
+    staged = table(item("1", "", None), item("2"), item("03"))
     differences = [
         ("1", "name", "changed", None, ""),
         ("3", "item_id", "only_stored", "3", None),
