@@ -11,7 +11,7 @@ from itemflow.llm.context_mixing import code_length, train_context_mixing_model,
 from itemflow.llm.decontamination import drop_contaminated, find_contamination
 from itemflow.llm.e8 import LatticeHash
 from itemflow.llm.embedding_dedup import find_similar_embeddings
-from itemflow.llm.language_id import train_language_model, with_language
+from itemflow.llm.language_id import train_language_identifier, with_language
 from itemflow.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from itemflow.llm.packing import assemble_sequences, pack_pieces
 from itemflow.llm.positional_index import build_index, find_phrases, open_index
@@ -45,7 +45,7 @@ __all__ = [
     "read_warc",
     "tokenize_into_pieces",
     "train_context_mixing_model",
-    "train_language_model",
+    "train_language_identifier",
     "train_toxicity_model",
     "train_unigram_model",
     "trainable_text",

@@ -45,7 +45,7 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageIdentifier:
     """The learned languages and the layers of the network."""
 
     languages: tuple[str, ...]
@@ -97,7 +97,7 @@ class LanguageModel:
         }
 
 
-def _fit(windows: np.ndarray, targets: np.ndarray, languages: tuple[str, ...], steps: int) -> LanguageModel:
+def _fit(windows: np.ndarray, targets: np.ndarray, languages: tuple[str, ...], steps: int) -> LanguageIdentifier:
     random = np.random.default_rng(SEED)
     layers = [
         random.normal(0, 0.3, (256, DIMENSIONS)),
@@ -106,14 +106,14 @@ def _fit(windows: np.ndarray, targets: np.ndarray, languages: tuple[str, ...], s
         np.zeros(len(languages)),
     ]
     layers = [layer.astype(np.float32) for layer in layers]
-    model, optimiser = LanguageModel(languages, *layers), Adam(layers, LEARNING_RATE, steps)
+    model, optimiser = LanguageIdentifier(languages, *layers), Adam(layers, LEARNING_RATE, steps)
     if len(languages) > 1:
         for batch in random.integers(len(windows), size=(steps, BATCH_SIZE)):
             optimiser.update(model.gradients(windows[batch], targets[batch]))
     return model
 
 
-def train_language_model(docs: DataFrame, max_examples: int = 10_000, steps: int = STEPS) -> LanguageModel:
+def train_language_identifier(docs: DataFrame, max_examples: int = 10_000, steps: int = STEPS) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of at most ``max_examples`` documents, drawn evenly from the languages.
 
     Each gives ``WINDOWS_PER_EXAMPLE`` windows from all over its text. Rows with a null language or without
@@ -133,7 +133,7 @@ def train_language_model(docs: DataFrame, max_examples: int = 10_000, steps: int
     return _fit(windows, np.repeat(targets, WINDOWS_PER_EXAMPLE), tuple(languages), steps)
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     """Add or replace ``lang_pred``, the language of the whole ``text``, and ``lang_score``, its probability.
 
     Every row is judged by its text alone, without a shuffle. A text that is null or has no letter gets ``und``

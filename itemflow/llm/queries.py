@@ -44,7 +44,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from three folds in four."""
     docs, is_held_out = read_documents(spark, data_dir), held_out(CLASSIFIER_FOLDS)
-    identified = llm.with_language(docs, llm.train_language_model(docs.where(~is_held_out)))
+    identified = llm.with_language(docs, llm.train_language_identifier(docs.where(~is_held_out)))
     return identified.select("doc_id", is_held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 

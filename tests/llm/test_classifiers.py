@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from itemflow import llm
-from itemflow.llm.language_id import LanguageModel, byte_windows
+from itemflow.llm.language_id import LanguageIdentifier, byte_windows
 from itemflow.llm.support.training import softmax
 from tests.frames import frame, plan, records, rows
 from tests.llm.corpora import CLASHING_NAMES, DOC_SCHEMA, Writer, documents, odd_documents, with_clashing_columns
@@ -71,7 +71,7 @@ def language_model(spark):
     examples = [(writer.text(writer.randint(3, 90), LANGUAGES[name]), name) for name in LANGUAGES for _ in range(60)]
     examples += [(None, "ab"), ("12 34", "digits"), ("katros", None), *examples[:1] * 100]
     docs = with_clashing_columns(frame(spark, "text string, lang string", examples))
-    return llm.train_language_model(docs, steps=150)
+    return llm.train_language_identifier(docs, steps=150)
 
 
 def test_languages_are_told_apart_by_the_order_of_their_bytes(language_model):
@@ -90,7 +90,7 @@ def test_every_window_of_a_text_has_a_vote(language_model):
 
 def test_the_gradients_are_those_of_the_loss(language_model):
     names = ("embeddings", "filters", "weights", "bias")
-    model = LanguageModel(language_model.languages, *(getattr(language_model, name).astype(float) for name in names))
+    model = LanguageIdentifier(language_model.languages, *(getattr(language_model, name).astype(float) for name in names))
     windows, targets = byte_windows(pa.array([Writer(8).text(12), "λαμο kat"]))[0], np.array([0, 1])
 
     def loss():
@@ -116,6 +116,6 @@ def test_texts_without_a_letter_have_no_language(spark, language_model):
 
 def test_a_model_without_examples_determines_nothing(spark):
     nothing = frame(spark, "text string, lang string", [])
-    model = llm.train_language_model(nothing)
+    model = llm.train_language_identifier(nothing)
     assert rows(llm.with_language(documents(spark, [(1, "kat")]), model)) == [(1, "kat", "und", 0)]
     assert rows(llm.with_language(nothing, model)) == []
