@@ -22,11 +22,11 @@ from itemflow.plans.measures import previous
 from itemflow.plans.positions import with_position
 from itemflow.reports.timeline import CLOCK_ORDER
 
-# Every word is hashed to two weights, so words that share one are still told apart by the other. The number
+# Every word is hashed to several weights, so words that share one are still told apart by the others. The number
 # of weights follows the vocabulary, up to a bound beyond which words share more of them but none is left out.
-WEIGHTS_PER_HASH, MAX_WEIGHTS = 8, 2**22
+HASHES_PER_WORD, WEIGHTS_PER_HASH, MAX_WEIGHTS = 3, 8, 2**22
 # The precision of the Gaussian prior on each weight; it keeps rare words from mattering much.
-PRIOR_PRECISION = 20.0
+PRIOR_PRECISION = 10.0 * HASHES_PER_WORD
 # Rankings have settled by then, and each further step is a pass over the examples.
 MAX_STEPS = 20
 CHANCE_DIGITS = 6
@@ -43,7 +43,8 @@ def _description(*facts: Column) -> Column:
     address = F.split(F.coalesce("image", F.lit("")), "/")
     folders = F.slice(address, 1, F.size(address) - 1)
     described = F.array_distinct(F.concat(tagged("name:", words), tagged("image:", folders), F.array(*facts)))
-    return F.flatten(F.transform(described, lambda word: F.array(word, F.concat(F.lit("again:"), word))))
+    salts = F.lit([str(salt) for salt in range(HASHES_PER_WORD)])
+    return F.flatten(F.transform(described, lambda word: F.transform(salts, lambda salt: F.concat(salt, word))))
 
 
 def _with_fault_chance(examples: DataFrame, cases: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
