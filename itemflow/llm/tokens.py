@@ -1,6 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from itemflow.llm.support.arrays import offsets_of, owners_of, ranges, segment_sums
+from itemflow.llm.support.arrays import as_lists, offsets_of, owners_of, ranges, segment_sums
 from itemflow.llm.support.frames import arrow_schema
 from itemflow.llm.support.words import Words, text_blocks
 
@@ -20,68 +20,85 @@ BLOCK_BYTES = 4 << 20
 MAX_REMEMBERED_WORDS = 1 << 20
 
 _WORDS_PER_CALL = 256
-_SEPARATOR = "~"
-_SPACING_PROBE = " It's  one,\ttwo\n\n3 4 (fünf) . . six\r\n"
+# Letters whose lower case is again one letter, so that a run of them is one word to a tokenizer.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-įα-ωА-я]+"
+_PROBE = " It's  One,\ttwo.\n\n34 5 (Fünf) . . SIX\r\n"
+
+# The ids of several texts in a row, and how many each text has.
+_Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def _by_distinct_words(texts: pa.Array, encode_words: Callable[[pa.Array], _Encoded]) -> _Encoded:
+    words = Words.of(texts)
+    distinct, numbers = words.vocabulary()
+    ids, sizes = encode_words(distinct)
+    return ids[ranges(offsets_of(sizes)[numbers], sizes[numbers])], segment_sums(sizes[numbers], words.offsets)
 
 
 class Encoder:
     """A tokenizer applied to columns of texts.
 
-    Subword merging is by far the dearest step. If the tokenizer drops white space, a text's ids are those of
-    its words in a row, so each distinct word is merged once and looked up from then on.
+    Subword merging is by far the dearest step. If the tokenizer marks the ends of words and drops white space and
+    case, a text's ids are those of its words in a row, so each distinct word is merged once and looked up from
+    then on. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._ids(_SEPARATOR)
-        word_by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        self._by_word = len(self._separator) == 1 and self._ids(_SPACING_PROBE) == word_by_word
         self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self._by_word = False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            self._by_word = _by_distinct_words(pa.array([_PROBE]), self._encode_words)[0].tolist() == self._ids(_PROBE)
+
+    def encode(self, texts: pa.Array) -> _Encoded:
         """The ids of all texts in a row, without added special tokens, and how many each text has."""
-        if not self._by_word:
-            return self._encode_each(texts.fill_null("").to_pylist())
-        words = Words.of(texts)
-        distinct, numbers = words.vocabulary()
-        entries = self._remember(distinct)[numbers]
-        sizes = self._sizes[entries]
-        return self._tokens[ranges(offsets_of(self._sizes)[entries], sizes)], segment_sums(sizes, words.offsets)
+        if self._by_word:
+            return _by_distinct_words(texts, self._encode_words)
+        return self._encode_each(texts.fill_null("").to_pylist())
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: list[str]) -> _Encoded:
         ids = [self._ids(text) for text in texts]
         return np.fromiter(chain.from_iterable(ids), TOKEN_ID), np.fromiter(map(len, ids), np.int64)
 
-    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One call for many words, told apart afterwards by a separator, unless they hold it themselves."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join(words)), TOKEN_ID)
-        breaks = np.flatnonzero(ids == self._separator[0])
-        if len(breaks) != len(words) - 1:
-            return self._encode_each(words)
-        return np.delete(ids, breaks), np.diff(breaks, prepend=-1, append=len(ids)) - 1
+    def _encode_plain(self, words: pa.Array) -> _Encoded:
+        """One call for many words of letters alone, told apart afterwards by their end marks."""
+        ids = np.array(self._ids(pc.binary_join(as_lists(words, np.array([0, len(words)])), " ")[0].as_py()), TOKEN_ID)
+        sizes = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, sizes) if len(sizes) == len(words) else self._encode_each(words.to_pylist())
+
+    def _encode_words(self, words: pa.Array) -> _Encoded:
+        """``Word,`` is looked up as ``word`` and a comma, which leaves a third fewer words to merge."""
+        simpler = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ",", " ,"), ".", " .")
+        is_simple = pc.match_substring_regex(words, f"^{_LETTERS}[.,]?$")
+        return _by_distinct_words(pc.if_else(is_simple, simpler, words), self._look_up)
 
     def _forget(self) -> None:
         self._words, self._tokens, self._sizes = pa.array([], pa.string()), np.zeros(0, TOKEN_ID), np.zeros(0, np.int64)
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and give the entry of each word."""
+    def _look_up(self, words: pa.Array) -> _Encoded:
+        """Encode the distinct words that are new, and take all of them from memory."""
         if len(self._words) > MAX_REMEMBERED_WORDS or self._words.nbytes > 16 * MAX_REMEMBERED_WORDS:
             self._forget()
         entries = np.full(len(words), -1)
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        parts = [self._encode_together(new[start : start + _WORDS_PER_CALL].to_pylist()) for start in calls]
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(entries < 0)
+        is_plain = pc.match_substring_regex(words.take(new), f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        entries[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        parts = [self._encode_plain(plain[at : at + _WORDS_PER_CALL]) for at in range(0, len(plain), _WORDS_PER_CALL)]
+        parts.append(self._encode_each(others.to_pylist()))
+        self._words = pa.concat_arrays([self._words, plain, others])
         self._tokens, self._sizes = map(np.concatenate, zip((self._tokens, self._sizes), *parts))
-        return entries
+        return self._tokens[ranges(offsets_of(self._sizes)[entries], self._sizes[entries])], self._sizes[entries]
 
 
 def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

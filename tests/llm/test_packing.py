@@ -22,6 +22,7 @@ from tests.llm.corpora import Writer, documents, odd_documents, with_clashing_co
 
 # Pieces of text on which tokenizing word by word could go wrong.
 TRICKY = ["it", "'s", "'LL", " ", "\n", " ", "\x1c", "e", "́", "ΟΣ", "~", "12", ".", "<|endoftext|>", "\x00"]
+TRICKY += [" ", " ", ",", "J", "\u030c", "É", "İ", "ß", "Я", "<|ENDOFTEXT|>"]
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
