@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
+# The examples of a conversation grow with the square of its length, so one task cuts no more of them than this.
+EXAMPLES_PER_TASK = 512
 
 _AFTER_BRACKET = r"(\\*+(?:turn|text|/turn)>)"
 
@@ -38,6 +40,16 @@ def trainable_text(formatted: Column, loss_start: Column, loss_end: Column) -> C
     return unescape(F.substring(formatted, loss_start + 1, loss_end - loss_start))
 
 
+def _spread_long(transcripts: DataFrame) -> DataFrame:
+    """Deal out the ``cuts`` of long conversations in portions, each with a copy of the transcript."""
+    is_long = F.size("cuts") > EXAMPLES_PER_TASK
+    starts = F.sequence(F.lit(1), F.size("cuts"), F.lit(EXAMPLES_PER_TASK))
+    portions = F.transform(starts, lambda start: F.slice("cuts", start, EXAMPLES_PER_TASK))
+    tasks = int(transcripts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    long = transcripts.where(is_long).withColumn("cuts", F.explode(portions)).repartition(tasks)
+    return transcripts.where(~is_long).unionByName(long)
+
+
 def expand_conversations(
     turns: DataFrame, trainable_role: str = "assistant", keep_unanswered: bool = False
 ) -> DataFrame:
@@ -51,31 +63,34 @@ def expand_conversations(
     A null text or role is empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are separate turns. Rows without ``conv_id`` are one conversation. Other columns are ignored.
 
-    Turns are shuffled and formatted once, and the prefixes are cut one at a time after that shuffle. The last
-    example is its whole conversation, so a conversation has to fit into one row.
+    Turns are shuffled and formatted once, and the prefixes are cut one at a time after that shuffle, by many
+    tasks for a long conversation. The last example is its whole conversation, so that has to fit into one row.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     conversation = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = conversation.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     formatted = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START), "body", F.lit(TURN_END))
     is_reply = F.col("role") == trainable_role
+    ends_example = is_reply | F.col("is_last") if keep_unanswered else is_reply
     placed = (
         turns.select("conv_id", "turn", role, text)
         .withColumns({"n_turns": F.count("*").over(so_far), "is_last": F.lead("role").over(conversation).isNull()})
         .withColumn("body", escape(F.col("text")))
         .withColumns({"formatted": formatted, "loss_chars": F.when(is_reply, F.length("body")).otherwise(0)})
         .withColumn("end", F.sum(F.length("formatted")).over(so_far))
+        .withColumn("example", F.count_if(ends_example).over(so_far) - 1)
     )
-    ends_example = is_reply | F.col("is_last") if keep_unanswered else is_reply
-    cut = F.when(ends_example, F.struct("n_turns", "is_last", "end", "loss_chars"))
+    cut = F.when(ends_example, F.struct("example", "n_turns", "is_last", "end", "loss_chars"))
     transcripts = placed.groupBy("conv_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))["formatted"], "").alias("all"),
         F.sort_array(F.collect_list(cut)).alias("cuts"),
     )
+    if not turns.groupBy("conv_id").count().where(F.col("count") > EXAMPLES_PER_TASK).isEmpty():
+        transcripts = _spread_long(transcripts)
     loss_end = F.col("cut.end") - len(TURN_END)
-    return transcripts.select("conv_id", "all", F.posexplode("cuts").alias("example", "cut")).select(
+    return transcripts.select("conv_id", "all", F.explode("cuts").alias("cut")).select(
         "conv_id",
-        "example",
+        "cut.example",
         "cut.n_turns",
         F.left("all", F.col("cut.end")).alias("text"),
         (loss_end - F.col("cut.loss_chars")).alias("loss_start"),

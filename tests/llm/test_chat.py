@@ -1,8 +1,10 @@
 """Fine-tuning examples from conversations. All turns here are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from itemflow import llm
+from itemflow.llm import chat
 from tests.frames import frame, plan, records, rows
 from tests.llm.corpora import Writer, with_clashing_columns
 
@@ -28,7 +30,9 @@ def test_each_reply_is_one_example_in_which_only_it_is_trained(spark):
     assert plan(llm.expand_conversations(table)).count("Exchange") == 1
 
 
-def test_no_text_or_role_can_forge_a_turn(spark):
+@pytest.mark.parametrize("per_task", [chat.EXAMPLES_PER_TASK, 4])
+def test_no_text_or_role_can_forge_a_turn(spark, monkeypatch, per_task):
+    monkeypatch.setattr(chat, "EXAMPLES_PER_TASK", per_task)
     writer = Writer(0)
 
     def scrap():
