@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.llm.support.frames import broadcast_if_few
 from itemflow.plans.materialize import saved
 from itemflow.plans.positions import with_position
 
@@ -82,7 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     the plan is all you need. Among equal lengths the lower id comes first, and repeated rows get places of their own.
     A length that is null or not between 1 and ``capacity`` is refused.
     """
-    order = ["length", "doc_id", "piece", "tie_breaker"]
+    order = ["length", "doc_id", "piece", "number"]
     rows = pieces.select(*order[:-1], F.monotonically_increasing_id().alias(order[-1]), F.struct("*").alias("row"))
     rows = saved(rows, "pieces")
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
@@ -91,13 +92,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # Each combination uses up a length, or leaves less than a bin holds of it, so the capacity bounds the slots.
     slots = F.broadcast(rows.sparkSession.createDataFrame(_slots(histogram, capacity)))
-    ranked = with_position(rows, [F.col(name) for name in order], "rank")
-    placed = ranked.join(slots, "length").where("rank BETWEEN first_rank AND last_rank")
-    row = (
-        F.col("row")
-        .withField("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV copies"))
-        .withField("offset", F.expr("first_offset + (rank - first_rank) % copies * length"))
+    ranked = with_position(rows.select(*order), [F.col(name) for name in order], "rank")
+    places = ranked.join(slots, "length").where("rank BETWEEN first_rank AND last_rank")
+    places = places.selectExpr(
+        "number",
+        "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
+        "first_offset + (rank - first_rank) % copies * length AS offset",
     )
+    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    placed = rows.join(broadcast_if_few(places, sum(histogram.values())), "number")
     return placed.select(row.alias("row")).select("row.*")
 
 

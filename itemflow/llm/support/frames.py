@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from itemflow.llm.support.words import BLOCK_BYTES, text_blocks
 from itemflow.plans.materialize import saved
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -71,12 +71,13 @@ def row_key(rows: DataFrame, id_column: str, *content: str) -> Column:
     return F.coalesce(F.col(id_column).cast("long"), F.lit(0)) if is_key else F.xxhash64(id_column, *content)
 
 
-def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the rows whose key is in a table of one column.
+def broadcast_if_few(numbers: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a table of a few numbers per row, so that the texts joined to it stay put. A long one is shuffled."""
+    return F.broadcast(numbers) if rows <= MAX_BROADCAST_ROWS else numbers
 
-    Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that the texts stay where they are. More are shuffled.
-    """
+
+def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the rows whose key is in a table of one column."""
     keys = saved(keys.toDF("key").distinct(), "keys")
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    keys = broadcast_if_few(keys, keys.count())
     return rows.select(key.alias("key"), F.struct("*").alias("row")).join(keys, "key", how).select("row.*")

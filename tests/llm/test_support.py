@@ -73,7 +73,7 @@ def test_a_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark):
 
 
 def test_keys_are_broadcast_only_up_to_the_bound(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 3)
     with configured(spark, NO_BROADCAST):
         for keys in (3, 4):
             kept = frames.filter_by_keys(spark.range(6), F.col("id"), spark.range(keys), "left_anti")
