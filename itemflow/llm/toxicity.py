@@ -30,7 +30,7 @@ from itemflow.llm.support.arrays import (
 )
 from itemflow.llm.support.frames import Columns, map_text_blocks, text_function, with_fields
 from itemflow.llm.support.training import SEED, Adam, cross_entropy_gradient, sample_per_label, softmax
-from itemflow.llm.support.words import ALPHANUMERIC, Words, text_bytes
+from itemflow.llm.support.words import ALPHANUMERIC, Words, text_blocks, text_bytes
 from itemflow.plans.materialize import saved
 
 THRESHOLD = 0.3
@@ -50,8 +50,7 @@ STEPS, BATCH_SIZE, LEARNING_RATE, WEIGHT_DECAY = 600, 256, 0.03, 1e-4
 BLOCK_BYTES = 1 << 19
 
 
-def subword_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash buckets of each ``<word>`` as a whole and of its character n-grams, and how many each word has."""
+def _hash_subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, byte_offsets = text_bytes(pc.binary_join_element_wise("<", pc.utf8_lower(words), ">", ""))
     bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     first = np.searchsorted(bounds, byte_offsets)
@@ -62,7 +61,13 @@ def subword_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = ranges(np.repeat(first[:-1], widths.shape[1]), counts.ravel())
     ends = starts + np.repeat(widths.ravel(), counts.ravel())
     hashes = window_hashes(data, bounds[starts], bounds[ends] - bounds[starts])
-    return (hashes >> (64 - BUCKET_BITS)).astype(np.int64), counts.sum(axis=1)
+    return (hashes >> (64 - BUCKET_BITS)).astype(np.int32), counts.sum(axis=1)
+
+
+def subword_buckets(words: pa.Array) -> tuple[np.ndarray, ...]:
+    """The hash buckets of each ``<word>`` as a whole and of its character n-grams, and how many each word has."""
+    parts = [_hash_subwords(words[block]) for block in text_blocks(words)] or [_hash_subwords(words)]
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 def _count_per_text(words: Words, numbers: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
