@@ -33,9 +33,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document a place in a sequence, and a checksum of its token ids."""
+    """Give each piece of each document, with its token ids and their checksum, a place in a sequence."""
     pieces = llm.tokenize_into_pieces(docs, tokenizer_path())
-    return llm.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return llm.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
 
 
 STAGES = [
