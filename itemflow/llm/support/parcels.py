@@ -13,17 +13,26 @@ from itemflow.llm.support.words import text_bytes
 PARCEL_FIELDS = "bucket long, records binary"
 
 
+def _transpose_each(data: np.ndarray, offsets: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Within a parcel the first bytes of all records come first, and so on, which compresses far better."""
+    for parcel in np.flatnonzero(np.diff(offsets) > max(shape)):
+        own = data[offsets[parcel] : offsets[parcel + 1]]
+        own[:] = own.reshape(shape).T.ravel()
+    return data
+
+
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One row of ``PARCEL_FIELDS`` for each bucket that gets any of the records."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets = buckets[order].astype(np.int64)
     offsets = run_offsets(buckets)
     byte_offsets = (offsets * records.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(records.take(order).view(np.uint8))]
-    parcels = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    data = _transpose_each(records.take(order).view(np.uint8), byte_offsets, (-1, records.itemsize))
+    parcels = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (byte_offsets, data))])
     return pa.record_batch({"bucket": buckets[offsets[:-1]], "records": parcels})
 
 
 def unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
     """All records in the parcels."""
-    return text_bytes(parcels["records"].combine_chunks())[0].view(record)
+    data, offsets = text_bytes(parcels["records"].combine_chunks())
+    return _transpose_each(data.copy(), offsets, (record.itemsize, -1)).view(record)
