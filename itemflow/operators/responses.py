@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from itemflow.operators.export import as_json, item_json
 from itemflow.operators.replay import NOT_FOUND
 from itemflow.operators.requests import classify_create_requests
-from itemflow.operators.routing import BAD_METHOD, CREATE, LIST, OTHER_PATH
+from itemflow.operators.routing import BAD_METHOD, CREATE, OTHER_PATH
 from itemflow.operators.validation import INVALID, is_complete
 
 RESPONSE_SCHEMA = "seq bigint, ts timestamp_ntz, route string, item_id string, http_status int, response string"

@@ -4,7 +4,7 @@ A refused request takes no token, so each balance depends on the one before and
 Nor may one task work through a caller who sends half the traffic. So a caller's time is cut into short slots, and
 all slots are played through at once from guessed opening balances. The guesses are corrected from the slots
 before, and the slots whose guess changed are played again, until every slot opens as its predecessor closed.
-Ordinary traffic, sustained floods included, settles in two or three passes.
+Ordinary traffic, sustained floods included, settles in a few passes; at worst each pass settles one slot per caller.
 
 Balances are whole millionths of a token, so a rate per second is also the gain per microsecond.
 """
