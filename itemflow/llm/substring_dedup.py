@@ -47,6 +47,7 @@ DIFFERENCE_COVERS = {
 }
 # A task hashes this much text at a time, and a bucket receives the windows of this much text.
 BLOCK_BYTES = 4 << 20
+MAX_REMEMBERED_REPEATS = 1 << 20
 
 _PLACE = np.dtype([("row", "<i8"), ("position", "<i4")])
 _WINDOW = np.dtype([("fingerprint", "<u8"), ("place", _PLACE)])
@@ -60,18 +61,34 @@ def cover_period(window: int) -> int:
     return max(period for period in DIFFERENCE_COVERS if 5 * (window - period + 1) >= 2 * window)
 
 
-def _window_parcels(words: Words, rows: np.ndarray, starts: np.ndarray, width: int, buckets: int) -> pa.RecordBatch:
-    """Send windows to buckets by one hash, to be compared there by another.
+class _Repeats:
+    """The fingerprints that a task has sent twice. That settles them, so no bucket gets more of one from the task."""
+
+    def __init__(self):
+        self._settled = np.zeros(0, np.uint64)
+
+    def surplus(self, fingerprints: np.ndarray) -> np.ndarray:
+        """The places of the fingerprints that need not be sent."""
+        order = np.argsort(fingerprints)
+        ordered = fingerprints[order]
+        is_surplus = covered(*(np.searchsorted(ordered, self._settled, side) for side in ("left", "right")), len(order))
+        is_surplus[2:] |= ordered[2:] == ordered[:-2]
+        second_copies = ordered[1:][(ordered[1:] == ordered[:-1]) & ~is_surplus[1:]]
+        self._settled = np.sort(np.append(self._settled, second_copies)[-MAX_REMEMBERED_REPEATS:])
+        return order[is_surplus]
+
+
+def _window_parcels(
+    words: Words, rows: np.ndarray, starts: np.ndarray, width: int, buckets: int, repeats: _Repeats
+) -> pa.RecordBatch:
+    """Send windows to buckets by one hash, to be compared there by another. Known repeats only pass through.
 
     The chance of a false match thus depends on the size of a bucket, not of the corpus: about 1 in 10^13.
     """
     hashes, text = words.hashes(), owners_of(words.counts)[starts]
     fingerprints = window_hashes(hashes, starts, width)
     bucket = window_hashes(hashes, starts, width, MULTIPLIERS[0]) % buckets
-    # Two copies settle that a window repeats. The others only pass through, spread evenly.
-    order = np.argsort(fingerprints)
-    ordered = fingerprints[order]
-    surplus = order[2:][ordered[2:] == ordered[:-2]]
+    surplus = repeats.surplus(fingerprints)
     fingerprints[surplus], bucket[surplus] = _KNOWN_REPEAT, mix(rows.view(np.uint64))[text[surplus]] % buckets
     windows = np.empty(len(starts), _WINDOW)
     windows["fingerprint"] = fingerprints
@@ -93,11 +110,12 @@ def _repeated_windows(
     """Of the windows that start at the words picked by ``choose``, those that occur twice: ``(row, positions)``."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Repeats()
         for batch in map(_first_two_copies, batches):
             texts = batch["doc"].field("text")
             for block in text_blocks(texts, BLOCK_BYTES):
                 words, rows = Words.of(texts[block]), batch[block]
-                yield _window_parcels(words, rows["row"].to_numpy(), choose(words, rows), width, buckets)
+                yield _window_parcels(words, rows["row"].to_numpy(), choose(words, rows), width, buckets, seen)
 
     def return_repeats(parcels: pa.Table) -> pa.Table:
         windows = unpack(parcels, _WINDOW)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from itemflow import llm
+from itemflow.llm import substring_dedup
 from itemflow.llm.substring_dedup import DIFFERENCE_COVERS, cover_period
 from tests.frames import bag, records, rows
 from tests.llm.corpora import CLASHING_NAMES, Writer, documents, odd_documents, split_words, with_clashing_columns
@@ -47,7 +48,9 @@ def test_a_match_of_exactly_one_window_is_found_at_every_pair_of_alignments(spar
 
 
 @pytest.mark.parametrize("window", [1, 11, 35])
-def test_hot_passages_repeats_within_a_text_and_odd_rows(spark, window):
+def test_hot_passages_repeats_within_a_text_and_odd_rows(spark, monkeypatch, window):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(substring_dedup, "MAX_REMEMBERED_REPEATS", 50)
     writer = Writer(window)
     passage, refrain = writer.text(50), writer.text(40)
     texts = [f"{writer.text(no % 30)}\n{passage}\t{writer.text(no % 7)}" for no in range(150)] + [writer.text(70)] * 80
