@@ -23,7 +23,8 @@ from itemflow.plans.materialize import saved
 
 BLOCK_BYTES = 3 << 20
 GRAMS_PER_SHARD = 200_000
-COUNTERS_PER_BUCKET = 1 << 14
+# A bucket adds up this many counters from at most this many tasks, which bounds it.
+COUNTERS_PER_BUCKET, MAX_TALLYING_TASKS = 1 << 14, 512
 SCORE_FIELDS = "n_bytes long, bits double, bits_per_byte double, log10_probability double"
 
 _TALLY = np.dtype([("counter", "<u4"), ("count", "<i8")])
@@ -60,8 +61,7 @@ def _fill_counters(grams: DataFrame, table_size: int) -> np.ndarray:
         sums = np.bincount(tallies["counter"], tallies["count"], COUNTERS_PER_BUCKET).astype(np.float32)
         return pa.table({"bucket": parcels["bucket"][:1], "records": [sums.tobytes()]})
 
-    # One table per core rather than per split bounds what a bucket receives.
-    tallies = grams.coalesce(grams.sparkSession.sparkContext.defaultParallelism).mapInArrow(tally, PARCEL_FIELDS)
+    tallies = grams.coalesce(MAX_TALLYING_TASKS).mapInArrow(tally, PARCEL_FIELDS)
     table = np.zeros((table_size // COUNTERS_PER_BUCKET, COUNTERS_PER_BUCKET), np.float32)
     for bucket, sums in tallies.groupBy("bucket").applyInArrow(add_up, PARCEL_FIELDS).collect():
         table[bucket] = np.frombuffer(sums, np.float32)

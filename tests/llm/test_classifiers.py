@@ -90,7 +90,8 @@ def test_every_window_of_a_text_has_a_vote(language_model):
 
 def test_the_gradients_are_those_of_the_loss(language_model):
     names = ("embeddings", "filters", "weights", "bias")
-    model = LanguageIdentifier(language_model.languages, *(getattr(language_model, name).astype(float) for name in names))
+    layers = [getattr(language_model, name).astype(float) for name in names]
+    model = LanguageIdentifier(language_model.languages, *layers)
     windows, targets = byte_windows(pa.array([Writer(8).text(12), "λαμο kat"]))[0], np.array([0, 1])
 
     def loss():

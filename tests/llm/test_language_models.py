@@ -43,7 +43,7 @@ def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, training,
         score = math.fsum(math.log10((count + 1) / scale) for count in seen)
         expected.append((doc_id, len(seen), sum(map(bool, seen)), score))
     found, expected = (sorted(side, key=lambda row: (repr(row[:3]), row[3])) for side in (found, expected))
-    assert found == [pytest.approx(row, rel=1e-10) for row in expected]
+    assert found == [(*row[:3], pytest.approx(row[3], rel=1e-10)) for row in expected]
 
 
 @pytest.mark.parametrize("length", [0, 3, 300])

@@ -30,8 +30,8 @@ def test_ids_equal_those_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 500)
     tokenizer, writer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), Writer(0)
     encoder = tokens.Encoder(tokenizer.to_str())
-    for round_no in range(8):
-        texts = ["".join(writer.choices(TRICKY, k=size)) if round_no % 2 else writer.text(size) for size in range(40)]
+    for block in range(8):
+        texts = ["".join(writer.choices(TRICKY, k=size)) if block % 2 else writer.text(size) for size in range(40)]
         ids, sizes = encoder.encode(pa.array([*texts, None]))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in [*texts, ""]]
         assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
