@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: hash to lattice cells, probe the neighbouring cells, verify the cosine.
 
-Equal vectors become one node. Only names of cells are shuffled until it is known where two nodes meet; there the
-vectors are compared in tiles. A tile reports how many links each node has and a forest that connects them, never
-the pairs. A pair that meets in several tables is counted in the first.
+Equal vectors become one node. Nodes within half the threshold's angle of a cell's leader form a clique: by the
+triangle inequality they are all linked, so a huge group of near copies costs one comparison per member.
+Nodes of different cliques are compared in tiles, and only names of cells are shuffled until it is known where they
+meet. A tile reports how many links each node has and a forest that connects them, never the pairs.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.e8 import LatticeHash
-from itemflow.llm.support.arrays import as_lists, from_lists, offsets_of
+from itemflow.llm.support.arrays import as_lists, from_lists, offsets_of, portions
 from itemflow.llm.support.frames import row_key
 from itemflow.llm.support.links import join_trees, merge_classes, name_classes
 from itemflow.llm.support.tiles import deal_tiles, tile_sides, whole_tiles
@@ -22,6 +23,8 @@ from itemflow.plans.materialize import saved
 
 CHUNK_VECTORS = 1024
 MIN_RADIUS = 1e-3
+# More than a cosine in double precision can be off by.
+ROUNDING = 1e-9
 
 
 def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -37,60 +40,105 @@ def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _cells(lattice: LatticeHash, radius: float) -> Column:
+def _cells_of(vectors: pa.Array, lattice: LatticeHash, threshold: float) -> np.ndarray:
+    cells = np.empty((len(vectors), lattice.tables, lattice.probes), np.int64)
+    radius = max(math.sqrt(2 - 2 * threshold), MIN_RADIUS)
+    for start in range(0, len(vectors), CHUNK_VECTORS):
+        for rows, matrix in _matrices(vectors[start : start + CHUNK_VECTORS]):
+            cells[start + rows] = lattice.cells(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), radius)
+    return cells
+
+
+def _cells(lattice: LatticeHash, threshold: float) -> Column:
+    """The cells of each ``embedding``, named so that other groups and lengths have none of them."""
+
     def compute(vectors: pa.Array, groups: pa.Array) -> pa.Array:
-        cells = np.empty((len(vectors), lattice.tables, lattice.probes), np.int64)
-        for start in range(0, len(vectors), CHUNK_VECTORS):
-            for rows, matrix in _matrices(vectors[start : start + CHUNK_VECTORS]):
-                cells[start + rows] = lattice.cells(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), radius)
-        cells ^= groups.to_numpy()[:, None, None]
+        cells = _cells_of(vectors, lattice, threshold) ^ groups.to_numpy()[:, None, None]
         return as_lists(cells.ravel(), np.arange(len(vectors) + 1) * lattice.tables * lattice.probes)
 
     return F.arrow_udf(compute, "array<long>")("embedding", F.xxhash64("group", F.size("embedding")))
 
 
-def _meetings(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """Each node's visits to cells, as far as they can lead to a pair of a probe and a resident with a higher number."""
-    visits = nodes.select("node", F.posexplode("cells").alias("visit", "cell"))
-    at_home = F.col("visit") % lattice.probes == 0
-    homes = saved(visits.where(at_home).groupBy("cell").agg(F.max("node").alias("last_resident")), "homes")
-    meetings = visits.join(homes, "cell").select(
-        "cell",
-        "node",
-        F.floor(F.col("visit") / lattice.probes).alias("table"),
-        (F.col("node") < F.col("last_resident")).alias("probes"),
-        at_home.alias("resides"),
+def _visits(nodes: DataFrame, lattice: LatticeHash, *carried: str) -> DataFrame:
+    """Each ``cell`` that a node probes, with its ``table`` and whether the node ``resides`` there."""
+    visit = F.col("visit")
+    visits = nodes.select("node", *carried, F.posexplode("cells").alias("visit", "cell"))
+    return visits.withColumns({"table": F.floor(visit / lattice.probes), "resides": visit % lattice.probes == 0})
+
+
+def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+    cosines = np.empty(len(left))
+    for (rows, one), (_, other) in zip(_matrices(left), _matrices(right)):
+        cosines[rows] = (one * other).sum(axis=1) / (np.linalg.norm(one, axis=1) * np.linalg.norm(other, axis=1))
+    return pa.array(cosines)
+
+
+def _cliques(nodes: DataFrame, lattice: LatticeHash, threshold: float) -> DataFrame:
+    """Each ``node`` with its ``clique``, a struct of the number of ``nodes``, the ``leader`` and the ``rows``."""
+    homes = _visits(nodes, lattice).where("resides").select("cell", "node")
+    leaders = homes.groupBy("cell").agg(F.min_by("node", F.xxhash64("node")).alias("leader"), F.count("*").alias("n"))
+    offers = homes.join(saved(leaders.where("n > 1"), "leaders"), "cell").where("node != leader")
+    vectors = nodes.select("node", "embedding")
+    chosen = (
+        offers.select("node", "leader")
+        .distinct()
+        .join(vectors, "node")
+        .join(vectors.toDF("leader", "centre"), "leader")
+        .where(F.arrow_udf(_cosines, "double")("embedding", "centre") >= math.sqrt((1 + threshold) / 2) + ROUNDING)
+        .groupBy("node")
+        .agg(F.min_by("leader", F.xxhash64("leader")).alias("leader"))
     )
+    members = nodes.select("node", "copies").join(chosen, "node", "left")
+    members = saved(members.withColumn("leader", F.coalesce("leader", "node")), "clique-members")
+    sizes = members.groupBy("leader").agg(F.count("*").alias("nodes"), F.sum("copies").alias("rows"))
+    sized = members.join(saved(sizes, "cliques"), "leader")
+    return sized.select("node", F.struct("nodes", "leader", "rows").alias("clique"))
+
+
+def _meetings(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
+    """The visits that can pair a probe with a resident of a larger clique. A cell's largest clique never probes it."""
+    visits = _visits(nodes, lattice, "clique")
+    homes = saved(visits.where("resides").groupBy("cell").agg(F.max("clique").alias("largest")), "homes")
+    probes = (F.col("clique") < F.col("largest")).alias("probes")
+    meetings = visits.join(homes, "cell").select("cell", "node", "table", probes, "resides")
     return saved(meetings.where("probes OR resides"), "meetings").withColumn("load", F.lit(1))
 
 
-def _compare(batch: pa.RecordBatch, tiles: np.ndarray, lattice: LatticeHash, threshold: float) -> pa.RecordBatch:
-    nodes, node_of = np.unique(batch["node"].to_numpy(), return_inverse=True)
-    copies, tables = batch["copies"].to_numpy(), batch["table"].to_numpy()
-    cells = from_lists(batch["cells"])[0].reshape(len(batch), lattice.tables, lattice.probes)
-    lengths, place, matrices = batch["embedding"].value_lengths().to_numpy(), np.empty(len(batch), np.int64), {}
-    norms = np.empty(len(batch))
+def _similar_pairs(batch: pa.RecordBatch, tiles: np.ndarray, rank: np.ndarray, threshold: float) -> np.ndarray:
+    """The row numbers of the probes and of the higher-ranking residents that are similar enough in any tile."""
+    lengths, matrices = batch["embedding"].value_lengths().to_numpy(), {}
+    place, norms, pairs = np.empty(len(batch), np.int64), np.empty(len(batch)), [np.zeros((2, 0), np.int32)]
     for rows, matrix in _matrices(batch["embedding"]):
         place[rows], norms[rows] = np.arange(len(rows)), np.linalg.norm(matrix, axis=1)
         matrices[matrix.shape[1]] = matrix
-
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for left, right in tile_sides(batch, tiles):
         matrix = matrices[lengths[left[0]]]
         cosines = matrix[place[left]] @ matrix[place[right]].T / (norms[left, None] * norms[right])
-        probe, resident = np.nonzero((cosines >= threshold) & (node_of[left, None] < node_of[right]))
-        probe, resident = left[probe], right[resident]
-        for earlier in range(tables[left[0]]):
-            if not len(probe):
-                break
-            new = (cells[probe, earlier] != cells[resident, earlier, :1]).all(axis=1)
-            probe, resident = probe[new], resident[new]
+        probe, resident = np.nonzero((cosines >= threshold) & (rank[left, None] < rank[right]))
         if len(probe):
-            np.add.at(links, node_of[probe], copies[resident])
-            np.add.at(links, node_of[resident], copies[probe])
-            join_trees(roots, node_of[probe], node_of[resident])
-    linked = np.flatnonzero(links)
-    return pa.record_batch({"node": nodes[linked], "links": links[linked], "partner": nodes[roots[linked]]})
+            pairs.append(np.array([left[probe], right[resident]], np.int32))
+    return np.hstack(pairs)
+
+
+def _count_links(batch: pa.RecordBatch, tiles: np.ndarray, lattice: LatticeHash, threshold: float) -> pa.RecordBatch:
+    sizes, leaders = (batch["clique"].field(name).to_numpy() for name in ("nodes", "leader"))
+    cliques, rank = np.unique(np.column_stack([sizes, leaders]), axis=0, return_inverse=True)
+    pairs = _similar_pairs(batch, tiles, rank, threshold)
+
+    # A pair that meets in several tables counts in the first. Hashing linked rows again is cheaper than shuffling
+    # all their cells.
+    linked, tables = np.flatnonzero(np.bincount(pairs.ravel())), batch["table"].to_numpy()
+    cells = np.zeros((len(batch), lattice.tables, lattice.probes), np.int64)
+    cells[linked] = _cells_of(batch["embedding"].take(linked), lattice, threshold)
+    for table in range(lattice.tables):
+        met = (cells[pairs[0], table] == cells[pairs[1], table, :1]).any(axis=1)
+        pairs = pairs[:, ~met | (tables[pairs[0]] <= table)]
+
+    links, roots = np.zeros(len(batch), np.int64), np.arange(len(cliques))
+    np.add.at(links, pairs.ravel(), batch["copies"].to_numpy()[pairs[::-1].ravel()])
+    join_trees(roots, *rank[pairs])
+    found = pa.record_batch({"node": batch["node"], "links": links, "a": leaders, "b": cliques[roots[rank], 1]})
+    return found.filter(links > 0)
 
 
 def find_similar_embeddings(
@@ -123,21 +171,24 @@ def find_similar_embeddings(
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
     )
-    radius = max(math.sqrt(2 - 2 * threshold), MIN_RADIUS)
-    nodes = saved(nodes.withColumn("cells", _cells(lattice, radius)), "vectors")
+    nodes = saved(nodes.withColumn("cells", _cells(lattice, threshold)), "vectors")
+    nodes = saved(nodes.join(_cliques(nodes, lattice, threshold), "node"), "vectors")
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_compare(batch, tiles, lattice, threshold) for batch, tiles in whole_tiles(batches))
-
-    tiled = deal_tiles(_meetings(nodes, lattice), nodes.select("node", "copies", "embedding", "cells"), CHUNK_VECTORS)
-    found = saved(tiled.mapInArrow(compare_tiles, "node long, links long, partner long"), "vector-links")
-    nodes = nodes.select("digest", "node", "first_id", "copies", F.col("node").alias("root"))
-    nodes = name_classes(merge_classes(nodes, found.select("partner", "node").toDF("a", "b")))
+        for batch, tiles in whole_tiles(batches):
+            for block in portions(np.diff(tiles), 2 * CHUNK_VECTORS):
+                offsets = tiles[block.start : block.stop + 1]
+                yield _count_links(batch[offsets[0] : offsets[-1]], offsets - offsets[0], lattice, threshold)
+
+    tiled = deal_tiles(_meetings(nodes, lattice), nodes.select("node", "copies", "embedding", "clique"), CHUNK_VECTORS)
+    found = saved(tiled.mapInArrow(compare_tiles, "node long, links long, a long, b long"), "vector-links")
+    nodes = nodes.select("digest", "node", "first_id", "copies", "clique.rows", F.col("clique.leader").alias("root"))
+    nodes = name_classes(merge_classes(nodes, found.select("a", "b")))
     nodes = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     component_id = F.coalesce("class_id", "vec_id")
     return rows.join(nodes, "digest", "left").select(
         "vec_id",
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("rows", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),
         F.col("vec_id").eqNullSafe(component_id).alias("kept"),
     )

@@ -44,13 +44,16 @@ def test_pairs_at_the_threshold_meet_thanks_to_probing_and_strangers_do_not():
 
 
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "CHUNK_VECTORS", 32)
+    monkeypatch.setattr(embedding_dedup, "CHUNK_VECTORS", 8)
     random = np.random.default_rng(2)
     lone = unit(random.normal(size=(100, 64)))
     crowd, chain = at_cosine(lone[[0] * 120], 0.99, random), [lone[1:2]]
+    # Too wide for one clique, and no pair is so close to the threshold that hashing might miss it.
+    arc = np.radians([0, 14, 28] * 15)[:, None]
+    arc = at_cosine(np.cos(arc) * lone[40] + np.sin(arc) * at_cosine(lone[40:41], 0, random), 0.9999, random)
     for _ in range(10):
         chain.append(at_cosine(chain[-1], 0.96, random))
-    vectors = np.vstack([lone, crowd, *chain[1:], at_cosine(lone[2:30], 0.9299, random), 3 * crowd[[0] * 40]])
+    vectors = np.vstack([lone, crowd, arc, *chain[1:], at_cosine(lone[2:30], 0.9299, random), 3 * crowd[[0] * 40]])
     topics, ids = (np.arange(len(vectors)) % 7 == 6).astype(int), random.permutation(len(vectors)).tolist()
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (topics[:, None] == topics)
     components = least_connected(ids, zip(*np.nonzero(linked)))
