@@ -29,7 +29,7 @@ def find_contamination(index: DataFrame, benchmark: DataFrame, window: int = 10,
     if window < 1:
         raise ValueError("a window has at least one word")
     windows = saved(benchmark_windows(benchmark, window), "benchmark-windows")
-    matches, document = saved(find_phrases(index, windows, slop), "matches"), ["segment", "document"]
+    matches, document = find_phrases(index, windows, slop), ["segment", "document"]
 
     def per_document(rows: DataFrame, value: Column, name: str) -> DataFrame:
         values = rows.select(*document, value.alias(name))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from itemflow.llm.support.arrays import as_lists, from_lists, offsets_of, owners_of, portions, ranges, run_offsets
 from itemflow.llm.support.frames import arrow_schema, row_key
 from itemflow.llm.support.words import ALPHANUMERIC, Words, text_blocks
+from itemflow.plans.materialize import saved
 from itemflow.sources.folders import scratch_path
 from itemflow.sources.tables import read_parquet
 
@@ -168,6 +169,7 @@ class _Segment:
 
 
 def _search_block(index: DataFrame, texts: pa.Array, slop: int) -> DataFrame:
+    """The matches of some phrases. They are stored, so that the phrases can leave memory before the next ones come."""
     spark, schema, words = index.sparkSession, arrow_schema(MATCH_FIELDS), Words.of(texts, ALPHANUMERIC, lower=True)
     terms, numbers = words.vocabulary()
     phrases = spark.sparkContext.broadcast((texts, terms, numbers, words.offsets))
@@ -183,7 +185,10 @@ def _search_block(index: DataFrame, texts: pa.Array, slop: int) -> DataFrame:
         return pa.table([*place, found, *spans], schema=schema)
 
     wanted = spark.createDataFrame(pa.table({"term": pa.concat_arrays([terms, pa.array([DIRECTORY_TERM])])}))
-    return index.join(F.broadcast(wanted), "term", "left_semi").groupBy("segment").applyInArrow(search, MATCH_FIELDS)
+    lists = index.join(F.broadcast(wanted), "term", "left_semi")
+    matches = saved(lists.groupBy("segment").applyInArrow(search, MATCH_FIELDS), "matches")
+    phrases.destroy()
+    return matches
 
 
 def find_phrases(

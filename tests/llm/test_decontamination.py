@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark import Broadcast
 
 from itemflow import llm
 from itemflow.llm import positional_index
@@ -81,3 +83,17 @@ def test_only_contaminated_rows_go(spark, leaky):
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])])
 def test_either_table_may_be_empty(spark, docs, items):
     assert rows(llm.drop_contaminated(documents(spark, docs), frame(spark, BENCHMARK_SCHEMA, items))) == docs
+
+
+def test_a_block_of_phrases_is_let_go_before_the_next_is_broadcast(spark):
+    texts = [Writer(number).text(12) for number in range(12)]
+    index, phrases = llm.build_index(documents(spark, enumerate(texts))), frame(spark, "phrase string", zip(texts))
+    calls = mock.Mock()
+    calls.broadcast.side_effect, calls.destroy.side_effect = spark.sparkContext.broadcast, Broadcast.destroy
+    with (
+        mock.patch.object(spark.sparkContext, "broadcast", calls.broadcast),
+        mock.patch.object(Broadcast, "destroy", lambda block: calls.destroy(block)),
+    ):
+        found = llm.find_phrases(index, phrases, block_bytes=len("".join(texts).encode()) - 1)
+    assert [name for name, *_ in calls.mock_calls] == ["broadcast", "destroy"] * 2
+    assert sorted(rows(found.select("doc_id", "phrase"))) == list(enumerate(texts))
