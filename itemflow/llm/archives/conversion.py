@@ -19,7 +19,7 @@ from itemflow.llm.archives.arc import FILE_DESCRIPTION, ArcRecord, Damage, read_
 from itemflow.llm.archives.files import create_archive, list_files, map_files, open_archive
 from itemflow.llm.archives.warc import PAYLOAD_LENGTH, pack_record, sha1_label, split_http
 from itemflow.plans.materialize import saved
-from itemflow.sources.folders import make_folder, qualified, require_new
+from itemflow.sources.folders import hidden_paths, make_folder, qualified, require_new
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The header fields of ARC version 2 that WARC has no place for, and the extension fields that keep them.
@@ -133,8 +133,9 @@ def convert_arc_to_warc(
     expression over ``url`` and ``date``, keeps its payload, and the others become ``revisit`` records. Ties go to
     the first file and record. Empty payloads and repeated records are converted like any other.
 
-    Damage never fails the job: ``rejects`` gives ``path``, ``offset`` and ``damage`` of whatever was skipped.
-    An empty folder gives an empty folder.
+    Damage never fails the job: ``rejects`` gives ``path``, ``offset`` and ``damage`` of whatever was skipped. That
+    includes files and folders whose names start with ``.`` or ``_``, which mark unfinished uploads. A file of no bytes
+    holds no records and gets no WARC file, and an empty folder gives an empty folder.
     """
     require_new(spark, warc_folder)
     files = list_files(spark, arc_folder)
@@ -151,5 +152,7 @@ def convert_arc_to_warc(
     # A row is small but stands for a whole file's work, so there are as many tasks as a scan of the files would have.
     work = files.join(_revisits_by_file(catalog, min_revisit_bytes, precedence), "path", "left")
     work = work.repartition(max(files.rdd.getNumPartitions(), 1))
-    rejects = catalog.where(F.col("damage").isNotNull()).select("path", "offset", "damage")
+    damaged = catalog.where(F.col("damage").isNotNull()).select("path", "offset", "damage")
+    hidden = [(path, 0, "hidden name") for path in hidden_paths(spark, arc_folder)]
+    rejects = damaged.union(spark.createDataFrame(hidden, damaged.schema))
     return Conversion(saved(map_files(work, convert, _FILE_FIELDS), "warc-files"), rejects)

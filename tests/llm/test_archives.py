@@ -98,3 +98,15 @@ def test_an_empty_folder_and_a_lost_task_leave_nothing_to_read(spark, tmp_path,
         stream.write(b"WARC/1.1\r\n")
         raise OSError("power cut")
     assert rows(llm.read_warc(spark, out_dir)) == []
+
+
+def test_archives_under_hidden_names_are_reported(spark, tmp_path, out_dir):
+    for name in ("seen.arc", "_upload.arc", "1999/.part.arc", "_staging/old.arc"):
+        file = tmp_path / "crawls" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(description(1) + record(1, "http://a/", HTTP_HEAD))
+    files, rejects = llm.convert_arc_to_warc(spark, str(tmp_path / "crawls"), out_dir)
+    assert rows(files.select("n_records")) == [(2,)]
+    assert sorted((path.partition("/crawls/")[2], *rest) for path, *rest in rows(rejects)) == [
+        (name, 0, "hidden name") for name in ("1999/.part.arc", "_staging", "_upload.arc")
+    ]
