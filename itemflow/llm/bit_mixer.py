@@ -33,7 +33,10 @@ MAP_STEPS = 12
 TRAINING_STEPS, TRAINING_RATE = 400, 0.05
 # While a text is read, its own gains on the predictors take a gradient step after each stride of bytes.
 STRIDE, READING_RATE, MAX_READING_STEP = 128, 0.001, 0.1
-GRAMS_AT_ONCE, STRIDES_AT_ONCE = 4096, 8192
+# The grams of this many strides are predicted together, each distinct one once.
+STRIDES_AT_ONCE = 32768
+# The arrays of this many grams, or of one stride of this many texts, fit into the CPU's cache.
+GRAMS_AT_ONCE, TEXTS_AT_ONCE = 1024, 24
 
 _BIT_PLACES = np.arange(8, dtype=np.uint64)
 
@@ -86,6 +89,24 @@ def _error(log_odds: np.ndarray) -> np.ndarray:
     return odds / (1 + odds)
 
 
+def _number_grams(stream: ByteStream, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some strides, and by stride and byte the gram's number; -1 pads a short stride."""
+    numbers = np.full((len(starts), STRIDE), -1, np.int32)
+    numbers[np.arange(STRIDE) < sizes[:, None]], grams = pd.factorize(stream.grams(ranges(starts, sizes)), size_hint=1)
+    return grams, numbers
+
+
+def _read_strides(terms: np.ndarray, strides: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """The nats that one stride of each text costs. The texts' gains then learn from it, in place."""
+    inputs = terms.take(strides, axis=0).reshape(len(strides), 8 * STRIDE, -1)
+    odds = _odds_against(inputs @ gains[:, :, None]).reshape(len(strides), STRIDE, 8)
+    odds[strides < 0] = 0
+    odds = odds.reshape(len(strides), 1, -1)
+    total = 1 + odds
+    gains += (READING_RATE * (odds / total @ inputs)[:, 0]).clip(-MAX_READING_STEP, MAX_READING_STEP)
+    return np.log(total).sum(axis=(1, 2))
+
+
 @dataclass(frozen=True)
 class Mixer:
     """By gate, a weight for each order and the probability map's correction for each step of log odds."""
@@ -145,19 +166,11 @@ class Mixer:
         gains, nats = np.ones((len(order), len(ORDERS) + 1), np.float32), np.zeros(len(order))
         for steps in portions(unfinished, STRIDES_AT_ONCE):
             sizes = unfinished[steps]
-            text = ranges(0, sizes)[:, None]
-            places = STRIDE * np.repeat(np.arange(steps.start, steps.stop), sizes)[:, None] + np.arange(STRIDE)
-            inside = places < lengths[text]
-            numbers = np.full(places.shape, -1)
-            numbers[inside], grams = pd.factorize(stream.grams((starts[text] + places)[inside]))
+            text, read = ranges(0, sizes), STRIDE * np.repeat(np.arange(steps.start, steps.stop), sizes)
+            grams, numbers = _number_grams(stream, starts[text] + read, np.minimum(lengths[text] - read, STRIDE))
             terms = self._terms(counts, grams)
-            for stride in np.split(numbers, np.cumsum(sizes)[:-1]):
-                texts = len(stride)
-                inputs = terms.take(stride, axis=0).reshape(texts, 8 * STRIDE, -1)
-                odds = _odds_against(inputs @ gains[:texts, :, None]).reshape(texts, STRIDE, 8)
-                odds[stride < 0] = 0
-                total = (1 + odds).reshape(texts, -1)
-                nats[:texts] += np.log(total).sum(axis=1)
-                gradient = (odds.reshape(texts, -1) / total)[:, None, :] @ inputs
-                gains[:texts] += np.clip(READING_RATE * gradient[:, 0], -MAX_READING_STEP, MAX_READING_STEP)
+            for strides in np.split(numbers, np.cumsum(sizes)[:-1]):
+                for first in range(0, len(strides), TEXTS_AT_ONCE):
+                    some = slice(first, min(first + TEXTS_AT_ONCE, len(strides)))
+                    nats[some] += _read_strides(terms, strides[some], gains[some])
         return nats[np.argsort(order)] / np.log(2)

@@ -78,6 +78,11 @@ def test_a_score_depends_on_neither_neighbours_nor_partitioning(spark, model, mo
     assert [bits(retrained, text)[0] for text in texts] == pytest.approx(together, rel=1e-9)
 
 
+def test_texts_read_in_several_groups_cost_what_each_costs_alone(model):
+    texts = [Writer(number).text(number * 7 % 90) for number in range(2 * bit_mixer.TEXTS_AT_ONCE + 5)]
+    assert bits(model, *texts) == pytest.approx([bits(model, text)[0] for text in texts], rel=1e-9)
+
+
 def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_documents(), (1, "BA\n\nDe "), (2, "ba de")]))
     found = records(llm.with_code_length(docs.withColumn("bits", docs.text), model))
