@@ -5,12 +5,14 @@ Writing a batch again, as a stream does after a crash, changes nothing. One writ
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemflow.plans.latest import latest
+from itemflow.sources.buckets import read_buckets, write_buckets
 from itemflow.sources.folders import child_names, finished_attempt, make_folder, subfolder, write_once
 
 BATCHES_PER_SNAPSHOT = 16
@@ -36,7 +38,7 @@ class BatchLog:
         self._folders[number] = write_once(
             self.spark,
             subfolder(self.path, f"batch={number}"),
-            lambda attempt: rows.selectExpr(*self.columns).write.parquet(attempt, partitionBy=self.split_by),
+            lambda attempt: self._store(rows.selectExpr(*self.columns), attempt),
         )
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
@@ -91,6 +93,9 @@ class BatchLog:
                 ranges[number] = int(bounds[0]), int(bounds[1])
         return ranges
 
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, partitionBy=self.split_by)
+
     def _names(self, number: int) -> list[str]:
         if number not in self._contents:
             self._contents[number] = child_names(self.spark, self._folder(number))
@@ -111,11 +116,28 @@ class BatchLog:
         return rows.selectExpr(*self.columns, *(["batch"] if numbered else []))
 
 
+class _BucketedLog(BatchLog):
+    """A log whose batches are bucketed by key, which counts when one of them is read by itself."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self._open = lru_cache(maxsize=1)(lambda folder: read_buckets(spark, folder, schema, key))
+
+    def batch(self, number: int) -> DataFrame:
+        folder = self._folder(number)
+        return self._open(folder) if folder else super().batch(number)
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        write_buckets(rows, folder, self.key)
+
+
 class KeyedTable:
     """A table with one row per key, of which every batch publishes a new version.
 
     A batch writes only the rows it changed, not the table. Readers lay those changes over the last
-    snapshot, and every so many batches a new snapshot keeps that work small.
+    snapshot, and every so many batches a new snapshot keeps that work small. Snapshots are ``bucketed``
+    by key, so that no batch shuffles them. Turn that off for a table that is read by ranges of its key.
     """
 
     def __init__(
@@ -125,10 +147,12 @@ class KeyedTable:
         schema: str,
         key: Sequence[str] = ("item_id",),
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        bucketed: bool = True,
     ):
         self.key = list(key)
         self.batches_per_snapshot = batches_per_snapshot
-        self._snapshots = BatchLog(spark, subfolder(path, "snapshots"), schema)
+        folder = subfolder(path, "snapshots")
+        self._snapshots = _BucketedLog(spark, folder, schema, key) if bucketed else BatchLog(spark, folder, schema)
         self._changes = BatchLog(spark, subfolder(path, "changes"), f"{schema}, is_live boolean")
 
     def start_from(self, rows: DataFrame) -> None:
@@ -153,6 +177,10 @@ class KeyedTable:
         """The rows that one version put."""
         return self._changes.batch(version).where("is_live").drop("is_live")
 
+    def snapshot(self, before: int) -> DataFrame:
+        """The newest snapshot below a version, without the changes since."""
+        return self._snapshots.batch(self._snapshots.last_number(before))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest finished version, or the newest one below ``before``."""
         snapshot, changes = self._layers(before)
@@ -164,14 +192,14 @@ class KeyedTable:
     def matching(self, keyed: DataFrame, before: int) -> DataFrame:
         """The inner join of :meth:`read` with rows that have distinct keys.
 
-        The join comes first, so only the matching rows are resolved, and the table is not shuffled
-        when there are few enough of them for Spark to broadcast.
+        The snapshot is joined where its buckets lie, and only the matching rows are shuffled and resolved.
         """
         snapshot, changes = self._layers(before)
+        stored = snapshot.join(keyed, self.key)
         if changes is None:
-            return snapshot.join(keyed, self.key)
-        all_versions = snapshot.selectExpr("*", "-1L AS batch", "true AS is_live").unionByName(changes)
-        return self._resolve(all_versions.join(keyed, self.key))
+            return stored
+        oldest = stored.selectExpr("*", "-1L AS batch", "true AS is_live")
+        return self._resolve(oldest.unionByName(changes.join(keyed, self.key)))
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
         """The last snapshot and the changes since, if there are any."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from itemflow.operators.validation import is_complete
 from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA
+from itemflow.sources.buckets import save_bucketed_table
 from itemflow.sources.folders import require_new
 from itemflow.sources.tables import read_parquet, write_table
 
@@ -49,8 +50,7 @@ def write_bucketed_items(items: DataFrame, table: str, path: str, buckets: int)
     """
     require_new(items.sparkSession, path)
     check_constraints(items)
-    writer = items.select(*ITEM_COLUMNS).repartition(buckets, "item_id").write.bucketBy(buckets, "item_id")
-    writer.sortBy("item_id").saveAsTable(table, format="parquet", mode="errorifexists", path=path)
+    save_bucketed_table(items.select(*ITEM_COLUMNS), table, path, ["item_id"], buckets)
     return items.sparkSession.table(table)
 
 

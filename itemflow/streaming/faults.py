@@ -34,10 +34,14 @@ class OpenFaultStream(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, items: DataFrame):
         super().__init__(spark, out_dir)
         self.stored = items
+        self.known = KeyedTable(spark, subfolder(out_dir, "known"), "item_id string, name string, image string")
         self.reports = BatchLog(spark, subfolder(out_dir, "reports"), _EVENT_SCHEMA)
         self.cleared = KeyedTable(spark, subfolder(out_dir, "cleared"), _CLEARED_SCHEMA)
         self.open = KeyedTable(spark, subfolder(out_dir, "open"), _OPEN_SCHEMA)
 
+    def prepare(self) -> None:
+        self.known.start_from(self.stored)
+
     def process(self, batch: DataFrame, version: int) -> None:
         faults = batch.where(F.col("status") == FAULT).select(*self.reports.columns)
         self.reports.write(version, unseen(faults, self.reports, version))
@@ -55,8 +59,7 @@ class OpenFaultStream(StreamJob):
                 F.sum("report_count").alias("report_count"),
             )
         )
-        listed = runs.join(self.stored.select("item_id", "name", "image"), "item_id")
-        self.open.publish(version, listed, removals=touched.where("has_moved"))
+        self.open.publish(version, self.known.matching(runs, version), removals=touched.where("has_moved"))
 
     def _cleared_after(self, batch: DataFrame, version: int) -> DataFrame:
         cleared_seq = F.greatest("cleared_seq", "cleared_in_batch")

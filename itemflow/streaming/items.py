@@ -15,6 +15,7 @@ from itemflow.operators.seeds import (
     seed_entries,
 )
 from itemflow.plans.latest import latest
+from itemflow.plans.materialize import saved
 from itemflow.plans.spread import spread
 from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA, VALUE_COLUMNS
 from itemflow.sources.batches import BatchLog, KeyedTable
@@ -89,18 +90,12 @@ class PutAndUpdateStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        if self.table.version() >= version:
-            # Spark saves a batch's state only while the batch is read, so a replay must read it too.
-            batch.write.format("noop").mode("append").save()
-        stored = self.stored.select("item_id", F.struct(*VALUE_COLUMNS).alias("stored"))
-        outlives_put = F.col("put").isNull() | (F.col("update.seq") >= F.col("put.seq"))
-        rows = (
-            batch.join(stored, "item_id", "left")
-            .withColumn("row", F.coalesce(F.col("put").dropFields("seq"), "stored"))
-            .where(F.col("row").isNotNull())
-            .select("item_id", "row.*", F.when(outlives_put, F.col("update")).alias("update"))
-        )
-        self.table.publish(version, rows.withColumns(updated_by("update")))
+        # Spark saves a batch's state while the batch is read, so it is read exactly once, in a replay too.
+        writes = saved(batch, "writes")
+        outliving_update = F.when(F.col("update.seq") >= F.col("put.seq"), F.col("update"))
+        replaced = writes.where("put IS NOT NULL").select("item_id", "put.*", outliving_update.alias("update"))
+        updated = self.table.matching(writes.where("put IS NULL").drop("put"), version)
+        self.table.publish(version, replaced.drop("seq").unionByName(updated).withColumns(updated_by("update")))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -41,8 +41,8 @@ class UpdateRequestStream(StreamJob):
         self.items.prepare()
 
     def process(self, batch: DataFrame, version: int) -> None:
-        # Updates never add or remove a key, so the table that the stream started from has them all.
-        classified = classify_update_requests(self.items.stored, batch)
+        # Updates never add or remove a key, so any snapshot has them all.
+        classified = classify_update_requests(self.items.table.snapshot(version), batch)
         new = classified.join(seen_before(batch, self.ledger, version), "seq", "left_anti")
         self.items.process(self.ledger.append(version, new).where(F.col("outcome") == ACCEPTED), version)
 

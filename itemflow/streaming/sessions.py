@@ -14,6 +14,7 @@ from itemflow.streaming.job import StreamJob, days_near, unseen
 
 SESSION_GAP = 30 * MINUTE
 
+_SESSION_KEY = ("first_ts", "item_id")
 _SESSION_SCHEMA = (
     "item_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, update_count bigint, fault_count bigint, "
     "closing struct<seq: bigint, status: string>"
@@ -85,7 +86,7 @@ class SessionStream(StreamJob):
         self.updates = BatchLog(spark, subfolder(out_dir, "updates"), STATUS_UPDATE_SCHEMA)
         # Parquet scans skip by the statistics of integers but not of clocks, so sessions keep both.
         schema = f"{_SESSION_SCHEMA}, first_micros bigint, last_micros bigint"
-        self.sessions = KeyedTable(spark, subfolder(out_dir, "sessions"), schema, ["first_ts", "item_id"])
+        self.sessions = KeyedTable(spark, subfolder(out_dir, "sessions"), schema, _SESSION_KEY, bucketed=False)
 
     def process(self, batch: DataFrame, version: int) -> None:
         added = self.updates.append(version, unseen(batch, self.updates, version))

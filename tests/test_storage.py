@@ -16,6 +16,7 @@ from itemflow.sources.folders import SHARED_FOLDER_SETTING, shared_folder
 from itemflow.sources.item_table import write_bucketed_items
 from itemflow.sources.tables import read_tables
 from tests.frames import NO_BROADCAST, bag, configured, frame, item, item_frame, plan, rows
+from tests.shuffles import FULL_PATHS, shuffled_scans
 
 PAIR = "item_id string, value int"
 
@@ -86,3 +87,23 @@ def test_every_version_of_a_keyed_table_can_be_read_across_snapshots(spark, out_
     assert [bag(table.read(version + 1)) for version in range(4)] == [Counter(rows.items()) for rows in versions]
     assert table.version() == 3
     assert {Path(file).parent.parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+
+
+@pytest.mark.parametrize("bucketed", [True, False])
+def test_only_a_bucketed_snapshot_stays_put_when_keys_are_too_many_to_broadcast(spark, tmp_path, bucketed):
+    path, tables_before = str(tmp_path / "it's 100% new"), spark.catalog.listTables()
+    writer = KeyedTable(spark, path, PAIR, bucketed=bucketed)
+    with configured(spark, {"spark.sql.shuffle.partitions": "5"}):
+        writer.start_from(frame(spark, PAIR, [(str(key), 0) for key in range(60)]))
+    writer.publish(1, frame(spark, PAIR, [("2", 1), ("60", 1)]), frame(spark, "item_id string", [("4",)]))
+
+    reader = KeyedTable(spark, path, PAIR)
+    keys = frame(spark, "item_id string", [(str(key),) for key in range(0, 70, 2)])
+    stored = {str(key): 0 for key in range(0, 60, 2)}
+    changed = {key: value for key, value in (stored | {"2": 1, "60": 1}).items() if key != "4"}
+    with configured(spark, NO_BROADCAST | FULL_PATHS):
+        for before, expected in enumerate([stored, changed], 1):
+            matches = reader.matching(keys, before)
+            assert any("/snapshots/" in scan for scan in shuffled_scans(plan(matches))) != bucketed
+            assert bag(matches) == Counter(expected.items())
+    assert spark.catalog.listTables() == tables_before

@@ -26,7 +26,8 @@ from itemflow.streaming.sessions import SessionStream
 from tests.awkward_data import write_rows
 from tests.compare import assert_matches_sql
 from tests.deliveries import Deliveries, crashing_after_first_write
-from tests.frames import bag, frame, item, item_frame, plan, rows
+from tests.frames import NO_BROADCAST, bag, configured, frame, item, item_frame, plan, rows, written_plans
+from tests.shuffles import FULL_PATHS, shuffled_scans
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -68,6 +69,17 @@ def test_shuffled_and_redelivered_rows_with_a_crash(spark, awkward, awkward_dir,
         assert_matches_sql(job.quarantine(), SEED_REJECTS_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("kind", ON_THE_TABLE)
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_table(spark, awkward, awkward_dir, tmp_path, kind):
+    stored = read_table(spark, awkward_dir, "stored_items")
+    deliveries = Deliveries(tmp_path, lambda: kind(spark, str(tmp_path / "out"), stored))
+    deliveries.run(*(awkward[feed][0::2] for feed in kind.feeds))
+    with configured(spark, NO_BROADCAST | FULL_PATHS), written_plans() as plans:
+        deliveries.run(*(awkward[feed][1::2] for feed in kind.feeds))
+    assert any("Bucketed: true" in text for text in plans)
+    assert [scan for text in plans for scan in shuffled_scans(text) if re.search("/snapshots/|/stored_", scan)] == []
+
+
 def test_outputs_refuse_another_checkpoint(spark, out_dir, tmp_path):
     stored = item_frame(spark, [item("1")])
     Deliveries(tmp_path, lambda: StatusUpdateStream(spark, out_dir, stored)).run([update(1, "fault")])
