@@ -14,10 +14,11 @@ _LOTS = 2**53
 def sample_per_label(rows: DataFrame, lot: Column, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows with a ``label``, shared evenly among labels that have enough of them.
 
-    ``lot`` is a hash that decides which rows are drawn, so partitioning and retries do not change the sample.
+    ``lot`` is a hash of a row's content that decides whether it is drawn, so partitioning and retries do not change
+    the sample. Nor do copies: a label's rate follows from its distinct lots.
     """
     rows = rows.where(F.col("label").isNotNull())
-    sizes = rows.groupBy("label").count().limit(MAX_LABELS + 1).collect()
+    sizes = rows.groupBy("label").agg(F.count_distinct(lot)).limit(MAX_LABELS + 1).collect()
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"a classifier can tell {MAX_LABELS} labels apart at most")
     if not sizes:

@@ -185,14 +185,16 @@ def train_toxicity_model(
     """Learn from the whole texts of at most ``max_examples`` of the documents that ``labels(doc_id, toxic)`` marks.
 
     Null ids and null marks teach nothing, and a document that is marked both ways counts as toxic.
-    Copies and most near copies count once. Without examples of both classes the model gives every text the
-    same score. Only ``max_examples`` bags of at most ``max_subwords`` entries leave the executors.
+    Copies count once before the sample is drawn, so a flood of one text changes nothing, and most near copies count
+    once within it. Without examples of both classes the model gives every text the same score. Only
+    ``max_examples`` bags of at most ``max_subwords`` entries leave the executors, also if ids repeat.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
-    marks = saved(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "marks")
-    drawn = F.broadcast(sample_per_label(marks, F.xxhash64("doc_id"), max_examples))
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("lot"))
+    marks = saved(marks.join(hashed, "doc_id").groupBy("label", "lot").agg(F.min("doc_id").alias("doc_id")), "marks")
+    drawn = F.broadcast(sample_per_label(marks, F.col("lot"), max_examples))
     described = text_function(_describe, "family long, words long")("text")
-    examples = with_fields(docs.select("doc_id", "text").join(drawn, "doc_id"), described)
+    examples = with_fields(hashed.join(drawn, ["doc_id", "lot"]), described)
     one_of_each = F.min_by(F.struct("text", "words"), F.xxhash64("text")).alias("example")
     examples = saved(examples.groupBy("label", "family").agg(one_of_each).select("label", "example.*"), "examples")
     vocabulary = _telling_subwords(examples, max_subwords)

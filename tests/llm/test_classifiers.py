@@ -1,10 +1,13 @@
 """Toxicity and language, judged on texts that training never saw. The insults are made up for the tests."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from itemflow import llm
+from itemflow.llm import toxicity
 from itemflow.llm.language_id import LanguageIdentifier, byte_windows
 from itemflow.llm.support.training import softmax
 from tests.frames import frame, plan, records, rows
@@ -65,6 +68,29 @@ def test_a_model_without_toxic_examples_rejects_nothing(spark, labels):
     assert llm.drop_toxic(docs, llm.train_toxicity_model(docs, frame(spark, LABEL_SCHEMA, labels))).count() == 2
 
 
+def test_a_flood_of_one_toxic_text_changes_nothing_in_the_model(spark):
+    writer = Writer(9)
+    examples = [(insulting(writer, 80, INSULTS), 1) for _ in range(30)] + [(writer.text(80), 0) for _ in range(120)]
+
+    def scores(marked):
+        docs = documents(spark, [(number, text) for number, (text, _) in enumerate(marked)])
+        labels = frame(spark, LABEL_SCHEMA, [(number, label) for number, (_, label) in enumerate(marked)])
+        unseen = [insulting(Writer(10), 80, [insult]) for insult in INSULTS] + [Writer(10).text(80)]
+        return llm.train_toxicity_model(docs, labels, max_examples=200).scores(pa.array(unseen))
+
+    flooded = scores(examples + examples[:1] * 20_000)
+    assert (flooded >= 0.3).tolist() == [True, True, True, False]
+    assert flooded == pytest.approx(scores(examples))
+
+
+def test_many_texts_under_one_id_do_not_exceed_the_bound_on_examples(spark):
+    writer = Writer(11)
+    docs = documents(spark, [(1, insulting(writer, 30, INSULTS)), *((2, writer.text(30)) for _ in range(500))])
+    with mock.patch.object(toxicity, "_fit", wraps=toxicity._fit) as fit:
+        llm.train_toxicity_model(docs, frame(spark, LABEL_SCHEMA, [(1, 1), (2, 0)]), max_examples=50)
+    assert 25 < len(fit.call_args.args[0]) <= 50
+
+
 @pytest.fixture(scope="module")
 def language_model(spark):
     writer = Writer(5)
@@ -81,6 +107,15 @@ def test_languages_are_told_apart_by_the_order_of_their_bytes(language_model):
         assert set(found["lang_pred"].to_pylist()) == {name}
 
 
+def test_a_flood_of_one_text_does_not_crowd_out_the_rest_of_its_language(spark):
+    writer = Writer(12)
+    examples = [(writer.text(40, LANGUAGES[name]), name) for name in LANGUAGES for _ in range(40)]
+    docs = frame(spark, "text string, lang string", examples + [("click here", "ab")] * 20_000)
+    model = llm.train_language_identifier(docs, max_examples=150, steps=150)
+    found = model.identify(pa.array(writer.text(40, syllables) for syllables in LANGUAGES.values()))
+    assert found["lang_pred"].to_pylist() == list(LANGUAGES)
+
+
 def test_every_window_of_a_text_has_a_vote(language_model):
     writer = Writer(7)
     found = language_model.identify(pa.array([writer.text(3000, LANGUAGES["ab"]) + writer.text(9000, LANGUAGES["ba"])]))
