@@ -4,6 +4,9 @@ E8 is the densest lattice in eight dimensions. Its cells are rounder than cubes,
 more close pairs fall into one cell. Its points have only whole or only half-odd coordinates, with an even sum.
 """
 
+from __future__ import annotations
+
+import math
 from dataclasses import dataclass
 from itertools import product
 
@@ -12,6 +15,11 @@ import numpy as np
 from itemflow.llm.support.arrays import mix
 
 SEED = 8
+# Measured on random directions at a cosine of 0.93: one more block tells this many times as many vectors apart,
+# and needs this many times as many tables to find the same share of close pairs.
+CELLS_PER_BLOCK, TABLES_PER_BLOCK = 90, 2.2
+# With more vectors per cell, sending vectors to strangers costs more than the cell names of another block.
+MAX_OCCUPANCY = 2
 # The 240 shortest vectors, which lead from a cell to the cells that share a face with it.
 NEIGHBOURS = np.array(
     [step for step in product((-1, 0, 1), repeat=8) if np.count_nonzero(step) == 2]
@@ -42,7 +50,7 @@ class LatticeHash:
     A vector lives in one cell per table and visits ``probes`` cells: its own and the neighbours whose faces
     are closest. ``spread`` is how far apart, per coordinate and in lattice units, two vectors land whose distance
     is the search radius. With the defaults a table finds 30% of such pairs and the sixteen find 99.7%; closer
-    pairs are found more surely. More blocks make cells more selective, for larger tables, and need more tables.
+    pairs are found more surely.
     """
 
     tables: int = 16
@@ -50,6 +58,15 @@ class LatticeHash:
     probes: int = 8
     spread: float = 0.15
 
+    @classmethod
+    def for_rows(cls, rows: int) -> LatticeHash:
+        """The hash that leaves few of this many vectors in a cell and still finds 99% of the pairs at the radius.
+
+        With fixed cells, comparisons grow with the square of the rows. This way work grows as ``rows ** 1.18``.
+        """
+        blocks = max(cls.blocks, math.ceil(math.log(max(rows, 1) / MAX_OCCUPANCY, CELLS_PER_BLOCK)))
+        return cls(tables=math.ceil(cls.tables * TABLES_PER_BLOCK ** (blocks - cls.blocks)), blocks=blocks)
+
     def cells(self, vectors: np.ndarray, radius: float) -> np.ndarray:
         """The 64-bit names of the cells by vector, table and probe; probe 0 is the vector's own cell."""
         return np.stack([self._table_cells(vectors, radius, table) for table in range(self.tables)], axis=1)

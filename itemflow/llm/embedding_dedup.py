@@ -40,6 +40,12 @@ def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _sized_hash(rows: DataFrame) -> LatticeHash:
+    """The hash for the largest ``group``. Rows without one are compared with nothing."""
+    (largest,) = rows.dropna(subset="group").groupBy("group").count().agg(F.max("count")).first()
+    return LatticeHash.for_rows(largest or 0)
+
+
 def _cells_of(vectors: pa.Array, lattice: LatticeHash, threshold: float) -> np.ndarray:
     cells = np.empty((len(vectors), lattice.tables, lattice.probes), np.int64)
     radius = max(math.sqrt(2 - 2 * threshold), MIN_RADIUS)
@@ -142,12 +148,12 @@ def _count_links(batch: pa.RecordBatch, tiles: np.ndarray, lattice: LatticeHash,
 
 
 def find_similar_embeddings(
-    embeddings: DataFrame, threshold: float = 0.93, within: str | None = None, lattice: LatticeHash = LatticeHash()
+    embeddings: DataFrame, threshold: float = 0.93, within: str | None = None, lattice: LatticeHash | None = None
 ) -> DataFrame:
     """Link the rows of ``(vec_id, embedding)`` whose cosine, in double precision, is at least the threshold.
 
     With ``within``, only rows that are equal and not null in that column are compared. No link is below the
-    threshold; :class:`LatticeHash` says how few are missed.
+    threshold; :class:`LatticeHash` says how few are missed. By default it is sized for the largest group.
 
     Every row gives ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id that
     links lead to) and ``kept`` (its id is that one). Vectors that are null, empty, zero or hold a null or non-finite
@@ -158,6 +164,7 @@ def find_similar_embeddings(
         raise ValueError("the threshold is a cosine above 0 and at most 1")
     group = F.lit(0) if within is None else F.col(within)
     rows = embeddings.select("vec_id", "embedding", group.alias("group"))
+    lattice = lattice or _sized_hash(rows)
     # NaN sorts above infinity, so one comparison rules out both.
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("group").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)

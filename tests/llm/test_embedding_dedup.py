@@ -2,8 +2,11 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
+import pytest
 
 from itemflow import llm
 from itemflow.llm import embedding_dedup
@@ -43,6 +46,37 @@ def test_pairs_at_the_threshold_meet_thanks_to_probing_and_strangers_do_not():
         assert (left[1:] == right[:-1, :, :1]).any(axis=(1, 2)).mean() < 0.01
 
 
+@pytest.mark.parametrize("size", [0, 10**8, 10**10])
+def test_a_hash_for_any_number_of_rows_finds_the_pairs_at_the_threshold(size):
+    random, lattice = np.random.default_rng(3), llm.LatticeHash.for_rows(size)
+    vectors = unit(random.normal(size=(1000, 64)))
+    left, right = (lattice.cells(each, 0.14**0.5) for each in (vectors, at_cosine(vectors, 0.93, random)))
+    assert (left == right[:, :, :1]).any(axis=(1, 2)).mean() >= 0.985
+
+
+def test_a_hash_for_many_rows_lets_far_fewer_strangers_meet():
+    vectors = unit(np.random.default_rng(4).normal(size=(20_000, 64)))
+
+    def meetings(size):
+        cells = replace(llm.LatticeHash.for_rows(size), tables=1).cells(vectors, 0.14**0.5)[:, 0]
+        return np.isin(cells[:, 1:], cells[:, 0]).sum()
+
+    assert 30 * meetings(10**8) < meetings(10**6)
+
+
+def test_the_hash_is_sized_for_the_largest_group_and_a_finer_one_counts_each_link_once(spark):
+    random = np.random.default_rng(5)
+    vectors = unit(random.normal(size=(20, 64)))
+    vectors = np.vstack([vectors, at_cosine(vectors, 0.96, random)])
+    paired = [(no, vector, 1) for no, vector in enumerate(vectors.tolist())]
+    lone = [(100 + no, [1.0, 2.0], topic) for no, topic in enumerate([2, *[None] * 50])]
+    with mock.patch.object(llm.LatticeHash, "for_rows", return_value=llm.LatticeHash.for_rows(10**8)) as for_rows:
+        lattice = embedding_dedup._sized_hash(frame(spark, SCHEMA, paired + lone).withColumnRenamed("topic", "group"))
+    for_rows.assert_called_once_with(len(paired))
+    found = llm.find_similar_embeddings(frame(spark, SCHEMA, paired), lattice=lattice)
+    assert bag(found) == Counter((no, 1, no % 20, no < 20) for no in range(40))
+
+
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CHUNK_VECTORS", 8)
     random = np.random.default_rng(2)
