@@ -19,6 +19,7 @@ from itemflow.llm.shingle_bags import ShingleBags, overlap_matrix
 from itemflow.llm.support.arrays import GOLDEN, as_lists, mix, portions
 from itemflow.llm.support.frames import Columns, filter_by_keys, row_key, text_function
 from itemflow.llm.support.links import join_trees, merge_classes, name_classes
+from itemflow.llm.support.memory import releasing_memory
 from itemflow.llm.support.tiles import deal_tiles, tile_sides, whole_tiles
 from itemflow.llm.support.words import BLOCK_BYTES, text_bytes
 from itemflow.plans.materialize import saved
@@ -60,6 +61,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, threshold: float, shin
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.record_batch({"a": classes[roots[linked]], "b": classes[linked]})
 
+    @releasing_memory
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, tiles in whole_tiles(batches):
             for block in portions(np.diff(text_bytes(batch["text"])[1][tiles]), BLOCK_BYTES):

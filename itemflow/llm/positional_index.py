@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from itemflow.llm.support.arrays import as_lists, from_lists, offsets_of, owners_of, portions, ranges, run_offsets
 from itemflow.llm.support.frames import arrow_schema, row_key
+from itemflow.llm.support.memory import releasing_memory
 from itemflow.llm.support.words import ALPHANUMERIC, Words, text_blocks
 from itemflow.plans.materialize import saved
 from itemflow.sources.folders import scratch_path
@@ -71,6 +72,7 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     """
     schema = arrow_schema(INDEX_FIELDS)
 
+    @releasing_memory
     def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = count(TaskContext.get().partitionId() << 32)
         for batch in batches:

@@ -32,6 +32,7 @@ from itemflow.llm.support.arrays import (
     window_hashes,
 )
 from itemflow.llm.support.frames import Columns, row_key, text_function
+from itemflow.llm.support.memory import releasing_memory
 from itemflow.llm.support.parcels import PARCEL_FIELDS, pack, unpack
 from itemflow.llm.support.words import Words, as_texts, text_blocks
 
@@ -109,6 +110,7 @@ def _repeated_windows(
 ) -> DataFrame:
     """Of the windows that start at the words picked by ``choose``, those that occur twice: ``(row, positions)``."""
 
+    @releasing_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _Repeats()
         for batch in map(_first_two_copies, batches):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from itemflow.llm.support.memory import release_free_memory, releasing_memory
 from itemflow.llm.support.words import BLOCK_BYTES, text_blocks
 from itemflow.plans.materialize import saved
 
@@ -34,7 +35,9 @@ def text_function(
 
     def by_block(*columns: pa.Array) -> pa.Array:
         results = (compute(*(column[block] for column in columns)) for block in text_blocks(columns[0], block_bytes))
-        return pa.concat_batches([pa.record_batch(result, schema=schema) for result in results]).to_struct_array()
+        batch = pa.concat_batches([pa.record_batch(result, schema=schema) for result in results])
+        release_free_memory()
+        return batch.to_struct_array()
 
     # Catalyst would otherwise copy the call into each filter on its result and so run it again.
     return F.arrow_udf(by_block, StructType.fromDDL(fields)).asNondeterministic()
@@ -46,6 +49,7 @@ def map_text_blocks(
     """Turn each block of rows, sized by their column ``text``, into any number of rows of ``fields``."""
     schema = arrow_schema(fields)
 
+    @releasing_memory
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"], block_bytes):

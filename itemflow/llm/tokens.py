@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from itemflow.llm.support.arrays import as_lists, offsets_of, owners_of, ranges, segment_sums
 from itemflow.llm.support.frames import arrow_schema
+from itemflow.llm.support.memory import releasing_memory
 from itemflow.llm.support.words import Words, text_blocks
 
 PIECE_FIELDS = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -114,6 +115,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2
     definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
     schema = arrow_schema(PIECE_FIELDS)
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
