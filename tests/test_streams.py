@@ -148,6 +148,7 @@ def test_a_redelivery_reads_only_the_batch_that_it_came_in(spark, out_dir):
 
 def test_a_redelivered_verdict_does_not_reopen_the_reports_since(spark, out_dir):
     job = OpenFaultStream(spark, out_dir, item_frame(spark, [item("1")]))
+    job.prepare()
     job.process(updates_frame(spark, update(1, "normal"), update(2, "fault")), 1)
     job.process(updates_frame(spark, update(1, "normal"), update(3, "fault"), update(4, "normal", item_id="2")), 2)
     assert folders_read(job.recent_reports(job.cleared.upserts(2), 2), "batch") == {2}
