@@ -57,8 +57,8 @@ def with_slice(rows: DataFrame, place: Column, cuts: Column, most_cuts: int) ->
     return rows.withColumn("_slice", computed_once(passed)).drop("_passed")
 
 
-def _bigint_array(values: Iterable[int]) -> Column:
-    # One literal that Catalyst folds into an array, rather than one JVM call per element.
+def bigint_array(values: Iterable[int]) -> Column:
+    """A constant array from one literal that Catalyst folds, rather than from one JVM call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
@@ -67,7 +67,7 @@ def touched_ranges(rows: DataFrame, number: Column, ranges: Mapping[int, tuple[i
     cuts = sorted({cut for low, high in ranges.values() for cut in (low, min(high + 1, -_LOWEST - 1))})
     if not cuts:
         return []
-    sliced = with_slice(rows.select(number.alias("_number")), F.col("_number"), _bigint_array(cuts), len(cuts))
+    sliced = with_slice(rows.select(number.alias("_number")), F.col("_number"), bigint_array(cuts), len(cuts))
     found = sorted(least for _, least in sliced.groupBy("_slice").agg(F.min("_number")).collect())
     return [key for key, (low, high) in ranges.items() if bisect_left(found, low) < bisect_right(found, high)]
 
@@ -81,13 +81,13 @@ def with_running_max(log: DataFrame, order: str, value: str, name: str) -> DataF
     sample, stride = sample_for_cuts(log.select(order), slice_rows(log.sparkSession, log.count()))
     every_stride = F.filter(F.sort_array(F.collect_list(order)), lambda _, index: (index + 1) % stride == 0)
     cuts = sample.agg(F.array_distinct(every_stride)).first()[0]
-    sliced = with_slice(log, F.col(order), _bigint_array(cuts), max(len(cuts), 1))
+    sliced = with_slice(log, F.col(order), bigint_array(cuts), max(len(cuts), 1))
     peaks = dict(sliced.groupBy("_slice").agg(F.max(value)).collect())
     inherited = accumulate((peaks.get(number, _LOWEST) for number in range(len(cuts))), max, initial=_LOWEST)
     so_far = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.groupBy("_slice", *log.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn(name, F.greatest(F.max(value).over(so_far), F.get(_bigint_array(inherited), "_slice")))
+        .withColumn(name, F.greatest(F.max(value).over(so_far), F.get(bigint_array(inherited), "_slice")))
         .drop("_slice")
     )
