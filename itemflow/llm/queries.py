@@ -11,6 +11,8 @@ from itemflow.llm.tables import read_corpus_table, read_documents, tokenizer_pat
 from itemflow.llm.toxicity import THRESHOLD
 
 CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS, HELD_OUT_FOLD = 4, 7, 2
+SHARDS = 8
+ANCHOR_SPACING = 100
 
 
 def held_out(folds: int) -> Column:
@@ -142,3 +144,88 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal numbers of rows, clustered by language, source and length."""
+    docs, content = read_corpus_table(spark, data_dir, "documents"), F.coalesce("text", F.lit("")).cast("binary")
+    return llm.assign_shards(docs, ["lang", "source", "n_chars"], SHARDS).select(
+        "doc_id",
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector, its five best positives and up to ten hard negatives for each of them."""
+    return llm.mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_SPACING == 0)
+
+
+TRAINING_TRIPLES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+        list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id % 100 = 0 AND a.vec_id != b.vec_id
+), positives AS (
+    SELECT * FROM scored WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY -score, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY -n.score, n.vec_id))::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10
+"""
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to five words among those that occur 100 times."""
+    return llm.mine_collocations(read_documents(spark, data_dir)).select(
+        "lang",
+        "rank",
+        "phrase",
+        F.col("count").alias("a"),
+        F.col("left_count").alias("l"),
+        F.col("right_count").alias("r"),
+        F.col("n_words").alias("n"),
+        "score",
+    )
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), counts AS (
+    SELECT lang, words[place : place + width - 1] AS words, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS place FROM pieces, range(1, 6) widths(width))
+    GROUP BY ALL HAVING f >= 100
+), parts AS (
+    SELECT lang, words[first : last] AS words, f FROM counts, range(1, 6) firsts(first), range(1, 6) lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words)
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts c
+    WHERE NOT EXISTS (FROM parts p WHERE p.lang = c.lang AND p.words = c.words AND p.f >= c.f)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, x.f AS l, y.f AS r, n,
+        (1000::HUGEINT * a * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""

@@ -17,8 +17,9 @@ from tests.frames import records, table_rows
     [
         (queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL),
         (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+        (queries.top_collocations, queries.TOP_COLLOCATIONS_SQL),
     ],
-    ids=["benchmark_overlap", "repeated_passages"],
+    ids=["benchmark_overlap", "repeated_passages", "top_collocations"],
 )
 def test_reports_equal_their_sql(spark, query, statement):
     data_dir, connection = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), duckdb.connect()
