@@ -1,33 +1,43 @@
 """Admitting or refusing requests under a token bucket and a monthly quota per caller.
 
 A refused request takes no token, so each balance depends on the one before and no window function gives it.
-Nor may one task work through a caller who sends half the traffic. So a caller's time is cut into short slots, and
-all slots are played through at once from guessed opening balances. The guesses are corrected from the slots
-before, and the slots whose guess changed are played again, until every slot opens as its predecessor closed.
-Ordinary traffic, sustained floods included, settles in a few passes; at worst each pass settles one slot per caller.
+Nor may one task work through a caller who sends half the traffic. So a caller's requests are cut into chunks, which
+are all tried at once from guessed opening balances. A trial is a summary of a few numbers, and these are chained from
+the caller's first chunk on: exactly while each closing balance has been tried as the next opening, and by estimate
+beyond. Each pass sets aside the chunks that are settled and tries the estimates on the others. At the end every chunk
+is played once from its true opening.
+
+The passes follow from the kind of traffic, not its length. A caller with less than a chunk takes none. An idle gap
+makes a chunk forget its opening, an overflow usually does, and a flood keeps only the fraction of a token. Periodic
+traffic on a tiny bucket remembers its phase for ever, and takes a pass per phase at most.
 
 Balances are whole millionths of a token, so a rate per second is also the gain per microsecond.
 """
 
 import math
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemflow.functions.clock import SECOND, floor_to, micros_between
+from itemflow.functions.clock import micros_between
 from itemflow.plans.keyed_log import KeyedLog
 from itemflow.plans.materialize import saved
-from itemflow.plans.measures import running_sum
+from itemflow.plans.measures import previous, running_sum
 
 ADMITTED, THROTTLED, OVER_QUOTA = "admitted", "throttled", "over_quota"
 # The usage plan: requests per caller at once, per second and per month.
 BURST_LIMIT, RATE_LIMIT, MONTHLY_QUOTA = 200, 100, 5000
 TOKEN = 1_000_000
-# Requests of one instant are played together, so the clock bounds a slot and the calendar a caller's slots.
-SLOT = 5 * SECOND
+CHUNK_REQUESTS = 1 << 15
+# One pass chains this many chunks of a caller at most, which bounds the row that holds their summaries.
+CHAINED_CHUNKS = 1 << 16
+# If estimates have not settled a chunk in this many passes, it is tried from every closing of the chunk before.
+ESTIMATED_PASSES = 3
 # Appending to an array copies it, so balances are gathered this many at a time.
-_CHUNK = 256
+_GATHERED = 256
 
 
 class UsagePlan(NamedTuple):
@@ -52,89 +62,143 @@ def _taken(balance: Column, requests: Column) -> Column:
     return F.least(F.call_function("div", balance, F.lit(TOKEN)), requests)
 
 
-def _play(instants: Column, opening: Column, plan: UsagePlan) -> Column:
-    """A slot's ``balances`` before each instant, what is ``left``, and whether the bucket ran over or dry."""
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
 
-    def state(*values: Column) -> Column:
-        names = ("left", "ts", "ran_over", "ran_dry", "balances")
-        return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
+def _balances_before(steps: Column, opening: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """The balance before each element of an array, if ``advance`` gives the balance after one."""
+    nothing = F.array().cast("array<bigint>")
 
-    def step(before: Column, instant: Column) -> Column:
-        offered = before["left"] + plan.regained(before["ts"], instant["ts"])
-        balance = F.least(offered, plan.capacity())
-        taken = _taken(balance, instant["requests"])
-        ran_over, ran_dry = before["ran_over"] | (offered > balance), before["ran_dry"] | (taken < instant["requests"])
-        balances = F.concat(before["balances"], F.array(balance))
-        return state(balance - taken * TOKEN, instant["ts"], ran_over, ran_dry, balances)
+    def one(state: Column, step: Column) -> Column:
+        return _struct(now=advance(state["now"], step), past=F.concat(state["past"], F.array(state["now"])))
 
-    def chunk(before: Column, start: Column) -> Column:
+    def several(state: Column, start: Column) -> Column:
         def joined(after: Column) -> Column:
-            return after.withField("balances", F.concat(before["balances"], after["balances"]))
+            return _struct(now=after["now"], past=F.concat(state["past"], after["past"]))
 
-        return F.aggregate(F.slice(instants, start, _CHUNK), before.withField("balances", nothing), step, joined)
+        return F.aggregate(F.slice(steps, start, _GATHERED), _struct(now=state["now"], past=nothing), one, joined)
 
-    nothing = F.array().cast("array<bigint>")
-    initial = state(opening, instants[0]["ts"], F.lit(False), F.lit(False), nothing)
-    return F.aggregate(F.sequence(F.lit(1), F.size(instants), F.lit(_CHUNK)), initial, chunk)
+    starts = F.sequence(F.lit(1), F.size(steps), F.lit(_GATHERED))
+    return F.aggregate(starts, _struct(now=opening, past=nothing), several, lambda state: state["past"])
+
+
+def _topped_up(left: Column, gain: Column, plan: UsagePlan) -> Column:
+    return F.least(left + gain, plan.capacity())
+
+
+def _left_after(left: Column, instant: Column, plan: UsagePlan) -> Column:
+    balance = _topped_up(left, instant["gain"], plan)
+    return balance - _taken(balance, instant["requests"]) * TOKEN
+
+
+def _trial(opening: Column, plan: UsagePlan) -> Column:
+    """What a chunk's ``instants`` leave of an opening balance, and whether the bucket ran over or dry on the way."""
+
+    def step(state: Column, instant: Column) -> Column:
+        offered = state["closing"] + instant["gain"]
+        return _struct(
+            opening=opening,
+            closing=_left_after(state["closing"], instant, plan),
+            ran_over=state["ran_over"] | (offered > plan.capacity()),
+            ran_dry=state["ran_dry"] | (offered < instant["requests"] * TOKEN),
+        )
 
+    start = _struct(opening=opening, closing=opening, ran_over=F.lit(False), ran_dry=F.lit(False))
+    return F.aggregate("instants", start, step)
 
-def _better_openings(slots: DataFrame, plan: UsagePlan) -> DataFrame:
-    """The slots for which there is a ``better`` opening. For each caller's first misfit it is exact.
 
-    A change of one opening carries over to the next ones until the bucket runs over. Where it runs dry, only
-    the fraction of a token carries on.
+def _likely_closing(opening: Column, chunk: Column, plan: UsagePlan) -> Column:
+    """A chunk's closing balance by its nearest trial; exact if that had this very opening or the chunk forgets it.
+
+    A change of the opening carries through unless the bucket runs over. If it runs dry, only the fraction does.
+    """
+
+    def estimate(trial: Column) -> Column:
+        change, closing = opening - trial["opening"], trial["closing"]
+        changed = (
+            F.when(chunk["forgets"] | trial["ran_over"], closing)
+            .when(trial["ran_dry"], closing - closing % TOKEN + F.pmod(closing + change, F.lit(TOKEN)))
+            .otherwise(F.greatest(closing + change, F.pmod(closing + change, F.lit(TOKEN))))
+        )
+        return _struct(off_phase=change % TOKEN != 0, distance=F.abs(change), closing=F.least(changed, plan.capacity()))
+
+    return F.array_min(F.transform(chunk["trials"], estimate))["closing"]
+
+
+def _chained(active: DataFrame, plan: UsagePlan, try_all: bool) -> DataFrame:
+    """Give each chunk a new ``opening``, say whether it ``is_settled``, and list the openings ``to_try`` next.
+
+    The opening of each caller's first chunk must be exact.
     """
-    in_order = Window.partitionBy("caller").orderBy("slot")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inflow = plan.regained(F.lag("last_ts").over(in_order), F.col("first_ts"))
-    offered = F.coalesce(F.lag("played.left").over(in_order), F.lit(0)) + inflow
-    after_overflow = F.lag("played.ran_over").over(in_order) | (offered >= plan.capacity())
-    marked = slots.withColumns(
-        {
-            "misfit": F.least(offered, plan.capacity()) - F.col("opening"),
-            "after_overflow": after_overflow,
-            "after_either": after_overflow | F.lag("played.ran_dry").over(in_order),
-        }
-    ).withColumn("misfits", F.sum("misfit").over(so_far))
-
-    def corrected(since: str) -> Column:
-        settled = F.last(F.when(F.col(since), F.col("misfits") - F.col("misfit")), ignorenulls=True).over(so_far)
-        return F.col("opening") + F.col("misfits") - settled
-
-    whole = F.greatest(F.call_function("div", corrected("after_either"), F.lit(TOKEN)), F.lit(0)) * TOKEN
-    better = F.least(whole + F.pmod(corrected("after_overflow"), F.lit(TOKEN)), plan.capacity())
-    return marked.withColumn("better", better).where("better != opening").select("caller", "slot", "better")
+    in_order, summary = Window.partitionBy("caller").orderBy("chunk"), ["chunk", "forgets", "trials", "opening"]
+    active = active.withColumn("is_near", F.row_number().over(in_order) <= CHAINED_CHUNKS)
+    lines = active.where("is_near").groupBy("caller").agg(F.sort_array(F.collect_list(F.struct(summary))).alias("line"))
+    line, opening, trials = F.col("line"), F.col("opening"), F.col("trials")
+    openings = _balances_before(line, line[0]["opening"], lambda balance, chunk: _likely_closing(balance, chunk, plan))
+    reopened = F.zip_with(line, openings, lambda chunk, balance: chunk.withField("opening", balance))
+    chained = lines.select("caller", F.inline(reopened))
+
+    # A caller's last chunk has no trials, because nothing depends on how it closes.
+    matters = ~F.col("forgets") & trials.isNotNull()
+    is_sure = ~matters | F.array_contains(trials["opening"], opening)
+    wanted = F.array(opening)
+    if try_all:
+        wanted = F.coalesce(F.concat(wanted, F.lag(trials["closing"]).over(in_order)), wanted)
+    verdicts = {
+        "is_settled": F.bool_and(is_sure).over(in_order) & (F.row_number().over(in_order) < CHAINED_CHUNKS),
+        "to_try": F.when(matters, F.array_except(wanted, trials["opening"])),
+    }
+    waiting = active.where("NOT is_near").select("caller", *summary, F.lit(False).alias("is_settled"))
+    return chained.withColumns(verdicts).unionByName(waiting, allowMissingColumns=True)
+
+
+def _openings(chunks: DataFrame, plan: UsagePlan) -> DataFrame:
+    """The true ``opening`` of every chunk of the callers who have several."""
+    active = chunks.where(F.isnotnull("trials") | (F.col("chunk") > 0)).withColumn("opening", plan.capacity())
+    settled, key = [active.limit(0)], ["caller", "chunk"]
+    unsettled = active
+    while not unsettled.isEmpty():
+        chained = saved(_chained(active, plan, try_all=len(settled) > ESTIMATED_PASSES), "chained-chunks")
+        settled.append(chained.where("is_settled"))
+        unsettled = chained.where("NOT is_settled")
+        tried = unsettled.where(F.size("to_try") > 0).select(*key, "to_try").join(chunks.where("NOT forgets"), key)
+        tried = tried.select(*key, F.transform("to_try", lambda opening: _trial(opening, plan)).alias("new"))
+        trials = F.coalesce(F.concat("trials", "new"), "trials")
+        active = unsettled.join(tried, key, "left").withColumn("trials", trials)
+    return reduce(DataFrame.union, (part.select(*key, "opening") for part in settled))
 
 
 def _balances(instants: DataFrame, plan: UsagePlan) -> DataFrame:
-    """Add the caller's ``balance`` just before each of its instants."""
-    slots = instants.groupBy("caller", floor_to(F.col("ts"), SLOT).alias("slot")).agg(
-        F.sort_array(F.collect_list(F.struct("ts", "requests", "first_place"))).alias("instants"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    """Add the ``chunk`` of each of a caller's instants, the ``balance`` just before it and the tokens ``taken``."""
+    chunk = F.call_function("div", F.col("first_place") - 1, F.lit(CHUNK_REQUESTS)).alias("chunk")
+    chunks = instants.groupBy("caller", chunk).agg(
+        F.sort_array(F.collect_list(F.struct("ts", "gain", "requests", "first_place"))).alias("instants"),
+        (F.max("gain") >= plan.capacity()).alias("forgets"),
+        F.max(F.col("first_place") + F.col("requests")).alias("next_place"),
     )
-    from_full = {"opening": plan.capacity(), "played": _play(F.col("instants"), plan.capacity(), plan)}
-    slots = saved(slots.withColumns(from_full), "slots")
-    again = F.when(F.col("better").isNotNull(), _play(F.col("instants"), F.col("better"), plan))
-    while True:
-        summaries = slots.withColumn("played", F.col("played").dropFields("balances")).drop("instants")
-        changes = saved(_better_openings(summaries, plan), "openings")
-        if changes.isEmpty():
-            break
-        replayed = {"played": F.coalesce(again, "played"), "opening": F.coalesce("better", "opening")}
-        slots = saved(slots.join(changes, ["caller", "slot"], "left").withColumns(replayed).drop("better"), "slots")
-    each = F.zip_with("instants", "played.balances", lambda instant, balance: instant.withField("balance", balance))
-    return slots.select("caller", "slot", F.inline(each))
+    is_full = F.col("next_place") > (F.col("chunk") + 1) * CHUNK_REQUESTS
+    chunks = saved(chunks.withColumn("trials", F.when(is_full, F.array(_trial(plan.capacity(), plan)))), "chunks")
+    opening = F.coalesce("opening", plan.capacity())
+    lefts = _balances_before(F.col("instants"), opening, lambda left, instant: _left_after(left, instant, plan))
+
+    def with_balance(instant: Column, left: Column) -> Column:
+        return instant.withField("balance", _topped_up(left, instant["gain"], plan))
+
+    played = chunks.join(_openings(chunks, plan), ["caller", "chunk"], "left")
+    played = played.select("caller", "chunk", F.inline(F.zip_with("instants", lefts, with_balance)))
+    return saved(played.withColumn("taken", _taken(F.col("balance"), F.col("requests"))), "balances")
 
 
 def _with_month_so_far(instants: DataFrame) -> DataFrame:
-    """Add ``taken``, the tokens taken at an instant, and ``taken_before``, those taken earlier in its month."""
-    instants = instants.withColumn("taken", _taken(F.col("balance"), F.col("requests")))
-    month = Window.partitionBy("caller", F.trunc(F.col("slot").cast("date"), "month")).orderBy("slot")
-    slots = instants.groupBy("caller", "slot").agg(F.sum("taken").alias("taken"))
-    slots = slots.select("caller", "slot", (F.sum("taken").over(month) - F.col("taken")).alias("before_slot"))
-    in_slot = F.sum("taken").over(Window.partitionBy("caller", "slot").orderBy("ts")) - F.col("taken")
-    return instants.join(slots, ["caller", "slot"]).withColumn("taken_before", F.col("before_slot") + in_slot)
+    """Add ``taken_before``, the tokens that the caller has taken earlier in the month."""
+    instants = instants.withColumn("month", F.trunc(F.col("ts").cast("date"), "month"))
+    part = ["caller", "month", "chunk"]
+    in_month, in_part = Window.partitionBy("caller", "month").orderBy("chunk"), Window.partitionBy(part).orderBy("ts")
+    parts = instants.groupBy(part).agg(F.sum("taken").alias("taken"))
+    parts = parts.select(*part, (F.sum("taken").over(in_month) - F.col("taken")).alias("before_part"))
+    taken_before = F.col("before_part") + F.sum("taken").over(in_part) - F.col("taken")
+    return instants.join(parts, part).withColumn("taken_before", taken_before)
 
 
 def throttle(requests: DataFrame, plan: UsagePlan = UsagePlan()) -> DataFrame:
@@ -147,9 +211,13 @@ def throttle(requests: DataFrame, plan: UsagePlan = UsagePlan()) -> DataFrame:
     if min(plan) < 0:
         raise ValueError(f"limits cannot be negative: {plan}")
     called = requests.withColumn("caller", F.coalesce(F.col("caller_id").cast("string"), F.lit("")))
-    numbered = KeyedLog.of(called, "caller", ["ts", "seq"]).distinct().scan(place=running_sum(F.lit(1)))
-    numbered = saved(numbered.rows(), "numbered-requests")
-    instants = numbered.groupBy("caller", "ts").agg(F.count("*").alias("requests"), F.min("place").alias("first_place"))
+    log = KeyedLog.of(called, "caller", ["ts", "seq"]).distinct()
+    numbered = saved(log.scan(place=running_sum(F.lit(1)), last=previous("ts")).rows(), "numbered-requests")
+    instants = numbered.groupBy("caller", "ts").agg(
+        F.max(plan.regained(F.col("last.ts"), F.col("ts"))).alias("gain"),
+        F.count("*").alias("requests"),
+        F.min("place").alias("first_place"),
+    )
     instant = F.concat_ws(" ", "caller", "ts").alias("instant")
     instants = _with_month_so_far(_balances(instants, plan))
     instants = instants.select(instant, "first_place", "balance", "taken", "taken_before")

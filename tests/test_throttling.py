@@ -4,7 +4,11 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+
+from itemflow.functions.clock import HOUR
 from itemflow.jobs.requests import throttle_requests
+from itemflow.operators import throttling
 from itemflow.operators.throttling import TOKEN, UsagePlan, throttle
 from itemflow.sources.tables import table_path
 from tests.frames import bag, frame, records, rows, table_rows, written_plans
@@ -41,16 +45,37 @@ def test_fractions_are_kept_and_a_new_month_resets_only_the_quota(spark):
     ]
 
 
-def test_minutes_of_unbroken_traffic_settle_in_a_few_passes(spark, hot_keys):
-    draw, plan = random.Random(0), UsagePlan(burst=30, rate=7, quota=400)
-    rates = {1: 80, 2: 8, 3: 7, None: 3}
-    callers = [caller for caller, per_second in rates.items() for _ in range(180 * per_second)]
-    arrivals = [(caller, draw.randrange(-90_000_000, 90_000_000)) for caller in callers]
+def passes_to_settle(spark, arrivals, plan):
+    """Judge ``(caller, microsecond)`` pairs, compare with the plain way, and count the passes."""
     calls = [(seq, caller, MONTH_END + timedelta(microseconds=at)) for seq, (caller, at) in enumerate(arrivals)]
     with written_plans() as plans:
         verdicts = throttle(frame(spark, CALL_SCHEMA, calls), plan)
     assert bag(verdicts) == judged_one_by_one(calls, plan)
-    assert sum("misfit" in text for text in plans) <= 8
+    assert sum("collect_list(struct(ts" in text for text in plans) == 1
+    return sum("AS is_settled" in text for text in plans)
+
+
+def test_minutes_of_unbroken_traffic_settle_in_a_few_passes(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr(throttling, "CHUNK_REQUESTS", 100)
+    draw, plan = random.Random(0), UsagePlan(burst=30, rate=7, quota=400)
+    rates = {1: 80, 2: 8, 3: 7, None: 3}
+    callers = [caller for caller, per_second in rates.items() for _ in range(180 * per_second)]
+    arrivals = [(caller, draw.randrange(-90_000_000, 90_000_000)) for caller in callers]
+    assert 0 < passes_to_settle(spark, arrivals, plan) <= 8
+
+
+def test_hours_of_periodic_traffic_on_a_tiny_bucket_take_passes_by_their_phases_not_their_length(spark, monkeypatch):
+    monkeypatch.setattr(throttling, "CHUNK_REQUESTS", 101)
+    arrivals = [(period, at) for period in (300_000, 700_000) for at in range(0, 2 * HOUR, period)]
+    assert passes_to_settle(spark, arrivals, UsagePlan(burst=1, rate=1)) <= 9
+
+
+@pytest.mark.parametrize("plan", [UsagePlan(5, 3, 50), UsagePlan(90, 0, 50)])
+def test_a_caller_too_long_for_one_chain_is_settled_part_by_part(spark, monkeypatch, plan):
+    monkeypatch.setattr(throttling, "CHUNK_REQUESTS", 40)
+    monkeypatch.setattr(throttling, "CHAINED_CHUNKS", 3)
+    draw = random.Random(1)
+    assert passes_to_settle(spark, [(1, draw.randrange(40_000_000)) for _ in range(130)] + [(1, 30_000_000)] * 99, plan)
 
 
 def test_admitted_and_refused_requests_are_written_unchanged(spark, any_dir, out_dir):
