@@ -5,19 +5,23 @@ Writing a batch again, as a stream does after a crash, changes nothing. One writ
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemflow.plans.latest import latest
-from itemflow.sources.buckets import read_buckets, write_buckets
-from itemflow.sources.folders import child_names, finished_attempt, make_folder, subfolder, write_once
+from itemflow.sources.buckets import Buckets, read_buckets, write_buckets
+from itemflow.sources.folders import child_names, finished_attempt, folder_bytes, make_folder, subfolder, write_once
+from itemflow.sources.tables import no_rows
 
 BATCHES_PER_SNAPSHOT = 16
+# A table is written anew only once the changes since its last snapshot have this share of its size.
+MIN_CHANGED_SHARE = 1 / 8
 
 _SEQ_RANGE = "_seq_range"
+_CHANGE_ORDER = ("batch", "is_live")
 
 
 class BatchLog:
@@ -32,6 +36,9 @@ class BatchLog:
         # A finished batch never changes, so the file system is asked about it only once.
         self._folders: dict[int, str] = {}
         self._contents: dict[int, list[str]] = {}
+        # Nobody else can add a batch up to the last one written here, so a writer lists its past only once.
+        self._past: set[int] = set()
+        self._past_ends = -1
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Write a batch unless it is finished already."""
@@ -40,6 +47,14 @@ class BatchLog:
             subfolder(self.path, f"batch={number}"),
             lambda attempt: self._store(rows.selectExpr(*self.columns), attempt),
         )
+        self.move_on(number)
+        self._past.add(number)
+
+    def move_on(self, number: int) -> None:
+        """Note as the writer that this number is done with, whether or not it got a batch."""
+        if number > self._past_ends:
+            self._past = self._listed()
+        self._past_ends = max(self._past_ends, number + 1)
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """:meth:`write` a batch and return it as written, for later steps to build on."""
@@ -48,8 +63,8 @@ class BatchLog:
 
     def numbers(self, before: int | None = None, after: int = -1) -> Iterator[int]:
         """The numbers of the finished batches strictly between two numbers, newest first."""
-        names = (name.partition("batch=") for name in child_names(self.spark, self.path))
-        for number in sorted((int(digits) for _, found, digits in names if found), reverse=True):
+        is_past = before is not None and before <= self._past_ends
+        for number in sorted(self._past if is_past else self._listed(), reverse=True):
             if number > after and (before is None or number < before) and self._folder(number):
                 yield number
 
@@ -93,6 +108,14 @@ class BatchLog:
                 ranges[number] = int(bounds[0]), int(bounds[1])
         return ranges
 
+    def size(self, numbers: Iterable[int]) -> int:
+        """The bytes of those of the batches that are finished."""
+        return sum(folder_bytes(self.spark, folder) for number in numbers if (folder := self._folder(number)))
+
+    def _listed(self) -> set[int]:
+        names = (name.partition("batch=") for name in child_names(self.spark, self.path))
+        return {int(digits) for _, found, digits in names if found}
+
     def _store(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=self.split_by)
 
@@ -111,33 +134,37 @@ class BatchLog:
         if folders:
             rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
         else:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
-            rows = self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            rows = no_rows(self.spark, self._schema)
         return rows.selectExpr(*self.columns, *(["batch"] if numbered else []))
 
 
-class _BucketedLog(BatchLog):
-    """A log whose batches are bucketed by key, which counts when one of them is read by itself."""
+class _SortedLog(BatchLog):
+    """A log whose batches are sorted and usually ``bucketed`` by key, and are read one at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], bucketed: bool):
         super().__init__(spark, path, schema)
-        self.key = key
+        self.key, self.bucketed = key, bucketed
         self._open = lru_cache(maxsize=1)(lambda folder: read_buckets(spark, folder, schema, key))
 
-    def batch(self, number: int) -> DataFrame:
+    def buckets(self, number: int) -> Buckets:
+        """One batch; empty if it is not finished."""
         folder = self._folder(number)
-        return self._open(folder) if folder else super().batch(number)
+        return self._open(folder) if folder else Buckets(self.batch(number))
 
     def _store(self, rows: DataFrame, folder: str) -> None:
-        write_buckets(rows, folder, self.key)
+        if self.bucketed:
+            write_buckets(rows, folder, self.key)
+        else:
+            super()._store(rows.sortWithinPartitions(*self.key), folder)
 
 
 class KeyedTable:
     """A table with one row per key, of which every batch publishes a new version.
 
-    A batch writes only the rows it changed, not the table. Readers lay those changes over the last
-    snapshot, and every so many batches a new snapshot keeps that work small. Snapshots are ``bucketed``
-    by key, so that no batch shuffles them. Turn that off for a table that is read by ranges of its key.
+    A batch writes only the rows it changed, and readers lay those changes over the last snapshot. Every so many
+    batches they are merged into one overlay, or into a new snapshot once they are large, so small batches never rewrite
+    a large table. Snapshots are ``bucketed`` by key: no batch shuffles them, and it reads only the buckets of its keys.
+    Turn that off for a table that is read by ranges of its key.
     """
 
     def __init__(
@@ -151,9 +178,10 @@ class KeyedTable:
     ):
         self.key = list(key)
         self.batches_per_snapshot = batches_per_snapshot
-        folder = subfolder(path, "snapshots")
-        self._snapshots = _BucketedLog(spark, folder, schema, key) if bucketed else BatchLog(spark, folder, schema)
-        self._changes = BatchLog(spark, subfolder(path, "changes"), f"{schema}, is_live boolean")
+        change_schema = f"{schema}, is_live boolean"
+        self._snapshots = _SortedLog(spark, subfolder(path, "snapshots"), schema, key, bucketed)
+        self._overlays = _SortedLog(spark, subfolder(path, "overlays"), change_schema, key, bucketed)
+        self._changes = BatchLog(spark, subfolder(path, "changes"), change_schema)
 
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows`` version 0, unless there is one already."""
@@ -170,16 +198,19 @@ class KeyedTable:
             tombstones = removals.select(*self.key, F.lit(False).alias("is_live"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._changes.write(version, changes)
-        if version - self._snapshots.last_number(version) >= self.batches_per_snapshot:
-            self._snapshots.write(version, self.read(version + 1).sortWithinPartitions(*self.key))
+        merges = self._snapshots, self._overlays
+        for log in merges:
+            log.move_on(version)
+        if version - max(log.last_number(version + 1) for log in merges) >= self.batches_per_snapshot:
+            self._merge(version)
 
     def upserts(self, version: int) -> DataFrame:
         """The rows that one version put."""
         return self._changes.batch(version).where("is_live").drop("is_live")
 
-    def snapshot(self, before: int) -> DataFrame:
-        """The newest snapshot below a version, without the changes since."""
-        return self._snapshots.batch(self._snapshots.last_number(before))
+    def snapshot(self, before: int, keys: DataFrame) -> DataFrame:
+        """At least the rows with these keys in the newest snapshot below a version, without the changes since."""
+        return self._layers(before, keys)[0]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest finished version, or the newest one below ``before``."""
@@ -189,24 +220,44 @@ class KeyedTable:
         unchanged = snapshot.join(changes.select(*self.key), self.key, "left_anti")
         return unchanged.unionByName(self._resolve(changes)).selectExpr(*snapshot.columns)
 
-    def matching(self, keyed: DataFrame, before: int) -> DataFrame:
+    def matching(self, keyed: DataFrame, before: int, keys: DataFrame | None = None) -> DataFrame:
         """The inner join of :meth:`read` with rows that have distinct keys.
 
-        The snapshot is joined where its buckets lie, and only the matching rows are shuffled and resolved.
+        Only the buckets of those keys are read, and are joined where they lie. Finding them evaluates ``keyed`` once
+        more, unless ``keys`` gives a cheaper table that holds all of its keys.
         """
-        snapshot, changes = self._layers(before)
+        snapshot, changes = self._layers(before, keyed if keys is None else keys)
         stored = snapshot.join(keyed, self.key)
         if changes is None:
             return stored
         oldest = stored.selectExpr("*", "-1L AS batch", "true AS is_live")
         return self._resolve(oldest.unionByName(changes.join(keyed, self.key)))
 
-    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
-        """The last snapshot and the changes since, if there are any."""
-        snapshot_no = self._snapshots.last_number(before)
-        has_changes = self._changes.last_number(before) > snapshot_no
-        changes = self._changes.read(before, after=snapshot_no, numbered=True) if has_changes else None
-        return self._snapshots.batch(snapshot_no), changes
+    def _numbers(self, before: int | None) -> tuple[int, list[int], list[int]]:
+        """The numbers of the last snapshot, of the last overlay on it if there is one, and of the changes since."""
+        snapshot_no, overlay_no = self._snapshots.last_number(before), self._overlays.last_number(before)
+        since = list(self._changes.numbers(before, after=max(snapshot_no, overlay_no)))
+        return snapshot_no, [overlay_no] if overlay_no > snapshot_no else [], since
+
+    def _layers(self, before: int | None, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The last snapshot and the changes since, if there are any; with ``keys``, only what may hold those."""
+
+        def narrowed(layer: Buckets) -> tuple[DataFrame, Column]:
+            return (layer.rows, F.lit(True)) if keys is None else layer.around(keys.select(*self.key))
+
+        snapshot_no, overlay_nos, since = self._numbers(before)
+        snapshot, may_match = narrowed(self._snapshots.buckets(snapshot_no))
+        changes = [narrowed(self._overlays.buckets(no))[0].withColumn("batch", F.lit(no)) for no in overlay_nos]
+        changes += [self._changes.batches(since, numbered=True)] if since else []
+        return snapshot.where(may_match), reduce(DataFrame.unionByName, changes).where(may_match) if changes else None
+
+    def _merge(self, version: int) -> None:
+        snapshot_no, overlay_nos, since = self._numbers(version + 1)
+        changed_bytes = self._overlays.size(overlay_nos) + self._changes.size(since)
+        if changed_bytes >= MIN_CHANGED_SHARE * self._snapshots.size([snapshot_no]):
+            self._snapshots.write(version, self.read(version + 1))
+        else:
+            self._overlays.write(version, latest(self._layers(version + 1)[1], self.key, _CHANGE_ORDER))
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
-        return latest(changes, self.key, ["batch", "is_live"]).where("is_live").drop("batch", "is_live")
+        return latest(changes, self.key, _CHANGE_ORDER).where("is_live").drop("batch", "is_live")

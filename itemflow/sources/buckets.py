@@ -1,4 +1,4 @@
-"""Parquet folders that are bucketed by key, so that a join on the key shuffles only its other side.
+"""Parquet folders that are bucketed by key: a join shuffles only its other side and reads only that side's buckets.
 
 Spark learns of buckets only from a catalog. A folder therefore notes its own number of buckets, and is entered
 there as an external table just while it is written or opened. Taking that entry out again touches no file.
@@ -7,14 +7,40 @@ there as an external table just while it is written or opened. Taking that entry
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from itemflow.plans.pruning import MAX_PUSHED_KEYS, could_match, first_keys
 from itemflow.sources.folders import child_names, make_folder, qualified, require_new, subfolder
 from itemflow.sources.tables import read_parquet
 
 _BUCKETS_NOTE = "_buckets_"
 _BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+# Spark ends the stem of a file's name with the number of its bucket.
+_FILE_BUCKET = "CAST(regexp_extract(_metadata.file_name, '_([0-9]+)[.]', 1) AS INT)"
+
+
+class Buckets(NamedTuple):
+    """A scan of a folder, and its number of buckets; 0 for plain Parquet."""
+
+    rows: DataFrame
+    count: int = 0
+
+    def around(self, keys: DataFrame) -> tuple[DataFrame, Column]:
+        """The scan without the files that cannot hold these distinct keys, and what skips within files.
+
+        A few keys and the numbers of their buckets are all that is collected.
+        """
+        placed = keys.withColumn("_bucket", F.pmod(F.hash(*keys.columns), F.lit(max(self.count, 1))))
+        first = first_keys(placed)
+        touched = {key["_bucket"] for key in first}
+        if len(first) > MAX_PUSHED_KEYS and len(touched) < self.count:
+            touched = {bucket for (bucket,) in placed.select("_bucket").distinct().collect()}
+        listed = ", ".join(map(str, [-1, *touched]))
+        rows = self.rows.where(f"{_FILE_BUCKET} IN ({listed})") if len(touched) < self.count else self.rows
+        return rows, could_match(keys, first)
 
 
 @contextmanager
@@ -42,12 +68,13 @@ def write_buckets(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     make_folder(spark, subfolder(path, f"{_BUCKETS_NOTE}{buckets}"))
 
 
-def read_buckets(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
+def read_buckets(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> Buckets:
     """Scan a folder of :func:`write_buckets`. One that does not note its buckets is read as plain Parquet."""
     note = next((name for name in child_names(spark, path) if name.startswith(_BUCKETS_NOTE)), None)
     if note is None:
-        return read_parquet(spark, path, schema)
-    layout = f"CLUSTERED BY ({', '.join(key)}) INTO {int(note.removeprefix(_BUCKETS_NOTE))} BUCKETS"
+        return Buckets(read_parquet(spark, path, schema))
+    count = int(note.removeprefix(_BUCKETS_NOTE))
+    layout = f"CLUSTERED BY ({', '.join(key)}) INTO {count} BUCKETS"
     with _passing_table_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION ?", [qualified(spark, path)])
-        return spark.table(name)
+        return Buckets(spark.table(name), count)

@@ -77,6 +77,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_new(spark: SparkSession, path: str) -> None:
     """Refuse a target that exists, before any work is spent on it."""
     if exists(spark, path):

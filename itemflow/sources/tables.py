@@ -22,6 +22,13 @@ def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of the tables of a data folder."""
     return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])

@@ -7,6 +7,7 @@ from itemflow.functions.clock import MINUTE, epoch_micros, interval
 from itemflow.functions.status import FAULT
 from itemflow.plans.keyed_log import KeyedLog
 from itemflow.plans.measures import last_seen
+from itemflow.plans.pruning import could_match
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
 from itemflow.streaming.job import StreamJob, day_number, days_near, unseen
@@ -44,7 +45,7 @@ class OpenFaultStream(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         faults = batch.where(F.col("status") == FAULT).select(*self.reports.columns)
-        self.reports.write(version, unseen(faults, self.reports, version))
+        self.reports.write(version, unseen(faults, self.reports, version).sortWithinPartitions("item_id"))
         self.cleared.publish(version, self._cleared_after(batch, version))
 
         touched = self.cleared.upserts(version)
@@ -59,7 +60,7 @@ class OpenFaultStream(StreamJob):
                 F.sum("report_count").alias("report_count"),
             )
         )
-        self.open.publish(version, self.known.matching(runs, version), removals=touched.where("has_moved"))
+        self.open.publish(version, self.known.matching(runs, version, touched), removals=touched.where("has_moved"))
 
     def _cleared_after(self, batch: DataFrame, version: int) -> DataFrame:
         cleared_seq = F.greatest("cleared_seq", "cleared_in_batch")
@@ -71,11 +72,19 @@ class OpenFaultStream(StreamJob):
         )
 
     def recent_reports(self, touched: DataFrame, version: int) -> DataFrame:
-        """The reports of this batch, and of the earlier ones that reach past a ``cleared_seq`` that it has moved."""
-        (moved_to,) = touched.where("has_moved").agg(F.min("cleared_seq")).first()
-        ranges = {} if moved_to is None else self.reports.seq_ranges(version)
-        earlier = [number for number, (_, last_seq) in ranges.items() if last_seq > moved_to]
-        return self.reports.batches([version, *earlier], numbered=True)
+        """The reports of this batch, and earlier ones that lie past a ``cleared_seq`` which it has moved.
+
+        Only a late update can move one that far back, and the scan skips to the reports of its item.
+        """
+        own, ranges = self.reports.batches([version], numbered=True), self.reports.seq_ranges(version)
+        if not ranges:
+            return own
+        late = touched.where(F.col("has_moved") & (F.col("cleared_seq") < max(last for _, last in ranges.values())))
+        (moved_to,) = late.agg(F.min("cleared_seq")).first()
+        if moved_to is None:
+            return own
+        earlier = self.reports.batches([no for no, (_, last) in ranges.items() if last > moved_to], numbered=True)
+        return own.union(earlier.where(could_match(late.select("item_id"))))
 
     def _reports_to_count(self, touched: DataFrame, version: int) -> DataFrame:
         """Each open report that the list does not count yet, as a run of its own."""

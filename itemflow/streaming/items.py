@@ -114,6 +114,7 @@ class SeedStream(StreamJob):
         super().__init__(spark, out_dir)
         self.tables = KeyedTable(spark, subfolder(out_dir, "tables"), SEEDED_ROW_SCHEMA, TABLE_KEY)
         self.entries = BatchLog(spark, subfolder(out_dir, "entries"), ENTRY_SCHEMA, split_by="outcome")
+        self._passed_over = KeyedTable(spark, subfolder(out_dir, "passed_over"), "file_path string", ["file_path"])
         self._watched: tuple[str, str] | None = None
 
     def watch(
@@ -126,10 +127,11 @@ class SeedStream(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         key, origin, files = self.tables.key, F.struct(*ENTRY_ORDER), spread(batch, "file_path")
         if self._watched:
-            reported = rejected_entries(self.entries.read(version)).where(F.col("entry_no").isNull())
             passed_over = passed_over_files(batch.sparkSession, *self._watched)
-            files = files.unionByName(passed_over.join(reported, "file_path", "left_anti"))
+            files = files.unionByName(passed_over.join(self._passed_over.read(version), "file_path", "left_anti"))
         entries = self.entries.append(version, seed_entries(files))
+        if self._watched:
+            self._passed_over.publish(version, rejected_entries(entries).where(F.col("entry_no").isNull()))
         accepted = accepted_entries(entries)
         held = self.tables.matching(accepted.select(*key).distinct(), version).select(*key, origin.alias("held"))
         puts = latest(accepted, key, ENTRY_ORDER).join(held, key, "left")

@@ -42,7 +42,8 @@ class UpdateRequestStream(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         # Updates never add or remove a key, so any snapshot has them all.
-        classified = classify_update_requests(self.items.table.snapshot(version), batch)
+        stored = self.items.table.snapshot(version, batch.select("item_id").distinct())
+        classified = classify_update_requests(stored, batch)
         new = classified.join(seen_before(batch, self.ledger, version), "seq", "left_anti")
         self.items.process(self.ledger.append(version, new).where(F.col("outcome") == ACCEPTED), version)
 

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from itemflow.sources.folders import SHARED_FOLDER_SETTING, shared_folder
 from itemflow.sources.item_table import write_bucketed_items
 from itemflow.sources.tables import read_tables
 from tests.frames import NO_BROADCAST, bag, configured, frame, item, item_frame, plan, rows
+from tests.scans import rows_scanned, spoil_snapshots_without
 from tests.shuffles import FULL_PATHS, shuffled_scans
 
 PAIR = "item_id string, value int"
@@ -107,3 +109,39 @@ def test_only_a_bucketed_snapshot_stays_put_when_keys_are_too_many_to_broadcast(
             assert any("/snapshots/" in scan for scan in shuffled_scans(plan(matches))) != bucketed
             assert bag(matches) == Counter(expected.items())
     assert spark.catalog.listTables() == tables_before
+
+
+def test_small_changes_are_merged_into_an_overlay_and_only_large_ones_into_a_snapshot(spark, out_dir):
+    def keyed(*bounds, value):
+        return spark.range(*bounds).selectExpr("md5(CAST(id AS STRING)) AS item_id", f"{value} AS value")
+
+    table = KeyedTable(spark, out_dir, PAIR, batches_per_snapshot=1)
+    table.start_from(keyed(20_000, value=0))
+    table.publish(1, keyed(3, value=1), removals=keyed(3, 5, value=1))
+    with mock.patch.object(BatchLog, "_listed", side_effect=AssertionError("a writer knows its own past")):
+        table.publish(2, keyed(2, 4, value=2))
+        matches = table.matching(keyed(6, value=0).drop("value"), 3)
+    assert sorted(value for _, value in rows(matches)) == [0, 1, 1, 2, 2]
+    table.publish(3, keyed(10_000, 20_000, value=3))
+    layers = {name: sorted(os.listdir(f"{out_dir}/{name}")) for name in ("snapshots", "overlays")}
+    assert layers == {"snapshots": ["batch=0", "batch=3"], "overlays": ["batch=1", "batch=2"]}
+    totals = KeyedTable(spark, out_dir, PAIR).read().groupBy("value").count()
+    assert dict(rows(totals)) == {0: 9995, 1: 2, 2: 2, 3: 10_000}
+
+
+@pytest.mark.parametrize("key", [["item_id"], ["item_id", "value"]])
+def test_keys_too_many_to_push_still_read_only_their_buckets(spark, out_dir, key):
+    stored = spark.range(4000).selectExpr("CAST(id AS STRING) AS item_id", "CAST(id % 3 AS INT) AS value")
+    table, asked = KeyedTable(spark, out_dir, PAIR, key), stored.where(F.pmod(F.hash(*key), F.lit(8)).isin(2, 5))
+    table.start_from(stored)
+    assert spoil_snapshots_without(out_dir, {item_id for item_id, _ in rows(asked)}) == 6
+    assert bag(table.matching(asked.select(*key), 1)) == bag(asked)
+
+
+def test_a_few_keys_read_only_their_pages_of_a_bucket(spark, out_dir):
+    table = KeyedTable(spark, out_dir, PAIR)
+    with configured(spark, {"parquet.page.row.count.limit": "100"}):
+        table.start_from(spark.range(200_000).selectExpr("CAST(id AS STRING) AS item_id", "0 AS value"))
+    keys = frame(spark, "item_id string", [(str(number),) for number in range(7, 200_000, 16_000)] + [(None,)])
+    assert table.matching(keys, 1).count() == 13
+    assert rows_scanned(table.snapshot(1, keys)) <= 13 * 8 * 100

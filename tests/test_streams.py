@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result under any delivery order, redelivery, stop and crash."""
 
+import json
 import os
 import random
 import re
@@ -27,6 +28,7 @@ from tests.awkward_data import write_rows
 from tests.compare import assert_matches_sql
 from tests.deliveries import Deliveries, crashing_after_first_write
 from tests.frames import NO_BROADCAST, bag, configured, frame, item, item_frame, plan, rows, written_plans
+from tests.scans import spoil_snapshots_without
 from tests.shuffles import FULL_PATHS, shuffled_scans
 
 NOON = datetime(2024, 1, 1, 12)
@@ -80,6 +82,30 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_table(spark, awkwar
     assert [scan for text in plans for scan in shuffled_scans(text) if re.search("/snapshots/|/stored_", scan)] == []
 
 
+@pytest.mark.parametrize("kind", ON_THE_TABLE)
+def test_a_batch_of_ten_keys_reads_only_their_buckets(spark, out_dir, tmp_path, kind):
+    stored, keys = item_frame(spark, [item(str(number)) for number in range(2000)]), list(map(str, range(10)))
+    with configured(spark, {"spark.sql.shuffle.partitions": "40"}):
+        kind(spark, out_dir, stored).prepare()
+    assert spoil_snapshots_without(out_dir, set(keys)) >= 30
+    faults = [{**update(seq, "fault", item_id=key), "body": '{"status": "fault"}'} for seq, key in enumerate(keys)]
+    delivery = ([] if feed == "item_puts" else faults for feed in kind.feeds)
+    Deliveries(tmp_path, lambda: kind(spark, out_dir, stored)).run(*delivery)
+    changes = [spark.read.parquet(str(folder)) for folder in Path(out_dir).glob("*/changes")]
+    assert changes and all(bag(changed.select("item_id")) == Counter(zip(keys)) for changed in changes)
+
+
+def test_a_seed_document_reads_only_the_buckets_of_its_entries(spark, out_dir, tmp_path):
+    stored = item_frame(spark, [item(str(number)) for number in range(200)])
+    seeded = stored.selectExpr("'t' AS table_name", "*", "'m' AS file_path", "0 AS entry_no")
+    SeedStream(spark, out_dir).tables.start_from(seeded)
+    assert spoil_snapshots_without(out_dir, {"1", "2"}) >= 6
+    texts = (json.dumps({"t": [{"PutRequest": {"Item": {"item_id": {"S": key}}}}]}) for key in "12")
+    files = [{"file_path": path, "file_text": text} for path, text in zip("az", texts)]
+    job = Deliveries(tmp_path, lambda: SeedStream(spark, out_dir)).run(files)
+    assert rows(job.tables.upserts(1).select("item_id", "file_path")) == [("2", "z")]
+
+
 def test_outputs_refuse_another_checkpoint(spark, out_dir, tmp_path):
     stored = item_frame(spark, [item("1")])
     Deliveries(tmp_path, lambda: StatusUpdateStream(spark, out_dir, stored)).run([update(1, "fault")])
@@ -153,6 +179,9 @@ def test_a_redelivered_verdict_does_not_reopen_the_reports_since(spark, out_dir)
     job.process(updates_frame(spark, update(1, "normal"), update(3, "fault"), update(4, "normal", item_id="2")), 2)
     assert folders_read(job.recent_reports(job.cleared.upserts(2), 2), "batch") == {2}
     assert rows(job.result().select("since_seq", "report_count")) == [(2, 2)]
+    late = frame(spark, "item_id string, cleared_seq bigint, has_moved boolean", [("7", 2, True), ("8", 9, True)])
+    with configured(spark, FULL_PATHS):
+        assert "EqualTo(item_id,7)]" in plan(job.recent_reports(late, 3))
 
 
 def test_a_late_event_reads_its_own_day_and_not_the_days_since(spark, out_dir, tmp_path):
