@@ -24,6 +24,7 @@ JOBS = (
     seeding.load_seeds,
     seeding.load_seeds_resumably,
     seeding.seed_update_and_export,
+    seeding.assess_loader_runs,
     seeding.back_up_items,
     requests.throttle_requests,
     requests.split_gateway_traffic,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from itemflow.operators.export import PAGE_SIZE
 from itemflow.operators.key_screen import SCREEN_SCHEMA, build_key_screen, screen_keys
-from itemflow.operators.list_answers import answer_list_requests, answered_listing
+from itemflow.operators.list_answers import LIST_ANSWER_SCHEMA, answer_list_requests, answered_listing
 from itemflow.operators.lookup import get_items
 from itemflow.operators.mutations import apply_status_updates
 from itemflow.operators.replay import answer_item_requests, applied_updates
@@ -35,7 +35,6 @@ from itemflow.schemas import (
     CREATE_REQUEST_SCHEMA,
     FETCH_REQUEST_SCHEMA,
     GATEWAY_REQUEST_SCHEMA,
-    ITEM_SCHEMA,
     UPDATE_REQUEST_SCHEMA,
     VALUE_COLUMNS,
 )
@@ -44,10 +43,6 @@ from itemflow.sources.item_table import scan_items, write_snapshot
 from itemflow.sources.json_lines import write_json_lines
 from itemflow.sources.tables import read_parquet, write_table
 
-LIST_ANSWER_SCHEMA = (
-    f"seq bigint, sort_column string, direction string, item_count bigint, list_position bigint, {ITEM_SCHEMA}"
-)
-
 
 def _write_by_outcome(requests: DataFrame, out_dir: str) -> DataFrame:
     return write_table(requests, subfolder(out_dir, "requests"), split_by="outcome")

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from itemflow.jobs.exports import export_listing, read_listing
 from itemflow.operators.listing import NEWEST_FIRST
+from itemflow.operators.loader_runs import loaded_rows, run_ledger, table_writes, undone_updates
 from itemflow.operators.mutations import apply_status_updates, put_items, unmatched_updates
+from itemflow.operators.replay import answer_item_requests
+from itemflow.operators.routing import UPDATE, route_requests
 from itemflow.operators.seeds import (
     ACCEPTED,
     ENTRY_ORDER,
@@ -19,12 +22,20 @@ from itemflow.operators.seeds import (
     TABLE_KEY,
     accepted_entries,
     as_seed_documents,
+    file_outcome,
     seed_entries,
     seeded_items,
 )
 from itemflow.operators.validation import project_items
 from itemflow.plans.latest import latest
-from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA, STATUS_UPDATE_SCHEMA
+from itemflow.plans.materialize import saved
+from itemflow.schemas import (
+    GATEWAY_REQUEST_SCHEMA,
+    ITEM_COLUMNS,
+    ITEM_SCHEMA,
+    SEED_ARRIVAL_SCHEMA,
+    STATUS_UPDATE_SCHEMA,
+)
 from itemflow.sources.batches import BatchLog
 from itemflow.sources.folders import require_new, subfolder, write_once
 from itemflow.sources.item_table import scan_items, write_snapshot
@@ -61,15 +72,14 @@ def load_seeds(
 
 def _file_ledger(entries: DataFrame, survivors: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
-    is_malformed = (outcome == REJECTED) & F.col("entry_no").isNull()
     return (
         entries.select("file_path", "outcome", "entry_no")
         .unionByName(survivors.select("file_path", F.lit(True).alias("survives")), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
-            F.when(F.bool_or(is_malformed), "malformed").otherwise("loaded").alias("outcome"),
+            file_outcome().alias("outcome"),
             F.count_if(outcome == ACCEPTED).alias("accepted"),
-            F.count_if((outcome == REJECTED) & ~is_malformed).alias("rejected"),
+            F.count_if((outcome == REJECTED) & F.isnotnull("entry_no")).alias("rejected"),
             F.count("survives").alias("surviving"),
         )
     )
@@ -159,6 +169,34 @@ def seed_update_and_export(
     return read_listing(spark, listing)
 
 
+def assess_loader_runs(
+    spark: SparkSession,
+    items_path: str,
+    seeds_path: str,
+    arrivals_path: str,
+    requests_path: str,
+    table_name: str,
+    out_dir: str,
+    seed_format: str = "parquet",
+) -> DataFrame:
+    """Account for every run of the bulk loader, reruns included, by replaying the runs amid the gateway's updates.
+
+    Writes and returns the ``ledger``: for each run the items that it added, changed and left unchanged and the verdicts
+    that it wiped out, and the files that were never run. ``undone_updates`` pairs each of those verdicts with the run
+    that undid it, so that it can be entered again, and ``entries/outcome=rejected`` is the quarantine.
+    """
+    require_new(spark, out_dir)
+    items, files = scan_items(spark, items_path), read_seed_files(spark, seeds_path, seed_format)
+    entries = write_table(seed_entries(files), subfolder(out_dir, "entries"), split_by="outcome")
+    runs = saved(read_parquet(spark, arrivals_path, SEED_ARRIVAL_SCHEMA).drop("ts").distinct(), "runs")
+    loads = saved(loaded_rows(runs, entries, table_name), "loads")
+    updates = route_requests(read_parquet(spark, requests_path, GATEWAY_REQUEST_SCHEMA)).where(F.col("route") == UPDATE)
+    answers = saved(answer_item_requests(items, updates, loads), "answers")
+    writes = saved(table_writes(items, loads, answers).where("NOT is_request"), "writes")
+    write_table(undone_updates(writes, runs), subfolder(out_dir, "undone_updates"))
+    return write_table(run_ledger(writes, runs, entries), subfolder(out_dir, "ledger"))
+
+
 def back_up_items(spark: SparkSession, items_path: str, table_name: str, out_dir: str) -> DataFrame:
     """Back the table up as seed documents that ``load_seeds`` restores.
 

@@ -47,6 +47,14 @@ def envelope_pages(items: DataFrame, ordering: Ordering = BY_KEY, page_size: int
     )
 
 
+def single_envelope(pages: DataFrame) -> DataFrame:
+    """Join :func:`envelope_pages` into one JSON document: consecutive rows of ``value``, none larger than a page."""
+    opening, closing, page = '{"data":[', "]}", F.col("value")
+    members = F.substring(page, len(opening) + 1, F.length(page) - len(opening + closing))
+    parts = pages.select(F.concat(F.when(F.col("page_no") == 1, opening).otherwise(","), members).alias("value"))
+    return parts.union(pages.sparkSession.range(1, numPartitions=1).select(F.lit(closing)))
+
+
 def export_json(
     items: DataFrame, envelope: bool = False, order_by: tuple[str, str] | None = None, page_size: int = PAGE_SIZE
 ) -> DataFrame:

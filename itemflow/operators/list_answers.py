@@ -4,6 +4,8 @@ Copying the table per request would multiply it by their number. The first reque
 items, and each later one only those that differ from the answer before it.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,16 @@ from itemflow.plans.latest import latest
 from itemflow.plans.materialize import saved
 from itemflow.plans.measures import previous, running_sum
 from itemflow.plans.positions import with_position
-from itemflow.schemas import ITEM_COLUMNS
+from itemflow.plans.slices import bigint_array
+from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA, VALUE_COLUMNS, WRITE_ORDER
 
+LIST_REQUEST_SCHEMA = "seq bigint, sort_column string, direction string, order_no int"
+LIST_ANSWER_SCHEMA = (
+    f"seq bigint, sort_column string, direction string, item_count bigint, list_position bigint, {ITEM_SCHEMA}"
+)
 # Orderings are numbered by their place here, from 1; number 0 is the unsorted listing.
 ORDERINGS = [Ordering(column, direction) for column in SORT_COLUMNS for direction in DIRECTIONS]
 _ORDER_NUMBERS = range(len(ORDERINGS) + 1)
-_CHANGING = ("status", "updated_at")
 
 
 def _answer_no(order_no: Column | int, requests_before: Column | int) -> Column | int:
@@ -35,94 +41,132 @@ def _order_no() -> Column:
     return F.col("answer_no") % len(_ORDER_NUMBERS)
 
 
-def _timeline(routed: DataFrame) -> DataFrame:
-    """The distinct list requests and valid updates, each with the ``next_answers`` of all orderings from it on."""
+def list_requests(routed: DataFrame) -> DataFrame:
+    """The list requests among routed requests, as ``LIST_REQUEST_SCHEMA``."""
     lists = routed.where(F.col("route") == LIST)
     lists = lists.withColumns(requested_ordering(F.col("created_at_arg"), F.col("updated_at_arg")))
     known = F.array(*(F.lit(list(ordering)) for ordering in ORDERINGS))
     order_no = F.array_position(known, F.array("sort_column", "direction")).cast("int")
-    lists = lists.select("seq", "sort_column", "direction", order_no.alias("order_no"))
-    updates = validate_updates(routed.where(F.col("route") == UPDATE)).valid
-    updates = updates.select("seq", "item_id", "status", local_stamp(F.col("ts")).alias("updated_at"))
-    traffic = saved(lists.unionByName(updates, allowMissingColumns=True).distinct(), "traffic")
+    return lists.select("seq", "sort_column", "direction", order_no.alias("order_no"))
+
+
+def _listed() -> Column:
+    """An item's values as a listing shows them; null for an incomplete item, which is not listed."""
+    return F.when(is_complete(), F.struct(*VALUE_COLUMNS)).alias("listed")
 
+
+def _timeline(lists: DataFrame, writes: DataFrame) -> DataFrame:
+    """The distinct list requests and writes, each with the ``next_answers`` of all orderings from it on."""
+    lists, writes = lists.withColumn("is_request", F.lit(True)), writes.select(*WRITE_ORDER, "item_id", _listed())
+    traffic = saved(lists.unionByName(writes, allowMissingColumns=True).distinct(), "traffic")
     asks = {number: F.col("order_no").eqNullSafe(number).cast("int") for number in _ORDER_NUMBERS}
-    counted = KeyedLog.whole(traffic).scan(**{f"asked_{number}": running_sum(asks[number]) for number in asks})
+    counts = {f"asked_{number}": running_sum(asks[number]) for number in asks}
+    counted = KeyedLog.whole(traffic, WRITE_ORDER).scan(**counts)
     next_answers = F.array(*(_answer_no(number, F.col(f"asked_{number}") - asks[number]) for number in asks))
     return saved(counted.rows().select(*traffic.columns, next_answers.alias("next_answers")), "timeline")
 
 
-def _changes(items: DataFrame, updates: DataFrame, requests: DataFrame) -> DataFrame:
-    """By ``answer_no``, the complete items that differ from the answer before, and in ``was`` what they were there."""
-    last_answers = dict(requests.groupBy("order_no").agg(F.max("answer_no")).collect())
+def _changes(items: DataFrame, writes: DataFrame, last_answers: dict[int, int]) -> DataFrame:
+    """By ``answer_no``, the items whose ``listed`` values differ from what they ``were`` in the answer before.
+
+    Items that nothing writes to appear only in the first answers, and come straight from the table.
+    """
     is_asked = F.col("answer_no") <= F.lit([last_answers.get(number, -1) for number in _ORDER_NUMBERS])[_order_no()]
-    first_answers = F.lit([_answer_no(number, 0) for number in _ORDER_NUMBERS]).cast("array<bigint>")
+    first_answers = F.lit([_answer_no(number, 0) for number in last_answers]).cast("array<bigint>")
+    stored, written = items.select("item_id", _listed()), writes.select("item_id").distinct()
+    changing = stored.join(written, "item_id", "left_semi").withColumn("next_answers", first_answers)
     states = (
-        updates.select("item_id", "seq", *_CHANGING, "next_answers")
-        .unionByName(items.select("item_id", *_CHANGING, first_answers.alias("next_answers")), allowMissingColumns=True)
-        .select("item_id", "seq", *_CHANGING, F.explode("next_answers").alias("answer_no"))
+        writes.unionByName(changing, allowMissingColumns=True)
+        .select("item_id", *WRITE_ORDER, "listed", F.explode("next_answers").alias("answer_no"))
         .where(is_asked)
     )
-    # The stored state has no seq, and within a struct that null ranks below every update.
-    states = saved(latest(states, ["item_id", "answer_no"], ["answer_no", "seq"]), "states")
-    before = F.col("before")
-    was_listed = (before["order_no"] == F.col("order_no")) & F.concat(*(before[name] for name in _CHANGING)).isNotNull()
-    return (
+    # The stored state has no seq, and within a struct that null ranks below every write.
+    states = saved(latest(states, ["item_id", "answer_no"], WRITE_ORDER), "states")
+    were = F.when(F.col("before.order_no") == F.col("order_no"), F.col("before.listed"))
+    changed = (
         KeyedLog.of(states.withColumn("order_no", _order_no()), order=["order_no", "answer_no"])
-        .scan(before=previous("order_no", *_CHANGING))
-        .join(items.drop(*_CHANGING), "inner")
+        .scan(before=previous("order_no", "listed"))
+        .where(~were.eqNullSafe(F.col("listed")))
         .rows()
-        .select("answer_no", *ITEM_COLUMNS, F.when(was_listed, before.dropFields("order_no")).alias("was"))
-        .where(is_complete() & ~F.col("was").eqNullSafe(F.struct(*_CHANGING)))
+        .select("answer_no", "item_id", "listed", were.alias("were"))
     )
+    steady = stored.dropna().join(written, "item_id", "left_anti").withColumn("answer_no", F.explode(first_answers))
+    return saved(changed, "list-changes").unionByName(steady, allowMissingColumns=True)
 
 
-def _positions(changes: DataFrame) -> DataFrame:
-    """Each change's place in its sorted listing: the item leaves the place of its old time and enters a new one."""
-    entering = F.struct(F.lit(1).alias("delta"), "updated_at")
-    leaving = F.when(F.col("was").isNotNull(), F.struct(F.lit(-1).alias("delta"), "was.updated_at"))
-    moves = changes.where(_order_no() > 0).select(
-        _order_no().alias("group"),
-        F.col("answer_no").alias("time"),
-        "item_id",
-        "created_at",
-        F.inline(F.array_compact(F.array(entering, leaving))),
-    )
+def _ranked_moves(changes: DataFrame) -> DataFrame:
+    """With a change, an item leaves the place of its old time and enters a new one. Rank these in their orderings."""
+
+    def move(values: str, delta: int) -> Column:
+        times = (F.col(values)[name].alias(name) for name in SORT_COLUMNS)
+        return F.when(F.isnotnull(values), F.struct(F.lit(delta).alias("delta"), *times))
 
     def stamp_if(direction: str) -> Column:
         numbered = ((number, each) for number, each in enumerate(ORDERINGS, 1) if each.direction == direction)
         return F.coalesce(*(F.when(F.col("group") == number, F.col(each.column)) for number, each in numbered))
 
+    moves = changes.where(_order_no() > 0).select(
+        _order_no().alias("group"),
+        F.col("answer_no").alias("time"),
+        "item_id",
+        F.inline(F.array_compact(F.array(move("listed", 1), move("were", -1)))),
+    )
     order = [F.col("group"), stamp_if(ASCEND), stamp_if(DESCEND).desc(), *map(F.col, ("item_id", "time", "delta"))]
-    ranked = with_position(moves, order, "rank")
-    placed = ranked.where("delta = 1").join(dominance_sums(ranked, moves.count()), "rank")
-    return placed.selectExpr("time AS answer_no", "item_id", "total AS list_position")
-
+    return with_position(moves, order, "rank").drop(*SORT_COLUMNS)
 
-def answer_list_requests(items: DataFrame, routed: DataFrame) -> DataFrame:
-    """Answer each distinct list request among routed requests with the table after all valid updates before it.
 
-    A listing holds the items without a null, and ``item_count`` is its size. There is one row per item that is
-    new or differs from the last listing with the same ordering, with its ``list_position`` in the whole listing
-    unless that is unsorted. A request without such items has one row of nulls.
+def _positions(changes: DataFrame) -> DataFrame:
+    """Each change's place in its sorted listing: the items of the first answer up to it, and the net moves since."""
+    ranked, is_first = _ranked_moves(changes), F.col("time") == F.col("group")
+    counted = KeyedLog.whole(ranked, ["rank"]).scan(firsts=running_sum(is_first.cast("int"))).rows()
+    sizes = dict(ranked.where(is_first).groupBy("group").count().collect())
+    before_group = bigint_array(accumulate((sizes.get(number, 0) for number in _ORDER_NUMBERS), initial=0))
+    places = {"rank": F.col("rank") - F.col("firsts"), "firsts": F.col("firsts") - before_group[F.col("group")]}
+    counted = saved(counted.withColumns(places), "list-moves")
+    later = counted.where(~is_first)
+    placed = later.where("delta = 1").join(dominance_sums(later, later.count()), "rank")
+    placed = placed.unionByName(counted.where(is_first).withColumn("total", F.lit(0)))
+    return placed.selectExpr("time AS answer_no", "item_id", "firsts + total AS list_position")
+
+
+def answer_listings(items: DataFrame, writes: DataFrame, lists: DataFrame, from_seq: int | None = None) -> DataFrame:
+    """Answer each distinct one of :func:`list_requests` with the table after all ``writes`` of whole rows before it.
+
+    A listing holds the items without a null, and ``item_count`` is its size. There is one row per item that is new or
+    differs from the last listing with the same ordering, with its ``list_position`` in the whole listing unless that is
+    unsorted, and one with the key alone per item that is gone. A request without such items has one row of nulls.
+    Requests before ``from_seq`` get no rows; they only are what the next ones are compared with.
     """
-    timeline, is_list = _timeline(routed), F.col("order_no").isNotNull()
+    timeline, is_list = _timeline(lists, writes), F.col("order_no").isNotNull()
     requests = timeline.where(is_list).select(
         "seq", "sort_column", "direction", "order_no", F.col("next_answers")[F.col("order_no")].alias("answer_no")
     )
-    changes = saved(_changes(items.select(*ITEM_COLUMNS), timeline.where(~is_list), requests), "list-changes")
-    added = changes.groupBy("answer_no").agg(F.count_if(F.col("was").isNull()).alias("added"))
-    sizes = KeyedLog.of(requests.join(added, "answer_no", "left"), "order_no", size=requests.count())
-    requests = saved(sizes.scan(item_count=running_sum(F.zeroifnull("added"))).rows(), "list-requests")
-
-    changed = KeyedLog.of(changes, "answer_no", ["item_id"]).join(requests, "inner").rows()
+    is_wanted = F.lit(True) if from_seq is None else F.col("seq") >= from_seq
+    ends = requests.groupBy("order_no").agg(F.count_if(~is_wanted), F.max("answer_no")).collect()
+    changes = _changes(items, timeline.where(~is_list), {number: last for number, _, last in ends})
+    added = changes.groupBy("answer_no").agg((F.count("listed") - F.count("were")).alias("added"))
+    sizes = KeyedLog.of(saved(requests.join(added, "answer_no", "left"), "list-growth"), "order_no")
+    requests = saved(sizes.scan(item_count=running_sum(F.zeroifnull("added"))).rows().where(is_wanted), "list-requests")
+
+    skipped = {number: count for number, count, _ in ends}
+    first_wanted = bigint_array(_answer_no(number, skipped.get(number, 0)) for number in _ORDER_NUMBERS)
+    is_shown = F.col("answer_no") >= first_wanted[_order_no()]
+    changed = KeyedLog.of(changes.where(is_shown), "answer_no", ["item_id"]).join(requests, "inner").rows()
     return (
-        changed.join(_positions(changes), ["answer_no", "item_id"], "left")
+        changed.join(_positions(changes).where(is_shown), ["answer_no", "item_id"], "left")
         .unionByName(requests.where(F.col("added").isNull()), allowMissingColumns=True)
-        .select("seq", "sort_column", "direction", "item_count", "list_position", *ITEM_COLUMNS)
+        .select("seq", "sort_column", "direction", "item_count", "list_position", "item_id", "listed.*")
     )
 
 
+def answer_list_requests(items: DataFrame, routed: DataFrame) -> DataFrame:
+    """:func:`answer_listings` for routed requests, whose valid updates of stored keys are the only writes."""
+    updates = validate_updates(routed.where(F.col("route") == UPDATE)).valid
+    updates = saved(updates.select("seq", "item_id", "status", local_stamp(F.col("ts")).alias("updated_at")), "updates")
+    writes = KeyedLog.of(updates).join(items.select("item_id", "name", "image", "created_at"), "inner").rows()
+    return answer_listings(items, writes.withColumn("is_request", F.lit(True)), list_requests(routed))
+
+
 def answered_listing(answers: DataFrame, seq: int, page_size: int = PAGE_SIZE) -> DataFrame:
     """One request's whole listing, rebuilt from the answers alone, as envelopes. Unsorted ones are paged by key."""
     request = answers.where(F.col("seq") == seq).select("sort_column", "direction").first()
@@ -131,4 +175,4 @@ def answered_listing(answers: DataFrame, seq: int, page_size: int = PAGE_SIZE) -
     same_order = F.col("sort_column").eqNullSafe(request[0]) & F.col("direction").eqNullSafe(request[1])
     so_far = answers.where(same_order & (F.col("seq") <= seq) & F.col("item_id").isNotNull())
     ordering = BY_KEY if request[0] is None else Ordering(*request)
-    return envelope_pages(latest(so_far.select("seq", *ITEM_COLUMNS)), ordering, page_size)
+    return envelope_pages(latest(so_far.select("seq", *ITEM_COLUMNS)).where(is_complete()), ordering, page_size)

@@ -1,70 +1,52 @@
-"""The status code and JSON body with which each routed request is answered."""
+"""The response to each routed request: its outcome, its status code and its item, also as JSON."""
 
-from functools import reduce
+from functools import partial, reduce
 from http import HTTPStatus
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.operators.export import as_json, item_json
-from itemflow.operators.replay import NOT_FOUND
+from itemflow.operators.export import item_json
+from itemflow.operators.replay import NOT_FOUND, OK
 from itemflow.operators.requests import classify_create_requests
-from itemflow.operators.routing import BAD_METHOD, CREATE, OTHER_PATH
-from itemflow.operators.validation import INVALID, is_complete
+from itemflow.operators.routing import BAD_METHOD, CREATE, LIST, OTHER_PATH
+from itemflow.operators.validation import INVALID, VALID, is_complete
+from itemflow.schemas import ITEM_SCHEMA, VALUE_COLUMNS
 
-RESPONSE_SCHEMA = "seq bigint, ts timestamp_ntz, route string, item_id string, http_status int, response string"
+INCOMPLETE, UNROUTED = "incomplete", "unrouted"
 GATEWAY_NAMESPACE = "gateway"
-# Where a client gets the pages of the answer to a list request, by its seq.
-PAGES_ADDRESS = "/api/v1/listings/%d/pages/{page_no}"
+RESPONSE_SCHEMA = (
+    "seq bigint, route string, outcome string, sort_column string, direction string, item_count bigint, "
+    f"list_position bigint, {ITEM_SCHEMA}, body string, http_status int, errors array<string>"
+)
 
 
-def _reply(status: HTTPStatus, body: Column) -> Column:
-    return F.struct(F.lit(status.value).alias("http_status"), body.alias("response"))
+def build_responses(routed: DataFrame, answers: DataFrame, list_answers: DataFrame) -> DataFrame:
+    """The rows of ``RESPONSE_SCHEMA`` for routed requests, given the answers to their fetches, updates and lists.
 
-
-def _refusal(status: HTTPStatus, detail: Column | None = None) -> Column:
-    return _reply(status, as_json(F.struct((F.lit(status.phrase) if detail is None else detail).alias("detail"))))
-
-
-def _item_reply() -> Column:
-    outcome = F.col("outcome")
-    return (
-        F.when(outcome == INVALID, _refusal(HTTPStatus.UNPROCESSABLE_ENTITY, F.col("errors")))
-        .when(outcome == NOT_FOUND, _refusal(HTTPStatus.NOT_FOUND))
-        .when(~is_complete(), _refusal(HTTPStatus.INTERNAL_SERVER_ERROR, F.lit("The stored item is incomplete")))
-        .otherwise(_reply(HTTPStatus.OK, item_json()))
-    )
-
-
-def _list_reply(page_size: int) -> Column:
-    pages = F.greatest(F.call_function("div", F.col("item_count") + page_size - 1, F.lit(page_size)), F.lit(1))
-    body = F.struct(
-        "item_count",
-        F.lit(page_size).alias("page_size"),
-        pages.alias("page_count"),
-        F.format_string(PAGES_ADDRESS, "seq").alias("pages"),
-    )
-    return _reply(HTTPStatus.OK, as_json(body))
-
-
-def build_responses(routed: DataFrame, answers: DataFrame, lists: DataFrame, page_size: int) -> DataFrame:
-    """One response per routed request, given the answers to its fetches and updates and the sizes of its lists.
-
-    A fetch, update or create gets the item, or a ``detail`` of what is wrong. A list request gets its
-    numbers of items and pages and the address of the pages, since a row cannot hold the table.
+    A list request has the rows of its answer and any other request one. Only an 'ok' row shows an item, whose JSON is
+    its ``body``; an item with a null cannot be served and is 'incomplete'. The ``item_id`` of a create is the one that
+    it supplied, and only its ``body`` has an id that was made up.
     """
-    route = F.col("route")
+    route, outcome = F.col("route"), F.col("outcome")
     creates = classify_create_requests(routed.where(route == CREATE).drop("item_id"), GATEWAY_NAMESPACE)
-    wrong_method = F.when(route == BAD_METHOD, _refusal(HTTPStatus.METHOD_NOT_ALLOWED))
-    refusal = wrong_method.otherwise(_refusal(HTTPStatus.NOT_FOUND))
-
-    def replied(requests: DataFrame, reply: Column) -> DataFrame:
-        return requests.withColumn("reply", reply).select("seq", "ts", "route", "item_id", "reply.*")
-
     parts = [
-        replied(answers, _item_reply()),
-        replied(creates, _item_reply()),
-        replied(lists, _list_reply(page_size)),
-        replied(routed.where(route.isin(BAD_METHOD, OTHER_PATH)), refusal),
+        answers.withColumn("outcome", F.when((outcome == OK) & ~is_complete(), INCOMPLETE).otherwise(outcome)),
+        creates.withColumn("outcome", F.when(outcome == VALID, OK).otherwise(outcome)),
+        list_answers.withColumns({"route": F.lit(LIST), "outcome": F.lit(OK)}),
+        routed.where(route.isin(BAD_METHOD, OTHER_PATH)).withColumn("outcome", F.lit(UNROUTED)),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    http_status = (
+        F.when(route == BAD_METHOD, HTTPStatus.METHOD_NOT_ALLOWED.value)
+        .when(outcome.isin(NOT_FOUND, UNROUTED), HTTPStatus.NOT_FOUND.value)
+        .when(outcome == INVALID, HTTPStatus.UNPROCESSABLE_ENTITY.value)
+        .when(outcome == INCOMPLETE, HTTPStatus.INTERNAL_SERVER_ERROR.value)
+        .otherwise(HTTPStatus.OK.value)
+    )
+    shown = {
+        "item_id": F.when(route != CREATE, F.col("item_id")).when(outcome == OK, F.col("given_id")),
+        **{name: F.when(outcome == OK, F.col(name)) for name in VALUE_COLUMNS},
+        "body": F.when((outcome == OK) & is_complete(), item_json()),
+        "http_status": http_status,
+    }
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).withColumns(shown)

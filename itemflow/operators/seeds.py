@@ -7,7 +7,7 @@ A document maps table names to arrays of entries, and the tag ``S`` marks a stri
 A document is parsed by one task, so a load scales with its number of documents.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.functions.barrier import computed_once
@@ -91,9 +91,9 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("outcome") == REJECTED).select(*ENTRY_ORIGIN, "reason")
 
 
-def with_first_arrival(files: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Seed files with the ``seq`` at which the loader was first run on each, or null if that is not on record."""
-    return files.join(arrivals.groupBy("file_path").agg(F.min("seq").alias("seq")), "file_path", "left")
+def file_outcome() -> Column:
+    """An aggregate of one file's entries: 'loaded', or 'malformed' if it is no document."""
+    return F.when(F.bool_or((F.col("outcome") == REJECTED) & F.isnull("entry_no")), "malformed").otherwise("loaded")
 
 
 def parse_put_requests(files: DataFrame, table: str | None = None) -> Checked:

@@ -110,3 +110,9 @@ FROM {sql.updated("loaded", "status_updates")} WHERE {sql.COMPLETE}
 def backup_as_seed_documents(spark: SparkSession, data_dir: str, table_name: str = ITEM_TABLE) -> DataFrame:
     """The stored table written as seed documents and loaded back, with each item's document."""
     return seeding.back_up_items(spark, table_path(data_dir, "stored_items"), table_name, scratch_path(spark, "backup"))
+
+
+def load_impact_job(spark: SparkSession, data_dir: str, table_name: str = ITEM_TABLE) -> DataFrame:
+    """What each run of the bulk loader added, changed and undid, and the files that were never run."""
+    inputs = table_paths(data_dir, "stored_items", "bulk_files", "bulk_arrivals", "gateway_requests")
+    return seeding.assess_loader_runs(spark, *inputs, table_name, scratch_path(spark, "load-impact"))

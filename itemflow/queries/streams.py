@@ -1,16 +1,14 @@
 """The streaming jobs backfilled from the logs of a data folder, with a stop after every instalment."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from itemflow.operators.seeds import with_first_arrival
 from itemflow.queries import sql_parts as sql
 from itemflow.queries.items import scan_items
 from itemflow.queries.requests import CHECKED_UPDATES_SQL
 from itemflow.queries.seeds import ITEM_TABLE, SEED_TABLES_SQL
 from itemflow.queries.upkeep import REBUILT_ITEMS_SQL
-from itemflow.sources.folders import exists, scratch_path
-from itemflow.sources.tables import read_table, read_tables, table_path
+from itemflow.sources.folders import scratch_path
+from itemflow.sources.tables import read_tables, table_path
 from itemflow.streaming.backfill import backfill
 from itemflow.streaming.counts import HourlyUpdatesStream, StatusTotalsStream
 from itemflow.streaming.faults import FaultFollowUpStream, OpenFaultStream
@@ -143,14 +141,7 @@ WHERE status = 'fault' GROUP BY u.seq, u.item_id, u.ts
 
 
 def stream_whole_service(spark: SparkSession, data_dir: str, table_name: str = ITEM_TABLE) -> DataFrame:
-    """The JSON response to every gateway request while seed loads change the same table.
-
-    Each seed file is loaded where it first arrived among the requests, or before them all if that is not on record.
-    """
-    requests, files = read_tables(spark, data_dir, "gateway_requests", "bulk_files")
-    if exists(spark, table_path(data_dir, "bulk_arrivals")):
-        loads = with_first_arrival(files, read_table(spark, data_dir, "bulk_arrivals"))
-    else:
-        loads = files.withColumn("seq", F.lit(None).cast("bigint"))
-    job = ServiceStream(spark, scratch_path(spark, "live-service"), scan_items(spark, data_dir), table_name)
-    return backfill(job, [requests, loads], scratch_path(spark, "backfill"))
+    """The response to every gateway request while runs of the bulk loader change the same table."""
+    items, seeds_path = scan_items(spark, data_dir), table_path(data_dir, "bulk_files")
+    job = ServiceStream(spark, scratch_path(spark, "live-service"), items, seeds_path, table_name)
+    return _backfilled(job, data_dir).drop("http_status", "errors")

@@ -6,11 +6,12 @@ same ``seq`` are redelivered copies, and ``ts`` is the UTC clock when the reques
 
 ITEM_COLUMNS = ("item_id", "name", "image", "status", "created_at", "updated_at")
 VALUE_COLUMNS = ITEM_COLUMNS[1:]
+# A bulk load goes before a request with the same seq.
+WRITE_ORDER = ("seq", "is_request")
 
 ITEM_SCHEMA = ", ".join(f"{column} string" for column in ITEM_COLUMNS)
 SEED_FILE_SCHEMA = "file_path string, file_text string"
 SEED_ARRIVAL_SCHEMA = "seq bigint, ts timestamp_ntz, file_path string"
-SEED_LOAD_SCHEMA = f"seq bigint, {SEED_FILE_SCHEMA}"
 PUT_SCHEMA = f"seq bigint, ts timestamp_ntz, {ITEM_SCHEMA}"
 STATUS_UPDATE_SCHEMA = "seq bigint, item_id string, status string, ts timestamp_ntz"
 UPDATE_REQUEST_SCHEMA = "seq bigint, item_id string, ts timestamp_ntz, body string"
@@ -33,4 +34,3 @@ TABLE_SCHEMAS = {
     "fetch_requests": FETCH_REQUEST_SCHEMA,
     "gateway_requests": GATEWAY_REQUEST_SCHEMA,
 }
-FEED_SCHEMAS = {**TABLE_SCHEMAS, "seed_loads": SEED_LOAD_SCHEMA}

@@ -1,160 +1,170 @@
 """The whole item service as one stream."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.operators.export import PAGE_SIZE, envelope_pages
-from itemflow.operators.listing import BY_KEY, resolve_ordering
-from itemflow.operators.replay import OK, answer_item_requests
+from itemflow.operators.export import PAGE_SIZE, single_envelope
+from itemflow.operators.list_answers import (
+    LIST_ANSWER_SCHEMA,
+    LIST_REQUEST_SCHEMA,
+    answer_listings,
+    answered_listing,
+    list_requests,
+)
+from itemflow.operators.loader_runs import WRITE_SCHEMA, loaded_rows, table_writes, without_writes
+from itemflow.operators.replay import answer_item_requests
 from itemflow.operators.responses import RESPONSE_SCHEMA, build_responses
-from itemflow.operators.routing import LIST, UPDATE, route_requests
-from itemflow.operators.seeds import ACCEPTED, ENTRY_ORDER, ENTRY_SCHEMA, seed_entries
-from itemflow.operators.validation import is_complete
-from itemflow.plans.keyed_log import KeyedLog
+from itemflow.operators.routing import route_requests
+from itemflow.operators.seeds import ENTRY_SCHEMA, rejected_entries, seed_entries
 from itemflow.plans.latest import latest
-from itemflow.plans.measures import previous, running_max, running_sum
-from itemflow.plans.spread import spread
-from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA
+from itemflow.plans.materialize import saved
+from itemflow.plans.pruning import could_match
+from itemflow.plans.slices import bigint_array
+from itemflow.schemas import ITEM_SCHEMA, WRITE_ORDER
 from itemflow.sources.batches import BatchLog, KeyedTable
 from itemflow.sources.folders import subfolder
+from itemflow.sources.seed_files import read_seed_files
+from itemflow.sources.tables import no_rows
 from itemflow.streaming.job import StreamJob, unseen
 
 _ROUTED_SCHEMA = (
     "seq bigint, ts timestamp_ntz, route string, item_id string, "
     "created_at_arg string, updated_at_arg string, body string"
 )
-_ANSWER_SCHEMA = f"seq bigint, ts timestamp_ntz, route string, outcome string, errors array<string>, {ITEM_SCHEMA}"
-# The origin of a row is the seed entry that last replaced it.
-_ROW_SCHEMA = f"{ITEM_SCHEMA}, origin struct<file_path: string, entry_no: int>"
-_WRITE_SCHEMA = f"seq bigint, is_request boolean, {_ROW_SCHEMA}"
-# A load goes before a request with the same seq.
-_WRITE_ORDER = ("seq", "is_request")
+_FIRST_SEQ, _LAST_SEQ = -(2**63), 2**63 - 1
 
 
 class ServiceStream(StreamJob):
-    """Answer live gateway traffic with JSON ``responses`` while seed loads change the same table.
+    """Answer live gateway traffic with ``responses`` while runs of the bulk loader change the same table, ``items``.
+
+    Requests and runs take effect in the order of their common ``seq``, runs first in a tie, and each once however often
+    it is redelivered. Every run loads its file from ``seeds_path`` anew. Creates are answered but store nothing.
 
-    Requests and loads take effect in the order of their common ``seq``, each once however often it is
-    redelivered, and every request sees all that came before it. As long as they are delivered in that
-    order, batching changes no answer; what is late, or a load without ``seq``, comes first in the batch that
-    brings it. A seed entry replaces a row only if its file path and position come after those of the
-    row's last one, so an old or repeated file never undoes an update. Creates are answered but store nothing.
+    A batch answers everything from its own least ``seq`` on. In order, that is just its own rows. After a late row it
+    also takes back the writes since, which are on record with the rows they replaced, and plays that stretch again. Its
+    responses then supersede the earlier ones, so the result is the same for any batching and delivery order.
 
-    A list response gives the size of its listing and the address of its pages, which :meth:`listing`
-    builds when they are asked for. No batch sorts or copies the table.
+    A list is answered by its changes from the last one in the same order. Only a batch with list requests scans the
+    table, and sorts its keys and times once for all of them; any other reads the buckets of its keys.
     """
 
-    feeds = ("gateway_requests", "seed_loads")
+    feeds = ("gateway_requests", "bulk_arrivals")
     feeds_share_seq = True
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, items: DataFrame, table_name: str, page_size: int = PAGE_SIZE
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        items: DataFrame,
+        seeds_path: str,
+        table_name: str,
+        seed_format: str = "parquet",
     ):
         super().__init__(spark, out_dir)
         self.stored = items
+        self.seeds = seeds_path, seed_format
         self.table_name = table_name
-        self.page_size = page_size
-        self.table = KeyedTable(spark, subfolder(out_dir, "items"), _ROW_SCHEMA)
+        self.table = KeyedTable(spark, subfolder(out_dir, "items"), ITEM_SCHEMA)
 
         def log(name: str, schema: str, split_by: str | None = None) -> BatchLog:
             return BatchLog(spark, subfolder(out_dir, name), schema, split_by)
 
-        self.entries = log("entries", f"seq bigint, {ENTRY_SCHEMA}", split_by="outcome")
         self.requests = log("requests", _ROUTED_SCHEMA)
-        self.touched = log("touched", _ROW_SCHEMA)
-        self.loads = log("loads", _WRITE_SCHEMA)
-        self.answers = log("answers", _ANSWER_SCHEMA)
-        self.growth = log("growth", "seq bigint, is_request boolean, added_items bigint")
-        self.sizes = log("sizes", "item_count bigint")
+        self.arrivals = log("arrivals", "seq bigint, file_path string")
+        self.entries = log("entries", ENTRY_SCHEMA, split_by="outcome")
+        self.loads = log("loads", f"seq bigint, {ITEM_SCHEMA}")
+        self.last_lists = log("last_lists", LIST_REQUEST_SCHEMA)
+        self.writes = log("writes", WRITE_SCHEMA)
         self.responses = log("responses", RESPONSE_SCHEMA)
 
     def prepare(self) -> None:
-        no_origin = F.lit(None).cast("struct<file_path: string, entry_no: int>")
-        self.table.start_from(self.stored.withColumn("origin", no_origin))
-        self.sizes.write(0, self.stored.agg(F.count_if(is_complete()).alias("item_count")))
+        self.table.start_from(self.stored)
 
     def combine(self, *streams: DataFrame) -> DataFrame:
-        requests, documents = streams
-        return requests.unionByName(documents, allowMissingColumns=True)
+        requests, arrivals = streams
+        return requests.unionByName(arrivals, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        is_document = F.col("file_path").isNotNull()
-        documents = spread(batch.where(is_document).select("seq", "file_path", "file_text"), "file_path")
-        entries = self.entries.append(version, seed_entries(documents, "seq"))
-        puts = entries.where((F.col("outcome") == ACCEPTED) & (F.col("table_name") == self.table_name))
-        delivered = route_requests(batch.where(~is_document))
-        routed = self.requests.append(version, unseen(delivered, self.requests, version))
-
-        keys = puts.select("item_id").union(routed.select("item_id").dropna()).distinct()
-        touched = self.touched.append(version, self.table.matching(keys, version))
-        loads = self.loads.append(version, _effective_puts(puts, touched))
-        answers = self.answers.append(version, answer_item_requests(touched, routed, loads))
-
-        writes = self._writes(version)
-        origins = writes.unionByName(touched, allowMissingColumns=True).groupBy("item_id").agg(F.max("origin"))
-        changed = latest(writes.drop("origin"), order=_WRITE_ORDER)
-        self.table.publish(version, changed.join(origins.toDF("item_id", "origin"), "item_id"))
-
-        growth = self.growth.append(version, _growth(writes, touched))
-        (size,) = self.sizes.batch(version - 1).first()
-        self.sizes.write(version, growth.agg((size + F.zeroifnull(F.sum("added_items"))).alias("item_count")))
-        self.responses.write(version, build_responses(routed, answers, _lists(routed, growth, size), self.page_size))
+        self._record(batch, version)
+        spans = self._spans(version + 1)
+        start = spans.get(version, (_LAST_SEQ,))[0]
+        reaching = [number for number, (_, last) in spans.items() if last >= start]
+        routed, loads = (log.batches(reaching).where(F.col("seq") >= start) for log in (self.requests, self.loads))
+
+        keys = loads.select("item_id").union(routed.select("item_id").dropna()).distinct()
+        touched = saved(self._as_of(self.table.matching(keys, version), start, version), "touched-items")
+        answers = saved(answer_item_requests(touched, routed, loads), "answers")
+        writes = self.writes.append(version, table_writes(touched, loads, answers))
+        self.table.publish(version, latest(writes.drop("before"), order=WRITE_ORDER))
+        list_answers = self._answer_lists(routed, start, min(reaching, default=version), version)
+        self.responses.write(version, build_responses(routed, answers, list_answers))
 
     def result(self) -> DataFrame:
-        return self.responses.read()
-
-    def listing(self, seq: int) -> DataFrame:
-        """All pages of the answer to a list request: the complete items as they stood at that moment."""
-        request = self.requests.read(numbered=True).where((F.col("seq") == seq) & (F.col("route") == LIST)).first()
-        if request is None or request["batch"] > self.responses.last_number():
-            raise LookupError(f"there is no answer to a list request {seq}")
-        earlier = self._writes(request["batch"]).where(F.col("seq").isNull() | (F.col("seq") <= seq))
-        changed = latest(earlier, order=_WRITE_ORDER).select(*ITEM_COLUMNS)
-        unchanged = self.table.read(request["batch"]).join(changed, "item_id", "left_anti").select(*ITEM_COLUMNS)
-        ordering = resolve_ordering(request["created_at_arg"], request["updated_at_arg"]) or BY_KEY
-        return envelope_pages(unchanged.union(changed).where(is_complete()), ordering, self.page_size)
-
-    def _writes(self, version: int) -> DataFrame:
-        """Each load and update of a batch as the whole row that it left."""
-        updates = self.answers.batch(version).where((F.col("route") == UPDATE) & (F.col("outcome") == OK))
-        updates = updates.select("seq", F.lit(True).alias("is_request"), *ITEM_COLUMNS)
-        return self.loads.batch(version).unionByName(updates, allowMissingColumns=True)
-
-
-def _effective_puts(puts: DataFrame, touched: DataFrame) -> DataFrame:
-    """The seed entries that replace a row when they arrive, because no entry of their key so far is as late."""
-    first_arrivals = puts.groupBy(*ITEM_COLUMNS, F.struct(*ENTRY_ORDER).alias("origin")).agg(
-        F.min(F.struct("seq"))["seq"].alias("seq")
-    )
-    origin = F.col("origin")
-    effective = (
-        KeyedLog.of(first_arrivals, order=["seq", "origin"], size=puts.count())
-        .scan(newest=running_max(origin))
-        .join(touched.select("item_id", origin.alias("held")), "left")
-        .where((origin == F.col("newest")) & (F.col("held").isNull() | (origin > F.col("held"))))
-        .rows()
-    )
-    return latest(effective, ["item_id", "seq"], ["origin"]).withColumn("is_request", F.lit(False))
-
-
-def _growth(writes: DataFrame, touched: DataFrame) -> DataFrame:
-    """The moments at which the number of complete items changes, with the ``added_items``."""
-    listed = is_complete().cast("int")
-    return (
-        KeyedLog.of(writes.select("item_id", *_WRITE_ORDER, listed.alias("listed")), order=_WRITE_ORDER)
-        .scan(before=previous("listed"))
-        .join(touched.select("item_id", listed.alias("was_listed")), "left")
-        .rows()
-        .withColumn("added", F.col("listed") - F.coalesce("before.listed", "was_listed", F.lit(0)))
-        .where("added != 0")
-        .groupBy(*_WRITE_ORDER)
-        .agg(F.sum("added").alias("added_items"))
-    )
-
-
-def _lists(routed: DataFrame, growth: DataFrame, size_before: int) -> DataFrame:
-    """The list requests, each with the ``item_count`` at its moment."""
-    lists = routed.where(F.col("route") == LIST).withColumns({"is_request": F.lit(True), "added_items": F.lit(0)})
-    moments = KeyedLog.whole(lists.unionByName(growth, allowMissingColumns=True), _WRITE_ORDER)
-    counted = moments.scan(added_so_far=running_sum(F.col("added_items"))).rows()
-    return counted.where(F.col("route") == LIST).withColumn("item_count", size_before + F.col("added_so_far"))
+        return self._standing(self.responses, _FIRST_SEQ, self.responses.last_number() + 1)
+
+    def listing(self, seq: int, page_size: int = PAGE_SIZE) -> DataFrame:
+        """The answer to a list request as pages, rebuilt from the responses alone."""
+        return answered_listing(self.result().dropna(subset="item_count"), seq, page_size)
+
+    def list_body(self, seq: int) -> DataFrame:
+        """The same as one ``{"data": [...]}`` document, in consecutive rows for ``write.text``."""
+        return single_envelope(self.listing(seq))
+
+    def quarantine(self) -> DataFrame:
+        """Each bad file and entry that a run has met, once, with the reason."""
+        return rejected_entries(self.entries.read()).distinct()
+
+    def _record(self, batch: DataFrame, version: int) -> None:
+        """Log the requests and runs that are new, and the rows that those runs load."""
+        is_run = F.col("file_path").isNotNull()
+        routed = self.requests.append(version, unseen(route_requests(batch.where(~is_run)), self.requests, version))
+        self.last_lists.write(version, self._last_lists(routed, version - 1))
+        runs = batch.where(is_run).select(*self.arrivals.columns)
+        runs = self.arrivals.append(version, unseen(runs, self.arrivals, version))
+        paths = runs.select("file_path").distinct()
+        files = read_seed_files(self.spark, *self.seeds).where(could_match(paths)).join(paths, "file_path", "left_semi")
+        self.loads.write(version, loaded_rows(runs, self.entries.append(version, seed_entries(files)), self.table_name))
+
+    def _last_lists(self, routed: DataFrame, version: int) -> DataFrame:
+        """The last list request of each ordering among these requests and all up to a version."""
+        return latest(self.last_lists.batch(version).unionByName(list_requests(routed)), ["order_no"])
+
+    def _spans(self, before: int) -> dict[int, tuple[int, int]]:
+        """The least and the greatest ``seq`` that each batch brought, oldest batch first."""
+        spans = self.requests.seq_ranges(before)
+        for number, span in self.arrivals.seq_ranges(before).items():
+            ends = span + spans.get(number, ())
+            spans[number] = min(ends), max(ends)
+        return dict(sorted(spans.items()))
+
+    def _standing(self, log: BatchLog, since: int, before: int) -> DataFrame:
+        """The writes or responses from a ``seq`` on that no later batch has played again."""
+        spans, limits, limit = self._spans(before), {}, _LAST_SEQ
+        reaches = accumulate((last for _, last in spans.values()), max)
+        for number, reach in reversed(list(zip(spans, reaches))):
+            if min(reach, limit) >= max(since, spans[number][0]):
+                limits[number] = limit
+            limit = min(limit, spans[number][0] - 1)
+        oldest = min(limits, default=before)
+        by_batch = bigint_array(limits.get(number, 0) for number in range(oldest, before))
+        stands = F.col("seq").between(since, F.get(by_batch, F.col("batch").cast("int") - oldest))
+        return log.batches(limits, numbered=True).where(stands).drop("batch")
+
+    def _as_of(self, items: DataFrame, seq: int, version: int) -> DataFrame:
+        """Rows of the table before a version, as they stood before a ``seq``."""
+        return without_writes(items, self._standing(self.writes, seq, version))
+
+    def _answer_lists(self, routed: DataFrame, start: int, oldest_batch: int, version: int) -> DataFrame:
+        """Answer the lists from ``start`` on, going back to the previous request of each of their orderings."""
+        lists = list_requests(routed)
+        asked = [order_no for (order_no,) in lists.select("order_no").distinct().collect()]
+        if not asked:
+            return no_rows(self.spark, LIST_ANSWER_SCHEMA)
+        earlier = self.requests.read(version + 1, after=oldest_batch - 1).where(F.col("seq") < start)
+        previous = saved(self._last_lists(earlier, oldest_batch - 1).where(F.col("order_no").isin(asked)), "last-lists")
+        since = min((request["seq"] + 1 for request in previous.collect()), default=start)
+        items = self._as_of(self.table.read(version), since, version)
+        writes = self._standing(self.writes, since, version + 1)
+        return answer_listings(items, writes, lists.unionByName(previous), from_seq=start)

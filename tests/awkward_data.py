@@ -52,7 +52,6 @@ ARROW_SCHEMAS = {
     "staged_items": _ITEM,
     "bulk_files": {"file_path": _TEXT, "file_text": _TEXT},
     "bulk_arrivals": {"seq": _NUMBER, "ts": _CLOCK, "file_path": _TEXT},
-    "seed_loads": {"seq": _NUMBER, "file_path": _TEXT, "file_text": _TEXT},
     "item_puts": {"seq": _NUMBER, "ts": _CLOCK, **_ITEM},
     "status_updates": {"seq": _NUMBER, "item_id": _TEXT, "status": _TEXT, "ts": _CLOCK},
     "update_requests": {"seq": _NUMBER, "item_id": _TEXT, "ts": _CLOCK, "body": _TEXT},

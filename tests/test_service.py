@@ -1,8 +1,9 @@
-"""The whole service as a stream, and the list answers, against serving the same requests one by one."""
+"""The whole service as a stream, the list answers and the loader's ledger, against serving requests one by one."""
 
 import json
-import math
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,18 +11,23 @@ from pyspark.errors import StreamingQueryException
 
 from itemflow import ITEM_COLUMNS
 from itemflow.jobs.requests import answer_lists, read_list_answer
+from itemflow.jobs.seeding import assess_loader_runs
 from itemflow.operators.listing import resolve_ordering
 from itemflow.operators.routing import ITEMS_PATH
-from itemflow.queries.seeds import ITEM_TABLE, SEED_PUTS_SQL, seed_load_job
+from itemflow.queries.seeds import ITEM_TABLE, SEED_PUTS_SQL, SEED_REJECTS_SQL
 from itemflow.queries.streams import stream_whole_service
-from itemflow.sources.tables import read_table, table_paths
+from itemflow.sources.tables import read_table, table_path, table_paths
 from itemflow.streaming.service import ServiceStream
-from tests.compare import connect
+from tests.awkward_data import write_rows
+from tests.compare import assert_matches_sql, connect
 from tests.deliveries import Deliveries, crashing_after_first_write
-from tests.frames import bag, item, item_frame, records, table_rows
+from tests.frames import bag, item, item_frame, records, rows, table_rows
 from tests.plain_json import check_body
+from tests.scans import spoil_snapshots_without
 
 PAGE_SIZE = 40
+OUTCOMES = {200: "ok", 404: "not_found", 422: "invalid", 500: "incomplete"}
+ROUTES = {("GET", True): "fetch", ("PATCH", True): "update", ("GET", False): "list", ("POST", False): "create"}
 
 
 def listed(table, params):
@@ -63,75 +69,130 @@ def items_on(pages):
     return [row for page in records(pages) for row in json.loads(page["value"])["data"]]
 
 
-def serve_one_by_one(stored, traffic, loads, puts):
-    """What each request is answered, and the final table. An entry counts only if it is its key's latest so far."""
-    table, origins, answers = {row["item_id"]: row for row in stored}, {}, {}
-    for event in sorted(loads + traffic, key=lambda row: (row["seq"] is not None, row["seq"])):
-        if "file_path" not in event:
-            answers[event["seq"]] = serve(table, event)
-            continue
-        for put in (put for put in puts if put["file_path"] == event["file_path"] and put["table_name"] == ITEM_TABLE):
-            if (origin := (put["file_path"], put["entry_no"])) > origins.get(put["item_id"], ()):
-                origins[put["item_id"]], table[put["item_id"]] = origin, {name: put[name] for name in ITEM_COLUMNS}
-    return answers, table
+class OneByOne:
+    """The responses, the listings, the loader's ledger and the final table of a data folder, the plain way."""
+
+    def __init__(self, data_dir):
+        self.table = {row["item_id"]: row for row in table_rows(data_dir, "stored_items")}
+        self.responses, self.statuses, self.listings, self.ledger, self.undone = Counter(), {}, {}, Counter(), Counter()
+        self._last_listings, self._last_updates, self._puts = {}, {}, defaultdict(dict)
+        puts = f"{SEED_PUTS_SQL} WHERE table_name = '{ITEM_TABLE}' ORDER BY entry_no"
+        for path, _, _, *values in connect(data_dir).sql(puts).fetchall():
+            self._puts[path][values[0]] = dict(zip(ITEM_COLUMNS, values))
+        files = {file["file_path"]: "loaded" for file in table_rows(data_dir, "bulk_files")}
+        files |= {row[0]: "malformed" for row in connect(data_dir).sql(SEED_REJECTS_SQL).fetchall() if row[2] is None}
+        runs = Counter()
+        logs = (in_order(table_rows(data_dir, name)) for name in ("bulk_arrivals", "gateway_requests"))
+        for event in sorted((row for log in logs for row in log), key=lambda row: row["seq"]):
+            if path := event.get("file_path"):
+                runs[path] += 1
+                self.ledger[event["seq"], path, runs[path], files.get(path, "missing"), *self._load(event)] += 1
+            else:
+                self._answer(event)
+        self.ledger.update((None, path, None, "never_run", 0, 0, 0, 0) for path in files.keys() - runs)
+
+    def _load(self, run):
+        counts = Counter()
+        for key, row in self._puts[run["file_path"]].items():
+            old, update_seq = self.table.get(key), self._last_updates.pop(key, None)
+            counts["added" if old is None else "unchanged" if old == row else "changed"] += 1
+            if update_seq is not None and old["status"] != row["status"]:
+                counts["undone"] += 1
+                undone = key, update_seq, old["status"], old["updated_at"], run["seq"], run["file_path"], row["status"]
+                self.undone[undone] += 1
+            self.table[key] = row
+        return [counts[name] for name in ("added", "changed", "unchanged", "undone")]
+
+    def _answer(self, request):
+        seq, key = request["seq"], request["url_path"].removeprefix(ITEMS_PATH)
+        status, body = serve(self.table, request)
+        route = "other" if "/" in key else ROUTES.get((request["http_method"], bool(key)), "bad_method")
+        self.statuses[seq] = status
+        if route == "list":
+            return self._list(seq, request["params"] or {}, body["data"])
+        if route == "update" and status in (200, 500):
+            self._last_updates[key] = seq
+        shown = body if status == 200 else {"item_id": key if route in ("fetch", "update") else None}
+        outcome = OUTCOMES[status] if route in ROUTES.values() else "unrouted"
+        self.responses[seq, route, outcome, *[None] * 4, *map(shown.get, ITEM_COLUMNS)] += 1
+
+    def _list(self, seq, params, listing):
+        order = resolve_ordering(params.get("created_at"), params.get("updated_at")) or (None, None)
+        before, now = self._last_listings.get(order, {}), {row["item_id"]: row for row in listing}
+        changed = [(order[0] and no, row) for no, row in enumerate(listing, 1) if before.get(row["item_id"]) != row]
+        changed += [(None, {"item_id": key}) for key in before.keys() - now]
+        for place, row in changed or [(None, {})]:
+            self.responses[seq, "list", "ok", *order, len(listing), place, *map(row.get, ITEM_COLUMNS)] += 1
+        self._last_listings[order], self.listings[seq] = now, listing
+
+
+def with_checked_bodies(responses):
+    """The responses without their bodies, each of which has to be its row's item, with a new id where that has none."""
+    found = Counter()
+    for row in records(responses.drop("http_status", "errors")):
+        body, shown = json.loads(row.pop("body") or "null"), {name: row[name] for name in ITEM_COLUMNS}
+        if body and row["item_id"] is None:
+            assert re.fullmatch("[0-9a-f-]{36}", body["item_id"])
+            body["item_id"] = None
+        assert body == (None if row["name"] is None else shown)
+        found[tuple(row.values())] += 1
+    return found
+
+
+def test_late_and_repeated_deliveries_and_a_crash_change_no_response(spark, awkward, awkward_dir, out_dir, tmp_path):
+    stored, seeds_path = read_table(spark, awkward_dir, "stored_items"), table_path(awkward_dir, "bulk_files")
+    deliveries = Deliveries(tmp_path, lambda: ServiceStream(spark, out_dir, stored, seeds_path, ITEM_TABLE))
+    late = set(random.Random(0).sample(range(300, 1200), 200))
+
+    def on_time_before(cut):
+        return ([row for row in awkward[feed] if cut > row["seq"] not in late] for feed in ServiceStream.feeds)
+
+    deliveries.run(*on_time_before(600))
+    with crashing_after_first_write(), pytest.raises(StreamingQueryException, match="power cut"):
+        deliveries.run(*on_time_before(1000))
+    job, expected = deliveries.run(*map(awkward.get, ServiceStream.feeds)), OneByOne(awkward_dir)
+
+    assert with_checked_bodies(job.result()) == expected.responses
+    assert any(row[1] == "list" and row[7] is not None and row[8] is None for row in expected.responses)
+    assert dict(rows(job.result().select("seq", "http_status"))) == expected.statuses
+    assert {row["item_id"]: row for row in records(job.table.read())} == expected.table
+    for seq in list(expected.listings)[2::25]:
+        assert json.loads("".join(part for (part,) in rows(job.list_body(seq)))) == {"data": expected.listings[seq]}
+    met = f"SELECT * FROM ({SEED_REJECTS_SQL}) WHERE file_path IN (SELECT file_path FROM bulk_arrivals)"
+    assert_matches_sql(job.quarantine(), met, awkward_dir)
+
+
+def test_the_backfilled_service_equals_serving_one_by_one(spark, any_dir, request):
+    if "awkward" in any_dir:
+        request.getfixturevalue("hot_keys")
+    assert with_checked_bodies(stream_whole_service(spark, any_dir)) == OneByOne(any_dir).responses
 
 
-@pytest.mark.parametrize("cuts", [[], [200, 700]])
-def test_responses_equal_serving_requests_one_by_one(spark, awkward, awkward_dir, out_dir, tmp_path, request, cuts):
-    if not cuts:
-        request.getfixturevalue("hot_keys")
-    texts = {file["file_path"]: file["file_text"] for file in awkward["bulk_files"]}
-    arrivals = [row for row in awkward["bulk_arrivals"] if row["file_path"] in texts]
-    arrivals += [{"seq": None, "file_path": path} for path in texts.keys() - {row["file_path"] for row in arrivals}]
-    loads = [{**row, "file_text": texts[row["file_path"]]} for row in arrivals]
-    stored = read_table(spark, awkward_dir, "stored_items")
-    deliveries = Deliveries(tmp_path, lambda: ServiceStream(spark, out_dir, stored, ITEM_TABLE, PAGE_SIZE))
-
-    def all_before(cut):
-        """Each delivery repeats all the earlier ones."""
-        return ([row for row in log if (row["seq"] or 0) < cut] for log in (awkward["gateway_requests"], loads))
-
-    for cut in cuts[:1]:
-        with crashing_after_first_write(), pytest.raises(StreamingQueryException, match="power cut"):
-            deliveries.run(*all_before(cut))
-    for cut in [*cuts[1:], 10_000]:
-        job = deliveries.run(*all_before(cut))
-
-    puts = connect(awkward_dir).sql(SEED_PUTS_SQL).to_arrow_table().to_pylist()
-    answers, table = serve_one_by_one(awkward["stored_items"], in_order(awkward["gateway_requests"]), loads, puts)
-    responses = records(job.result().orderBy("seq"))
-    assert [row["seq"] for row in responses] == list(answers)
-    for response in responses:
-        (status, expected), body = answers[response["seq"]], json.loads(response["response"])
-        if response["route"] == "list":
-            size, address = len(expected["data"]), f"/api/v1/listings/{response['seq']}/pages/{{page_no}}"
-            pages = math.ceil(size / PAGE_SIZE)
-            expected = {"item_count": size, "page_size": PAGE_SIZE, "page_count": pages, "pages": address}
-        elif status == 200 and expected["item_id"] is None:
-            expected["item_id"] = response["item_id"]
-        assert response["http_status"] == status, response
-        assert body == expected or (expected is None and list(body) == ["detail"]), response
-
-    for seq in [row["seq"] for row in responses if row["route"] == "list"][::7]:
-        assert items_on(job.listing(seq)) == answers[seq][1]["data"]
-    assert {row["http_status"] for row in responses} == {200, 404, 405, 422, 500}
-    assert {row["item_id"]: row for row in records(job.table.read().drop("origin"))} == table
-    loaded = ("item_id", "name", "image", "created_at")
-    assert bag(job.table.read().select(*loaded)) == bag(seed_load_job(spark, awkward_dir).select(*loaded))
-
-
-def test_a_load_goes_before_a_request_of_equal_seq_and_is_not_applied_twice(spark, out_dir, tmp_path):
+def test_a_rerun_undoes_an_update_and_a_batch_without_lists_reads_only_its_buckets(spark, out_dir, tmp_path):
     entry = {"PutRequest": {"Item": {name: {"S": value} for name, value in zip(ITEM_COLUMNS, item("1"))}}}
-    load = {"file_path": "a.json", "file_text": json.dumps({ITEM_TABLE: [entry]})}
+    write_rows(tmp_path / "seeds", "bulk_files", [{"file_path": "a", "file_text": json.dumps({ITEM_TABLE: [entry]})}])
+    stored = item_frame(spark, [item(str(number), status="stored") for number in range(100)])
+    job = ServiceStream(spark, out_dir, stored, str(tmp_path / "seeds"), ITEM_TABLE)
+    job.prepare()
+    assert spoil_snapshots_without(out_dir, {"1"}) == 7
     call = {"ts": datetime(2024, 1, 1), "url_path": f"{ITEMS_PATH}1", "body": '{"status": "fault"}'}
-    deliveries = Deliveries(tmp_path, lambda: ServiceStream(spark, out_dir, item_frame(spark, []), ITEM_TABLE))
-    calls = [{**call, "seq": 1, "http_method": "PATCH"}, {**call, "seq": 3, "http_method": "GET"}]
-    job = deliveries.run(calls, [{**load, "seq": 1}, {**load, "seq": 2}])
-    assert [json.loads(row["response"])["status"] for row in records(job.result())] == ["fault", "fault"]
+    calls = [{**call, "seq": seq, "http_method": method} for seq, method in enumerate(["GET", "PATCH", "GET", "GET"])]
+    Deliveries(tmp_path, lambda: job).run(calls, [{"seq": seq, "file_path": "a"} for seq in (1, 3)])
+    assert rows(job.result().orderBy("seq").select("status")) == [*zip(["stored", "fault", "fault", "normal"])]
     with pytest.raises(LookupError):
         job.listing(3)
 
 
+def test_the_loader_ledger_and_the_undone_updates_equal_replaying_one_by_one(spark, any_dir, out_dir, request):
+    if "awkward" in any_dir:
+        request.getfixturevalue("hot_keys")
+    inputs = table_paths(any_dir, "stored_items", "bulk_files", "bulk_arrivals", "gateway_requests")
+    expected = OneByOne(any_dir)
+    assert bag(assess_loader_runs(spark, *inputs, ITEM_TABLE, out_dir)) == expected.ledger
+    assert bag(spark.read.parquet(f"{out_dir}/undone_updates")) == expected.undone
+    assert expected.undone or "empty" in any_dir
+
+
 def test_list_answers_are_the_changes_between_whole_listings(spark, any_dir, out_dir, request):
     if "awkward" in any_dir:
         request.getfixturevalue("hot_keys")
@@ -155,7 +216,3 @@ def test_list_answers_are_the_changes_between_whole_listings(spark, any_dir, out
     assert bag(answer_lists(spark, *table_paths(any_dir, "stored_items", "gateway_requests"), out_dir)) == expected
     for seq, listing in wholes.values():
         assert items_on(read_list_answer(spark, f"{out_dir}/answers", seq, PAGE_SIZE)) == listing
-
-
-def test_no_traffic_gives_no_responses(spark, empty_dir):
-    assert stream_whole_service(spark, empty_dir).count() == 0
