@@ -3,9 +3,14 @@
 A text is cut into windows of fixed length. Bytes are embedded, filters of several widths slide over a
 window, each keeps its strongest response, and a softmax reads those. The language of a text is the one with the
 highest mean probability over all its windows. Bytes need no tokenizer and cover every script.
+
+Training runs in tasks, by local gradient descent with averaging (Stich, 2019). The windows of the sampled texts are
+dealt at random into rounds and shards. In a round every shard trains the same network, and their weights are averaged.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +21,16 @@ from pyspark.sql import functions as F
 
 from itemflow.llm.support.arrays import offsets_of, owners_of, ranges, segment_sums
 from itemflow.llm.support.frames import Columns, text_function, with_fields
-from itemflow.llm.support.training import SEED, Adam, cross_entropy_gradient, sample_per_label, softmax
+from itemflow.llm.support.training import SEED, Adam, cross_entropy_gradient, in_shards, sample_per_label, softmax
 from itemflow.llm.support.words import text_bytes
+from itemflow.plans.materialize import saved
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 WINDOW_BYTES = 128
-WINDOWS_PER_EXAMPLE = 4
 FILTER_WIDTHS, FILTERS_PER_WIDTH, DIMENSIONS = (2, 3, 5), 16, 8
 STEPS, BATCH_SIZE, LEARNING_RATE = 600, 64, 0.02
+ROUNDS, SHARD_WINDOWS = 4, 10_000
 # No UTF-8 text holds this byte.
 PADDING = 0xFF
 
@@ -54,6 +60,11 @@ class LanguageIdentifier:
     weights: np.ndarray
     bias: np.ndarray
 
+    @property
+    def layers(self) -> list[np.ndarray]:
+        """All that is learned, in the order of :meth:`gradients`."""
+        return [self.embeddings, self.filters, self.weights, self.bias]
+
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The inputs and the responses of the filters, both indexed by place and window."""
         embedded = self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
@@ -65,11 +76,12 @@ class LanguageIdentifier:
         """One logit per window and language."""
         return self._convolve(windows)[1].max(axis=0) @ self.weights + self.bias
 
-    def gradients(self, windows: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
-        """The gradients of the mean cross entropy for embeddings, filters, weights and bias."""
+    def gradients(self, windows: np.ndarray, targets: np.ndarray, emphasis: np.ndarray | float = 1) -> list[np.ndarray]:
+        """The gradients of the mean cross entropy, in which each window counts by its emphasis."""
         patches, responses = self._convolve(windows)
         peaks, pooled = responses.argmax(axis=0), responses.max(axis=0)
         errors = cross_entropy_gradient(pooled @ self.weights + self.bias, targets)
+        errors *= np.reshape(emphasis, (-1, 1))
         by_filter, window = errors @ self.weights.T, np.arange(len(windows))[:, None]
         # Only the bytes under a filter's peak reach the output.
         peak_bytes = windows[window[..., None], peaks[..., None] + np.arange(_WIDEST)].ravel()
@@ -97,7 +109,7 @@ class LanguageIdentifier:
         }
 
 
-def _fit(windows: np.ndarray, targets: np.ndarray, languages: tuple[str, ...], steps: int) -> LanguageIdentifier:
+def _untrained(languages: tuple[str, ...]) -> LanguageIdentifier:
     random = np.random.default_rng(SEED)
     layers = [
         random.normal(0, 0.3, (256, DIMENSIONS)),
@@ -105,32 +117,59 @@ def _fit(windows: np.ndarray, targets: np.ndarray, languages: tuple[str, ...], s
         random.normal(0, 0.1, (_FILTER_MASK.shape[1], len(languages))),
         np.zeros(len(languages)),
     ]
-    layers = [layer.astype(np.float32) for layer in layers]
-    model, optimiser = LanguageIdentifier(languages, *layers), Adam(layers, LEARNING_RATE, steps)
-    if len(languages) > 1:
-        for batch in random.integers(len(windows), size=(steps, BATCH_SIZE)):
-            optimiser.update(model.gradients(windows[batch], targets[batch]))
-    return model
+    return LanguageIdentifier(languages, *(layer.astype(np.float32) for layer in layers))
 
 
-def train_language_identifier(docs: DataFrame, max_examples: int = 10_000, steps: int = STEPS) -> LanguageIdentifier:
-    """Learn from ``text`` and ``lang`` of at most ``max_examples`` documents, drawn evenly from the languages.
+def _train_shard(start: LanguageIdentifier, min_steps: int, shard: pa.Table) -> pa.RecordBatch:
+    """All weights after as many whole passes over a shard's windows as make up the steps."""
+    model = LanguageIdentifier(start.languages, *(layer.copy() for layer in start.layers))
+    windows, emphasis = byte_windows(shard["window"].combine_chunks())[0], shard["emphasis"].to_numpy()
+    targets, emphasis = pc.index_in(shard["label"], pa.array(model.languages)).to_numpy(), emphasis / emphasis.mean()
+    random, passes = np.random.default_rng(SEED), math.ceil(min_steps * BATCH_SIZE / len(shard))
+    order = np.concatenate([random.permutation(len(shard)) for _ in range(passes)])
+    batches = np.array_split(order, len(order) // BATCH_SIZE)
+    optimiser = Adam(model.layers, LEARNING_RATE, len(batches))
+    for batch in batches:
+        optimiser.update(model.gradients(windows[batch], targets[batch], emphasis[batch]))
+    values = np.concatenate([layer.ravel() for layer in model.layers])
+    return pa.record_batch({"parameter": np.arange(len(values)), "value": values})
 
-    Each gives ``WINDOWS_PER_EXAMPLE`` windows from all over its text. Rows with a null language or without
-    a letter teach nothing, and repeated rows count once. Raise ``steps`` for many languages.
-    """
-    raw = F.col("text").cast("binary")
-    stride = F.greatest(F.length(raw) - WINDOW_BYTES, F.lit(0)) / (WINDOWS_PER_EXAMPLE - 1)
-    places = [(stride * number).cast("int") + 1 for number in range(WINDOWS_PER_EXAMPLE)]
+
+def _train_round(model: LanguageIdentifier, windows: DataFrame, shards: int, steps: int) -> LanguageIdentifier:
+    trained = in_shards(windows, shards, partial(_train_shard, model, steps), "parameter long, value float")
+    means = trained.groupBy("parameter").agg(F.avg("value").cast("float").alias("value")).toArrow()
+    parts = np.split(means.sort_by("parameter")["value"].to_numpy(), np.cumsum([layer.size for layer in model.layers]))
+    return LanguageIdentifier(model.languages, *(part.reshape(layer.shape) for part, layer in zip(parts, model.layers)))
+
+
+def _training_windows(docs: DataFrame, max_examples: int) -> DataFrame:
+    """Every ``window`` of the sampled texts. A text weighs by the root of its length, so that none drowns the rest."""
     labelled = docs.where(F.col("text").rlike(LETTER)).select(
-        F.col("lang").alias("label"),
-        F.xxhash64("text").alias("lot"),
-        F.array(*(F.substring(raw, place, WINDOW_BYTES) for place in places)).alias("windows"),
+        F.col("lang").alias("label"), F.xxhash64("text").alias("lot"), F.col("text").cast("binary").alias("raw")
     )
-    sample = sample_per_label(labelled, F.col("lot"), max_examples).toArrow()
-    languages, targets = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    windows = byte_windows(sample["windows"].combine_chunks().flatten())[0]
-    return _fit(windows, np.repeat(targets, WINDOWS_PER_EXAMPLE), tuple(languages), steps)
+    drawn = F.broadcast(sample_per_label(labelled.drop("raw"), F.col("lot"), max_examples))
+    texts = labelled.join(drawn, ["label", "lot"]).dropDuplicates(["label", "lot"])
+    starts = F.sequence(F.lit(1), F.length("raw"), F.lit(WINDOW_BYTES))
+    windows = F.transform(starts, lambda start: F.substring("raw", start, WINDOW_BYTES))
+    cut = texts.select("label", "lot", (F.size(starts) ** -0.5).alias("emphasis"), windows.alias("windows"))
+    cut = cut.select("label", "lot", "emphasis", F.posexplode("windows").alias("place", "window"))
+    return saved(cut.withColumn("lot", F.xxhash64("lot", "place")).drop("place"), "training-windows")
+
+
+def train_language_identifier(docs: DataFrame, max_examples: int = 10_000, steps: int = STEPS) -> LanguageIdentifier:
+    """Learn from every byte of at most ``max_examples`` texts, drawn evenly from the values of ``lang``.
+
+    Rows with a null language or without a letter teach nothing, and repeated rows count once. The network takes at
+    least ``steps`` steps, which should be raised for many languages, and only its weights leave the executors.
+    """
+    windows = _training_windows(docs, max_examples)
+    sizes = dict(windows.groupBy("label").count().collect())
+    model, tasks = _untrained(tuple(sorted(sizes))), max(sum(sizes.values()) // SHARD_WINDOWS, 1)
+    rounds = min(tasks, ROUNDS) if len(sizes) > 1 else 0
+    for number in range(rounds):
+        dealt = windows.where(F.pmod("lot", F.lit(rounds)) == number)
+        model = _train_round(model, dealt, tasks // rounds, math.ceil(steps / rounds))
+    return model
 
 
 def with_language(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:

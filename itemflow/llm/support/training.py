@@ -1,11 +1,14 @@
 """Fitting small classifiers in NumPy on a bounded sample of labelled rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.llm.support.memory import release_free_memory
+
 SEED = 20_240_101
 MAX_LABELS = 10_000
 _LOTS = 2**53
@@ -32,6 +35,20 @@ def sample_per_label(rows: DataFrame, lot: Column, max_rows: int) -> DataFrame:
     return rows.where(rank < 1).distinct().orderBy(rank, "label").limit(max_rows)
 
 
+def in_shards(examples: DataFrame, shards: int, work: Callable[[pa.Table], pa.RecordBatch], fields: str) -> DataFrame:
+    """Deal examples at random into shards, one task each. Their ``lot`` and ``label`` decide shard and order."""
+
+    def run(shard: pa.Table) -> pa.Table:
+        release_free_memory()
+        result = work(shard.sort_by([(name, "ascending") for name in ("turn", "label")]))
+        release_free_memory()
+        return pa.table(result)
+
+    turn = F.xxhash64("lot")
+    dealt = examples.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(shards)).cast("int")})
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(run, fields)
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis."""
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))

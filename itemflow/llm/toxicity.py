@@ -1,216 +1,108 @@
-"""A toxicity classifier on bags of subwords, after Joulin et al., "Bag of tricks for efficient text classification".
+"""Training a toxicity classifier on a corpus, and filtering the corpus with it.
 
-A text is the bag of its words and their character n-grams. Their embeddings are averaged and a linear
-softmax reads the average; both are trained together. A misspelling that training never saw still shares
-most n-grams, and so most vectors, with the word it stands for.
-
-A few words in hundreds make a text toxic, so a model with a vector for every n-gram would learn the other
-words by heart. Spark therefore first counts each subword in both classes, and only those that the counts
-tie to toxic texts get a vector. All others count as zero in the average.
+The examples stay on the executors, in shards of a few megabytes. One pass counts their subwords, which gives all shards
+the same starting model. In a second each shard trains that model on its own texts, and the changes are averaged.
 """
 
-from dataclasses import dataclass, replace
+import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.shingle_bags import ShingleBags
-from itemflow.llm.support.arrays import (
-    as_lists,
-    from_lists,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
-    segment_sums,
-    window_hashes,
+from itemflow.llm.subword_model import (
+    TABLE_ROWS,
+    Bags,
+    Scorer,
+    ToxicityModel,
+    count_subwords,
+    fit,
+    log_prior,
+    starting_model,
 )
-from itemflow.llm.support.frames import Columns, map_text_blocks, text_function, with_fields
-from itemflow.llm.support.training import SEED, Adam, cross_entropy_gradient, sample_per_label, softmax
-from itemflow.llm.support.words import ALPHANUMERIC, Words, text_blocks, text_bytes
+from itemflow.llm.support.arrays import offsets_of, ranges, segment_sums
+from itemflow.llm.support.frames import Columns, text_function, with_fields
+from itemflow.llm.support.parcels import PARCEL_FIELDS
+from itemflow.llm.support.slots import SlotSums
+from itemflow.llm.support.training import in_shards, sample_per_label
 from itemflow.plans.materialize import saved
 
 THRESHOLD = 0.3
-NGRAM_SIZES = np.array([3, 4, 5, 6, 7])
-BUCKET_BITS = 24
-# A telling subword is in several toxic texts and this many times as frequent there as in others, with a
-# G statistic that chance exceeds once in a thousand. A text counts only so often, or one rant would be evidence.
-MIN_TOXIC_TEXTS, MIN_LIFT, MIN_EVIDENCE, MAX_COUNT_PER_TEXT = 2, 8, 10.8, 4
 # Examples are taken for near copies if they agree in their least few hashes of this many words.
 FAMILY_HASHES, FAMILY_WORDS = 2, 5
-# Every bag holds this many blanks, so that one doubtful n-gram cannot condemn a text of a few words.
-BLANK_SUBWORDS = 200
-# Telling subwords are rare, so averages are tiny. This factor brings them to a size that trains well.
-AVERAGE_GAIN = 200.0
-STEPS, BATCH_SIZE, LEARNING_RATE, WEIGHT_DECAY = 600, 256, 0.03, 1e-4
-# A text has about three subwords per byte, so blocks are smaller than usual.
-BLOCK_BYTES = 1 << 19
-
-
-def _hash_subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, byte_offsets = text_bytes(pc.binary_join_element_wise("<", pc.utf8_lower(words), ">", ""))
-    bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    first = np.searchsorted(bounds, byte_offsets)
-    lengths = np.diff(first)[:, None]
-    widths = np.hstack([lengths, np.tile(NGRAM_SIZES, (len(words), 1))])
-    counts = np.where(widths < lengths, lengths - widths + 1, 0)
-    counts[:, 0] = 1
-    starts = ranges(np.repeat(first[:-1], widths.shape[1]), counts.ravel())
-    ends = starts + np.repeat(widths.ravel(), counts.ravel())
-    hashes = window_hashes(data, bounds[starts], bounds[ends] - bounds[starts])
-    return (hashes >> (64 - BUCKET_BITS)).astype(np.int32), counts.sum(axis=1)
-
-
-def subword_buckets(words: pa.Array) -> tuple[np.ndarray, ...]:
-    """The hash buckets of each ``<word>`` as a whole and of its character n-grams, and how many each word has."""
-    parts = [_hash_subwords(words[block]) for block in text_blocks(words)] or [_hash_subwords(words)]
-    return tuple(map(np.concatenate, zip(*parts)))
-
-
-def _count_per_text(words: Words, numbers: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Given ``sizes`` values per distinct word: ``(text, value, occurrences)``, sorted by text."""
-    picked = values[ranges(offsets_of(sizes)[numbers], sizes[numbers])]
-    pairs = np.sort(np.repeat(owners_of(words.counts), sizes[numbers]) << BUCKET_BITS | picked)
-    runs = run_offsets(pairs)
-    return *np.divmod(pairs[runs[:-1]], 1 << BUCKET_BITS), np.diff(runs)
-
-
-def _bags(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The vocabulary entries in each text, their weights in its average, and the offsets of the texts."""
-    words = Words.of(texts, ALPHANUMERIC, lower=True)
-    distinct, numbers = words.vocabulary()
-    buckets, sizes = subword_buckets(distinct)
-    known = np.isin(buckets, vocabulary, kind="table")
-    entries, known_sizes = np.searchsorted(vocabulary, buckets[known]), segment_sums(known, offsets_of(sizes))
-    text, entry, occurrences = _count_per_text(words, numbers, entries, known_sizes)
-    bag_sizes = segment_sums(sizes[numbers], words.offsets) + BLANK_SUBWORDS
-    return entry, AVERAGE_GAIN * occurrences / bag_sizes[text], np.searchsorted(text, np.arange(len(texts) + 1))
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The sorted subword buckets that have an embedding, those embeddings, and the softmax layer."""
-
-    vocabulary: np.ndarray
-    embeddings: np.ndarray
-    weights: np.ndarray
-    bias: np.ndarray
-
-    def logits(self, entries: np.ndarray, shares: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The two logits of each bag. The layer is linear, so it is applied before the averaging, which is cheaper."""
-        return segment_sums((self.embeddings @ self.weights)[entries] * shares[:, None], offsets) + self.bias
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        return softmax(self.logits(*_bags(texts, self.vocabulary)))[:, 1]
-
-
-def _describe(texts: pa.Array) -> Columns:
+# A shard has about this much text, but enough examples to fit a softmax to.
+SHARD_BYTES, MIN_SHARD_EXAMPLES = 2 << 20, 200
+
+
+def _family(texts: pa.Array) -> Columns:
     bags = ShingleBags.of(texts, FAMILY_WORDS)
     least = np.minimum(bags.sizes, FAMILY_HASHES)
-    family = segment_sums(bags.shingles[ranges(bags.offsets[:-1], least)], offsets_of(least))
-    return {"family": family.view(np.int64), "words": Words.of(texts, ALPHANUMERIC).counts}
-
-
-def _count_subwords(block: pa.RecordBatch) -> Columns:
-    words = Words.of(block["text"], ALPHANUMERIC, lower=True)
-    distinct, numbers = words.vocabulary()
-    text, bucket, occurrences = _count_per_text(words, numbers, *subword_buckets(distinct))
-    buckets, entry = np.unique(bucket, return_inverse=True)
-    is_toxic, counts = block["label"].to_numpy()[text], np.minimum(occurrences, MAX_COUNT_PER_TEXT)
-    summands = {"toxic_texts": is_toxic, "toxic": counts * is_toxic, "clean": counts * (1 - is_toxic)}
-    return {"bucket": buckets, **{name: np.bincount(entry, values) for name, values in summands.items()}}
-
-
-def _telling_subwords(examples: DataFrame, max_subwords: int) -> np.ndarray:
-    """The buckets that are more frequent in toxic texts than chance explains, by a likelihood-ratio test."""
-    words = dict(examples.groupBy("label").sum("words").collect())
-    if not (words.get(0) and words.get(1)):
-        return np.zeros(0, np.int64)
-    toxic, clean, toxic_share = F.col("toxic"), F.col("clean"), words[1] / (words[0] + words[1])
-
-    def surprise(count: Column, share: float) -> Column:
-        return F.when(count > 0, 2 * count * F.log(count / (toxic + clean) / share)).otherwise(0)
-
-    evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    telling = (
-        map_text_blocks(examples, _count_subwords, "bucket long, toxic_texts long, toxic long, clean long", BLOCK_BYTES)
-        .groupBy("bucket")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic_texts", "toxic", "clean")))
-        .where((F.col("toxic_texts") >= MIN_TOXIC_TEXTS) & (evidence >= MIN_EVIDENCE))
-        .where(toxic / words[1] >= MIN_LIFT * clean / words[0])
-        .orderBy(evidence.desc(), "bucket")
-        .limit(max_subwords)
-    )
-    return np.sort(telling.toArrow()["bucket"].to_numpy())
-
-
-def _log_prior(class_sizes: np.ndarray) -> np.ndarray:
-    """One toxic text in a hundred is assumed beforehand, so that a model without examples rejects nothing."""
-    return np.log(class_sizes + [0.99, 0.01])
-
-
-def _fit(bags: pa.Table, vocabulary: np.ndarray, dimensions: int) -> ToxicityModel:
-    random, labels = np.random.default_rng(SEED), bags["label"].to_numpy()
-    embeddings, weights = np.zeros((len(vocabulary), dimensions)), random.normal(0, 0.1, (dimensions, 2))
-    model = ToxicityModel(vocabulary, embeddings, weights, _log_prior(np.bincount(labels, minlength=2)))
-    if not len(vocabulary):
-        return model
-    all_entries, sizes = from_lists(bags["entries"].combine_chunks())
-    all_shares, starts = from_lists(bags["shares"].combine_chunks())[0], offsets_of(sizes)
-    optimiser = Adam([embeddings, weights, model.bias], LEARNING_RATE, STEPS)
-    for batch in random.integers(len(labels), size=(STEPS, BATCH_SIZE)):
-        picked = ranges(starts[batch], sizes[batch])
-        entries, shares = all_entries[picked], all_shares[picked]
-        errors = cross_entropy_gradient(model.logits(entries, shares, offsets_of(sizes[batch])), labels[batch])
-        by_entry = np.column_stack(
-            [np.bincount(entries, shares * np.repeat(error, sizes[batch]), len(vocabulary)) for error in errors.T]
-        )
-        optimiser.update(
-            [
-                by_entry @ weights.T + WEIGHT_DECAY * embeddings,
-                embeddings.T @ by_entry + WEIGHT_DECAY * weights,
-                errors.sum(axis=0),
-            ]
-        )
-    return model
+    return {"family": segment_sums(bags.shingles[ranges(bags.offsets[:-1], least)], offsets_of(least)).view(np.int64)}
+
+
+def _labelled_bags(shard: pa.Table) -> tuple[Bags, np.ndarray]:
+    return Bags.of(shard["text"].combine_chunks()), shard["label"].to_numpy()
+
+
+def _softmax_rows(model: ToxicityModel) -> np.ndarray:
+    """Weights and bias as four more rows of the table, so that they are averaged along with it."""
+    return np.vstack([model.weights.T, np.outer(model.bias, np.ones(len(model.weights)))])
+
+
+def _fit(examples: DataFrame, dimensions: int) -> tuple[ToxicityModel, np.ndarray]:
+    """The model of rows ``(lot, label, text)``, and the sizes of their two classes."""
+    totals = examples.agg(F.count_if(F.col("label") == 0), F.sum("label"), F.sum(F.octet_length("text"))).first()
+    class_sizes, text_bytes = np.array([size or 0 for size in totals[:2]]), totals[2] or 0
+    if not class_sizes.all():
+        return starting_model(np.zeros((TABLE_ROWS, 2), np.float32), class_sizes, dimensions), class_sizes
+    shards = max(min(math.ceil(text_bytes / SHARD_BYTES), int(class_sizes.sum()) // MIN_SHARD_EXAMPLES), 1)
+    tallies, changes = SlotSums(TABLE_ROWS, 2), SlotSums(TABLE_ROWS + 4, dimensions, np.float16)
+
+    def count(shard: pa.Table) -> pa.RecordBatch:
+        own = count_subwords(*_labelled_bags(shard))
+        rows = np.flatnonzero(own.sum(axis=1))
+        return tallies.parcels(rows, own[rows])
+
+    def train(shard: pa.Table) -> pa.RecordBatch:
+        (bags, labels), model = _labelled_bags(shard), starting_model(counts.value, class_sizes, dimensions)
+        rows = np.flatnonzero(np.bincount(bags.rows))
+        before = np.vstack([model.embeddings[rows], _softmax_rows(model)], dtype=np.float32)
+        fit(model, counts.value, bags, labels)
+        after = np.vstack([model.embeddings[rows], _softmax_rows(model)], dtype=np.float32)
+        return changes.parcels(np.append(rows, TABLE_ROWS + np.arange(4)), after - before)
+
+    counted = tallies.collect(in_shards(examples, shards, count, PARCEL_FIELDS))
+    counts = examples.sparkSession.sparkContext.broadcast(counted)
+    start = starting_model(counted, class_sizes, dimensions)
+    mean = changes.collect(in_shards(examples, shards, train, PARCEL_FIELDS)) / shards
+    counts.destroy()
+    table, weights, bias = np.split(mean, [TABLE_ROWS, TABLE_ROWS + 2])
+    return ToxicityModel(start.embeddings + table, start.weights + weights.T, start.bias + bias[:, 0]), class_sizes
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_subwords: int = 8192, dimensions: int = 16
+    docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, dimensions: int = 4
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most ``max_examples`` of the documents that ``labels(doc_id, toxic)`` marks.
+    """Learn from every subword of at most ``max_examples`` of the documents that ``labels(doc_id, toxic)`` marks.
 
     Null ids and null marks teach nothing, and a document that is marked both ways counts as toxic.
     Copies count once before the sample is drawn, so a flood of one text changes nothing, and most near copies count
-    once within it. Without examples of both classes the model gives every text the same score. Only
-    ``max_examples`` bags of at most ``max_subwords`` entries leave the executors, also if ids repeat.
+    once within it. Without examples of both classes the model gives every text the same score. No text leaves the
+    executors: only the table is collected, whose size is fixed.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("lot"))
     marks = saved(marks.join(hashed, "doc_id").groupBy("label", "lot").agg(F.min("doc_id").alias("doc_id")), "marks")
     drawn = F.broadcast(sample_per_label(marks, F.col("lot"), max_examples))
-    described = text_function(_describe, "family long, words long")("text")
-    examples = with_fields(hashed.join(drawn, ["doc_id", "lot"]), described)
-    one_of_each = F.min_by(F.struct("text", "words"), F.xxhash64("text")).alias("example")
+    examples = with_fields(hashed.join(drawn, ["doc_id", "lot"]), text_function(_family, "family long")("text"))
+    one_of_each = F.min_by(F.struct("lot", "text"), "lot").alias("example")
     examples = saved(examples.groupBy("label", "family").agg(one_of_each).select("label", "example.*"), "examples")
-    vocabulary = _telling_subwords(examples, max_subwords)
-
-    def as_bags(texts: pa.Array) -> Columns:
-        entries, shares, offsets = _bags(texts, vocabulary)
-        return {"entries": as_lists(entries, offsets), "shares": as_lists(shares.astype(np.float32), offsets)}
-
-    bag = text_function(as_bags, "entries array<int>, shares array<float>", BLOCK_BYTES)("text")
-    bags = examples.select(F.xxhash64("text").alias("lot"), "label", bag.alias("bag")).select("lot", "label", "bag.*")
-    bags = bags.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
-    model, marked = _fit(bags, vocabulary, dimensions), dict(marks.groupBy("label").count().collect())
+    (model, sampled), marked = _fit(examples, dimensions), dict(marks.groupBy("label").count().collect())
     # The sample favours the rarer class. Taking that out of the bias makes scores true to the corpus.
-    sampled = np.bincount(bags["label"].to_numpy(), minlength=2)
-    shift = _log_prior(np.array([marked.get(0, 0), marked.get(1, 0)])) - _log_prior(sampled)
-    return replace(model, bias=model.bias + shift)
+    model.bias[:] += log_prior(np.array([marked.get(0, 0), marked.get(1, 0)])) - log_prior(sampled)
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -218,7 +110,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every row is scored by its text alone, without a shuffle. A null or empty text gets the score of an empty bag.
     """
-    score = text_function(lambda texts: {"toxicity": model.scores(texts)}, "toxicity double")
+    scorer = model.scorer()
+    shared = docs.sparkSession.sparkContext.broadcast((scorer.margins, scorer.bias))
+    score = text_function(lambda texts: {"toxicity": Scorer(*shared.value).scores(texts)}, "toxicity double")
     return with_fields(docs, score("text"))
 
 

@@ -1,5 +1,6 @@
 """Toxicity and language, judged on texts that training never saw. The insults are made up for the tests."""
 
+import re
 from unittest import mock
 
 import numpy as np
@@ -7,11 +8,21 @@ import pyarrow as pa
 import pytest
 
 from itemflow import llm
-from itemflow.llm import toxicity
+from itemflow.llm import language_id, subword_model, toxicity
 from itemflow.llm.language_id import LanguageIdentifier, byte_windows
+from itemflow.llm.subword_model import AVERAGE_GAIN, BLANK_SUBWORDS, TABLE_BITS, Bags, ToxicityModel
+from itemflow.llm.support.arrays import window_hashes
 from itemflow.llm.support.training import softmax
 from tests.frames import frame, plan, records, rows
-from tests.llm.corpora import CLASHING_NAMES, DOC_SCHEMA, Writer, documents, odd_documents, with_clashing_columns
+from tests.llm.corpora import (
+    CLASHING_NAMES,
+    DOC_SCHEMA,
+    SYLLABLES,
+    Writer,
+    documents,
+    odd_documents,
+    with_clashing_columns,
+)
 
 INSULTS = ["snorkblatt", "quibbleworm", "crättwix"]
 LABEL_SCHEMA = "doc_id bigint, toxic int"
@@ -88,7 +99,65 @@ def test_many_texts_under_one_id_do_not_exceed_the_bound_on_examples(spark):
     docs = documents(spark, [(1, insulting(writer, 30, INSULTS)), *((2, writer.text(30)) for _ in range(500))])
     with mock.patch.object(toxicity, "_fit", wraps=toxicity._fit) as fit:
         llm.train_toxicity_model(docs, frame(spark, LABEL_SCHEMA, [(1, 1), (2, 0)]), max_examples=50)
-    assert 25 < len(fit.call_args.args[0]) <= 50
+    assert 25 < fit.call_args.args[0].count() <= 50
+
+
+@pytest.mark.parametrize(
+    ("planted", "syllables", "clean_rate", "toxic_rate"),
+    [(200, SYLLABLES, 0.03, 0.15), (1500, [a + b for a in "bcdfghklmnprstvw" for b in "aeiouy"], 0, 0.03)],
+    ids=["five times as frequent", "many rare insults"],
+)
+def test_moderate_or_widely_spread_evidence_adds_up(spark, monkeypatch, planted, syllables, clean_rate, toxic_rate):
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 1 << 20)
+    writer = Writer(13)
+    marked = ["".join(writer.choices(syllables, k=writer.randint(3, 5))) for _ in range(planted)]
+
+    def text(is_toxic):
+        rate, words = toxic_rate if is_toxic else clean_rate, writer.words(writer.randint(100, 250))
+        return " ".join(writer.choice(marked) if writer.random() < rate else word for word in words)
+
+    labels = [(number, int(number % 8 == 0)) for number in range(2400)]
+    docs = documents(spark, [(number, text(label)) for number, label in labels])
+    model = llm.train_toxicity_model(docs, frame(spark, LABEL_SCHEMA, labels))
+    clean, toxic = (model.scores(pa.array(text(label) for _ in range(200))) >= 0.3 for label in (0, 1))
+    assert toxic.mean() >= 0.9 and clean.mean() <= 0.02
+    seen = Bags.of(docs.toArrow()["text"].combine_chunks()[:100]).rows
+    assert model.embeddings[seen].any(axis=1).mean() > 0.95
+
+
+def test_scores_are_the_softmax_of_the_average_embedding_of_all_subwords(toxicity_model):
+    texts, expected = ["You, SNORKBLATT! ba ba", "a", "crättwixx É quibleworm_de", ""], []
+    for text in texts:
+        words = [f"<{word}>" for word in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())]
+        grams = [(word, size) for word in words for size in range(3, min(8, len(word)))]
+        subwords = words + [word[at : at + size] for word, size in grams for at in range(len(word) - size + 1)]
+        spelt = (np.frombuffer(subword.encode(), np.uint8) for subword in subwords)
+        table_rows = [int(window_hashes(data, np.array([0]), len(data))[0]) >> 64 - TABLE_BITS for data in spelt]
+        average = AVERAGE_GAIN * toxicity_model.embeddings[table_rows].sum(axis=0) / (len(subwords) + BLANK_SUBWORDS)
+        expected.append(softmax(average @ toxicity_model.weights + toxicity_model.bias)[1])
+    assert toxicity_model.scores(pa.array(texts)) == pytest.approx(expected, rel=1e-4)
+    with mock.patch.object(subword_model, "SUBWORDS_AT_ONCE", 20):
+        logits = toxicity_model.averages(Bags.of(pa.array(texts))) @ toxicity_model.weights + toxicity_model.bias
+    assert softmax(logits)[:, 1] == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_gradients_of_table_and_softmax_are_those_of_the_loss():
+    random, labels = np.random.default_rng(0), np.array([0, 1, 1])
+    model = ToxicityModel(*(random.normal(0, 0.1, shape) for shape in ((1 << TABLE_BITS, 2), (2, 2), 2)))
+    bags = Bags.of(pa.array([Writer(14).text(30), "ba ba snorkblatt", None]))
+
+    def loss():
+        likelihoods = softmax(model.averages(bags) @ model.weights + model.bias)[range(3), labels]
+        return -np.log(likelihoods).mean() + subword_model.SOFTMAX_DECAY / 2 * np.square(model.weights).sum()
+
+    errors, dense = model.softmax_gradients(model.averages(bags), labels)
+    touched, sparse = model.embedding_gradients(bags, errors)
+    assert set(touched) == set(bags.rows)
+    layers = model.embeddings, model.weights, model.bias
+    for layer, places, gradient in zip(layers, (touched, ..., ...), (sparse, *dense)):
+        before, step = loss(), 1e-7 * random.normal(size=gradient.shape)
+        layer[places] += step
+        assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +192,34 @@ def test_every_window_of_a_text_has_a_vote(language_model):
     assert found["lang_score"].to_pylist() == pytest.approx([0.75], abs=0.03)
 
 
+def test_averaged_shards_learn_from_one_telling_window_anywhere_in_a_text(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SHARD_WINDOWS", 150)
+    writer, filler = Writer(15), "1234567 " * 16
+    telling = [(writer.text(8, LANGUAGES[name]), name) for name in LANGUAGES for _ in range(60)]
+    docs = frame(spark, "text string, lang string", [(filler + text + 12 * filler, name) for text, name in telling])
+    taught = sum(len(window) for (window,) in rows(language_id._training_windows(docs, 200).select("window")))
+    assert taught == sum(len(text.encode()) for text, _ in rows(docs))
+    model = llm.train_language_identifier(docs, steps=400)
+    found = model.identify(pa.array(writer.text(40, syllables) for syllables in LANGUAGES.values()))
+    assert found["lang_pred"].to_pylist() == list(LANGUAGES) and min(found["lang_score"].to_pylist()) > 0.8
+
+
+def test_the_logits_are_those_of_sliding_each_filter_over_a_window(language_model):
+    text, widths = "λαμο kat ros".encode(), np.repeat(language_id.FILTER_WIDTHS, language_id.FILTERS_PER_WIDTH)
+    embedded = language_model.embeddings[list(text.ljust(140, b"\xff"))]
+    pooled = [
+        max(embedded[place : place + width].ravel() @ taps[: width * embedded.shape[1]] for place in range(128))
+        for width, taps in zip(widths, language_model.filters.T)
+    ]
+    expected = pooled @ language_model.weights + language_model.bias
+    assert language_model.logits(byte_windows(pa.array([text]))[0])[0] == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_in_the_alphabet(language_model):
+    undecided = LanguageIdentifier(language_model.languages, *(0 * layer for layer in language_model.layers))
+    assert undecided.identify(pa.array(["λα"]))["lang_pred"].to_pylist() == ["ab"]
+
+
 def test_the_gradients_are_those_of_the_loss(language_model):
     names = ("embeddings", "filters", "weights", "bias")
     layers = [getattr(language_model, name).astype(float) for name in names]
