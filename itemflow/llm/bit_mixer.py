@@ -7,6 +7,9 @@ for the predictors' log odds, and an adaptive probability map corrects the weigh
 All of this depends only on a gram: a byte with the ``MAX_ORDER`` bytes before it, held as one integer. Log odds
 are always those of the bit that really came. Every step is odd-symmetric, so the probabilities of a bit and of
 its opposite add up to one.
+
+While a text is read, one more predictor learns that text's own repetitions, and a gain on each predictor follows how
+well it has done in that text so far.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
+from itemflow.llm.match_predictor import LOG_ODDS, match_states
 from itemflow.llm.support.arrays import GOLDEN, as_lists, eight_byte_view, mix, portions, ranges
 from itemflow.llm.support.words import Words, text_bytes
 
@@ -71,10 +76,19 @@ def counters_of(grams: np.ndarray, table_size: int) -> np.ndarray:
     return (hashes & np.uint64(table_size - 2) | bit[:, :, None]).view(np.int64)
 
 
+def short_counts(counts: np.ndarray) -> np.ndarray:
+    """Counts in two bytes each: the upper half of a single-precision number, exact up to 256 and then within 1%."""
+    return (counts.astype(np.float32).view(np.uint32) >> 16).astype(np.uint16)
+
+
+def _counts_at(counts: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    return np.left_shift(counts.take(counters), 16, dtype=np.uint32).view(np.float32)
+
+
 def _predict(counts: np.ndarray, grams: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The log odds by bit and order, and the gate of each bit."""
     counters = counters_of(grams, len(counts))
-    same, other = np.maximum(counts.take(counters) - left_out, 0), counts.take(counters ^ 1)
+    same, other = np.maximum(_counts_at(counts, counters) - left_out, 0), _counts_at(counts, counters ^ 1)
     magnitude = np.minimum(np.frexp(same[..., -1] + other[..., -1])[1], MAGNITUDES - 1)
     log_odds = np.log((same + PRIOR_COUNT) / (other + PRIOR_COUNT))
     return log_odds.reshape(-1, len(ORDERS)), (magnitude + MAGNITUDES * np.arange(8)).ravel()
@@ -96,14 +110,17 @@ def _number_grams(stream: ByteStream, starts: np.ndarray, sizes: np.ndarray) ->
     return grams, numbers
 
 
-def _read_strides(terms: np.ndarray, strides: np.ndarray, gains: np.ndarray) -> np.ndarray:
+def _read_strides(terms: np.ndarray, strides: np.ndarray, states: np.ndarray, gains: np.ndarray) -> np.ndarray:
     """The nats that one stride of each text costs. The texts' gains then learn from it, in place."""
     inputs = terms.take(strides, axis=0).reshape(len(strides), 8 * STRIDE, -1)
-    odds = _odds_against(inputs @ gains[:, :, None]).reshape(len(strides), STRIDE, 8)
+    recalled = LOG_ODDS.take(states, axis=0).reshape(len(strides), 8 * STRIDE, 1)
+    odds = _odds_against(inputs @ gains[:, :-1, None] + recalled * gains[:, -1:, None]).reshape(len(strides), STRIDE, 8)
     odds[strides < 0] = 0
     odds = odds.reshape(len(strides), 1, -1)
     total = 1 + odds
-    gains += (READING_RATE * (odds / total @ inputs)[:, 0]).clip(-MAX_READING_STEP, MAX_READING_STEP)
+    errors = odds / total
+    gradients = np.concatenate([errors @ inputs, errors @ recalled], axis=2)[:, 0]
+    gains += (READING_RATE * gradients).clip(-MAX_READING_STEP, MAX_READING_STEP)
     return np.log(total).sum(axis=(1, 2))
 
 
@@ -163,14 +180,15 @@ class Mixer:
         order = np.argsort(-stream.lengths)
         starts, lengths = stream.starts[order], stream.lengths[order]
         unfinished = np.searchsorted(-lengths, -np.arange(0, lengths[0], STRIDE))
-        gains, nats = np.ones((len(order), len(ORDERS) + 1), np.float32), np.zeros(len(order))
+        gains, nats = np.ones((len(order), len(ORDERS) + 2), np.float32), np.zeros(len(order))
+        states = sliding_window_view(np.pad(match_states(stream.view[MAX_ORDER:], starts), (0, STRIDE)), STRIDE)
         for steps in portions(unfinished, STRIDES_AT_ONCE):
             sizes = unfinished[steps]
             text, read = ranges(0, sizes), STRIDE * np.repeat(np.arange(steps.start, steps.stop), sizes)
             grams, numbers = _number_grams(stream, starts[text] + read, np.minimum(lengths[text] - read, STRIDE))
             terms = self._terms(counts, grams)
-            for strides in np.split(numbers, np.cumsum(sizes)[:-1]):
+            for step, strides in enumerate(np.split(numbers, np.cumsum(sizes)[:-1]), steps.start):
                 for first in range(0, len(strides), TEXTS_AT_ONCE):
                     some = slice(first, min(first + TEXTS_AT_ONCE, len(strides)))
-                    nats[some] += _read_strides(terms, strides[some], gains[some])
+                    nats[some] += _read_strides(terms, strides[some], states[starts[some] + STRIDE * step], gains[some])
         return nats[np.argsort(order)] / np.log(2)

@@ -2,7 +2,7 @@
 
 Training reads every byte of the corpus once and reduces it to a table of grams and their counts, which grows with
 the corpus. From that table tasks fill the predictors' hashed counters, and then train the mixer online, shard by shard;
-the shards' mixers are averaged. Only the counters, whose number is a parameter, and the mixer are collected.
+the shards' mixers are averaged. Only the counters, whose number follows that of the grams, and the mixer are collected.
 """
 
 import math
@@ -15,20 +15,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.llm.bit_mixer import GRAMS_AT_ONCE, ByteStream, Mixer, counters_of
+from itemflow.llm.bit_mixer import ByteStream, Mixer, counters_of, short_counts
 from itemflow.llm.support.arrays import mix, ranges
 from itemflow.llm.support.frames import Columns, map_text_blocks, text_function, with_fields
-from itemflow.llm.support.parcels import PARCEL_FIELDS, pack, unpack
+from itemflow.llm.support.memory import releasing_memory
+from itemflow.llm.support.parcels import PARCEL_FIELDS
+from itemflow.llm.support.slots import SlotSums
 from itemflow.plans.materialize import saved
 
 BLOCK_BYTES = 3 << 20
 GRAMS_PER_SHARD = 200_000
-# A bucket adds up this many counters from at most this many tasks, which bounds it.
-COUNTERS_PER_BUCKET, MAX_TALLYING_TASKS = 1 << 14, 512
+GRAMS_PER_TALLY = 1 << 15
+# A gram brings about four new contexts of two counters each, so this leaves seven eighths of the table or more free.
+COUNTERS_PER_GRAM = 64
+MIN_TABLE_BITS, MAX_TABLE_BITS = 16, 29
 SCORE_FIELDS = "n_bytes long, bits double, bits_per_byte double, log10_probability double"
 
-_TALLY = np.dtype([("counter", "<u4"), ("count", "<i8")])
-
 
 @dataclass(frozen=True)
 class ContextMixingModel:
@@ -45,27 +47,16 @@ def _count_grams(block: pa.RecordBatch) -> Columns:
 
 
 def _fill_counters(grams: DataFrame, table_size: int) -> np.ndarray:
+    sums = SlotSums(table_size)
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(table_size, np.int64)
         for batch in batches:
-            for start in range(0, len(batch), GRAMS_AT_ONCE):
-                rows = batch[start : start + GRAMS_AT_ONCE]
+            for rows in (batch[start : start + GRAMS_PER_TALLY] for start in range(0, len(batch), GRAMS_PER_TALLY)):
                 counters = counters_of(rows["gram"].to_numpy().view(np.uint64), table_size)
-                np.add.at(counts, counters.ravel(), np.repeat(rows["count"].to_numpy(), counters[0].size))
-        for bucket, part in enumerate(counts.reshape(-1, COUNTERS_PER_BUCKET)):
-            if len(used := np.flatnonzero(part)):
-                yield pack(np.rec.fromarrays([used, part[used]], _TALLY), np.full(len(used), bucket))
+                used, counter = np.unique(counters.ravel(), return_inverse=True)
+                yield sums.parcels(used, np.bincount(counter, np.repeat(rows["count"].to_numpy(), counters[0].size)))
 
-    def add_up(parcels: pa.Table) -> pa.Table:
-        tallies = unpack(parcels, _TALLY)
-        sums = np.bincount(tallies["counter"], tallies["count"], COUNTERS_PER_BUCKET).astype(np.float32)
-        return pa.table({"bucket": parcels["bucket"][:1], "records": [sums.tobytes()]})
-
-    tallies = grams.coalesce(MAX_TALLYING_TASKS).mapInArrow(tally, PARCEL_FIELDS)
-    table = np.zeros((table_size // COUNTERS_PER_BUCKET, COUNTERS_PER_BUCKET), np.float32)
-    for bucket, sums in tallies.groupBy("bucket").applyInArrow(add_up, PARCEL_FIELDS).collect():
-        table[bucket] = np.frombuffer(sums, np.float32)
-    return table.ravel()
+    return sums.collect(grams.mapInArrow(releasing_memory(tally), PARCEL_FIELDS), short_counts).ravel()
 
 
 def _train_mixer(grams: DataFrame, counts: Broadcast) -> Mixer:
@@ -87,15 +78,20 @@ def _train_mixer(grams: DataFrame, counts: Broadcast) -> Mixer:
     return Mixer(weights.reshape(untrained.weights.shape), corrections)
 
 
-def train_context_mixing_model(docs: DataFrame, table_bits: int = 23) -> ContextMixingModel:
-    """Learn from every whole ``text``, with ``2 ** table_bits`` hashed counters of four bytes each.
+def train_context_mixing_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS) -> ContextMixingModel:
+    """Learn from every whole ``text``, with a table of hashed counters that grows with the distinct grams.
+
+    Every task holds the table, at two bytes per counter. It stops growing at ``2 ** max_table_bits`` counters, by
+    default a gigabyte, and all contexts are still counted then, but more of them share a counter.
 
-    A null text is empty, and repeated rows count each time. A model of no rows charges eight bits per byte.
+    A null text is empty, and repeated rows count each time. A model of no rows charges eight bits for each byte that
+    the text itself does not predict.
     """
-    if not COUNTERS_PER_BUCKET <= 2**table_bits <= 2**28:
-        raise ValueError("table_bits must be between 14 and 28")
+    if not MIN_TABLE_BITS <= max_table_bits <= MAX_TABLE_BITS:
+        raise ValueError(f"max_table_bits must be between {MIN_TABLE_BITS} and {MAX_TABLE_BITS}")
     partial = map_text_blocks(docs.select("text"), _count_grams, "gram long, count long", BLOCK_BYTES)
     grams = saved(partial.groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts")
+    table_bits = min(max((COUNTERS_PER_GRAM * grams.count()).bit_length(), MIN_TABLE_BITS), max_table_bits)
     counts = docs.sparkSession.sparkContext.broadcast(_fill_counters(grams, 2**table_bits))
     return ContextMixingModel(counts, _train_mixer(grams, counts))
 

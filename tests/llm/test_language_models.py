@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from itemflow import llm
-from itemflow.llm import bit_mixer
-from itemflow.llm.bit_mixer import END, MAX_ORDER, ByteStream, Mixer
+from itemflow.llm import bit_mixer, match_predictor
+from itemflow.llm.bit_mixer import END, MAX_ORDER, ByteStream, Mixer, counters_of
 from itemflow.llm.support.arrays import eight_byte_view
 from tests.frames import records, rows
 from tests.llm.corpora import LOWER_ASCII, Writer, documents, odd_documents, split_words, with_clashing_columns
@@ -23,7 +23,7 @@ def tokens(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return llm.train_context_mixing_model(with_clashing_columns(documents(spark, TRAINING)), table_bits=20)
+    return llm.train_context_mixing_model(with_clashing_columns(documents(spark, TRAINING)))
 
 
 def bits(model, *texts, mixer=None):
@@ -70,11 +70,60 @@ def test_the_weights_adapt_to_a_foreign_text_as_it_is_read(model, monkeypatch):
     assert adapting < 0.9 * bits(model, foreign)
 
 
+def bit_by_bit(model, text):
+    """The cost of a text, one bit after the other, with a dictionary for what the text has shown so far."""
+    data, mixer = " ".join(split_words(text.translate(LOWER_ASCII))).encode() + bytes([END]), model.mixer
+    counts = (model.counts.value.astype(np.uint32) << 16).view(np.float32)
+    gains, gradient, last_seen, streak, total = np.ones(7), np.zeros(7), {}, 0, 0
+    for place, byte in enumerate(data):
+        gram = int.from_bytes((bytes([END] * MAX_ORDER) + data)[place : place + MAX_ORDER + 1], "little")
+        source = last_seen.get(context := data[place - 12 : place] if place >= 12 else place)
+        guess = data[source] if source is not None and place - source <= match_predictor.WINDOW_BYTES else None
+        for bit, counters in enumerate(counters_of(np.array([gram], np.uint64), len(counts))[0]):
+            same, other = counts[counters], counts[counters ^ 1]
+            gate = 8 * bit + min(int(same[-1] + other[-1]).bit_length(), 7)
+            weighted = mixer.weights[gate] * np.log((same + 0.05) / (other + 0.05))
+            correction = np.sign(sum(weighted)) * mixer.corrections[12 * gate + min(int(abs(sum(weighted))), 11)]
+            vote = 0 if guess is None or (guess ^ byte) >> 8 - bit else -1 if (guess ^ byte) >> 7 - bit else 1
+            inputs = np.array([*weighted, correction, vote * math.log(1 + (min(streak, 127) + 1) ** 2 / 8)])
+            probability = 1 / (1 + math.exp(-inputs @ gains))
+            total, gradient = total - math.log2(probability), gradient + (1 - probability) * inputs
+        last_seen[context], streak = place, streak + 1 if guess == byte else 0
+        if (place + 1) % bit_mixer.STRIDE == 0:
+            gains, gradient = gains + (bit_mixer.READING_RATE * gradient).clip(-0.1, 0.1), np.zeros(7)
+    return total
+
+
+@pytest.mark.parametrize("window", [match_predictor.WINDOW_BYTES, 170])
+def test_costs_equal_those_of_coding_bit_by_bit(model, monkeypatch, window):
+    monkeypatch.setattr(match_predictor, "WINDOW_BYTES", window)
+    writer = Writer(904)
+    line, passage = writer.text(9), writer.text(40)
+    texts = ["", "Ba", f"{line}\n" * 9, f"{passage} {writer.edited(passage, 3)} {line}", line, "a" * 300]
+    assert bits(model, *texts) == pytest.approx([bit_by_bit(model, text) for text in texts], rel=1e-4)
+
+
+def test_the_counters_are_the_counts_of_the_corpus_and_their_table_grows_with_it(spark, model):
+    stream, counts = ByteStream.of(pa.array(text for _, text in TRAINING)), model.counts.value
+    places = np.concatenate([start + np.arange(length) for start, length in zip(stream.starts, stream.lengths)])
+    expected = np.bincount(counters_of(stream.grams(places), len(counts)).ravel(), minlength=len(counts))
+    assert (counts == bit_mixer.short_counts(expected)).all()
+    assert counts.reshape(-1, 2).any(axis=1).mean() < 1 / 8
+    assert len(llm.train_context_mixing_model(documents(spark, TRAINING[:5])).counts.value) < len(counts)
+
+
+def test_a_repeated_line_costs_far_less_than_fresh_text(model):
+    writer = Writer(905)
+    repeated, fresh = f"{writer.text(12)}\n" * 500, writer.text(6000)
+    assert bits(model, repeated) / len(repeated) < bits(model, fresh) / len(fresh) / 20
+    assert bits(model, f"{fresh} {fresh}") < 1.2 * bits(model, fresh)
+
+
 def test_a_score_depends_on_neither_neighbours_nor_partitioning(spark, model, monkeypatch):
     texts = [Writer(903).text(length) for length in (0, 5, 700, 40)]
     together = bits(model, *texts)
     monkeypatch.setattr(bit_mixer, "STRIDES_AT_ONCE", 3)
-    retrained = llm.train_context_mixing_model(documents(spark, TRAINING[::-1]).coalesce(1), table_bits=20)
+    retrained = llm.train_context_mixing_model(documents(spark, TRAINING[::-1]).coalesce(1))
     assert [bits(retrained, text)[0] for text in texts] == pytest.approx(together, rel=1e-9)
 
 
@@ -95,6 +144,6 @@ def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
 
 
 def test_a_model_of_nothing_charges_eight_bits_per_byte(spark):
-    blank = llm.train_context_mixing_model(documents(spark, []), table_bits=14)
+    blank = llm.train_context_mixing_model(documents(spark, []))
     assert bits(blank, "abc", None) == pytest.approx([32, 8])
     assert rows(llm.with_code_length(documents(spark, []), blank)) == []
