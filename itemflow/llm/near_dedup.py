@@ -1,11 +1,13 @@
 """Near-duplicate documents by BagMinHash: sign, band, and verify the multiset overlap exactly.
 
 Documents with equal bags of shingles become one node. Nodes that agree in a band of their signatures
-share a bucket, and every two nodes of a bucket end up either compared or already connected:
+share a bucket, and every two nodes of a bucket end up compared, connected or proven dissimilar:
 
 1. In a small bucket all are compared. In a crowded one all are compared with its leader, which connects a large
    group of near copies in linear time.
-2. Members of a crowded bucket that are still outside its largest class are compared with all the others.
+2. If that leaves many members outside the largest class, as a shared template does, the crowd is dealt into new buckets
+   by its rarest shingles. Only pairs that provably are not similar are parted by this, and step 1 is repeated.
+3. Members of a crowded bucket that are still outside its largest class are compared with all the others.
 """
 
 from collections.abc import Iterator
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.llm.prefix_filter import prefix_buckets
 from itemflow.llm.shingle_bags import ShingleBags, overlap_matrix
 from itemflow.llm.support.arrays import GOLDEN, as_lists, mix, portions
 from itemflow.llm.support.frames import Columns, filter_by_keys, row_key, text_function
@@ -24,11 +27,12 @@ from itemflow.llm.support.tiles import deal_tiles, tile_sides, whole_tiles
 from itemflow.llm.support.words import BLOCK_BYTES, text_bytes
 from itemflow.plans.materialize import saved
 
-CROWDED_BUCKET = 256
+CROWDED_BUCKET = 24
 # One side of a tile holds about this many shingles, in about this many documents at most.
 CHUNK_SHINGLES, CHUNK_DOCUMENTS = 1 << 19, 1024
 
 _DIGEST = ["digest_high", "digest_low"]
+_MEMBER = ["bucket", "node", "load"]
 
 
 def _sketch(shingle_words: int, bands: int, band_size: int) -> Column:
@@ -74,21 +78,29 @@ def _verified_links(members: DataFrame, texts: DataFrame, threshold: float, shin
     return tiled.mapInArrow(link_tiles, "a long, b long")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, with the bucket's ``leader`` and whether it is ``crowded``."""
-    load = F.greatest("size", F.lit(CHUNK_SHINGLES // CHUNK_DOCUMENTS)).alias("load")
-    members = nodes.select("node", load, F.explode("buckets").alias("bucket"))
-    buckets = (
-        members.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-        .where("members > 1")
-        .select("bucket", "leader", (F.col("members") > CROWDED_BUCKET).alias("crowded"))
+def _shared_buckets(places: DataFrame) -> DataFrame:
+    """The members of each bucket that has several classes, with its ``leader`` and whether it is ``crowded``.
+
+    The leader is the member with the fewest shingles of its ``own``, which is the likeliest to resemble the others.
+    """
+    buckets = places.groupBy("bucket").agg(
+        F.min_by("node", F.col("own") + F.pmod(F.xxhash64("node"), F.lit(1 << 24)) / (1 << 24)).alias("leader"),
+        (F.count("*") > CROWDED_BUCKET).alias("crowded"),
+        (F.min("root") != F.max("root")).alias("is_mixed"),
     )
-    return saved(members.join(saved(buckets, "buckets"), "bucket"), "bucket-members")
+    load = F.greatest("size", F.lit(CHUNK_SHINGLES // CHUNK_DOCUMENTS)).alias("load")
+    mixed = saved(buckets.where("is_mixed").drop("is_mixed"), "buckets")
+    return saved(places.select("bucket", "node", "root", load).join(mixed, "bucket"), "bucket-members")
+
+
+def _around_leaders(members: DataFrame) -> DataFrame:
+    """The leader names the cell. In a crowd it alone probes."""
+    return members.withColumns({"cell": F.col("leader"), "probes": F.expr("NOT crowded OR node = leader")})
 
 
-def _unsettled(crowds: DataFrame) -> DataFrame:
-    """The members of buckets with several classes. The largest class names the cell, and the others probe."""
+def _unsettled(crowds: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The members of buckets that still have several classes. The largest names the cell, and the others probe."""
+    crowds = saved(crowds.select(*_MEMBER).join(nodes.select("node", "root"), "node"), "crowd-members")
     largest = (
         crowds.groupBy("bucket", "root")
         .count()
@@ -99,6 +111,27 @@ def _unsettled(crowds: DataFrame) -> DataFrame:
     return crowds.join(saved(largest, "crowds"), "bucket").withColumn("probes", F.col("root") != F.col("cell"))
 
 
+def _link(nodes: DataFrame, members: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Give one ``root`` to the nodes that similar members of a bucket connect."""
+
+    def compare(classed: DataFrame, cells: DataFrame) -> DataFrame:
+        return merge_classes(classed, _verified_links(cells, texts, threshold, shingle_words))
+
+    nodes, crowds = compare(nodes, _around_leaders(members)), members.where("crowded")
+    if crowds.isEmpty():
+        return nodes
+    crowds = _unsettled(crowds, nodes)
+    strays = crowds.where("probes").groupBy("cell").agg(F.count_distinct("node").alias("strays"))
+    loose = saved(strays.where(F.col("strays") > CROWDED_BUCKET), "loose-crowds")
+    if not loose.isEmpty():
+        scattered = crowds.join(loose, "cell", "left_semi").select("node", "root").distinct()
+        members = _shared_buckets(prefix_buckets(texts.join(scattered, "node"), threshold, shingle_words))
+        nodes = compare(nodes, _around_leaders(members))
+        tight = crowds.join(loose, "cell", "left_anti").select(*_MEMBER)
+        crowds = _unsettled(tight.union(members.where("crowded").select(*_MEMBER)), nodes)
+    return compare(nodes, crowds)
+
+
 def _classify(
     docs: DataFrame, key: Column, threshold: float, shingle_words: int, bands: int, band_size: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -116,17 +149,10 @@ def _classify(
         F.first("buckets").alias("buckets"),
     )
     nodes = saved(nodes, "bags").withColumn("root", F.col("node"))
-    members = _shared_buckets(nodes)
+    members = _shared_buckets(nodes.withColumns({"bucket": F.explode("buckets"), "own": F.lit(0)}))
     texts = filter_by_keys(docs.select(key.alias("node"), "text"), F.col("node"), members.select("node"), "left_semi")
     texts = saved(texts.dropDuplicates(["node"]), "candidate-texts")
-
-    probes = ~F.col("crowded") | (F.col("node") == F.col("leader"))
-    by_leader = members.withColumns({"cell": F.col("leader"), "root": F.col("node"), "probes": probes})
-    nodes = merge_classes(nodes, _verified_links(by_leader, texts, threshold, shingle_words))
-    crowds = members.where("crowded")
-    if not crowds.isEmpty():
-        strays = _unsettled(saved(crowds.join(nodes.select("node", "root"), "node"), "crowd-members"))
-        nodes = merge_classes(nodes, _verified_links(strays, texts, threshold, shingle_words))
+    nodes = _link(nodes, members, texts, threshold, shingle_words)
     return sketches.select("row", "doc_id", "size", *_DIGEST), nodes.drop("size", "buckets")
 
 

@@ -6,11 +6,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from itemflow import llm
 from itemflow.llm import near_dedup
+from itemflow.llm.prefix_filter import prefix_buckets
 from itemflow.llm.shingle_bags import ShingleBags, overlap_matrix
-from tests.frames import bag, rows
+from tests.frames import bag, frame, rows
 from tests.llm.corpora import (
     CLASHING_NAMES,
     LOWER_ASCII,
@@ -21,6 +23,7 @@ from tests.llm.corpora import (
     split_words,
     with_clashing_columns,
 )
+from tests.llm.work import comparisons_in
 
 
 def shingles(text, width=5):
@@ -85,6 +88,28 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, crowded):
     assert bag(llm.find_near_duplicates(documents(spark, docs))) == classes_by_all_pairs(docs)
 
 
+def test_a_shared_template_costs_a_few_comparisons_per_text_and_hides_no_near_copy(spark):
+    writer = Writer(5)
+    template, size = writer.text(80), 6000
+    texts = [f"{template} {writer.text(20)}" for _ in range(size)]
+    copies = [f"{text.rpartition(' ')[0]} changed" for text in texts[:300]]
+    with comparisons_in(near_dedup) as comparisons:
+        found = llm.find_near_duplicates(documents(spark, enumerate(texts + copies)))
+    assert dict(rows(found.select("doc_id", "class_id"))) == {number: number % size for number in range(size + 300)}
+    assert sum(comparisons) < 30 * size
+
+
+def test_the_prefix_filter_parts_no_similar_pair_but_most_others(spark):
+    writer = Writer(6)
+    passages = [writer.text(length) for length in (80, 80, 12, 6, 6, 3)] + ["la la la la la la"]
+    texts = [" ".join([*writer.choices(passages, k=3), *writer.words(writer.randrange(25))]) for _ in range(300)]
+    table = frame(spark, "node long, root long, text string", [(no, no, text) for no, text in enumerate(texts)])
+    buckets = prefix_buckets(table, 0.8, 5).groupBy("bucket").agg(F.sort_array(F.collect_list("node")))
+    together = {pair for _, nodes in rows(buckets) for pair in combinations(nodes, 2)}
+    similar = set(similar_pairs(list(enumerate(texts))))
+    assert len(similar) > 100 and similar <= together and len(together) < 300 * 299 / 2 / 5
+
+
 def edge_cases():
     writer = Writer(4)
     words, refrain = writer.words(54), writer.text(7) + " "
