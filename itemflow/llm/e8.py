@@ -82,6 +82,8 @@ class LatticeHash:
         # Names are linear in the coordinates until they are mixed, so a step to a neighbour is one addition.
         factors = random.integers(-(2**63), 2**63, (self.blocks, 8))
         home = (2 * centres).astype(np.int64).reshape(count, width) @ factors.ravel()
+        if self.probes == 1:
+            return mix(home[:, None].view(np.uint64)).view(np.int64)
         steps = (factors @ (2 * NEIGHBOURS).astype(np.int64).T).ravel()
         distances = ((centres - points) @ NEIGHBOURS.T).reshape(count, -1)
         closest = np.argpartition(distances, self.probes - 1, axis=1)[:, : self.probes - 1]

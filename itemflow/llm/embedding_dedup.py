@@ -1,27 +1,35 @@
 """Near-duplicate embeddings: hash to lattice cells, probe the neighbouring cells, verify the cosine.
 
-Equal vectors become one node. Nodes within half the threshold's angle of a cell's leader form a clique: by the
-triangle inequality they are all linked, so a huge group of near copies costs one comparison per member.
-Nodes of different cliques are compared in tiles, and only names of cells are shuffled until it is known where they
-meet. A tile reports how many links each node has and a forest that connects them, never the pairs.
+Equal vectors become one node. Near copies meet in many cells of many tables, so cells only decide who is compared, and
+the comparing is done by blocks, of which each node is in one. A node's block is the most crowded cell that it visits,
+or the node alone if it visits no crowd. It is compared with its own block and, once, with each larger block that has a
+resident in any of its cells. No pair is therefore compared twice.
+
+Members within half the threshold's angle of a block's centre are its core. By the triangle inequality they are all
+linked, so a huge group of close copies costs one comparison per member. The rest is compared in tiles, which report
+how many links each node has and a forest that connects them, never the pairs.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.e8 import LatticeHash
-from itemflow.llm.support.arrays import as_lists, from_lists, offsets_of, portions
+from itemflow.llm.support.arrays import from_lists, offsets_of, portions
 from itemflow.llm.support.frames import row_key
 from itemflow.llm.support.links import join_trees, merge_classes, name_classes
 from itemflow.llm.support.tiles import deal_tiles, tile_sides, whole_tiles
 from itemflow.plans.materialize import saved
 
-CHUNK_VECTORS = 1024
+CHUNK_VECTORS, STRIP_VECTORS = 1024, 128
+CROWDED_CELL = 16
+# Probes of empty cells are dropped before the shuffle, by a bit mask of this many bits per cell up to 32 MB.
+MASK_BITS_PER_CELL, MAX_MASK_WORDS = 32, 1 << 22
 MIN_RADIUS = 1e-3
 # More than a cosine in double precision can be off by.
 ROUNDING = 1e-9
@@ -46,30 +54,40 @@ def _sized_hash(rows: DataFrame) -> LatticeHash:
     return LatticeHash.for_rows(largest or 0)
 
 
-def _cells_of(vectors: pa.Array, lattice: LatticeHash, threshold: float) -> np.ndarray:
-    cells = np.empty((len(vectors), lattice.tables, lattice.probes), np.int64)
-    radius = max(math.sqrt(2 - 2 * threshold), MIN_RADIUS)
-    for start in range(0, len(vectors), CHUNK_VECTORS):
-        for rows, matrix in _matrices(vectors[start : start + CHUNK_VECTORS]):
-            cells[start + rows] = lattice.cells(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), radius)
-    return cells
+def _visits(nodes: DataFrame, lattice: LatticeHash, threshold: float, mask: np.ndarray) -> DataFrame:
+    """Each ``cell`` in the mask that a ``node`` probes, and whether it ``resides`` there.
 
+    Cells are named so that vectors of other groups and lengths have none of them.
+    """
+    radius, shared = max(math.sqrt(2 - 2 * threshold), MIN_RADIUS), nodes.sparkSession.sparkContext.broadcast(mask)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[at : at + CHUNK_VECTORS] for batch in batches for at in range(0, len(batch), CHUNK_VECTORS)):
+            for rows, matrix in _matrices(some["embedding"]):
+                cells = lattice.cells(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), radius)
+                cells ^= some["space"].to_numpy()[rows, None, None]
+                row, _, step = kept = np.nonzero(shared.value[(cells >> 6) % len(shared.value)] >> (cells & 63) & 1)
+                yield pa.record_batch({"node": some["node"].take(rows[row]), "cell": cells[kept], "resides": step == 0})
 
-def _cells(lattice: LatticeHash, threshold: float) -> Column:
-    """The cells of each ``embedding``, named so that other groups and lengths have none of them."""
+    spaces = nodes.select("node", "embedding", F.xxhash64("group", F.size("embedding")).alias("space"))
+    return spaces.mapInArrow(probe, "node long, cell long, resides boolean")
 
-    def compute(vectors: pa.Array, groups: pa.Array) -> pa.Array:
-        cells = _cells_of(vectors, lattice, threshold) ^ groups.to_numpy()[:, None, None]
-        return as_lists(cells.ravel(), np.arange(len(vectors) + 1) * lattice.tables * lattice.probes)
 
-    return F.arrow_udf(compute, "array<long>")("embedding", F.xxhash64("group", F.size("embedding")))
+def _occupied(census: DataFrame) -> np.ndarray:
+    """A mask with the bit of every cell of the census set."""
+    words = min(census.count() * MASK_BITS_PER_CELL // 64 + 1, MAX_MASK_WORDS)
+    bits = census.groupBy(F.pmod(F.shiftright("cell", 6), F.lit(words)))
+    bits, mask = bits.agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))")).toArrow(), np.zeros(words, np.int64)
+    mask[bits[0].to_numpy()] = bits[1].to_numpy()
+    return mask
 
 
-def _visits(nodes: DataFrame, lattice: LatticeHash, *carried: str) -> DataFrame:
-    """Each ``cell`` that a node probes, with its ``table`` and whether the node ``resides`` there."""
-    visit = F.col("visit")
-    visits = nodes.select("node", *carried, F.posexplode("cells").alias("visit", "cell"))
-    return visits.withColumns({"table": F.floor(visit / lattice.probes), "resides": visit % lattice.probes == 0})
+def _meetings(nodes: DataFrame, lattice: LatticeHash, threshold: float) -> DataFrame:
+    """The visits to cells where another node resides, with the number of ``residents`` and the ``first`` of them."""
+    homes = _visits(nodes, replace(lattice, probes=1), threshold, mask=np.array([-1]))
+    census = saved(homes.groupBy("cell").agg(F.count("*").alias("residents"), F.min("node").alias("first")), "cells")
+    visits = _visits(nodes, lattice, threshold, _occupied(census)).join(census, "cell")
+    return saved(visits.where("residents > 1 OR NOT resides"), "meetings")
 
 
 def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -79,72 +97,82 @@ def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(cosines)
 
 
-def _cliques(nodes: DataFrame, lattice: LatticeHash, threshold: float) -> DataFrame:
-    """Each ``node`` with its ``clique``, a struct of the number of ``nodes``, the ``leader`` and the ``rows``."""
-    homes = _visits(nodes, lattice).where("resides").select("cell", "node")
-    leaders = homes.groupBy("cell").agg(F.min_by("node", F.xxhash64("node")).alias("leader"), F.count("*").alias("n"))
-    offers = homes.join(saved(leaders.where("n > 1"), "leaders"), "cell").where("node != leader")
-    vectors = nodes.select("node", "embedding")
-    chosen = (
-        offers.select("node", "leader")
-        .distinct()
-        .join(vectors, "node")
-        .join(vectors.toDF("leader", "centre"), "leader")
-        .where(F.arrow_udf(_cosines, "double")("embedding", "centre") >= math.sqrt((1 + threshold) / 2) + ROUNDING)
-        .groupBy("node")
-        .agg(F.min_by("leader", F.xxhash64("leader")).alias("leader"))
+def _in_blocks(nodes: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
+    """Add each node's ``block``, a struct that sorts by size, whether it ``is_core``, and the ``root`` of its core."""
+    crowds = meetings.where(F.col("residents") > CROWDED_CELL).groupBy("node")
+    crowds = crowds.agg(
+        F.max(F.struct("residents", "cell")).alias("block"),
+        F.sum(F.col("residents") * F.col("resides").cast("int")).alias("company"),
     )
-    members = nodes.select("node", "copies").join(chosen, "node", "left")
-    members = saved(members.withColumn("leader", F.coalesce("leader", "node")), "clique-members")
-    sizes = members.groupBy("leader").agg(F.count("*").alias("nodes"), F.sum("copies").alias("rows"))
-    sized = members.join(saved(sizes, "cliques"), "leader")
-    return sized.select("node", F.struct("nodes", "leader", "rows").alias("clique"))
-
-
-def _meetings(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """The visits that can pair a probe with a resident of a larger clique. A cell's largest clique never probes it."""
-    visits = _visits(nodes, lattice, "clique")
-    homes = saved(visits.where("resides").groupBy("cell").agg(F.max("clique").alias("largest")), "homes")
-    probes = (F.col("clique") < F.col("largest")).alias("probes")
-    meetings = visits.join(homes, "cell").select("cell", "node", "table", probes, "resides")
-    return saved(meetings.where("probes OR resides"), "meetings").withColumn("load", F.lit(1))
-
-
-def _similar_pairs(batch: pa.RecordBatch, tiles: np.ndarray, rank: np.ndarray, threshold: float) -> np.ndarray:
-    """The row numbers of the probes and of the higher-ranking residents that are similar enough in any tile."""
-    lengths, matrices = batch["embedding"].value_lengths().to_numpy(), {}
-    place, norms, pairs = np.empty(len(batch), np.int64), np.empty(len(batch)), [np.zeros((2, 0), np.int32)]
+    crowds = saved(crowds, "crowd-members")
+    members = nodes.join(crowds, "node")
+    centre = F.max_by(F.struct("node", "embedding"), F.struct("company", "node")).alias("centre")
+    members = members.join(saved(members.groupBy("block").agg(centre), "centres"), "block")
+    cosine = F.arrow_udf(_cosines, "double")("embedding", "centre.embedding")
+    members = members.withColumn("is_core", cosine >= math.sqrt((1 + threshold) / 2) + ROUNDING)
+    root = F.when(F.col("is_core"), F.col("centre.node")).otherwise(F.col("node")).alias("root")
+    alone = F.struct(F.lit(0).cast("long").alias("residents"), F.col("node").alias("cell"))
+    others = nodes.join(crowds, "node", "left_anti").select(*nodes.columns, alone, F.lit(False), "node")
+    return saved(members.select(*nodes.columns, "block", "is_core", root).union(others), "vectors")
+
+
+def _appointments(nodes: DataFrame, meetings: DataFrame) -> DataFrame:
+    """One cell per block, where its members reside. All but its core probe it, and so do its smaller neighbours."""
+    blocks = nodes.select("node", "block")
+    residents = meetings.select("cell", F.when(F.col("resides"), F.col("node")).otherwise(F.col("first")).alias("node"))
+    hosts = residents.distinct().join(blocks, "node").groupBy("cell").agg(F.collect_set("block").alias("hosts"))
+    # Adaptive execution splits a hot cell only in a join of two plain shuffles, hence the scratch table.
+    met = meetings.join(saved(hosts, "hosts"), "cell").select("node", F.explode("hosts").alias("host")).distinct()
+    guests = met.join(blocks, "node").where("block < host").selectExpr("host", "node", "true", "false")
+    members = nodes.selectExpr("block", "node", "block.residents > 0 AND NOT is_core AS probes", "true AS resides")
+    roles = members.union(guests).select(F.xxhash64("block").alias("cell"), "node", "probes", "resides")
+    return saved(roles, "appointments").withColumn("load", F.lit(1))
+
+
+def _spanning(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A few of the true places of a matrix, which connect the same rows and columns as all of them."""
+    height = len(similar)
+    if min(similar.shape) == 1:
+        return np.nonzero(similar)
+    rows, columns = np.flatnonzero(similar.any(axis=1)), np.flatnonzero(similar.any(axis=0))
+    firsts = np.hstack([[rows, similar.argmax(axis=1)[rows]], [similar.argmax(axis=0)[columns], columns]])
+    roots = np.arange(sum(similar.shape))
+    join_trees(roots, firsts[0], height + firsts[1])
+    return tuple(np.hstack([firsts, np.nonzero(similar & (roots[:height, None] != roots[height:]))]))
+
+
+def _strips(batch: pa.RecordBatch, tiles: np.ndarray, rank: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few probes at a time with the residents that outrank any of them, which leaves out half of a block's square."""
+    for left, right in tile_sides(batch, tiles):
+        left = left[np.argsort(rank[left])]
+        for start in range(0, len(left), STRIP_VECTORS):
+            yield left[start : start + STRIP_VECTORS], right[rank[right] > rank[left[start]]]
+
+
+def _count_links(batch: pa.RecordBatch, tiles: np.ndarray, threshold: float) -> pa.RecordBatch:
+    order = [*batch["block"].flatten(), batch["is_core"].cast("int64"), batch["node"]]
+    rank = np.unique(np.column_stack(order), axis=0, return_inverse=True)[1]
+    lengths, copies = batch["embedding"].value_lengths().to_numpy(), batch["copies"].to_numpy().astype(float)
+    place, norms, matrices = np.empty(len(batch), np.int64), np.empty(len(batch)), {}
     for rows, matrix in _matrices(batch["embedding"]):
         place[rows], norms[rows] = np.arange(len(rows)), np.linalg.norm(matrix, axis=1)
         matrices[matrix.shape[1]] = matrix
-    for left, right in tile_sides(batch, tiles):
+
+    links, pairs = np.zeros(len(batch)), [np.zeros((2, 0), np.int64)]
+    for left, right in _strips(batch, tiles, rank):
         matrix = matrices[lengths[left[0]]]
         cosines = matrix[place[left]] @ matrix[place[right]].T / (norms[left, None] * norms[right])
-        probe, resident = np.nonzero((cosines >= threshold) & (rank[left, None] < rank[right]))
-        if len(probe):
-            pairs.append(np.array([left[probe], right[resident]], np.int32))
-    return np.hstack(pairs)
-
-
-def _count_links(batch: pa.RecordBatch, tiles: np.ndarray, lattice: LatticeHash, threshold: float) -> pa.RecordBatch:
-    sizes, leaders = (batch["clique"].field(name).to_numpy() for name in ("nodes", "leader"))
-    cliques, rank = np.unique(np.column_stack([sizes, leaders]), axis=0, return_inverse=True)
-    pairs = _similar_pairs(batch, tiles, rank, threshold)
-
-    # A pair that meets in several tables counts in the first. Hashing linked rows again is cheaper than shuffling
-    # all their cells.
-    linked, tables = np.flatnonzero(np.bincount(pairs.ravel())), batch["table"].to_numpy()
-    cells = np.zeros((len(batch), lattice.tables, lattice.probes), np.int64)
-    cells[linked] = _cells_of(batch["embedding"].take(linked), lattice, threshold)
-    for table in range(lattice.tables):
-        met = (cells[pairs[0], table] == cells[pairs[1], table, :1]).any(axis=1)
-        pairs = pairs[:, ~met | (tables[pairs[0]] <= table)]
-
-    links, roots = np.zeros(len(batch), np.int64), np.arange(len(cliques))
-    np.add.at(links, pairs.ravel(), batch["copies"].to_numpy()[pairs[::-1].ravel()])
-    join_trees(roots, *rank[pairs])
-    found = pa.record_batch({"node": batch["node"], "links": links, "a": leaders, "b": cliques[roots[rank], 1]})
-    return found.filter(links > 0)
+        similar = (cosines >= threshold) & (rank[left, None] < rank[right])
+        if similar.any():
+            links[left] += similar @ copies[right]
+            links[right] += copies[left] @ similar
+            probe, resident = _spanning(similar)
+            pairs.append([left[probe], right[resident]])
+    classes, class_of = np.unique(batch["root"].to_numpy(), return_inverse=True)
+    roots = np.arange(len(classes))
+    join_trees(roots, *class_of[np.hstack(pairs)])
+    found = {"node": batch["node"], "links": links.astype(np.int64), "a": batch["root"], "b": classes[roots[class_of]]}
+    return pa.record_batch(found).filter(links > 0)
 
 
 def find_similar_embeddings(
@@ -178,24 +206,27 @@ def find_similar_embeddings(
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
     )
-    nodes = saved(nodes.withColumn("cells", _cells(lattice, threshold)), "vectors")
-    nodes = saved(nodes.join(_cliques(nodes, lattice, threshold), "node"), "vectors")
+    nodes = saved(nodes, "vectors")
+    meetings = _meetings(nodes, lattice, threshold)
+    nodes = _in_blocks(nodes, meetings, threshold)
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, tiles in whole_tiles(batches):
             for block in portions(np.diff(tiles), 2 * CHUNK_VECTORS):
                 offsets = tiles[block.start : block.stop + 1]
-                yield _count_links(batch[offsets[0] : offsets[-1]], offsets - offsets[0], lattice, threshold)
+                yield _count_links(batch[offsets[0] : offsets[-1]], offsets - offsets[0], threshold)
 
-    tiled = deal_tiles(_meetings(nodes, lattice), nodes.select("node", "copies", "embedding", "clique"), CHUNK_VECTORS)
+    payloads = nodes.select("node", "copies", "embedding", "block", "is_core", "root")
+    tiled = deal_tiles(_appointments(nodes, meetings), payloads, CHUNK_VECTORS)
     found = saved(tiled.mapInArrow(compare_tiles, "node long, links long, a long, b long"), "vector-links")
-    nodes = nodes.select("digest", "node", "first_id", "copies", "clique.rows", F.col("clique.leader").alias("root"))
+    cores = saved(nodes.where("is_core").groupBy("root").agg(F.sum("copies").alias("rows")), "cores")
+    nodes = nodes.select("digest", "node", "first_id", "copies", "root").join(cores, "root", "left")
     nodes = name_classes(merge_classes(nodes, found.select("a", "b")))
     nodes = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     component_id = F.coalesce("class_id", "vec_id")
     return rows.join(nodes, "digest", "left").select(
         "vec_id",
-        (F.coalesce("links", F.lit(0)) + F.coalesce("rows", F.lit(1)) - 1).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("rows", "copies", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),
         F.col("vec_id").eqNullSafe(component_id).alias("kept"),
     )

@@ -13,6 +13,7 @@ from itemflow.llm import embedding_dedup
 from itemflow.llm.e8 import NEIGHBOURS, nearest_points
 from tests.frames import bag, frame, rows
 from tests.llm.corpora import least_connected, with_clashing_columns
+from tests.llm.work import comparisons_in
 
 SCHEMA = "vec_id bigint, embedding array<double>, topic int"
 
@@ -96,6 +97,28 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
     assert bag(llm.find_similar_embeddings(table, within="topic")) == Counter(expected)
 
 
+def test_a_loose_crowd_is_compared_once_however_many_tables_find_it(spark):
+    random, size = np.random.default_rng(6), 8000
+    vectors = at_cosine(unit(random.normal(size=(1, 64)))[[0] * size], 0.94**0.5, random)
+    with comparisons_in(embedding_dedup) as comparisons:
+        found = llm.find_similar_embeddings(frame(spark, SCHEMA, enumerate(vectors.tolist())))
+    links, components = np.array(rows(found.orderBy("vec_id").select("n_links", "component_id"))).T
+    expected = np.concatenate([(part @ vectors.T >= 0.93).sum(axis=1) - 1 for part in np.split(vectors, 8)])
+    assert (links <= expected).all() and links.sum() >= 0.99 * expected.sum() and not components.any()
+    assert sum(comparisons) <= size * (size - 1)
+
+
+@pytest.mark.parametrize("density", [0.02, 0.1, 0.9])
+def test_a_few_links_of_a_strip_connect_what_all_of_them_do(density):
+    similar = np.random.default_rng(7).random((30, 40)) < density
+
+    def components(probes, residents):
+        return least_connected(list(range(70)), zip(probes, 30 + residents))
+
+    assert components(*embedding_dedup._spanning(similar)) == components(*np.nonzero(similar))
+    assert len(embedding_dedup._spanning(similar)[0]) < 200
+
+
 def test_unusable_vectors_link_with_nothing_and_ids_may_be_anything(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     lone = [(10 + no, vector, 1) for no, vector in enumerate(unusable * 2)]
