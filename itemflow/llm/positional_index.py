@@ -1,9 +1,13 @@
 """A positional inverted index of a corpus, stored as Parquet, with phrase and proximity search.
 
 The corpus is indexed in segments of a few megabytes, each with its own posting list per term. No list outgrows
-its segment, so the commonest word is no hot key, and building needs no shuffle. A search reads the lists of
-its terms only. In each segment it starts from a phrase's rarest term, shifts those positions by the term's
-offset in the phrase, and intersects them with the other lists in order of rarity.
+its segment, so the commonest word is no hot key, and building needs no shuffle. Each file is sorted by term and has
+small pages, so a scan for a few terms skips nearly all of it.
+
+A search first reads only the frequencies of its terms, which name each phrase's rarest term and the segments that hold
+it. It then reads the lists of those segments alone, and each tries only the phrases whose rarest term it holds. It
+starts from the shortest list, shifts those positions by the term's offset in the phrase, and intersects them with the
+other lists in order of rarity.
 
 A term is a run of ASCII letters, digits and characters outside ASCII, with A-Z in lower case.
 """
@@ -13,7 +17,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count
 
@@ -25,10 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.llm.support.arrays import as_lists, from_lists, offsets_of, owners_of, portions, ranges, run_offsets
-from itemflow.llm.support.frames import arrow_schema, row_key
+from itemflow.llm.support.frames import arrow_schema, broadcast_if_few, row_key
 from itemflow.llm.support.memory import releasing_memory
 from itemflow.llm.support.words import ALPHANUMERIC, Words, text_blocks
 from itemflow.plans.materialize import saved
+from itemflow.plans.pruning import MAX_PUSHED_KEYS, could_be_among, could_match
 from itemflow.sources.folders import scratch_path
 from itemflow.sources.tables import read_parquet
 
@@ -36,11 +41,13 @@ SEGMENT_BYTES = 4 << 20
 # Phrases are searched in blocks of about this size; only one block at a time is collected and broadcast.
 PHRASE_BLOCK_BYTES = 32 << 20
 CANDIDATES_AT_ONCE = 1 << 20
+LISTS_PER_PAGE = 1024
 
 # The empty term lists where each document of the segment starts, and its row alone has ``documents``.
 DIRECTORY_TERM = ""
 INDEX_FIELDS = (
-    "segment long, term string, positions array<int>, documents array<struct<row: long, doc_id: long, n_words: long>>"
+    "segment long, term string, frequency int, positions array<int>, "
+    "documents array<struct<row: long, doc_id: long, n_words: long>>"
 )
 MATCH_FIELDS = "segment long, document int, doc_id long, phrase string, starts array<int>, ends array<int>"
 
@@ -57,12 +64,13 @@ def _index_segment(docs: pa.RecordBatch, segment: int, schema: pa.Schema) -> Ite
     words = Words.of(docs["text"], ALPHANUMERIC, lower=True)
     terms, numbers = words.vocabulary()
     postings = np.sort(numbers.astype(np.int64) << _POSITION_BITS | np.arange(len(numbers))).astype(np.int32)
-    lists = as_lists(postings, offsets_of(np.bincount(numbers)))
+    frequencies = np.bincount(numbers)
+    lists = as_lists(postings, offsets_of(frequencies))
     no_documents = pa.nulls(len(terms), schema.field("documents").type)
-    yield pa.record_batch([np.full(len(terms), segment), terms, lists, no_documents], schema=schema)
+    yield pa.record_batch([np.full(len(terms), segment), terms, frequencies, lists, no_documents], schema=schema)
     documents = pa.StructArray.from_arrays([docs["row"], docs["doc_id"], words.counts], ["row", "doc_id", "n_words"])
     directory = [as_lists(column, np.array([0, len(docs)])) for column in (words.offsets[:-1], documents)]
-    yield pa.record_batch([[segment], [DIRECTORY_TERM], *directory], schema=schema)
+    yield pa.record_batch([[segment], [DIRECTORY_TERM], [len(docs)], *directory], schema=schema)
 
 
 def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -81,8 +89,9 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     path = path or scratch_path(docs.sparkSession, "index")
     rows = docs.select(row_key(docs, "doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
-    # Within a file few terms and positions repeat, so dictionary encoding would only cost time.
-    writer = rows.mapInArrow(index_segments, INDEX_FIELDS).write.option("parquet.enable.dictionary", "false")
+    # Within a page few positions repeat, so dictionary encoding would only cost time.
+    layout = {"parquet.enable.dictionary": "false", "parquet.page.row.count.limit": LISTS_PER_PAGE}
+    writer = rows.mapInArrow(index_segments, INDEX_FIELDS).sortWithinPartitions("term").write.options(**layout)
     writer.parquet(path, mode="errorifexists", compression="zstd")
     return open_index(docs.sparkSession, path)
 
@@ -94,35 +103,50 @@ def open_index(spark: SparkSession, path: str) -> DataFrame:
 
 def indexed_documents(index: DataFrame) -> DataFrame:
     """Every document with its ``segment``, its number ``document`` there, ``row`` key, ``doc_id`` and ``n_words``."""
-    listed = index.select("segment", F.posexplode("documents").alias("document", "entry"))
+    listed = index.where(F.col("term") == DIRECTORY_TERM)
+    listed = listed.select("segment", F.posexplode("documents").alias("document", "entry"))
     return listed.select("segment", "document", "entry.*")
 
 
 @dataclass(frozen=True)
 class _Phrases:
-    """Phrase ``p`` is ``texts[p]`` and has the ``terms`` numbered ``numbers[offsets[p]:offsets[p + 1]]``."""
+    """Phrase ``p`` is ``texts[p]`` and has the terms numbered ``numbers[offsets[p]:offsets[p + 1]]``."""
 
     texts: pa.Array
-    terms: pa.Array
     numbers: np.ndarray
     offsets: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> _Phrases:
+        """Some of the phrases."""
+        lengths = self.offsets[chosen + 1] - self.offsets[chosen]
+        numbers = self.numbers[ranges(self.offsets[chosen], lengths)]
+        return _Phrases(self.texts.take(chosen), numbers, offsets_of(lengths))
+
+    def rarest_terms(self, frequencies: np.ndarray) -> np.ndarray:
+        """The number of each phrase's least frequent term."""
+        order = np.lexsort((frequencies[self.numbers], owners_of(np.diff(self.offsets))))
+        return self.numbers[order[self.offsets[:-1]]]
+
 
 class _Segment:
-    """One segment's posting lists for the terms of some phrases, as one sorted array of term and position."""
-
-    def __init__(self, rows: pa.Table, phrases: _Phrases):
-        is_directory = pc.equal(rows["term"], DIRECTORY_TERM)
-        directory, lists = rows.filter(is_directory), rows.select(["term", "positions"]).filter(pc.invert(is_directory))
-        self.firsts = from_lists(directory["positions"].combine_chunks())[0]
-        self.doc_ids = directory["documents"].combine_chunks().flatten().field("doc_id")
-        numbers = pc.index_in(lists["term"], phrases.terms).to_numpy()
-        order = np.argsort(numbers)
-        positions, sizes = from_lists(lists["positions"].take(order).combine_chunks())
-        self.frequencies = np.zeros(len(phrases.terms), np.int64)
-        self.frequencies[numbers[order]] = sizes
-        self.postings = np.append(owners_of(self.frequencies) << _POSITION_BITS | positions, np.iinfo(np.int64).max)
-        self.phrases = phrases
+    """One segment's posting lists as one sorted array of term and position, and the phrases that it has to try.
+
+    ``rarest`` gives the rarest term of each of the phrases, which come sorted by it. Terms are numbered anew, with a
+    last number for all that are absent, so that nothing here grows with the other phrases.
+    """
+
+    def __init__(self, rows: pa.Table, phrases: _Phrases, rarest: np.ndarray):
+        rows = rows.sort_by("number").combine_chunks().to_batches()[0]
+        directory, lists = rows[:1], rows[1:]
+        self.firsts = from_lists(directory["positions"])[0]
+        self.doc_ids = directory["documents"].flatten().field("doc_id")
+        positions, sizes = from_lists(lists["positions"])
+        self.frequencies = np.append(sizes, 0)
+        self.postings = np.append(owners_of(sizes) << _POSITION_BITS | positions, np.iinfo(np.int64).max)
+        first, stop = (np.searchsorted(rarest, lists["number"].to_numpy(), side) for side in ("left", "right"))
+        live = phrases.take(ranges(first, stop - first))
+        renumbered = pc.index_in(live.numbers, lists["number"]).fill_null(len(lists))
+        self.phrases = replace(live, numbers=renumbered.to_numpy())
 
     def _next_position(self, terms: np.ndarray, earliest: np.ndarray) -> np.ndarray:
         """Where each term first occurs from ``earliest`` on; beyond all positions if it does not."""
@@ -170,14 +194,34 @@ class _Segment:
         return np.hstack([np.zeros((3, 0), np.int64), *found])
 
 
+def _lists_of(index: DataFrame, terms: pa.Array) -> DataFrame:
+    """The lists of some terms, each with its term's ``number``, and the directories with -1."""
+    terms = pa.concat_arrays([pa.array([DIRECTORY_TERM]), terms])
+    numbered = pa.table({"term": terms, "number": np.arange(len(terms), dtype=np.int32) - 1})
+    pages = index.where(could_be_among("term", terms[: MAX_PUSHED_KEYS + 1].to_pylist()))
+    return pages.join(F.broadcast(index.sparkSession.createDataFrame(numbered)), "term").drop("term")
+
+
+def _in_live_segments(lists: DataFrame, sightings: DataFrame, rarest: np.ndarray) -> DataFrame:
+    """The lists of the segments that hold the rarest term of any phrase."""
+    wanted = F.broadcast(lists.sparkSession.createDataFrame(pa.table({"number": np.unique(rarest)})))
+    live = saved(sightings.join(wanted, "number", "left_semi").select("segment").distinct(), "live-segments")
+    return lists.where(could_match(live)).join(broadcast_if_few(live, live.count()), "segment", "left_semi")
+
+
 def _search_block(index: DataFrame, texts: pa.Array, slop: int) -> DataFrame:
     """The matches of some phrases. They are stored, so that the phrases can leave memory before the next ones come."""
     spark, schema, words = index.sparkSession, arrow_schema(MATCH_FIELDS), Words.of(texts, ALPHANUMERIC, lower=True)
     terms, numbers = words.vocabulary()
-    phrases = spark.sparkContext.broadcast((texts, terms, numbers, words.offsets))
+    lists, block = _lists_of(index, terms), _Phrases(texts, numbers, words.offsets)
+    sightings = saved(lists.where("number >= 0").select("segment", "number", "frequency"), "term-frequencies")
+    totals = sightings.groupBy("number").sum("frequency").toArrow()
+    rarest = block.rarest_terms(np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(terms)))
+    block = block.take(np.argsort(rarest))
+    phrases = spark.sparkContext.broadcast((block.texts, block.numbers, block.offsets, np.sort(rarest)))
 
     def search(rows: pa.Table) -> pa.Table:
-        segment = _Segment(rows, _Phrases(*phrases.value))
+        segment = _Segment(rows, _Phrases(*phrases.value[:-1]), phrases.value[-1])
         phrase, starts, ends = segment.matches(slop)
         document = np.searchsorted(segment.firsts, starts, "right") - 1
         runs = run_offsets(phrase, document)
@@ -186,8 +230,7 @@ def _search_block(index: DataFrame, texts: pa.Array, slop: int) -> DataFrame:
         place = [pa.repeat(rows["segment"][0], len(document)), document, segment.doc_ids.take(document)]
         return pa.table([*place, found, *spans], schema=schema)
 
-    wanted = spark.createDataFrame(pa.table({"term": pa.concat_arrays([terms, pa.array([DIRECTORY_TERM])])}))
-    lists = index.join(F.broadcast(wanted), "term", "left_semi")
+    lists = _in_live_segments(lists.drop("frequency"), sightings, rarest)
     matches = saved(lists.groupBy("segment").applyInArrow(search, MATCH_FIELDS), "matches")
     phrases.destroy()
     return matches

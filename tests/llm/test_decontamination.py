@@ -9,8 +9,10 @@ from pyspark import Broadcast
 
 from itemflow import llm
 from itemflow.llm import positional_index
+from itemflow.plans.materialize import saved
 from tests.frames import bag, frame, records, rows
 from tests.llm.corpora import CLASHING_NAMES, LOWER_ASCII, Writer, documents, odd_documents, with_clashing_columns
+from tests.scans import rows_scanned
 
 BENCHMARK_SCHEMA = "item_id bigint, text string"
 
@@ -42,6 +44,24 @@ def test_a_stored_index_finds_what_a_scan_finds(spark, monkeypatch, out_dir, slo
     )
 
 
+def test_a_rare_phrase_reads_a_small_share_of_an_index_of_many_files(spark, monkeypatch):
+    monkeypatch.setattr(positional_index, "SEGMENT_BYTES", 1 << 16)
+    monkeypatch.setattr(positional_index, "LISTS_PER_PAGE", 100)
+    texts = [Writer(number).text(500) for number in range(600)]
+    index, phrase = llm.build_index(documents(spark, enumerate(texts)).repartition(12)), texts[77].split()[40:46]
+    scanned = []
+
+    def measured(step, label):
+        scanned.append(rows_scanned(step))
+        return saved(step, label)
+
+    monkeypatch.setattr(positional_index, "saved", measured)
+    found = llm.find_phrases(index, frame(spark, "phrase string", [(" ".join(phrase),)]))
+    assert rows(found.select("doc_id", "starts")) == [(77, [40])]
+    assert len(index.inputFiles()) == 12
+    assert 0 < sum(scanned) < index.count() / 10
+
+
 @pytest.fixture(scope="module")
 def leaky():
     """A benchmark, and documents with the words and the items that it hits in each."""
