@@ -14,22 +14,26 @@ from typing import BinaryIO
 
 from itemflow.llm.archives.files import read_declared
 
-MAX_LINE_BYTES = 1 << 24
 FILE_DESCRIPTION = "filedesc:"
 
-# The fields of a header line by version. Old crawlers left spaces in URLs and content types, and cut dates short.
-_COMMON = r"(?P<url>\S.*?) (?P<ip_address>[0-9A-Fa-f.:]+|-) (?P<date>\d{8,17}) (?P<content_type>.{0,255}?)"
+# A header line has a URL, an address, a date, a content type and, by version, these last fields. Old crawlers left
+# spaces in URLs and content types, and cut dates short.
+_ADDRESS_AND_DATE = re.compile(r" (?P<ip_address>[0-9A-Fa-f.:]+|-) (?P<date>\d{8,17}) ", re.ASCII)
 _ADDED_IN_2 = r"(?P<result_code>\d{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+|-) (?P<filename>\S+)"
-HEADER_LINES = {
-    1: re.compile(rf"{_COMMON} (?P<length>\d{{1,18}})\r?\n", re.ASCII),
-    2: re.compile(rf"{_COMMON} {_ADDED_IN_2} (?P<length>\d{{1,18}})\r?\n", re.ASCII),
+_LAST_FIELDS = {
+    1: re.compile(r"(?P<length>\d{1,18})\r?\n", re.ASCII),
+    2: re.compile(rf"{_ADDED_IN_2} (?P<length>\d{{1,18}})\r?\n", re.ASCII),
 }
 
 
 @dataclass(frozen=True)
 class ArcRecord:
-    """A record at ``offset`` of the unpacked file, with its header's ``fields`` and its ``date`` in UTC."""
+    """A record at ``offset`` of the unpacked file, with its header's ``fields`` and its ``date`` in UTC.
 
+    ``archive`` is the header line of the description before it, which names and dates the file wherever that lies.
+    """
+
+    archive: str
     offset: int
     version: int
     fields: dict[str, str]
@@ -45,6 +49,16 @@ class Damage:
     reason: str
 
 
+def _parse_header(line: str, version: int) -> dict[str, str] | None:
+    """The fields of a header line of any length. It is taken apart from both ends, so the time is linear."""
+    front, *last_words = line.rsplit(" ", _LAST_FIELDS[version].groups)
+    middle, last = _ADDRESS_AND_DATE.search(front), _LAST_FIELDS[version].fullmatch(" ".join(last_words))
+    if not (middle and last) or front[0].isspace():
+        return None
+    free_texts = {"url": front[: middle.start()], "content_type": front[middle.end() :]}
+    return free_texts | middle.groupdict() | last.groupdict()
+
+
 def _parse_date(digits: str) -> datetime | None:
     digits = digits.ljust(14, "0")
     try:
@@ -58,14 +72,14 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
 
     After a bad header, reading goes on at the next line that is a good one.
     """
-    version, offset, in_damage = 1, 0, False
+    archive, version, offset, in_damage = "", 1, 0, False
     try:
-        while line := stream.readline(MAX_LINE_BYTES):
+        while line := stream.readline():
             start, offset, text = offset, offset + len(line), line.decode(errors="backslashreplace")
             describes_file = text.startswith(FILE_DESCRIPTION)
             if describes_file:
-                version = 2 if HEADER_LINES[2].fullmatch(text) else 1
-            header = HEADER_LINES[version].fullmatch(text)
+                archive, version = text, 2 if _parse_header(text, 2) else 1
+            header = _parse_header(text, version)
             if header is None:
                 if line.strip() and not in_damage:
                     in_damage = True
@@ -80,6 +94,6 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
             elif (date := _parse_date(header["date"])) is None:
                 yield Damage(start, "bad date")
             else:
-                yield ArcRecord(start, version, header.groupdict(), date, content)
+                yield ArcRecord(archive, start, version, header, date, content)
     except (EOFError, BadGzipFile, zlib.error):
         yield Damage(offset, "bad compression")

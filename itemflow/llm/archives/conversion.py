@@ -2,10 +2,11 @@
 
 The files are streamed twice and no payload is shuffled. The first pass lists each record with its digest, Spark
 picks the original among equal payloads, and the second pass writes one WARC file per ARC file. All that is
-synthesised follows from the input, so a task that runs again writes the same bytes.
+synthesised follows from the content, so a task that runs again writes the same bytes, wherever the archives lie.
 """
 
 import hashlib
+import json
 import posixpath
 import re
 import uuid
@@ -38,29 +39,38 @@ class Conversion(NamedTuple):
     files: DataFrame
     rejects: DataFrame
 
+    def require_whole(self) -> None:
+        """Fail if anything was skipped."""
+        if (reject := self.rejects.first()) is not None:
+            raise ValueError(f"{reject['path']} was not converted whole: {reject['damage']} at {reject['offset']}")
 
-def _warc_name(arc_path: str) -> str:
-    """Files of one name in different folders must not end up as one."""
+
+def _warc_name(arc_path: str, arc_folder: str) -> str:
+    """Files of one name in different subfolders must not end up as one."""
     stem = re.sub(r"(\.arc)?(\.gz)?$", "", posixpath.basename(arc_path), count=1)
-    return f"{stem}-{hashlib.sha1(arc_path.encode()).hexdigest()[:16]}.warc.gz"
+    return f"{stem}-{hashlib.sha1(arc_path.removeprefix(arc_folder).encode()).hexdigest()[:16]}.warc.gz"
+
 
+def _record_id(record: ArcRecord, http_head: bytes, payload_digest: str) -> str:
+    """An id that follows from the archive's own name, the record's place in it and all that the record holds."""
+    identity = [record.archive, record.offset, record.fields, http_head.hex(), payload_digest]
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, json.dumps(identity, sort_keys=True)).urn}>"
 
-def warc_headers(arc_path: str, record: ArcRecord) -> dict[str, object]:
+
+def warc_headers(record: ArcRecord, warc_name: str | None = None) -> dict[str, object]:
     """The headers of the WARC record that is equivalent to an ARC record."""
     fields, (http_head, payload) = record.fields, split_http(record.content)
-    headers = {
-        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{arc_path}#{record.offset}').urn}>",
-        "WARC-Date": f"{record.date.isoformat()}Z",
-    }
+    digest = sha1_label(payload)
+    headers = {"WARC-Record-ID": _record_id(record, http_head, digest), "WARC-Date": f"{record.date.isoformat()}Z"}
     if fields["url"].startswith(FILE_DESCRIPTION):
-        return {"WARC-Type": "warcinfo", **headers, "WARC-Filename": _warc_name(arc_path), "Content-Type": "text/plain"}
+        return {"WARC-Type": "warcinfo", **headers, "WARC-Filename": warc_name, "Content-Type": "text/plain"}
     content_type = fields["content_type"] if "/" in fields["content_type"] else "application/octet-stream"
     return {
         "WARC-Type": "response" if http_head else "resource",
         **headers,
         "WARC-Target-URI": fields["url"].replace(" ", "%20"),
         "WARC-IP-Address": None if fields["ip_address"] in ("-", "0", "0.0.0.0") else fields["ip_address"],
-        "WARC-Payload-Digest": sha1_label(payload),
+        "WARC-Payload-Digest": digest,
         PAYLOAD_LENGTH: len(payload),
         "Content-Type": "application/http; msgtype=response" if http_head else content_type,
         **{name: fields[field] for field, name in KEPT_FIELDS.items() if fields.get(field, "-") != "-"},
@@ -73,7 +83,7 @@ def _catalog(path: str) -> Iterator[dict]:
             if isinstance(record, Damage):
                 yield {"path": path, "offset": record.offset, "damage": record.reason}
                 continue
-            headers = warc_headers(path, record)
+            headers = warc_headers(record)
             yield {
                 "path": path,
                 "offset": record.offset,
@@ -102,7 +112,7 @@ def _convert_file(arc_path: str, warc_path: str, originals: dict[int, dict], lev
         for record in read_arc(source):
             if isinstance(record, Damage):
                 continue
-            headers, block = warc_headers(arc_path, record), record.content
+            headers, block = warc_headers(record, posixpath.basename(warc_path)), record.content
             if original := originals.get(record.offset):
                 block = split_http(block)[0]
                 headers |= {
@@ -131,7 +141,8 @@ def convert_arc_to_warc(
     A file's description becomes ``warcinfo``, an HTTP response ``response`` and anything else ``resource``. Of
     responses with equal payloads of at least ``min_revisit_bytes``, the one with the least ``precedence``, an
     expression over ``url`` and ``date``, keeps its payload, and the others become ``revisit`` records. Ties go to
-    the first file and record. Empty payloads and repeated records are converted like any other.
+    the first file and record. Empty payloads and repeated records are converted like any other. Record ids do not
+    depend on where a file lies, so a second copy of a whole archive gives the same ids again.
 
     Damage never fails the job: ``rejects`` gives ``path``, ``offset`` and ``damage`` of whatever was skipped. That
     includes files and folders whose names start with ``.`` or ``_``, which mark unfinished uploads. A file of no bytes
@@ -141,10 +152,10 @@ def convert_arc_to_warc(
     files = list_files(spark, arc_folder)
     catalog = saved(map_files(files, _catalog, _CATALOG_FIELDS), "arc-catalog")
     make_folder(spark, warc_folder)
-    warc_folder = qualified(spark, warc_folder)
+    arc_folder, warc_folder = qualified(spark, arc_folder), qualified(spark, warc_folder)
 
     def convert(path: str, revisits: list[dict] | None) -> Iterator[dict]:
-        warc_path = posixpath.join(warc_folder, _warc_name(path))
+        warc_path = posixpath.join(warc_folder, _warc_name(path, arc_folder))
         originals = {revisit["offset"]: revisit["original"] for revisit in revisits or ()}
         written = _convert_file(path, warc_path, originals, compression_level)
         yield {"arc_path": path, "warc_path": warc_path, "n_records": written, "n_revisits": len(originals)}

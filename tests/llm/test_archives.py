@@ -46,6 +46,23 @@ def test_damage_is_reported_and_reading_goes_on():
     assert found[1:] == ["bad header", b"ok", "bad date", "cut off"]
 
 
+def test_header_lines_may_be_of_any_length():
+    url, kind = "http://a/" + "x " * (9 << 20) + "y", "text/html; " + "0 19961104 " * 50_000 + "a=b"
+    for version in (1, 2):
+        _, found = read_arc(io.BytesIO(description(version) + record(version, url, b"ok", kind=kind)))
+        assert (found.fields["url"] == url, found.fields["content_type"] == kind, found.content) == (True, True, b"ok")
+
+
+def test_a_moved_archive_is_converted_to_the_same_bytes(spark, tmp_path):
+    written = []
+    for name in ("here", "else where"):
+        (tmp_path / name / "1999").mkdir(parents=True)
+        (tmp_path / name / "1999" / "old.arc").write_bytes(description(1) + 2 * record(1, "http://a/", HTTP_HEAD))
+        llm.convert_arc_to_warc(spark, str(tmp_path / name), str(tmp_path / f"{name}.out")).require_whole()
+        written.append({file.name: file.read_bytes() for file in (tmp_path / f"{name}.out").iterdir()})
+    assert written[0] == written[1] != {}
+
+
 def test_a_header_cannot_be_forged_and_a_changed_block_is_noticed():
     packed = gzip.decompress(pack_record({"WARC-Target-URI": "a\r\nWARC-Type: x", "Absent": None}, TRICKY, 1))
     [(headers, block)] = read_records(io.BytesIO(packed))
@@ -65,7 +82,9 @@ def test_payloads_survive_and_large_repeats_revisit_the_earliest(spark, tmp_path
     members = b"".join(map(gzip.compress, [description(2), *new]))
     (folder / "later" / "old.arc.gz").write_bytes(members + gzip.compress(new[0])[:40])
 
-    files, rejects = llm.convert_arc_to_warc(spark, str(folder), out_dir)
+    files, rejects = conversion = llm.convert_arc_to_warc(spark, str(folder), out_dir)
+    with pytest.raises(ValueError, match="bad compression"):
+        conversion.require_whole()
     assert sorted(rows(files.select("n_records", "n_revisits"))) == [(4, 1), (5, 1)]
     assert rows(rejects.select("damage")) == [("bad compression",)]
     assert [file.name[-8:] for file in Path(out_dir).iterdir()] == [".warc.gz"] * 2
