@@ -3,12 +3,15 @@
 They give digests in place of texts and token ids, so that two runs are cheap to compare.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow import llm
 from itemflow.llm.tables import read_corpus_table, read_documents, tokenizer_path
 from itemflow.llm.toxicity import THRESHOLD
+from itemflow.sources.folders import scratch_path
 
 CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS, HELD_OUT_FOLD = 4, 7, 2
 SHARDS = 8
@@ -50,6 +53,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, digests of the turns in its last example and of the text under all its loss masks."""
+    text = F.col("text")
+    parsed = llm.expand_conversations(turns, keep_unanswered=True).select(
+        "conv_id",
+        "example",
+        F.when(F.col("is_last"), llm.parse_turns(text)).alias("turns"),
+        llm.trainable_text(text, F.col("loss_start"), F.col("loss_end")).alias("target"),
+        F.length(text).alias("chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    trained = F.array_join(F.sort_array(F.collect_list(F.struct("example", "target")))["target"], "")
+    return parsed.groupBy("conv_id").agg(
+        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
+        F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )
+
+
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by word counts, learned from six folds in seven."""
     docs, is_held_out = read_documents(spark, data_dir), held_out(LANGUAGE_MODEL_FOLDS)
@@ -73,6 +98,24 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return llm.find_near_duplicates(read_documents(spark, data_dir))
 
 
+def archived_page_records(spark: SparkSession, arc_folder: str, page_id_of: Callable[[Column], Column]) -> DataFrame:
+    """Convert a folder of ARC files and read back each page's record; the largest id keeps a repeated payload.
+
+    ``page_id_of`` tells a page's id from its URL. If any record cannot be converted, the report fails.
+    """
+    warc_folder, page_id = scratch_path(spark, "warc"), page_id_of(F.col("url"))
+    largest_id_first = F.struct(page_id.isNull(), F.bitwise_not(page_id))
+    llm.convert_arc_to_warc(spark, arc_folder, warc_folder, precedence=largest_id_first).require_whole()
+    records = llm.read_warc(spark, warc_folder).where("record_type != 'warcinfo'")
+    return records.select(
+        page_id_of(F.col("target_uri")).alias("page_id"),
+        "payload_bytes",
+        F.col("payload_sha1").alias("payload_digest"),
+        "record_type",
+        page_id_of(F.col("headers")["warc-refers-to-target-uri"]).alias("refers_to"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     index = llm.build_index(read_documents(spark, data_dir))
@@ -226,6 +269,7 @@ WITH pieces AS (
     JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1 :]
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM scored QUALIFY rank <= 2000
 """

@@ -1,15 +1,29 @@
 """The ready-made corpus reports on the sample tables."""
 
+import hashlib
 import os
 import zlib
+from collections import Counter
+from itertools import accumulate, groupby
 
 import duckdb
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from itemflow.llm import queries
+from itemflow.llm.tables import tokenizer_path
 from itemflow.sources.tables import table_path
 from tests.compare import assert_same_table
-from tests.frames import records, table_rows
+from tests.frames import bag, frame, records, rows, table_rows
+from tests.llm.test_archives import HTTP_HEAD, description, record
+from tests.llm.test_near_dedup import classes_by_all_pairs
+
+
+@pytest.fixture
+def small_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.mark.parametrize(
@@ -21,11 +35,66 @@ from tests.frames import records, table_rows
     ],
     ids=["benchmark_overlap", "repeated_passages", "top_collocations"],
 )
-def test_reports_equal_their_sql(spark, query, statement):
-    data_dir, connection = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), duckdb.connect()
+def test_reports_equal_their_sql(spark, small_dir, query, statement):
+    connection = duckdb.connect()
     for name in ("documents", "benchmark"):
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-    assert_same_table(query(spark, data_dir).toArrow(), connection.sql(statement).to_arrow_table())
+        connection.read_parquet(table_path(small_dir, name)).create_view(name)
+    assert_same_table(query(spark, small_dir).toArrow(), connection.sql(statement).to_arrow_table())
+
+
+def test_pieces_are_those_of_the_tokenizer_and_fill_their_sequences_without_gaps(spark, small_dir):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_path()), Counter()
+    for doc in table_rows(small_dir, "documents"):
+        ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0], "<u4")
+        for number, piece in enumerate(np.split(ids, range(2048, len(ids), 2048))):
+            expected[doc["doc_id"], number, 2048 * number, len(piece), zlib.crc32(piece.tobytes())] += 1
+    found = rows(queries.packed_pieces(spark, small_dir).orderBy("sequence_id", "offset"))
+    assert Counter(row[:5] for row in found) == expected
+    for _, sequence in groupby(found, lambda row: row[5]):
+        lengths, offsets = zip(*((row[3], row[6]) for row in sequence))
+        assert offsets == (0, *accumulate(lengths))[:-1] and sum(lengths) <= 2048
+
+
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark, small_dir):
+    docs = [(doc["doc_id"], doc["text"]) for doc in table_rows(small_dir, "documents")]
+    assert bag(queries.near_duplicate_classes(spark, small_dir)) == classes_by_all_pairs(docs)
+
+
+def test_embeddings_link_only_within_their_label(spark, out_dir):
+    vectors = [(1, [1, 0], 5), (2, [0.94, 0.34], 5), (3, [0.77, 0.64], 5), (4, [1, 0], 6), (5, [1, 0], None)]
+    table = frame(spark, "vec_id long, embedding array<float>, label int", vectors)
+    table.write.parquet(table_path(out_dir, "embeddings"))
+    expected = [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (4, 0, 4, True), (5, 0, 5, True)]
+    assert bag(queries.similar_embeddings(spark, out_dir)) == Counter(expected)
+
+
+def test_conversations_are_read_back_as_they_were(spark, small_dir):
+    turns, expected = table_rows(small_dir, "conversations"), Counter()
+    for conv_id in {turn["conv_id"] for turn in turns}:
+        own = sorted((turn["turn"], turn["role"], turn["text"] or "") for turn in turns if turn["conv_id"] == conv_id)
+        whole = "".join(f"{role}\n{text}\n" for _, role, text in own)
+        trained = "".join(text for _, role, text in own if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained)]
+        expected[conv_id, len(own), digests[0], len(trained), digests[1]] += 1
+    found = queries.conversation_digests(spark.read.parquet(table_path(small_dir, "conversations")))
+    assert bag(found.drop("formatted_chars", "n_examples")) == expected
+
+
+def test_archived_pages_revisit_the_largest_id_and_damage_fails_the_report(spark, tmp_path):
+    def report():
+        return queries.archived_page_records(spark, str(tmp_path), lambda url: F.right(url, F.lit(1)).cast("long"))
+
+    # Made up for the test: equal payloads on both sides of the least size for a revisit, and an empty one.
+    payloads = {1: b"x" * 1000, 3: b"x" * 1000, 2: b"x" * 1000, 4: b"y" * 999, 5: b"y" * 999, 6: b""}
+    pages = [record(2, f"http://a/{page_id}", HTTP_HEAD + payload) for page_id, payload in payloads.items()]
+    (tmp_path / "pages.arc").write_bytes(b"".join([description(2), *pages]))
+    assert bag(report()) == Counter(
+        (no, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 3) if no < 3 else ("response", None)))
+        for no, payload in payloads.items()
+    )
+    (tmp_path / "cut.arc").write_bytes(description(2) + pages[0][:-9])
+    with pytest.raises(ValueError, match="cut off"):
+        report()
 
 
 def held_out(result, folds):
