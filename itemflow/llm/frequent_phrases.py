@@ -6,8 +6,9 @@ segments of a few megabytes, and:
 1. Prefix polynomials fingerprint the n-grams of a segment. Each distinct one is sent once, as a short fingerprint with
    its count and a pointer to an occurrence. A phrase that fills a third of the corpus is one record per segment.
 2. The counts of a fingerprint are added up, and the pointers of the frequent ones return to their segments.
-3. Only those phrases are cut out of the text and counted by their words. A collision can make a rare phrase look
-   frequent until then, but never hides one.
+3. Only those phrases are cut out of the text, and their counts are added up by their words, first within each task.
+   A collision can make a rare phrase look frequent until then, but never hides one. Phrases travel in lists, and each
+   becomes a row only once, when it is known to be frequent.
 
 Words and pairs go first. A longer phrase is no more frequent than any pair in it, so the same steps then run for the
 longer ones on what is left of the segments: the stretches of frequent pairs.
@@ -25,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.language_id import UNDETERMINED
-from itemflow.llm.support.arrays import as_lists, offsets_of, owners_of, ranges, run_offsets, window_hashes
+from itemflow.llm.support.arrays import as_lists, from_lists, offsets_of, owners_of, ranges, run_offsets, window_hashes
 from itemflow.llm.support.frames import arrow_schema
 from itemflow.llm.support.memory import releasing_memory
 from itemflow.llm.support.parcels import PARCEL_FIELDS, pack, unpack
-from itemflow.llm.support.words import Words, text_blocks
+from itemflow.llm.support.words import Words, text_blocks, text_bytes
 from itemflow.plans.materialize import saved
 
 # No phrase reaches across these bytes. They, the space and the tab also end a word.
@@ -37,14 +38,38 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 EMPTY_PHRASE = ""
 SEGMENT_BYTES = 4 << 20
 FINGERPRINT_BITS = 32
+# A stored list has this many phrases at most, and a task passes its sums on once it holds this many.
+PHRASES_PER_LIST, PHRASES_PER_TASK = 1024, 1 << 19
 
 _ENDS_PIECE = bytes(byte in PIECE_ENDS for byte in range(256))
 _IN_WORD = bytes(byte not in PIECE_ENDS + b" \t" for byte in range(256))
 _POINTER = np.dtype([("start", "<u4"), ("width", "u1"), ("count", "<u4")])
 _SIGHTING = np.dtype([("fingerprint", "<u4"), ("segment", "<i8"), ("pointer", _POINTER)])
 _SEGMENT_FIELDS = "segment long, place int, lang string, text string"
-# A row with a count is a phrase; one without is what is left of the text at that place of the segment.
-_SIFTED_FIELDS = f"{_SEGMENT_FIELDS}, count long"
+# A list has one phrase per line of its text.
+_LIST_FIELDS = "lot long, lang string, text string, counts array<long>"
+# A row without counts is no list, but what is left of the text at that place of the segment.
+_SIFTED_FIELDS = f"segment long, place int, {_LIST_FIELDS}"
+_TALLY_FIELDS = "lang string, phrase string, count long"
+
+
+def _as_lists(tally: pa.Table, lots: np.ndarray) -> pa.Table:
+    """Rows of ``_TALLY_FIELDS`` as one row of ``_LIST_FIELDS`` per lot and language."""
+    langs = tally["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.lexsort((langs, lots))
+    runs = run_offsets(lots[order], langs[order])
+    phrases, counts = (as_lists(tally[name].combine_chunks().take(order), runs) for name in ("phrase", "count"))
+    firsts, lines = order[runs[:-1]], pc.binary_join(phrases, "\n")
+    return pa.table({"lot": lots[firsts], "lang": tally["lang"].take(firsts), "text": lines, "counts": counts})
+
+
+def _added_up(lists: pa.Table, *tallies: pa.Table) -> pa.Table:
+    """The sum of the counts of each distinct text of a phrase, as ``_TALLY_FIELDS``."""
+    counts, sizes = from_lists(lists["counts"].combine_chunks())
+    phrases = pc.list_flatten(pc.split_pattern(lists["text"], "\n"))
+    listed = pa.table({"lang": lists["lang"].take(owners_of(sizes)), "phrase": phrases, "count": counts})
+    sums = pa.concat_tables([listed, *tallies]).group_by(["lang", "phrase"], use_threads=False)
+    return sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
 
 
 class _Segment:
@@ -98,7 +123,7 @@ class _Segment:
         """The number of words in each language, as the count of the empty phrase."""
         sums = pa.table({"lang": self.rows["lang"], "n": self.words.counts}).group_by("lang", use_threads=False)
         sums = sums.aggregate([("n", "sum")])
-        return pa.table({"lang": sums["lang"], "text": [EMPTY_PHRASE] * len(sums), "count": sums["n_sum"]})
+        return pa.table({"lang": sums["lang"], "phrase": [EMPTY_PHRASE] * len(sums), "count": sums["n_sum"]})
 
     def spell(self, starts: np.ndarray, widths: np.ndarray) -> pa.StringArray:
         """The phrases at these places, with one space between words."""
@@ -131,11 +156,14 @@ def _stored_segments(docs: DataFrame) -> DataFrame:
     return saved(docs.select(lang, "text").mapInArrow(releasing_memory(cut), _SEGMENT_FIELDS), "segments")
 
 
+def _buckets_for(rows: DataFrame) -> int:
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(size // SEGMENT_BYTES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _sift(segments: DataFrame, widths: Sequence[int], min_count: int, keep_stretches: bool) -> DataFrame:
     """Each segment's counts of the phrases of these widths whose fingerprints are frequent, as ``_SIFTED_FIELDS``."""
-    schema, fingerprint_bits = arrow_schema(_SIFTED_FIELDS), FINGERPRINT_BITS
-    size = segments.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // SEGMENT_BYTES, int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    schema, fingerprint_bits, buckets = arrow_schema(_SIFTED_FIELDS), FINGERPRINT_BITS, _buckets_for(segments)
 
     def send(rows: pa.Table) -> pa.Table:
         return pa.table(_Segment(rows).sightings(widths, buckets, fingerprint_bits))
@@ -149,10 +177,11 @@ def _sift(segments: DataFrame, widths: Sequence[int], min_count: int, keep_stret
     def spell_out(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         segment, pointers = _Segment(rows), unpack(parcels, _POINTER)
         starts, sizes, counts = (pointers[name].astype(np.int64) for name in _POINTER.names)
-        phrases = {"lang": segment.rows["lang"].take(segment.row_of[starts]), "text": segment.spell(starts, sizes)}
-        parts = [schema.empty_table(), pa.table({**phrases, "count": counts})]
+        langs = segment.rows["lang"].take(segment.row_of[starts])
+        tally = pa.table({"lang": langs, "phrase": segment.spell(starts, sizes), "count": counts})
         if 1 in widths:
-            parts.append(segment.word_totals())
+            tally = pa.concat_tables([tally, segment.word_totals()])
+        parts = [schema.empty_table(), _as_lists(tally, np.arange(len(tally)) // PHRASES_PER_LIST)]
         if keep_stretches:
             rest = pa.table(segment.rows).select(["segment", "place", "lang"])
             parts.append(rest.append_column("text", segment.stretches(starts[sizes == 2])))
@@ -165,6 +194,32 @@ def _sift(segments: DataFrame, widths: Sequence[int], min_count: int, keep_stret
     return saved(sifted.applyInArrow(spell_out, _SIFTED_FIELDS), "sifted-phrases")
 
 
+def _verified_counts(lists: DataFrame, min_count: int) -> DataFrame:
+    """The listed phrases that are frequent by their text."""
+    buckets = _buckets_for(lists)
+
+    def deal(tally: pa.Table) -> list[pa.RecordBatch]:
+        data, offsets = text_bytes(tally["phrase"].combine_chunks())
+        lots = window_hashes(np.append(data, np.uint8(0)), offsets[:-1], np.diff(offsets)) % buckets
+        return _as_lists(tally, lots.astype(np.int64)).to_batches()
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for rows in (batch[block] for batch in batches for block in text_blocks(batch["text"], SEGMENT_BYTES)):
+            held = [_added_up(pa.table(rows), *held)]
+            if len(held[0]) >= PHRASES_PER_TASK:
+                yield from deal(held.pop())
+        for tally in held:
+            yield from deal(tally)
+
+    def keep_frequent(rows: pa.Table) -> pa.Table:
+        tally = _added_up(rows)
+        return tally.take(np.flatnonzero(tally["count"].to_numpy() >= min_count))
+
+    dealt = lists.select("lang", "text", "counts").mapInArrow(releasing_memory(combine), _LIST_FIELDS)
+    return dealt.groupBy("lot").applyInArrow(keep_frequent, _TALLY_FIELDS)
+
+
 def count_frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> DataFrame:
     """Every ``phrase`` of one to ``max_words`` words that occurs ``min_count`` times in a ``lang``, with its ``count``.
 
@@ -179,7 +234,6 @@ def count_frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int
         raise ValueError("min_count must be positive, and max_words from 2 to 255")
     sifted = _sift(_stored_segments(docs), (1, 2), min_count, keep_stretches=max_words > 2)
     if max_words > 2:
-        stretches = sifted.where("count IS NULL AND text != ''")
+        stretches = sifted.where("counts IS NULL AND text != ''")
         sifted = sifted.union(_sift(stretches, range(3, max_words + 1), min_count, keep_stretches=False))
-    counts = sifted.dropna(subset="count").groupBy("lang", F.col("text").alias("phrase"))
-    return saved(counts.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count), "phrase-counts")
+    return saved(_verified_counts(sifted.dropna(subset="counts"), min_count), "phrase-counts")

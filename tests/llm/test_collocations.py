@@ -48,8 +48,8 @@ def ranked(counts, min_count, limit, percent):
 @pytest.fixture(scope="module")
 def docs():
     writer = Writer(0)
-    parts = [*writer.words(25), "New York", "new\tyork  city", "É é", "a\xa0b c", "\U0001f552 ～", "la la la la la la"]
-    parts += ["one two three four five six", *".,;:!?\n\x0b\x0c\r"]
+    parts = [*writer.words(25), "New York", "new\tyork  city", "É é", "a\xa0b c", "\U0001f552 ～"]
+    parts += ["la la la la la la", "one two three four five six", *".,;:!?\n\x0b\x0c\r"]
     langs = ["xx", "xx", "yy", None, "und", ""]
     made = [(writer.choice(langs), " ".join(writer.choices(parts, k=writer.randrange(60)))) for _ in range(400)]
     return made + [("xx", "the same line again")] * 200 + [("zz", text) for _, text in odd_documents()]
@@ -60,6 +60,7 @@ def test_counts_are_exact_across_segments_however_often_fingerprints_collide(
     spark, monkeypatch, docs, fingerprint_bits, max_words
 ):
     monkeypatch.setattr(frequent_phrases, "SEGMENT_BYTES", 4096)
+    monkeypatch.setattr(frequent_phrases, "PHRASES_PER_TASK", 3000)
     monkeypatch.setattr(frequent_phrases, "FINGERPRINT_BITS", fingerprint_bits)
     expected = Counter((*key, count) for key, count in all_counts(docs, max_words).items() if count >= 6)
     assert bag(llm.count_frequent_phrases(corpus(spark, docs), 6, max_words)) == expected
@@ -67,7 +68,7 @@ def test_counts_are_exact_across_segments_however_often_fingerprints_collide(
 
 def test_only_frequent_phrases_are_spelt_out(spark, docs):
     sifted = frequent_phrases._sift(frequent_phrases._stored_segments(corpus(spark, docs)), (1, 2), 6, False)
-    spelt = set(rows(sifted.select("lang", "text")))
+    spelt = {(lang, phrase) for lang, lines in rows(sifted.select("lang", "text")) for phrase in lines.split("\n")}
     assert spelt == {key for key, count in all_counts(docs, 2).items() if count >= 6}
 
 
