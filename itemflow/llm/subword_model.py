@@ -28,7 +28,8 @@ BLANK_SUBWORDS = 200
 # Telling subwords are rare, so averages are tiny. This factor brings them to a size that trains well.
 AVERAGE_GAIN = 200.0
 # A start is this many standard errors more cautious than the counts, to which one rant adds only so much.
-CAUTION, MAX_COUNT_PER_TEXT = 2.5, 4
+CAUTION, MAX_COUNT_PER_TEXT = 3.5, 4
+STEEPNESS = 4
 WARM_UP_STEPS, EPOCHS, BATCH_SIZE = 400, 3, 64
 WARM_UP_RATE, SOFTMAX_RATE, EMBEDDING_RATE = 0.1, 0.02, 0.002
 SOFTMAX_DECAY, EMBEDDING_DECAY = 1e-4, 0.01
@@ -161,10 +162,14 @@ def log_prior(class_sizes: np.ndarray) -> np.ndarray:
 
 
 def _leaning(counts: np.ndarray, toxic_share: float) -> np.ndarray:
-    """From 0 to 1, how far the lower Wilson bound on each row's share of toxic occurrences lies above chance."""
+    """How far the lower Wilson bound on each row's share of toxic occurrences lies above chance, from 0 to 1.
+
+    It rises steeply, so that an insult seen a few times weighs nearly as much as one seen a thousand times.
+    """
     (clean, toxic), square = counts.T, CAUTION**2
     spread = CAUTION * np.sqrt(clean * toxic / np.maximum(clean + toxic, 1) + square / 4)
-    return np.maximum((toxic + square / 2 - spread) / (clean + toxic + square) - toxic_share, 0) / (1 - toxic_share)
+    excess = np.maximum((toxic + square / 2 - spread) / (clean + toxic + square) - toxic_share, 0)
+    return np.tanh(STEEPNESS * excess / (1 - toxic_share))
 
 
 def _toxic_share(counts: np.ndarray) -> float:
