@@ -29,7 +29,7 @@ from itemflow.llm.language_id import UNDETERMINED
 from itemflow.llm.support.arrays import as_lists, from_lists, offsets_of, owners_of, ranges, run_offsets, window_hashes
 from itemflow.llm.support.frames import arrow_schema
 from itemflow.llm.support.memory import releasing_memory
-from itemflow.llm.support.parcels import PARCEL_FIELDS, pack, unpack
+from itemflow.llm.support.parcels import PARCEL_FIELDS, Post, unpack
 from itemflow.llm.support.words import Words, text_blocks, text_bytes
 from itemflow.plans.materialize import saved
 
@@ -100,8 +100,8 @@ class _Segment:
         last = self._pieces[width - 1 :]
         return np.flatnonzero(self._pieces[: len(last)] == last)
 
-    def sightings(self, widths: Sequence[int], buckets: int, fingerprint_bits: int) -> pa.RecordBatch:
-        """Parcels with a record per distinct n-gram. Equal fingerprints are merged only if their words are equal."""
+    def sightings(self, widths: Sequence[int], buckets: int, fingerprint_bits: int) -> tuple[np.ndarray, ...]:
+        """A record per distinct n-gram, and its bucket. Equal fingerprints are merged only if their words are equal."""
         langs = self.rows["lang"].dictionary_encode().indices.to_numpy().astype(np.int64)
         spellings = langs[self.row_of] << 32 | self.strings.dictionary_encode().indices.to_numpy()
         parts = []
@@ -117,7 +117,7 @@ class _Segment:
             pointers = found["pointer"]
             pointers["start"], pointers["width"], pointers["count"] = starts[runs[:-1]], width, np.diff(runs)
             parts.append((found, fingerprints % buckets))
-        return pack(*map(np.concatenate, zip(*parts)))
+        return tuple(map(np.concatenate, zip(*parts)))
 
     def word_totals(self) -> pa.Table:
         """The number of words in each language, as the count of the empty phrase."""
@@ -164,15 +164,16 @@ def _buckets_for(rows: DataFrame) -> int:
 def _sift(segments: DataFrame, widths: Sequence[int], min_count: int, keep_stretches: bool) -> DataFrame:
     """Each segment's counts of the phrases of these widths whose fingerprints are frequent, as ``_SIFTED_FIELDS``."""
     schema, fingerprint_bits, buckets = arrow_schema(_SIFTED_FIELDS), FINGERPRINT_BITS, _buckets_for(segments)
+    outward, back = Post(_SIGHTING, buckets), Post(_POINTER, buckets)
 
     def send(rows: pa.Table) -> pa.Table:
-        return pa.table(_Segment(rows).sightings(widths, buckets, fingerprint_bits))
+        return pa.table(outward.pack(*_Segment(rows).sightings(widths, buckets, fingerprint_bits)))
 
     def return_frequent(parcels: pa.Table) -> pa.Table:
         sightings = unpack(parcels, _SIGHTING)
         kinds = pa.array(sightings["fingerprint"]).dictionary_encode().indices.to_numpy()
         frequent = sightings[np.bincount(kinds, sightings["pointer"]["count"])[kinds] >= min_count]
-        return pa.table(pack(frequent["pointer"], frequent["segment"]))
+        return pa.table(back.pack(frequent["pointer"], frequent["segment"]))
 
     def spell_out(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         segment, pointers = _Segment(rows), unpack(parcels, _POINTER)
@@ -188,9 +189,9 @@ def _sift(segments: DataFrame, widths: Sequence[int], min_count: int, keep_stret
         return pa.concat_tables(parts, promote_options="default")
 
     by_segment = segments.select("segment", "place", "lang", "text", F.xxhash64("lang").alias("lang_hash"))
-    sightings = by_segment.groupBy("segment").applyInArrow(send, PARCEL_FIELDS)
-    pointers = sightings.groupBy("bucket").applyInArrow(return_frequent, PARCEL_FIELDS).toDF("segment", "records")
-    sifted = by_segment.groupBy("segment").cogroup(pointers.groupBy("segment"))
+    sightings = outward.deliver(by_segment.groupBy("segment").applyInArrow(send, PARCEL_FIELDS))
+    pointers = back.deliver(sightings.groupBy("bucket").applyInArrow(return_frequent, PARCEL_FIELDS))
+    sifted = by_segment.groupBy("segment").cogroup(pointers.toDF("segment", "records").groupBy("segment"))
     return saved(sifted.applyInArrow(spell_out, _SIFTED_FIELDS), "sifted-phrases")
 
 

@@ -33,7 +33,7 @@ from itemflow.llm.support.arrays import (
 )
 from itemflow.llm.support.frames import Columns, row_key, text_function
 from itemflow.llm.support.memory import releasing_memory
-from itemflow.llm.support.parcels import PARCEL_FIELDS, pack, unpack
+from itemflow.llm.support.parcels import PARCEL_FIELDS, Post, unpack
 from itemflow.llm.support.words import Words, as_texts, text_blocks
 
 # Perfect difference sets by period (Singer, 1938); no cover of these periods is smaller.
@@ -79,9 +79,9 @@ class _Repeats:
         return order[is_surplus]
 
 
-def _window_parcels(
+def _addressed_windows(
     words: Words, rows: np.ndarray, starts: np.ndarray, width: int, buckets: int, repeats: _Repeats
-) -> pa.RecordBatch:
+) -> tuple[np.ndarray, np.ndarray]:
     """Send windows to buckets by one hash, to be compared there by another. Known repeats only pass through.
 
     The chance of a false match thus depends on the size of a bucket, not of the corpus: about 1 in 10^13.
@@ -94,7 +94,7 @@ def _window_parcels(
     windows = np.empty(len(starts), _WINDOW)
     windows["fingerprint"] = fingerprints
     windows["place"]["row"], windows["place"]["position"] = rows[text], starts - words.offsets[text]
-    return pack(windows, bucket)
+    return windows, bucket
 
 
 def _first_two_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -109,6 +109,7 @@ def _repeated_windows(
     docs: DataFrame, choose: Callable[[Words, pa.RecordBatch], np.ndarray], width: int, buckets: int
 ) -> DataFrame:
     """Of the windows that start at the words picked by ``choose``, those that occur twice: ``(row, positions)``."""
+    outward, back = Post(_WINDOW, buckets), Post(_PLACE, buckets)
 
     @releasing_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,13 +118,14 @@ def _repeated_windows(
             texts = batch["doc"].field("text")
             for block in text_blocks(texts, BLOCK_BYTES):
                 words, rows = Words.of(texts[block]), batch[block]
-                yield _window_parcels(words, rows["row"].to_numpy(), choose(words, rows), width, buckets, seen)
+                windows = _addressed_windows(words, rows["row"].to_numpy(), choose(words, rows), width, buckets, seen)
+                yield outward.pack(*windows)
 
     def return_repeats(parcels: pa.Table) -> pa.Table:
         windows = unpack(parcels, _WINDOW)
         _, kind, copies = np.unique(windows["fingerprint"], return_inverse=True, return_counts=True)
         places = windows["place"][(copies[kind] > 1) | (windows["fingerprint"] == _KNOWN_REPEAT)]
-        return pa.table(pack(places, mix(places["row"].view(np.uint64)) % buckets))
+        return pa.table(back.pack(places, mix(places["row"].view(np.uint64)) % buckets))
 
     def gather(parcels: pa.Table) -> pa.Table:
         places = unpack(parcels, _PLACE)
@@ -132,7 +134,8 @@ def _repeated_windows(
         offsets = run_offsets(places["row"])
         return pa.table({"row": places["row"][offsets[:-1]], "positions": as_lists(places["position"].copy(), offsets)})
 
-    repeats = docs.mapInArrow(send, PARCEL_FIELDS).groupBy("bucket").applyInArrow(return_repeats, PARCEL_FIELDS)
+    sent = outward.deliver(docs.mapInArrow(send, PARCEL_FIELDS))
+    repeats = back.deliver(sent.groupBy("bucket").applyInArrow(return_repeats, PARCEL_FIELDS))
     return repeats.groupBy("bucket").applyInArrow(gather, "row long, positions array<int>")
 
 

@@ -4,13 +4,18 @@ A Spark row costs more than a record of a dozen bytes, on disk and in time. A ta
 records for a bucket into one binary value, and ``groupBy("bucket")`` brings the parcels together.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
-from itemflow.llm.support.arrays import run_offsets
+from itemflow.llm.support.arrays import mix, run_offsets
 from itemflow.llm.support.words import text_bytes
 
 PARCEL_FIELDS = "bucket long, records binary"
+MAX_DIRECT_BUCKETS = 1 << 13
 
 
 def _transpose_each(data: np.ndarray, offsets: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -36,3 +41,34 @@ def unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
     """All records in the parcels."""
     data, offsets = text_bytes(parcels["records"].combine_chunks())
     return _transpose_each(data.copy(), offsets, (record.itemsize, -1)).view(record)
+
+
+class Post:
+    """Sending one kind of record to so many buckets that parcels could shrink to single records.
+
+    Beyond ``MAX_DIRECT_BUCKETS``, the records pass through a square grid of hubs, with a column for each group of
+    sending tasks and a row for each group of buckets. On both legs a sender then fills only as many parcels as the
+    root of the number of buckets.
+    """
+
+    def __init__(self, record: np.dtype, buckets: int):
+        self._side = math.isqrt(buckets) if buckets > MAX_DIRECT_BUCKETS else None
+        self._addressed = np.dtype([("bucket", "<i8"), ("record", record)])
+
+    def pack(self, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """A task's parcels for :meth:`deliver`."""
+        if self._side is None:
+            return pack(records, buckets)
+        addressed = np.empty(len(records), self._addressed)
+        addressed["bucket"], addressed["record"] = buckets, records
+        row, column = mix(buckets.astype(np.uint64)) % self._side, TaskContext.get().partitionId() % self._side
+        return pack(addressed, row * self._side + column)
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """The parcels by their final bucket, ready to be grouped and unpacked."""
+
+        def forward(hub: pa.Table) -> pa.Table:
+            addressed = unpack(hub, self._addressed)
+            return pa.table(pack(addressed["record"], addressed["bucket"]))
+
+        return parcels if self._side is None else parcels.groupBy("bucket").applyInArrow(forward, PARCEL_FIELDS)

@@ -8,6 +8,7 @@ import pytest
 from itemflow import llm
 from itemflow.llm import frequent_phrases
 from itemflow.llm.collocations import rank_collocations
+from itemflow.llm.support import parcels
 from tests.frames import bag, frame, rows
 from tests.llm.corpora import LOWER_ASCII, Writer, odd_documents, with_clashing_columns
 
@@ -55,10 +56,11 @@ def docs():
     return made + [("xx", "the same line again")] * 200 + [("zz", text) for _, text in odd_documents()]
 
 
-@pytest.mark.parametrize(("fingerprint_bits", "max_words"), [(32, 5), (3, 4), (32, 2)])
+@pytest.mark.parametrize(("fingerprint_bits", "max_words", "direct_buckets"), [(32, 5, 5), (3, 4, 999), (32, 2, 999)])
 def test_counts_are_exact_across_segments_however_often_fingerprints_collide(
-    spark, monkeypatch, docs, fingerprint_bits, max_words
+    spark, monkeypatch, docs, fingerprint_bits, max_words, direct_buckets
 ):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", direct_buckets)
     monkeypatch.setattr(frequent_phrases, "SEGMENT_BYTES", 4096)
     monkeypatch.setattr(frequent_phrases, "PHRASES_PER_TASK", 3000)
     monkeypatch.setattr(frequent_phrases, "FINGERPRINT_BITS", fingerprint_bits)

@@ -7,6 +7,7 @@ import pytest
 from itemflow import llm
 from itemflow.llm import substring_dedup
 from itemflow.llm.substring_dedup import DIFFERENCE_COVERS, cover_period
+from itemflow.llm.support import parcels
 from tests.frames import bag, records, rows
 from tests.llm.corpora import CLASHING_NAMES, Writer, documents, odd_documents, split_words, with_clashing_columns
 
@@ -36,7 +37,9 @@ def test_the_differences_of_each_cover_give_every_remainder():
     assert [cover_period(window) for window in (1, 35, 50, 1000)] == [1, 21, 31, 57]
 
 
-def test_a_match_of_exactly_one_window_is_found_at_every_pair_of_alignments(spark):
+@pytest.mark.parametrize("direct_buckets", [parcels.MAX_DIRECT_BUCKETS, 2], ids=["directly", "through hubs"])
+def test_a_match_of_exactly_one_window_is_found_at_every_pair_of_alignments(spark, monkeypatch, direct_buckets):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", direct_buckets)
     writer, texts = Writer(1), []
     for left in range(21):
         for right in range(21):
