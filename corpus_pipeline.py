@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, decontaminate and pack.
 
-Each stage takes the documents that the one before it kept. All but the last return the same columns.
+Each stage takes the documents that the one before it kept. All but the last return the same columns. Every stage
+takes an empty table, null and repeated ids and further columns, and reads each text whole, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +13,48 @@ from itemflow.plans.materialize import saved
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the data folder's labelled documents, finds toxic."""
+    """Drop the documents that a classifier, trained on the data folder's labelled documents, finds toxic.
+
+    A null or empty text scores as an empty bag, and repeated rows share their verdict. Without toxic examples nothing
+    is dropped.
+    """
     examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return llm.drop_toxic(docs, llm.train_toxicity_model(examples, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Repeated rows are copies, so one of them stays, as does one of several with the least id. A null or blank text is a
+    copy of nothing and always stays.
+    """
     return llm.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that still occur more than once, and drop the documents of which nothing is left."""
-    return llm.drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out passages that still occur more than once, and drop the documents of which nothing is left.
+
+    Null, empty and short texts stay as they are, and repeated rows repeat each other's passages. If there is a column
+    ``n_chars``, it becomes the length of the remaining text, or null for a null text.
+    """
+    cut = llm.drop_repeated_passages(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the data folder's benchmark."""
+    """Drop the documents that hold a passage of the data folder's benchmark.
+
+    A null or empty text holds none, and repeated rows share their verdict. An empty benchmark drops nothing.
+    """
     return llm.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its token ids and their checksum, a place in a sequence."""
+    """Give each piece of each document, with its token ids and their checksum, a place in a sequence.
+
+    A null or empty text is the end token alone, a long one is cut into pieces, and each repeated row is packed. Among
+    pieces of equal length the lower id comes first. Other columns are not carried on.
+    """
     pieces = llm.tokenize_into_pieces(docs, tokenizer_path())
     return llm.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
 
