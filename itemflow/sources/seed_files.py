@@ -40,11 +40,9 @@ def passed_over_files(spark: SparkSession, path: str, name_filter: str = ANY_NAM
     Hidden names, such as those that start with a dot or an underscore, are how unfinished uploads are
     marked, so those files are not loaded.
     """
-    files, java = _scan(spark, path, name_filter), spark._jvm
-    # The listing, which has the empty files too, goes straight from Spark's file index into a table.
-    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    strings = java.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+    files = _scan(spark, path, name_filter)
+    # The listing that Spark has made for the scan holds the empty files too.
+    listed = spark.createDataFrame(pa.table({"value": pa.array(files.inputFiles(), pa.string())}))
     empty = (
         listed.select(_plain_path(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))).alias("file_path"))
         .join(_documents(files).select("file_path"), "file_path", "left_anti")
