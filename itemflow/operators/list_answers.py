@@ -66,10 +66,11 @@ def _timeline(lists: DataFrame, writes: DataFrame) -> DataFrame:
     return saved(counted.rows().select(*traffic.columns, next_answers.alias("next_answers")), "timeline")
 
 
-def _changes(items: DataFrame, writes: DataFrame, last_answers: dict[int, int]) -> DataFrame:
+def _changes(items: DataFrame, writes: DataFrame, last_answers: dict[int, int], shows_first: bool) -> DataFrame:
     """By ``answer_no``, the items whose ``listed`` values differ from what they ``were`` in the answer before.
 
-    Items that nothing writes to appear only in the first answers, and come straight from the table.
+    Items that nothing writes to appear only in the first answers, and come straight from the table. Unless one of
+    those answers is shown, only their times are kept.
     """
     is_asked = F.col("answer_no") <= F.lit([last_answers.get(number, -1) for number in _ORDER_NUMBERS])[_order_no()]
     first_answers = F.lit([_answer_no(number, 0) for number in last_answers]).cast("array<bigint>")
@@ -90,7 +91,10 @@ def _changes(items: DataFrame, writes: DataFrame, last_answers: dict[int, int])
         .rows()
         .select("answer_no", "item_id", "listed", were.alias("were"))
     )
-    steady = stored.dropna().join(written, "item_id", "left_anti").withColumn("answer_no", F.explode(first_answers))
+    steady = stored.dropna().join(written, "item_id", "left_anti")
+    if not shows_first:
+        steady = steady.withColumn("listed", F.struct(*(F.col("listed")[name].alias(name) for name in SORT_COLUMNS)))
+    steady = saved(steady, "steady-items").withColumn("answer_no", F.explode(first_answers))
     return saved(changed, "list-changes").unionByName(steady, allowMissingColumns=True)
 
 
@@ -143,12 +147,12 @@ def answer_listings(items: DataFrame, writes: DataFrame, lists: DataFrame, from_
     )
     is_wanted = F.lit(True) if from_seq is None else F.col("seq") >= from_seq
     ends = requests.groupBy("order_no").agg(F.count_if(~is_wanted), F.max("answer_no")).collect()
-    changes = _changes(items, timeline.where(~is_list), {number: last for number, _, last in ends})
+    skipped, last_answers = ({end["order_no"]: end[column] for end in ends} for column in (1, 2))
+    changes = _changes(items, timeline.where(~is_list), last_answers, shows_first=0 in skipped.values())
     added = changes.groupBy("answer_no").agg((F.count("listed") - F.count("were")).alias("added"))
     sizes = KeyedLog.of(saved(requests.join(added, "answer_no", "left"), "list-growth"), "order_no")
     requests = saved(sizes.scan(item_count=running_sum(F.zeroifnull("added"))).rows().where(is_wanted), "list-requests")
 
-    skipped = {number: count for number, count, _ in ends}
     first_wanted = bigint_array(_answer_no(number, skipped.get(number, 0)) for number in _ORDER_NUMBERS)
     is_shown = F.col("answer_no") >= first_wanted[_order_no()]
     changed = KeyedLog.of(changes.where(is_shown), "answer_no", ["item_id"]).join(requests, "inner").rows()
