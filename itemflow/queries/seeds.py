@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from itemflow.jobs import seeding
 from itemflow.operators.seeds import parse_put_requests
 from itemflow.queries import sql_parts as sql
+from itemflow.queries.requests import ROUTED_REQUESTS_SQL
 from itemflow.schemas import ITEM_COLUMNS
 from itemflow.sources.folders import scratch_path
 from itemflow.sources.seed_files import read_seed_files
@@ -116,3 +117,42 @@ def load_impact_job(spark: SparkSession, data_dir: str, table_name: str = ITEM_T
     """What each run of the bulk loader added, changed and undid, and the files that were never run."""
     inputs = table_paths(data_dir, "stored_items", "bulk_files", "bulk_arrivals", "gateway_requests")
     return seeding.assess_loader_runs(spark, *inputs, table_name, scratch_path(spark, "load-impact"))
+
+
+ITEM_VERSIONS_SQL = f"""{SEED_TABLES_SQL},
+routed AS ({ROUTED_REQUESTS_SQL}),
+runs AS (SELECT DISTINCT seq, file_path FROM bulk_arrivals),
+on_items AS (
+    SELECT seq, ts, route, item_id, route = 'update' AND errors <> '' AS is_invalid, status AS new_status
+    FROM {sql.checked_bodies("(FROM routed WHERE route IN ('fetch', 'update'))", "status")}
+),
+whole_rows AS (
+    SELECT -9223372036854775808 AS seq, {sql.ITEM} FROM stored_items UNION ALL
+    SELECT seq, {sql.ITEM} FROM runs JOIN puts USING (file_path) WHERE table_name = '{ITEM_TABLE}'
+    QUALIFY row_number() OVER (PARTITION BY seq, item_id ORDER BY entry_no DESC) = 1
+),
+writes AS (
+    SELECT seq, false AS is_request, {sql.ITEM} FROM whole_rows UNION ALL
+    SELECT seq, true, item_id, name, image, new_status, created_at, {sql.STAMP}
+    FROM on_items ASOF JOIN whole_rows USING (item_id, seq) WHERE new_status IS NOT NULL
+),
+versions AS (
+    SELECT *, lag(writes) OVER by_key AS old, lead(seq) OVER by_key AS next_seq FROM writes
+    WINDOW by_key AS (PARTITION BY item_id ORDER BY seq, is_request)
+)
+"""
+
+LOADER_LEDGER_SQL = f"""{ITEM_VERSIONS_SQL},
+effects AS (
+    SELECT seq, old.seq IS NULL AS is_new, old.is_request AND status IS DISTINCT FROM old.status AS undoes,
+           [{sql.VALUES}] IS DISTINCT FROM [old.name, old.image, old.status, old.created_at, old.updated_at] AS differs
+    FROM versions WHERE NOT is_request
+)
+SELECT seq, file_path, if(seq IS NULL, NULL, row_number() OVER (PARTITION BY file_path ORDER BY seq)) AS run_no,
+       CASE WHEN seq IS NULL THEN 'never_run' ELSE coalesce(kind, 'missing') END AS outcome,
+       count(*) FILTER (is_new) AS added_items, count(*) FILTER (differs AND NOT is_new) AS changed_items,
+       count(*) FILTER (NOT differs AND NOT is_new) AS unchanged_items, count(*) FILTER (undoes) AS undone_verdicts
+FROM runs FULL JOIN (SELECT file_path, if(doc IS NULL, 'malformed', 'loaded') AS kind FROM files) USING (file_path)
+LEFT JOIN effects USING (seq)
+GROUP BY seq, file_path, kind
+"""

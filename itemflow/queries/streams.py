@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from itemflow.queries import sql_parts as sql
 from itemflow.queries.items import scan_items
 from itemflow.queries.requests import CHECKED_UPDATES_SQL
-from itemflow.queries.seeds import ITEM_TABLE, SEED_TABLES_SQL
+from itemflow.queries.seeds import ITEM_TABLE, ITEM_VERSIONS_SQL, SEED_TABLES_SQL
 from itemflow.queries.upkeep import REBUILT_ITEMS_SQL
+from itemflow.schemas import VALUE_COLUMNS
 from itemflow.sources.folders import scratch_path
 from itemflow.sources.tables import read_tables, table_path
 from itemflow.streaming.backfill import backfill
@@ -145,3 +146,55 @@ def stream_whole_service(spark: SparkSession, data_dir: str, table_name: str = I
     items, seeds_path = scan_items(spark, data_dir), table_path(data_dir, "bulk_files")
     job = ServiceStream(spark, scratch_path(spark, "live-service"), items, seeds_path, table_name)
     return _backfilled(job, data_dir).drop("http_status", "errors")
+
+
+SERVICE_RESPONSES_SQL = f"""{ITEM_VERSIONS_SQL},
+asked AS (
+    SELECT seq, if(updated_at_arg <> '', 'updated_at', 'created_at') AS deciding,
+           if(updated_at_arg <> '', updated_at_arg, created_at_arg) AS argument
+    FROM routed WHERE route = 'list'
+),
+lists AS (
+    SELECT *, lag(seq) OVER (PARTITION BY sort_column, direction ORDER BY seq) AS last_seq
+    FROM (
+        SELECT seq, if(argument IN ('ascend', 'descend'), argument, NULL) AS direction,
+               if(direction IS NULL, NULL, deciding) AS sort_column
+        FROM asked
+    )
+),
+listings AS (
+    SELECT l.seq, {sql.ITEM}, if(sort_column = 'updated_at', updated_at, created_at) AS stamp,
+           if(direction IS NULL, NULL, row_number() OVER (
+               PARTITION BY l.seq ORDER BY if(direction = 'ascend', stamp, ''), stamp DESC, item_id)) AS list_position
+    FROM lists l JOIN versions v ON v.seq <= l.seq AND coalesce(next_seq > l.seq, true) WHERE {sql.COMPLETE}
+),
+differences AS (
+    SELECT now.* FROM listings now JOIN lists USING (seq)
+    ANTI JOIN (SELECT seq AS last_seq, {sql.ITEM} FROM listings) USING (last_seq, {sql.ITEM})
+    UNION ALL BY NAME
+    (SELECT l.seq, item_id FROM lists l JOIN listings ON last_seq = listings.seq
+     EXCEPT SELECT seq, item_id FROM listings)
+),
+answers AS (
+    SELECT r.seq, route, r.item_id, r.item_id AS shown_id, {sql.VALUES},
+           CASE WHEN is_invalid THEN 'invalid' WHEN v.seq IS NULL THEN 'not_found'
+                WHEN list_count([{sql.VALUES}]) < 5 THEN 'incomplete' ELSE 'ok' END AS outcome
+    FROM on_items r
+    LEFT JOIN versions v ON v.item_id = r.item_id AND v.seq <= r.seq AND coalesce(next_seq > r.seq, true)
+    UNION ALL BY NAME
+    SELECT seq, route, item_id, coalesce(item_id, {sql.repeatable_id("gateway")}) AS shown_id, {sql.VALUES},
+           if(errors = '', 'ok', 'invalid') AS outcome
+    FROM {sql.checked_bodies("(SELECT seq, route, body FROM routed WHERE route = 'create')", sql.ITEM, "item_id")}
+    UNION ALL BY NAME
+    SELECT *, 'list' AS route, 'ok' AS outcome, item_id AS shown_id,
+           (SELECT count(*) FROM listings WHERE listings.seq = lists.seq) AS item_count
+    FROM lists LEFT JOIN differences USING (seq)
+    UNION ALL BY NAME
+    SELECT seq, route, 'unrouted' AS outcome FROM routed WHERE route IN ('bad_method', 'other')
+)
+SELECT seq, route, outcome, sort_column, direction, item_count, list_position, item_id,
+       {", ".join(f"if(outcome = 'ok', {name}, NULL) AS {name}" for name in VALUE_COLUMNS)},
+       if(outcome = 'ok' AND name IS NOT NULL, to_json(struct_pack(item_id := shown_id, {sql.VALUES}))::VARCHAR, NULL)
+           AS body
+FROM answers
+"""

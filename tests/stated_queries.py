@@ -29,6 +29,7 @@ STATED_QUERIES = [
     (seeds.seed_load_job, seeds.ITEMS_AFTER_SEEDS_SQL),
     (seeds.seed_load_resume, seeds.SEED_LEDGER_SQL),
     (seeds.seed_update_and_export, seeds.SEEDED_LISTING_SQL),
+    (seeds.load_impact_job, seeds.LOADER_LEDGER_SQL),
     (requests.route_requests_job, requests.ROUTED_REQUESTS_SQL),
     (requests.validate_items, requests.CHECKED_CREATES_SQL),
     (requests.validate_updates, requests.CHECKED_UPDATES_SQL),
@@ -74,4 +75,5 @@ STATED_QUERIES = [
     (streams.stream_open_faults, streams.OPEN_FAULTS_SQL),
     (streams.stream_update_bursts, streams.SESSIONS_SQL),
     (streams.stream_fault_follow_up, streams.FAULT_FOLLOW_UPS_SQL),
+    (streams.stream_whole_service, streams.SERVICE_RESPONSES_SQL),
 ]

@@ -162,10 +162,8 @@ def test_late_and_repeated_deliveries_and_a_crash_change_no_response(spark, awkw
     assert_matches_sql(job.quarantine(), met, awkward_dir)
 
 
-def test_the_backfilled_service_equals_serving_one_by_one(spark, any_dir, request):
-    if "awkward" in any_dir:
-        request.getfixturevalue("hot_keys")
-    assert with_checked_bodies(stream_whole_service(spark, any_dir)) == OneByOne(any_dir).responses
+def test_the_backfilled_service_equals_serving_one_by_one_with_hot_keys(spark, awkward_dir, hot_keys):
+    assert with_checked_bodies(stream_whole_service(spark, awkward_dir)) == OneByOne(awkward_dir).responses
 
 
 def test_a_rerun_undoes_an_update_and_a_batch_without_lists_reads_only_its_buckets(spark, out_dir, tmp_path):
