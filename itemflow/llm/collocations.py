@@ -11,6 +11,7 @@ from itemflow.llm.support.frames import broadcast_if_few
 from itemflow.plans.materialize import saved
 
 SCORE_SCALE = 1000
+LOTS_PER_MERGE = 256
 
 
 def _exact(name: str) -> Column:
@@ -45,12 +46,13 @@ def _cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _first_per_language(scored: DataFrame, limit: int) -> DataFrame:
-    """Every lot of a language's phrases keeps its first ones, so that no task sorts a whole language."""
+    """Every lot of a language's phrases keeps its first ones, and lots are merged, so that no task sorts a language."""
     order = F.desc("score"), F.desc("count"), "phrase"
-    lot = F.pmod(F.xxhash64("phrase"), F.lit(int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    for group in (["lang", lot], ["lang"]):
-        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long"))
-        scored = scored.where(F.col("rank") <= limit)
+    lots = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")) * LOTS_PER_MERGE
+    while lots > 1:
+        lots = -(-lots // LOTS_PER_MERGE)
+        in_lot = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(lots))).orderBy(*order)
+        scored = scored.withColumn("rank", F.row_number().over(in_lot).cast("long")).where(F.col("rank") <= limit)
     return scored
 
 
