@@ -4,6 +4,9 @@ Anchors and candidates are both dealt into blocks of bounded size, whatever thei
 anchors is clustered once. A task searches one block of candidates for one block of anchors by shared lists, and Spark
 merges the few best of each. That happens twice, for the positives and then for the band of scores below each. The
 results are exact, and nothing is collected or broadcast.
+
+Every block of anchors needs its own copy of the candidates. So that the shuffle holds only a few at a time, blocks are
+mined in waves, and each wave's triples are stored before the next begins.
 """
 
 import math
@@ -18,9 +21,13 @@ from itemflow.llm.shared_lists import Search, Vectors, cluster_anchors
 from itemflow.llm.support.arrays import from_lists, owners_of
 from itemflow.llm.support.frames import arrow_schema
 from itemflow.plans.materialize import saved
+from itemflow.sources.folders import scratch_path, subfolder
+from itemflow.sources.tables import read_parquet, write_table
 
 # A block has about this many rows, or fewer if they hold this many components together.
 BLOCK_ANCHORS, BLOCK_CANDIDATES, BLOCK_COMPONENTS = 1 << 14, 1 << 17, 1 << 22
+BLOCKS_PER_WAVE = 2
+TRIPLE_FIELDS = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
 _LONG = np.iinfo(np.int64)
 # A band belongs to the positive with that key, id and score.
@@ -39,8 +46,8 @@ def _block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
 
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _every_block(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
 
 
 @dataclass(frozen=True)
@@ -58,7 +65,7 @@ class _Blocks:
         width = width or 1
         fitting = max(BLOCK_COMPONENTS // width, 1)
         anchor_blocks = math.ceil(max(anchors, 1) / min(BLOCK_ANCHORS, fitting))
-        for_all_cores = rows.sparkSession.sparkContext.defaultParallelism / anchor_blocks
+        for_all_cores = rows.sparkSession.sparkContext.defaultParallelism / min(anchor_blocks, BLOCKS_PER_WAVE)
         return cls(rows, width, anchor_blocks, math.ceil(max(size / min(BLOCK_CANDIDATES, fitting), for_all_cores)))
 
     def clustered_anchors(self) -> DataFrame:
@@ -71,8 +78,13 @@ class _Blocks:
 
         return saved(anchors.groupBy("anchor_block").applyInArrow(cluster, anchors.schema), "anchors")
 
-    def search(self, anchors: DataFrame, limit: int, same_label: bool) -> DataFrame:
-        """For each of the ``bands`` of each anchor, the best rows as ``_FOUND_FIELDS`` with their ``rank``."""
+    def waves(self) -> list[range]:
+        """The blocks of anchors that are mined together."""
+        blocks = range(self.anchor_blocks)
+        return [blocks[start : start + BLOCKS_PER_WAVE] for start in blocks[::BLOCKS_PER_WAVE]]
+
+    def search(self, anchors: DataFrame, wave: range, limit: int, same_label: bool) -> DataFrame:
+        """For each of the ``bands`` of each anchor of a wave, the best rows as ``_FOUND_FIELDS`` with their ``rank``."""
         width, schema = self.width, arrow_schema(_FOUND_FIELDS)
 
         def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -94,9 +106,9 @@ class _Blocks:
         # A tile is little data but much work, so adaptive execution must not merge the tasks.
         tile = ["anchor_block", "candidate_block"]
         tasks = max(self.candidate_blocks, int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        asking = anchors.withColumn("candidate_block", _every_block(self.candidate_blocks))
+        asking = anchors.withColumn("candidate_block", _every_block(range(self.candidate_blocks)))
         offered = self.rows.withColumn("candidate_block", _block(self.candidate_blocks))
-        offered = offered.withColumn("anchor_block", _every_block(self.anchor_blocks))
+        offered = offered.withColumn("anchor_block", _every_block(wave))
         asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, offered))
         found = asking.cogroup(offered).applyInArrow(search_tile, _FOUND_FIELDS).withColumn("asker", F.col("band.key"))
         best_first = Window.partitionBy("anchor", "asker").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "key")
@@ -144,19 +156,23 @@ def mine_hard_negatives(
         is_anchor.alias("is_anchor"),
     )
     blocks = _Blocks.of(saved(rows, "whole-vectors"))
-    anchors = blocks.clustered_anchors()
-
+    all_anchors, path = blocks.clustered_anchors(), scratch_path(rows.sparkSession, "triples")
     any_score = F.struct("key", "vec_id", F.lit(0), F.lit(_LONG.min), F.lit(_LONG.max)).cast(_BAND)
-    closest = blocks.search(anchors.withColumn("bands", F.array(any_score)), positives, same_label=True)
     band = F.struct("key", "vec_id", "score", *_band_below(F.col("score"), least_percent, most_percent))
-    bands = closest.where((F.col("score") >= 0) & (band["low"] <= band["high"]))
-    bands = bands.select(F.col("anchor").alias("key"), band.alias("band"))
-    bands = bands.groupBy("key").agg(F.collect_list("band").alias("bands"))
-    return blocks.search(anchors.join(bands, "key"), negatives, same_label=False).select(
-        "anchor_id",
-        F.col("band.vec_id").alias("positive_id"),
-        "rank",
-        F.col("vec_id").alias("negative_id"),
-        F.col("band.score").alias("positive_score"),
-        F.col("score").alias("negative_score"),
-    )
+    for wave in blocks.waves():
+        anchors = all_anchors.where(F.col("anchor_block").isin(*wave))
+        closest = blocks.search(anchors.withColumn("bands", F.array(any_score)), wave, positives, same_label=True)
+        bands = closest.where((F.col("score") >= 0) & (band["low"] <= band["high"]))
+        bands = bands.select(F.col("anchor").alias("key"), band.alias("band"))
+        bands = bands.groupBy("key").agg(F.collect_list("band").alias("bands"))
+        found = blocks.search(anchors.join(bands, "key"), wave, negatives, same_label=False)
+        triples = found.selectExpr(
+            "anchor_id",
+            "band.vec_id AS positive_id",
+            "rank",
+            "vec_id AS negative_id",
+            "band.score AS positive_score",
+            "score AS negative_score",
+        )
+        write_table(triples, subfolder(path, f"wave={wave.start}"))
+    return read_parquet(rows.sparkSession, path, TRIPLE_FIELDS).drop("wave")
