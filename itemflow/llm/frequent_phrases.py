@@ -5,7 +5,8 @@ segments of a few megabytes, and:
 
 1. Prefix polynomials fingerprint the n-grams of a segment. Each distinct one is sent once, as a short fingerprint with
    its count and a pointer to an occurrence. A phrase that fills a third of the corpus is one record per segment.
-2. The counts of a fingerprint are added up, and the pointers of the frequent ones return to their segments.
+2. The counts of a fingerprint are added up, and the pointers of the frequent ones return to their segments. In a
+   large corpus they pass through hubs, which send on no more of one fingerprint than it takes to be frequent.
 3. Only those phrases are cut out of the text, and their counts are added up by their words, first within each task.
    A collision can make a rare phrase look frequent until then, but never hides one. Phrases travel in lists, and each
    becomes a row only once, when it is known to be frequent.
@@ -45,6 +46,8 @@ _ENDS_PIECE = bytes(byte in PIECE_ENDS for byte in range(256))
 _IN_WORD = bytes(byte not in PIECE_ENDS + b" \t" for byte in range(256))
 _POINTER = np.dtype([("start", "<u4"), ("width", "u1"), ("count", "<u4")])
 _SIGHTING = np.dtype([("fingerprint", "<u4"), ("segment", "<i8"), ("pointer", _POINTER)])
+# In place of a fingerprint: the phrase has already turned out to be frequent.
+_KNOWN_FREQUENT = 0
 _SEGMENT_FIELDS = "segment long, place int, lang string, text string"
 # A list has one phrase per line of its text.
 _LIST_FIELDS = "lot long, lang string, text string, counts array<long>"
@@ -169,10 +172,18 @@ def _sift(segments: DataFrame, widths: Sequence[int], min_count: int, keep_stret
     def send(rows: pa.Table) -> pa.Table:
         return pa.table(outward.pack(*_Segment(rows).sightings(widths, buckets, fingerprint_bits)))
 
+    def settle(sightings: np.ndarray, their_buckets: np.ndarray) -> np.ndarray:
+        order = np.lexsort((sightings["fingerprint"], their_buckets))
+        runs = run_offsets(their_buckets[order], sightings["fingerprint"][order])
+        surplus = order[ranges(0, np.diff(runs)) >= min_count]
+        sightings["fingerprint"][surplus] = _KNOWN_FREQUENT
+        return surplus
+
     def return_frequent(parcels: pa.Table) -> pa.Table:
         sightings = unpack(parcels, _SIGHTING)
         kinds = pa.array(sightings["fingerprint"]).dictionary_encode().indices.to_numpy()
-        frequent = sightings[np.bincount(kinds, sightings["pointer"]["count"])[kinds] >= min_count]
+        totals = np.bincount(kinds, sightings["pointer"]["count"])[kinds]
+        frequent = sightings[(totals >= min_count) | (sightings["fingerprint"] == _KNOWN_FREQUENT)]
         return pa.table(back.pack(frequent["pointer"], frequent["segment"]))
 
     def spell_out(rows: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -189,7 +200,7 @@ def _sift(segments: DataFrame, widths: Sequence[int], min_count: int, keep_stret
         return pa.concat_tables(parts, promote_options="default")
 
     by_segment = segments.select("segment", "place", "lang", "text", F.xxhash64("lang").alias("lang_hash"))
-    sightings = outward.deliver(by_segment.groupBy("segment").applyInArrow(send, PARCEL_FIELDS))
+    sightings = outward.deliver(by_segment.groupBy("segment").applyInArrow(send, PARCEL_FIELDS), settle)
     pointers = back.deliver(sightings.groupBy("bucket").applyInArrow(return_frequent, PARCEL_FIELDS))
     sifted = by_segment.groupBy("segment").cogroup(pointers.toDF("segment", "records").groupBy("segment"))
     return saved(sifted.applyInArrow(spell_out, _SIFTED_FIELDS), "sifted-phrases")

@@ -5,6 +5,7 @@ records for a bucket into one binary value, and ``groupBy("bucket")`` brings the
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +65,17 @@ class Post:
         row, column = mix(buckets.astype(np.uint64)) % self._side, TaskContext.get().partitionId() % self._side
         return pack(addressed, row * self._side + column)
 
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """The parcels by their final bucket, ready to be grouped and unpacked."""
+    def deliver(self, parcels: DataFrame, settle: Callable[..., np.ndarray] | None = None) -> DataFrame:
+        """The parcels by their final bucket, ready to be grouped and unpacked.
+
+        ``settle`` gets a hub's records and their buckets, and picks those that no longer need to meet others. They go
+        on to a bucket of the hub's own, which relieves the hot ones.
+        """
 
         def forward(hub: pa.Table) -> pa.Table:
             addressed = unpack(hub, self._addressed)
+            if settle:
+                addressed["bucket"][settle(addressed["record"], addressed["bucket"])] = hub["bucket"][0].as_py()
             return pa.table(pack(addressed["record"], addressed["bucket"]))
 
         return parcels if self._side is None else parcels.groupBy("bucket").applyInArrow(forward, PARCEL_FIELDS)
