@@ -70,16 +70,6 @@ def running_sum(value: Column) -> Measure:
     )
 
 
-def running_max(value: Column) -> Measure:
-    """The greatest ``value`` so far, the row's own included."""
-    return Measure(
-        within=lambda window: F.max(value).over(_up_to(window, 0)),
-        summary=lambda place: F.max(value),
-        inherited=lambda summary, slices: F.max(summary).over(_up_to(slices, -1)),
-        combine=F.greatest,
-    )
-
-
 def total(value: Column) -> Measure:
     """The sum of ``value`` over all rows of the key."""
     return Measure(

@@ -1,11 +1,12 @@
 """Streams that watch fault reports: which faults are open, and which nobody looked at in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.functions.clock import MINUTE, epoch_micros, interval
 from itemflow.functions.status import FAULT
 from itemflow.plans.keyed_log import KeyedLog
+from itemflow.plans.materialize import saved
 from itemflow.plans.measures import last_seen
 from itemflow.plans.pruning import could_match
 from itemflow.sources.batches import BatchLog, KeyedTable
@@ -17,17 +18,22 @@ FOLLOW_UP_WINDOW = 15 * MINUTE
 _EVENT_SCHEMA = "seq bigint, item_id string, ts timestamp_ntz"
 _CLEARED_SCHEMA = "item_id string, cleared_seq bigint, has_moved boolean"
 _OPEN_SCHEMA = (
-    "item_id string, name string, image string, since_seq bigint, since_ts timestamp_ntz, report_count bigint"
+    "item_id string, name string, image string, since_seq bigint, since_ts timestamp_ntz, report_count bigint, "
+    "last_seq bigint"
 )
+_RUN = ("item_id", "since_seq", "since_ts", "report_count", "last_seq")
+
+
+def _is_open(seq: str) -> Column:
+    return F.col("cleared_seq").isNull() | (F.col(seq) > F.col("cleared_seq"))
 
 
 class OpenFaultStream(StreamJob):
     """Keep ``open``, a live list of the stored items now reported faulty, and since when.
 
     An item's open run is its fault reports after ``cleared_seq``, its last update of another status.
-    New reports add to the run. When ``cleared_seq`` moves on, even into the middle of the run, the
-    item leaves the list and its run is counted anew from ``reports``. Only reports after the new
-    ``cleared_seq`` can be part of it, and a redelivery moves nothing, so older history is never read.
+    New reports add to the run, and a later verdict ends it. Only a verdict that comes so late that it falls into the
+    middle of a run needs history: the rest of that run is counted anew from ``reports``.
     """
 
     feeds = ("status_updates",)
@@ -49,15 +55,17 @@ class OpenFaultStream(StreamJob):
         self.cleared.publish(version, self._cleared_after(batch, version))
 
         touched = self.cleared.upserts(version)
-        continued = self.open.matching(touched.where("NOT has_moved").select("item_id"), version)
+        held = saved(self.open.matching(touched, version), "open-runs")
+        continued = held.where(_is_open("since_seq")).select(*_RUN)
         runs = (
-            self._reports_to_count(touched, version)
-            .unionByName(continued.drop("name", "image"))
+            self._reports_to_count(self.recent_reports(held, version), touched)
+            .union(continued)
             .groupBy("item_id")
             .agg(
                 F.min("since_seq").alias("since_seq"),
                 F.min_by("since_ts", "since_seq").alias("since_ts"),
                 F.sum("report_count").alias("report_count"),
+                F.max("last_seq").alias("last_seq"),
             )
         )
         self.open.publish(version, self.known.matching(runs, version, touched), removals=touched.where("has_moved"))
@@ -71,34 +79,27 @@ class OpenFaultStream(StreamJob):
             .withColumns({"has_moved": ~cleared_seq.eqNullSafe(F.col("cleared_seq")), "cleared_seq": cleared_seq})
         )
 
-    def recent_reports(self, touched: DataFrame, version: int) -> DataFrame:
-        """The reports of this batch, and earlier ones that lie past a ``cleared_seq`` which it has moved.
+    def recent_reports(self, held: DataFrame, version: int) -> DataFrame:
+        """The reports of this batch, and those of the open runs that a new ``cleared_seq`` cuts in two.
 
-        Only a late update can move one that far back, and the scan skips to the reports of its item.
+        Only the batches that hold the rest of such a run are read, and the scan skips to its item.
         """
-        own, ranges = self.reports.batches([version], numbered=True), self.reports.seq_ranges(version)
-        if not ranges:
-            return own
-        late = touched.where(F.col("has_moved") & (F.col("cleared_seq") < max(last for _, last in ranges.values())))
-        (moved_to,) = late.agg(F.min("cleared_seq")).first()
-        if moved_to is None:
+        own = self.reports.batch(version)
+        cut = held.where(~_is_open("since_seq") & _is_open("last_seq"))
+        after, until = cut.agg(F.min("cleared_seq"), F.max("last_seq")).first()
+        if after is None:
             return own
-        earlier = self.reports.batches([no for no, (_, last) in ranges.items() if last > moved_to], numbered=True)
-        return own.union(earlier.where(could_match(late.select("item_id"))))
+        ranges, keys = self.reports.seq_ranges(version), cut.select("item_id")
+        earlier = self.reports.batches(no for no, (first, last) in ranges.items() if after < last and first <= until)
+        return own.unionByName(KeyedLog.of(earlier.where(could_match(keys))).join(keys, "left_semi").rows())
 
-    def _reports_to_count(self, touched: DataFrame, version: int) -> DataFrame:
-        """Each open report that the list does not count yet, as a run of its own."""
-        is_open = F.col("cleared_seq").isNull() | (F.col("seq") > F.col("cleared_seq"))
-        return (
-            KeyedLog.of(self.recent_reports(touched, version))
-            .join(touched, "inner")
-            .where(is_open & (F.col("has_moved") | (F.col("batch") == version)))
-            .rows()
-            .selectExpr("item_id", "seq AS since_seq", "ts AS since_ts", "1L AS report_count")
-        )
+    def _reports_to_count(self, reports: DataFrame, touched: DataFrame) -> DataFrame:
+        """Each of the reports that is open, as a run of its own."""
+        open_reports = KeyedLog.of(reports).join(touched, "inner").where(_is_open("seq")).rows()
+        return open_reports.selectExpr("item_id", "seq", "ts", "1L", "seq").toDF(*_RUN)
 
     def result(self) -> DataFrame:
-        return self.open.read()
+        return self.open.read().drop("last_seq")
 
 
 class FaultFollowUpStream(StreamJob):

@@ -177,11 +177,17 @@ def test_a_redelivered_verdict_does_not_reopen_the_reports_since(spark, out_dir)
     job.prepare()
     job.process(updates_frame(spark, update(1, "normal"), update(2, "fault")), 1)
     job.process(updates_frame(spark, update(1, "normal"), update(3, "fault"), update(4, "normal", item_id="2")), 2)
-    assert folders_read(job.recent_reports(job.cleared.upserts(2), 2), "batch") == {2}
+    assert folders_read(job.recent_reports(job.open.matching(job.cleared.upserts(2), 2), 2), "batch") == {2}
     assert rows(job.result().select("since_seq", "report_count")) == [(2, 2)]
-    late = frame(spark, "item_id string, cleared_seq bigint, has_moved boolean", [("7", 2, True), ("8", 9, True)])
+
+    def after_late_verdicts(*verdicts):
+        return job.recent_reports(job.open.matching(frame(spark, "item_id string, cleared_seq long", verdicts), 3), 3)
+
+    assert folders_read(after_late_verdicts(("1", 0), ("2", 0)), "batch") == set()
     with configured(spark, FULL_PATHS):
-        assert "EqualTo(item_id,7)]" in plan(job.recent_reports(late, 3))
+        cut_in_two = after_late_verdicts(("1", 2), ("2", 0))
+        assert re.search(r"reports/batch=2/.*EqualTo\(item_id,1\)", plan(cut_in_two))
+        assert "reports/batch=1/" not in plan(cut_in_two)
 
 
 def test_a_late_event_reads_its_own_day_and_not_the_days_since(spark, out_dir, tmp_path):
