@@ -84,7 +84,7 @@ class _Blocks:
         return [blocks[start : start + BLOCKS_PER_WAVE] for start in blocks[::BLOCKS_PER_WAVE]]
 
     def search(self, anchors: DataFrame, wave: range, limit: int, same_label: bool) -> DataFrame:
-        """For each of the ``bands`` of each anchor of a wave, the best rows as ``_FOUND_FIELDS`` with their ``rank``."""
+        """For each of the ``bands`` of a wave's anchors, the best rows as ``_FOUND_FIELDS`` with their ``rank``."""
         width, schema = self.width, arrow_schema(_FOUND_FIELDS)
 
         def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
