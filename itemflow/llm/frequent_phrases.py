@@ -30,7 +30,7 @@ from itemflow.llm.language_id import UNDETERMINED
 from itemflow.llm.support.arrays import as_lists, from_lists, offsets_of, owners_of, ranges, run_offsets, window_hashes
 from itemflow.llm.support.frames import arrow_schema
 from itemflow.llm.support.memory import releasing_memory
-from itemflow.llm.support.parcels import PARCEL_FIELDS, Post, unpack
+from itemflow.llm.support.parcels import PARCEL_FIELDS, Post, surplus, unpack
 from itemflow.llm.support.words import Words, text_blocks, text_bytes
 from itemflow.plans.materialize import saved
 
@@ -173,11 +173,9 @@ def _sift(segments: DataFrame, widths: Sequence[int], min_count: int, keep_stret
         return pa.table(outward.pack(*_Segment(rows).sightings(widths, buckets, fingerprint_bits)))
 
     def settle(sightings: np.ndarray, their_buckets: np.ndarray) -> np.ndarray:
-        order = np.lexsort((sightings["fingerprint"], their_buckets))
-        runs = run_offsets(their_buckets[order], sightings["fingerprint"][order])
-        surplus = order[ranges(0, np.diff(runs)) >= min_count]
-        sightings["fingerprint"][surplus] = _KNOWN_FREQUENT
-        return surplus
+        settled = surplus(min_count, sightings["fingerprint"], their_buckets)
+        sightings["fingerprint"][settled] = _KNOWN_FREQUENT
+        return settled
 
     def return_frequent(parcels: pa.Table) -> pa.Table:
         sightings = unpack(parcels, _SIGHTING)

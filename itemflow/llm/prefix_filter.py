@@ -5,21 +5,49 @@ Order all shingles from the rarest to the commonest. Two texts share nothing bef
 overlap is at most what is left of either from there on. A text therefore needs to meet only those that share one of its
 first few shingles, and only if they are short enough. Texts that have just a template in common spend those first
 places on their own words, and meet nobody.
+
+Shingles never become rows. Each block of texts sends its distinct ones in parcels to be counted, and gets back the
+counts of those that occur more than once.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.shingle_bags import ShingleBags
-from itemflow.llm.support.arrays import owners_of
-from itemflow.llm.support.frames import Columns, map_text_blocks
+from itemflow.llm.support.arrays import owners_of, ranges
+from itemflow.llm.support.frames import arrow_schema
+from itemflow.llm.support.parcels import PARCEL_FIELDS, Post, surplus, unpack
 from itemflow.plans.materialize import saved
 
+BLOCK_BYTES = 2 << 20
+# Any order that all texts agree on is right, so counting may stop here, and a shingle in every block is no hot key.
+COMMONEST = 4096
 # More than a bound on a size in double precision can be off by.
 ROUNDING = 1e-4
 
+_COUNT = np.dtype([("shingle", "<i8"), ("count", "<u2")])
+_SIGHTING = np.dtype([("block", "<i4"), ("tally", _COUNT)])
+_PREFIX_FIELDS = "bucket long, node long, root long, size long, own long, reach double"
+
+
+def _prefixes(rows: pa.Table, counts: np.ndarray, threshold: float, shingle_words: int) -> list:
+    """The shared shingles that can be a similar pair's first common one, as the columns of ``_PREFIX_FIELDS``.
+
+    The reach is the size of the largest bag that is similar enough if it shares all that is left from there on.
+    """
+    bags = ShingleBags.of(rows["text"].combine_chunks(), shingle_words)
+    commonest_first = counts["shingle"][np.lexsort((counts["shingle"], counts["count"]))[::-1]]
+    ranks = pc.index_in(bags.as_sets().view(np.int64), pa.array(commonest_first)).fill_null(-1).to_numpy()
+    text, rank = np.divmod(np.sort((owners_of(bags.sizes) << 32 | ranks)[ranks >= 0]), 1 << 32)
+    shared, size = np.bincount(text, minlength=len(rows)), bags.sizes[text]
+    reach = ranges(1, shared) * (1 + 1 / threshold) - size + ROUNDING
+    kept = np.flatnonzero(reach >= threshold * size)
+    owners = rows.select(["node", "root"]).take(text[kept])
+    return [commonest_first[rank[kept]], *owners.columns, size[kept], (size - shared[text])[kept], reach[kept]]
+
 
 def prefix_buckets(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Deal rows ``(node, root, text)`` into buckets so that any two that are similar enough share one.
@@ -27,23 +55,40 @@ def prefix_buckets(texts: DataFrame, threshold: float, shingle_words: int) -> Da
     Each place gives ``bucket``, ``node``, ``root``, the ``size`` of the bag and ``own``, how many of its shingles no
     other text has.
     """
+    text_bytes, schema = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, arrow_schema(_PREFIX_FIELDS)
+    blocks = max(text_bytes // BLOCK_BYTES, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    outward, back = Post(_SIGHTING, blocks), Post(_COUNT, blocks)
+
+    def send(rows: pa.Table) -> pa.Table:
+        bags = ShingleBags.of(rows["text"].combine_chunks(), shingle_words)
+        shingles, counts = np.unique(bags.as_sets().view(np.int64), return_counts=True)
+        found = np.empty(len(shingles), _SIGHTING)
+        found["block"] = rows["block"][0].as_py()
+        found["tally"]["shingle"], found["tally"]["count"] = shingles, np.minimum(counts, COMMONEST)
+        return pa.table(outward.pack(found, shingles % blocks))
+
+    def settle(sightings: np.ndarray, _: np.ndarray) -> np.ndarray:
+        settled = surplus(COMMONEST, sightings["tally"]["shingle"])
+        sightings["tally"]["count"][settled] = COMMONEST
+        return settled
+
+    def return_shared(parcels: pa.Table) -> pa.Table:
+        sightings = unpack(parcels, _SIGHTING)
+        tallies, kinds = sightings["tally"], np.unique(sightings["tally"]["shingle"], return_inverse=True)[1]
+        tallies["count"] = np.minimum(np.bincount(kinds, tallies["count"]), COMMONEST)[kinds]
+        shared = sightings[tallies["count"] > 1]
+        return pa.table(back.pack(shared["tally"], shared["block"]))
+
+    def list_prefixes(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        return pa.table(_prefixes(rows, unpack(parcels, _COUNT), threshold, shingle_words), schema=schema)
 
-    def list_shingles(rows: pa.RecordBatch) -> Columns:
-        bags = ShingleBags.of(rows["text"], shingle_words)
-        text = owners_of(bags.sizes)
-        owner = {name: rows[name].take(text) for name in ("node", "root")}
-        return {**owner, "size": bags.sizes[text], "bucket": bags.as_sets().view(np.int64)}
-
-    shingles = map_text_blocks(texts, list_shingles, "node long, root long, size long, bucket long")
-    # Adaptive execution splits a hot shingle only in a join of two plain shuffles, hence the scratch tables.
-    counts = saved(shingles.groupBy("bucket").count().where("count > 1"), "shared-shingles")
-    in_text, size, reach = Window.partitionBy("node"), F.col("size"), F.col("reach")
-    left = F.row_number().over(in_text.orderBy(F.desc("count"), "bucket"))
-    # The reach is the size of the largest bag that is similar enough if it shares all that is left.
-    measures = {"reach": left * (1 + 1 / threshold) - size + ROUNDING, "own": size - F.count("*").over(in_text)}
-    prefixes = saved(shingles.join(counts, "bucket").withColumns(measures).where(reach >= threshold * size), "prefixes")
+    by_block = texts.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks))).groupBy("block")
+    sightings = outward.deliver(by_block.applyInArrow(send, PARCEL_FIELDS), settle)
+    counts = back.deliver(sightings.groupBy("bucket").applyInArrow(return_shared, PARCEL_FIELDS))
+    counted = by_block.cogroup(counts.toDF("block", "records").groupBy("block"))
+    prefixes = saved(counted.applyInArrow(list_prefixes, _PREFIX_FIELDS), "prefixes")
     # The smaller bag of a similar pair reaches its own size, and each of the two reaches the other.
-    smaller = prefixes.where(reach >= size).groupBy("bucket")
-    bounds = saved(smaller.agg(F.min(size).alias("least"), F.max(reach).alias("most")), "prefix-bounds")
+    smaller = prefixes.where("reach >= size").groupBy("bucket")
+    bounds = saved(smaller.agg(F.min("size").alias("least"), F.max("reach").alias("most")), "prefix-bounds")
     possible = prefixes.join(bounds, "bucket").where("reach >= least AND size <= most")
     return possible.select("bucket", "node", "root", "size", "own")

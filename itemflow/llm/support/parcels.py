@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from itemflow.llm.support.arrays import mix, run_offsets
+from itemflow.llm.support.arrays import mix, ranges, run_offsets
 from itemflow.llm.support.words import text_bytes
 
 PARCEL_FIELDS = "bucket long, records binary"
@@ -44,6 +44,12 @@ def unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
     return _transpose_each(data.copy(), offsets, (record.itemsize, -1)).view(record)
 
 
+def surplus(limit: int, *keys: np.ndarray) -> np.ndarray:
+    """The places of all records of a key but the first so many."""
+    order = np.lexsort(keys)
+    return order[ranges(0, np.diff(run_offsets(*(key[order] for key in keys)))) >= limit]
+
+
 class Post:
     """Sending one kind of record to so many buckets that parcels could shrink to single records.
 
