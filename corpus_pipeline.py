@@ -11,13 +11,17 @@ from itemflow import llm
 from itemflow.llm.tables import on_all_cores, read_corpus_table, tokenizer_path
 from itemflow.plans.materialize import saved
 
+# Spark hands Python 64 MB of text at a time by default, of which the executor and its worker each keep several copies.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the data folder's labelled documents, finds toxic.
 
     A null or empty text scores as an empty bag, and repeated rows share their verdict. Without toxic examples nothing
-    is dropped.
+    is dropped. As the first stage it also makes the session's Arrow batches small, which all stages benefit from.
     """
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return llm.drop_toxic(docs, llm.train_toxicity_model(examples, labels))
 
