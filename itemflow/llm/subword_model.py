@@ -34,7 +34,7 @@ WARM_UP_STEPS, EPOCHS, BATCH_SIZE = 400, 3, 64
 WARM_UP_RATE, SOFTMAX_RATE, EMBEDDING_RATE = 0.1, 0.02, 0.002
 SOFTMAX_DECAY, EMBEDDING_DECAY = 1e-4, 0.01
 # A word has about three subwords per byte, so long texts are hashed and counted in small parts.
-WORD_BYTES_AT_ONCE, SUBWORDS_AT_ONCE = 1 << 17, 1 << 19
+WORD_BYTES_AT_ONCE, SUBWORDS_AT_ONCE = 1 << 17, 1 << 18
 
 
 def _hash_subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -176,11 +176,15 @@ def _toxic_share(counts: np.ndarray) -> float:
     return float((counts[:, 1].sum(dtype=float) + 1) / (counts.sum(dtype=float) + 2))
 
 
-def starting_model(counts: np.ndarray, class_sizes: np.ndarray, dimensions: int) -> ToxicityModel:
-    """The model from which training starts, given each row's counts in the clean and in the toxic examples."""
-    embeddings = np.zeros((TABLE_ROWS, dimensions), np.float32)
-    embeddings[:, 0] = _leaning(counts, _toxic_share(counts))
-    weights = np.random.default_rng(SEED).normal(0, 0.1, (dimensions, 2))
+def starting_model(counts: np.ndarray, class_sizes: np.ndarray, embeddings: np.ndarray) -> ToxicityModel:
+    """The model from which training starts, given each row's counts in the clean and in the toxic examples.
+
+    The starting vectors are added to ``embeddings`` in place, which spares a copy of the table.
+    """
+    toxic_share = _toxic_share(counts)
+    for vectors, own_counts in zip(np.split(embeddings, 32), np.split(counts, 32)):
+        vectors[:, 0] += _leaning(own_counts, toxic_share)
+    weights = np.random.default_rng(SEED).normal(0, 0.1, (embeddings.shape[1], 2))
     return ToxicityModel(embeddings, weights, log_prior(class_sizes))
 
 

@@ -24,6 +24,7 @@ from itemflow.llm.subword_model import (
 )
 from itemflow.llm.support.arrays import offsets_of, ranges, segment_sums
 from itemflow.llm.support.frames import Columns, text_function, with_fields
+from itemflow.llm.support.memory import release_free_memory
 from itemflow.llm.support.parcels import PARCEL_FIELDS
 from itemflow.llm.support.slots import SlotSums
 from itemflow.llm.support.training import in_shards, sample_per_label
@@ -46,6 +47,10 @@ def _labelled_bags(shard: pa.Table) -> tuple[Bags, np.ndarray]:
     return Bags.of(shard["text"].combine_chunks()), shard["label"].to_numpy()
 
 
+def _blank_table(width: int) -> np.ndarray:
+    return np.zeros((TABLE_ROWS, width), np.float32)
+
+
 def _softmax_rows(model: ToxicityModel) -> np.ndarray:
     """Weights and bias as four more rows of the table, so that they are averaged along with it."""
     return np.vstack([model.weights.T, np.outer(model.bias, np.ones(len(model.weights)))])
@@ -56,7 +61,7 @@ def _fit(examples: DataFrame, dimensions: int) -> tuple[ToxicityModel, np.ndarra
     totals = examples.agg(F.count_if(F.col("label") == 0), F.sum("label"), F.sum(F.octet_length("text"))).first()
     class_sizes, text_bytes = np.array([size or 0 for size in totals[:2]]), totals[2] or 0
     if not class_sizes.all():
-        return starting_model(np.zeros((TABLE_ROWS, 2), np.float32), class_sizes, dimensions), class_sizes
+        return starting_model(_blank_table(2), class_sizes, _blank_table(dimensions)), class_sizes
     shards = max(min(math.ceil(text_bytes / SHARD_BYTES), int(class_sizes.sum()) // MIN_SHARD_EXAMPLES), 1)
     tallies, changes = SlotSums(TABLE_ROWS, 2), SlotSums(TABLE_ROWS + 4, dimensions, np.float16)
 
@@ -66,8 +71,10 @@ def _fit(examples: DataFrame, dimensions: int) -> tuple[ToxicityModel, np.ndarra
         return tallies.parcels(rows, own[rows])
 
     def train(shard: pa.Table) -> pa.RecordBatch:
-        (bags, labels), model = _labelled_bags(shard), starting_model(counts.value, class_sizes, dimensions)
+        bags, labels = _labelled_bags(shard)
         rows = np.flatnonzero(np.bincount(bags.rows))
+        release_free_memory()
+        model = starting_model(counts.value, class_sizes, _blank_table(dimensions))
         before = np.vstack([model.embeddings[rows], _softmax_rows(model)], dtype=np.float32)
         fit(model, counts.value, bags, labels)
         after = np.vstack([model.embeddings[rows], _softmax_rows(model)], dtype=np.float32)
@@ -75,11 +82,12 @@ def _fit(examples: DataFrame, dimensions: int) -> tuple[ToxicityModel, np.ndarra
 
     counted = tallies.collect(in_shards(examples, shards, count, PARCEL_FIELDS))
     counts = examples.sparkSession.sparkContext.broadcast(counted)
-    start = starting_model(counted, class_sizes, dimensions)
-    mean = changes.collect(in_shards(examples, shards, train, PARCEL_FIELDS)) / shards
+    mean = changes.collect(in_shards(examples, shards, train, PARCEL_FIELDS))
+    mean /= shards
     counts.destroy()
     table, weights, bias = np.split(mean, [TABLE_ROWS, TABLE_ROWS + 2])
-    return ToxicityModel(start.embeddings + table, start.weights + weights.T, start.bias + bias[:, 0]), class_sizes
+    start = starting_model(counted, class_sizes, table)
+    return ToxicityModel(table, start.weights + weights.T, start.bias + bias[:, 0]), class_sizes
 
 
 def train_toxicity_model(
@@ -92,6 +100,7 @@ def train_toxicity_model(
     once within it. Without examples of both classes the model gives every text the same score. No text leaves the
     executors: only the table is collected, whose size is fixed.
     """
+    release_free_memory()
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("lot"))
     marks = saved(marks.join(hashed, "doc_id").groupBy("label", "lot").agg(F.min("doc_id").alias("doc_id")), "marks")
@@ -102,6 +111,7 @@ def train_toxicity_model(
     (model, sampled), marked = _fit(examples, dimensions), dict(marks.groupBy("label").count().collect())
     # The sample favours the rarer class. Taking that out of the bias makes scores true to the corpus.
     model.bias[:] += log_prior(np.array([marked.get(0, 0), marked.get(1, 0)])) - log_prior(sampled)
+    release_free_memory()
     return model
 
 
