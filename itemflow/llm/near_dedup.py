@@ -123,7 +123,8 @@ def _link(nodes: DataFrame, members: DataFrame, texts: DataFrame, threshold: flo
     crowds = _unsettled(crowds, nodes)
     strays = crowds.where("probes").groupBy("cell").agg(F.count_distinct("node").alias("strays"))
     loose = saved(strays.where(F.col("strays") > CROWDED_BUCKET), "loose-crowds")
-    if not loose.isEmpty():
+    # Strays that fit into one side of a tile cost a single pass over their crowd, which is less than filtering does.
+    if not loose.where(F.col("strays") > CHUNK_DOCUMENTS).isEmpty():
         scattered = crowds.join(loose, "cell", "left_semi").select("node", "root").distinct()
         members = _shared_buckets(prefix_buckets(texts.join(scattered, "node"), threshold, shingle_words))
         nodes = compare(nodes, _around_leaders(members))
