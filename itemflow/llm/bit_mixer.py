@@ -73,7 +73,7 @@ def counters_of(grams: np.ndarray, table_size: int) -> np.ndarray:
     contexts = (grams[:, None] & np.uint64(256**MAX_ORDER - 1)) >> 8 * (MAX_ORDER - ORDERS)
     bits_so_far, bit = (byte | 256) >> (8 - _BIT_PLACES), byte >> (7 - _BIT_PLACES) & 1
     hashes = mix(contexts + (ORDERS + 1) * GOLDEN)[:, None, :] + mix(bits_so_far)[:, :, None]
-    return (hashes & np.uint64(table_size - 2) | bit[:, :, None]).view(np.int64)
+    return ((hashes >> 32) * (table_size // 2) >> 32 << 1 | bit[:, :, None]).view(np.int64)
 
 
 def short_counts(counts: np.ndarray) -> np.ndarray:

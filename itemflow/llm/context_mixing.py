@@ -26,9 +26,9 @@ from itemflow.plans.materialize import saved
 BLOCK_BYTES = 3 << 20
 GRAMS_PER_SHARD = 200_000
 GRAMS_PER_TALLY = 1 << 15
-# A gram brings about four new contexts of two counters each, so this leaves seven eighths of the table or more free.
-COUNTERS_PER_GRAM = 64
-MIN_TABLE_BITS, MAX_TABLE_BITS = 16, 29
+# A gram brings four or five new contexts of two counters each, so this leaves seven eighths of the table free.
+COUNTERS_PER_GRAM = 72
+MIN_COUNTERS, MAX_COUNTERS = 1 << 16, 1 << 29
 SCORE_FIELDS = "n_bytes long, bits double, bits_per_byte double, log10_probability double"
 
 
@@ -78,21 +78,21 @@ def _train_mixer(grams: DataFrame, counts: Broadcast) -> Mixer:
     return Mixer(weights.reshape(untrained.weights.shape), corrections)
 
 
-def train_context_mixing_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS) -> ContextMixingModel:
+def train_context_mixing_model(docs: DataFrame, max_counters: int = MAX_COUNTERS) -> ContextMixingModel:
     """Learn from every whole ``text``, with a table of hashed counters that grows with the distinct grams.
 
-    Every task holds the table, at two bytes per counter. It stops growing at ``2 ** max_table_bits`` counters, by
-    default a gigabyte, and all contexts are still counted then, but more of them share a counter.
+    Every task holds the table, at two bytes per counter. It stops growing at ``max_counters``, by default a gigabyte,
+    and all contexts are still counted then, but more of them share a counter.
 
     A null text is empty, and repeated rows count each time. A model of no rows charges eight bits for each byte that
     the text itself does not predict.
     """
-    if not MIN_TABLE_BITS <= max_table_bits <= MAX_TABLE_BITS:
-        raise ValueError(f"max_table_bits must be between {MIN_TABLE_BITS} and {MAX_TABLE_BITS}")
+    if not MIN_COUNTERS <= max_counters <= 1 << 32:
+        raise ValueError(f"max_counters must be between {MIN_COUNTERS} and 2 ** 32")
     partial = map_text_blocks(docs.select("text"), _count_grams, "gram long, count long", BLOCK_BYTES)
     grams = saved(partial.groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts")
-    table_bits = min(max((COUNTERS_PER_GRAM * grams.count()).bit_length(), MIN_TABLE_BITS), max_table_bits)
-    counts = docs.sparkSession.sparkContext.broadcast(_fill_counters(grams, 2**table_bits))
+    table_size = min(max(COUNTERS_PER_GRAM * grams.count(), MIN_COUNTERS), max_counters)
+    counts = docs.sparkSession.sparkContext.broadcast(_fill_counters(grams, table_size))
     return ContextMixingModel(counts, _train_mixer(grams, counts))
 
 

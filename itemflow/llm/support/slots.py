@@ -1,5 +1,7 @@
 """Adding up what many tasks contribute to a few slots each of one array of fixed size, such as a model's weights."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,9 +30,10 @@ class SlotSums:
         def add_up(bucket: pa.Table) -> pa.Table:
             records = unpack(bucket, self._record)
             sums = [np.bincount(records["slot"], column, SLOTS_PER_BUCKET) for column in records["values"].T]
-            return pa.table({"bucket": bucket["bucket"][:1], "records": [encode(np.column_stack(sums)).tobytes()]})
+            packed = zlib.compress(encode(np.column_stack(sums)).tobytes(), level=1)
+            return pa.table({"bucket": bucket["bucket"][:1], "records": [packed]})
 
         table = np.zeros((-(-self.size // SLOTS_PER_BUCKET), SLOTS_PER_BUCKET * self.width), encode(np.zeros(2)).dtype)
         for bucket, sums in parcels.groupBy("bucket").applyInArrow(add_up, PARCEL_FIELDS).collect():
-            table[bucket] = np.frombuffer(sums, table.dtype)
+            table[bucket] = np.frombuffer(zlib.decompress(sums), table.dtype)
         return table.reshape(-1, self.width)[: self.size]
