@@ -9,7 +9,8 @@ is played once from its true opening.
 
 The passes follow from the kind of traffic, not its length. A caller with less than a chunk takes none. An idle gap
 makes a chunk forget its opening, an overflow usually does, and a flood keeps only the fraction of a token. Periodic
-traffic on a tiny bucket remembers its phase for ever, and takes a pass per phase at most.
+traffic on a tiny bucket remembers its phase for ever, so no estimate helps. Its chunks are probed from an ever finer
+grid of openings, which finds all phases in a number of passes that is their logarithm.
 
 Balances are whole millionths of a token, so a rate per second is also the gain per microsecond.
 """
@@ -32,10 +33,11 @@ ADMITTED, THROTTLED, OVER_QUOTA = "admitted", "throttled", "over_quota"
 BURST_LIMIT, RATE_LIMIT, MONTHLY_QUOTA = 200, 100, 5000
 TOKEN = 1_000_000
 CHUNK_REQUESTS = 1 << 15
-# One pass chains this many chunks of a caller at most, which bounds the row that holds their summaries.
-CHAINED_CHUNKS = 1 << 16
-# If estimates have not settled a chunk in this many passes, it is tried from every closing of the chunk before.
-ESTIMATED_PASSES = 3
+# One pass chains this many chunks and probes of a caller at most, which bounds the row that holds their summaries.
+CHAINED_CHUNKS, CHAINED_PROBES = 1 << 16, 1 << 20
+# If estimates have not settled a chunk in this many passes, it is tried from every closing of the chunk before, and
+# from a grid of openings that grows by this factor with each pass.
+ESTIMATED_PASSES, PROBE_GROWTH, MAX_PROBES = 3, 4, 1 << 12
 # Appending to an array copies it, so balances are gathered this many at a time.
 _GATHERED = 256
 
@@ -126,31 +128,40 @@ def _likely_closing(opening: Column, chunk: Column, plan: UsagePlan) -> Column:
     return F.array_min(F.transform(chunk["trials"], estimate))["closing"]
 
 
-def _chained(active: DataFrame, plan: UsagePlan, try_all: bool) -> DataFrame:
+def _grid(probes: int, plan: UsagePlan) -> Column:
+    """So many balances, evenly spread from empty to full. A grid holds those of all grids that divide it."""
+    capacity, steps = plan.capacity().cast("decimal(20)"), F.sequence(F.lit(0), F.lit(probes - 1))
+    return F.transform(steps, lambda step: F.call_function("div", capacity * step, F.lit(probes)))
+
+
+def _chained(active: DataFrame, plan: UsagePlan, probes: int) -> DataFrame:
     """Give each chunk a new ``opening``, say whether it ``is_settled``, and list the openings ``to_try`` next.
 
-    The opening of each caller's first chunk must be exact.
+    The opening of each caller's first chunk must be exact. Without ``probes``, only the estimate is to be tried.
     """
     in_order, summary = Window.partitionBy("caller").orderBy("chunk"), ["chunk", "forgets", "trials", "opening"]
-    active = active.withColumn("is_near", F.row_number().over(in_order) <= CHAINED_CHUNKS)
+    reach = min(CHAINED_CHUNKS, CHAINED_PROBES // max(probes, 1))
+    active = active.withColumn("is_near", F.row_number().over(in_order) <= reach)
     lines = active.where("is_near").groupBy("caller").agg(F.sort_array(F.collect_list(F.struct(summary))).alias("line"))
     line, opening, trials = F.col("line"), F.col("opening"), F.col("trials")
     openings = _balances_before(line, line[0]["opening"], lambda balance, chunk: _likely_closing(balance, chunk, plan))
     reopened = F.zip_with(line, openings, lambda chunk, balance: chunk.withField("opening", balance))
-    chained = lines.select("caller", F.inline(reopened))
+    chained = lines.select("caller", F.size(line).alias("length"), F.inline(reopened))
 
     # A caller's last chunk has no trials, because nothing depends on how it closes.
     matters = ~F.col("forgets") & trials.isNotNull()
     is_sure = ~matters | F.array_contains(trials["opening"], opening)
     wanted = F.array(opening)
-    if try_all:
-        wanted = F.coalesce(F.concat(wanted, F.lag(trials["closing"]).over(in_order)), wanted)
+    if probes:
+        # Every pass settles a chunk anyway, so a line that is much shorter than the grid is done sooner without it.
+        grid = F.when(F.col("length") * PROBE_GROWTH >= probes, _grid(probes, plan)).otherwise(wanted)
+        wanted = F.coalesce(F.concat(wanted, grid, F.lag(trials["closing"]).over(in_order)), wanted)
     verdicts = {
-        "is_settled": F.bool_and(is_sure).over(in_order) & (F.row_number().over(in_order) < CHAINED_CHUNKS),
+        "is_settled": F.bool_and(is_sure).over(in_order) & (F.row_number().over(in_order) < reach),
         "to_try": F.when(matters, F.array_except(wanted, trials["opening"])),
     }
     waiting = active.where("NOT is_near").select("caller", *summary, F.lit(False).alias("is_settled"))
-    return chained.withColumns(verdicts).unionByName(waiting, allowMissingColumns=True)
+    return chained.withColumns(verdicts).drop("length").unionByName(waiting, allowMissingColumns=True)
 
 
 def _openings(chunks: DataFrame, plan: UsagePlan) -> DataFrame:
@@ -159,7 +170,9 @@ def _openings(chunks: DataFrame, plan: UsagePlan) -> DataFrame:
     settled, key = [active.limit(0)], ["caller", "chunk"]
     unsettled = active
     while not unsettled.isEmpty():
-        chained = saved(_chained(active, plan, try_all=len(settled) > ESTIMATED_PASSES), "chained-chunks")
+        overdue = len(settled) - ESTIMATED_PASSES
+        probes = min(PROBE_GROWTH**overdue, MAX_PROBES) if overdue > 0 else 0
+        chained = saved(_chained(active, plan, probes), "chained-chunks")
         settled.append(chained.where("is_settled"))
         unsettled = chained.where("NOT is_settled")
         tried = unsettled.where(F.size("to_try") > 0).select(*key, "to_try").join(chunks.where("NOT forgets"), key)

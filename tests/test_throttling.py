@@ -70,6 +70,12 @@ def test_hours_of_periodic_traffic_on_a_tiny_bucket_take_passes_by_their_phases_
     assert passes_to_settle(spark, arrivals, UsagePlan(burst=1, rate=1)) <= 9
 
 
+def test_periodic_traffic_with_a_hundred_phases_takes_passes_by_their_logarithm(spark, monkeypatch):
+    monkeypatch.setattr(throttling, "CHUNK_REQUESTS", 257)
+    arrivals = [(period, step * period) for period in (10_000, 10_300) for step in range(80 * 257)]
+    assert passes_to_settle(spark, arrivals, UsagePlan(burst=1, rate=1)) <= 10
+
+
 @pytest.mark.parametrize("plan", [UsagePlan(5, 3, 50), UsagePlan(90, 0, 50)])
 def test_a_caller_too_long_for_one_chain_is_settled_part_by_part(spark, monkeypatch, plan):
     monkeypatch.setattr(throttling, "CHUNK_REQUESTS", 40)
