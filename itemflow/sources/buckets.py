@@ -17,7 +17,7 @@ from itemflow.sources.folders import child_names, make_folder, qualified, requir
 from itemflow.sources.tables import read_parquet
 
 _BUCKETS_NOTE = "_buckets_"
-_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+_BUCKET_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 # Spark ends the stem of a file's name with the number of its bucket.
 _FILE_BUCKET = "CAST(regexp_extract(_metadata.file_name, '_([0-9]+)[.]', 1) AS INT)"
 
@@ -59,10 +59,11 @@ def save_bucketed_table(rows: DataFrame, table: str, path: str, key: Sequence[st
     writer.saveAsTable(table, format="parquet", mode="errorifexists", path=qualified(rows.sparkSession, path))
 
 
-def write_buckets(rows: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Write a new folder with one bucket per shuffle partition."""
+def write_buckets(rows: DataFrame, path: str, key: Sequence[str], at_least: int = 1) -> None:
+    """Write a new folder with one bucket per shuffle partition, or ``at_least`` so many, as far as Spark allows."""
     spark = rows.sparkSession
-    buckets = min(int(spark.conf.get(setting)) for setting in _BUCKET_LIMITS)
+    partitions, allowed = (int(spark.conf.get(setting)) for setting in _BUCKET_SETTINGS)
+    buckets = min(max(partitions, at_least), allowed)
     with _passing_table_name(spark) as name:
         save_bucketed_table(rows, name, path, key, buckets)
     make_folder(spark, subfolder(path, f"{_BUCKETS_NOTE}{buckets}"))
