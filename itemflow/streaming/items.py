@@ -1,5 +1,7 @@
 """Streams that keep item tables current. The results do not depend on batching or delivery order."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,8 @@ from itemflow.sources.folders import subfolder
 from itemflow.sources.seed_files import ANY_NAME, passed_over_files, watch_seed_folder
 from itemflow.streaming.job import StreamJob
 
+BATCHES_PER_SWEEP = 64
+
 
 def with_newer_update(table: KeyedTable, updates: DataFrame, version: int) -> DataFrame:
     """The rows of a table with ``last_seq`` that the updates change, each with its winning ``update``.
@@ -101,6 +105,16 @@ class PutAndUpdateStream(StreamJob):
         return self.table.read()
 
 
+@dataclass
+class _Watch:
+    """A watched folder, and the version from which it is due to be swept for files that Spark passes over."""
+
+    folder: str
+    name_filter: str
+    batches_per_sweep: int
+    next_sweep: int = 0
+
+
 class SeedStream(StreamJob):
     """Load seed documents as they arrive, keeping every table they name up to date in ``tables``.
 
@@ -115,23 +129,37 @@ class SeedStream(StreamJob):
         self.tables = KeyedTable(spark, subfolder(out_dir, "tables"), SEEDED_ROW_SCHEMA, TABLE_KEY)
         self.entries = BatchLog(spark, subfolder(out_dir, "entries"), ENTRY_SCHEMA, split_by="outcome")
         self._passed_over = KeyedTable(spark, subfolder(out_dir, "passed_over"), "file_path string", ["file_path"])
-        self._watched: tuple[str, str] | None = None
+        self._watch: _Watch | None = None
 
     def watch(
-        self, folder: str, checkpoint: str, every: str | None = None, name_filter: str = ANY_NAME
+        self,
+        folder: str,
+        checkpoint: str,
+        every: str | None = None,
+        name_filter: str = ANY_NAME,
+        batches_per_sweep: int = BATCHES_PER_SWEEP,
     ) -> StreamingQuery:
-        """:meth:`start` on a folder of JSON files. Each batch also reports the empty and hidden files that are new."""
-        self._watched = folder, name_filter
+        """:meth:`start` on a folder of JSON files, and report its empty and hidden files too, each once.
+
+        Spark delivers neither kind, so finding them takes a sweep of the whole folder. Only the first batch after a
+        start pays for that, then one in ``batches_per_sweep``, and any batch that nothing but empty files set off.
+        """
+        self._watch = _Watch(folder, name_filter, batches_per_sweep)
         return self.start(watch_seed_folder(self.spark, folder, name_filter), checkpoint=checkpoint, every=every)
 
+    def _log_entries(self, batch: DataFrame, version: int) -> DataFrame:
+        files, watch = spread(batch, "file_path"), self._watch
+        if watch is None or (version < watch.next_sweep and not batch.select("file_path").isEmpty()):
+            return self.entries.append(version, seed_entries(files))
+        passed_over = passed_over_files(batch.sparkSession, watch.folder, watch.name_filter)
+        unreported = passed_over.join(self._passed_over.read(version), "file_path", "left_anti")
+        entries = self.entries.append(version, seed_entries(files.unionByName(unreported)))
+        self._passed_over.publish(version, rejected_entries(entries).where(F.col("entry_no").isNull()))
+        watch.next_sweep = version + watch.batches_per_sweep
+        return entries
+
     def process(self, batch: DataFrame, version: int) -> None:
-        key, origin, files = self.tables.key, F.struct(*ENTRY_ORDER), spread(batch, "file_path")
-        if self._watched:
-            passed_over = passed_over_files(batch.sparkSession, *self._watched)
-            files = files.unionByName(passed_over.join(self._passed_over.read(version), "file_path", "left_anti"))
-        entries = self.entries.append(version, seed_entries(files))
-        if self._watched:
-            self._passed_over.publish(version, rejected_entries(entries).where(F.col("entry_no").isNull()))
+        key, origin, entries = self.tables.key, F.struct(*ENTRY_ORDER), self._log_entries(batch, version)
         accepted = accepted_entries(entries)
         held = self.tables.matching(accepted.select(*key).distinct(), version).select(*key, origin.alias("held"))
         puts = latest(accepted, key, ENTRY_ORDER).join(held, key, "left")

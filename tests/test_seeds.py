@@ -3,12 +3,14 @@
 import json
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from itemflow import load_put_requests, put_items, scan_items
 from itemflow.jobs import seeding
 from itemflow.queries.seeds import ITEM_TABLE, SEED_LEDGER_SQL, SEED_REJECTS_SQL, SEEDED_LISTING_SQL
+from itemflow.sources.seed_files import passed_over_files
 from itemflow.sources.tables import table_path, table_paths
 from itemflow.streaming.items import SeedStream
 from tests.compare import assert_matches_sql
@@ -91,6 +93,27 @@ def test_a_watched_folder_has_each_file_loaded_or_reported_once(spark, seed_fold
     assert by_name(quarantine(spark, f"{out_dir}/entries")) == [*FOLDER_REJECTS, ("void", None, "malformed_file")]
 
 
+def test_a_watched_folder_is_swept_only_now_and_then_and_still_has_every_file_reported(spark, out_dir, tmp_path):
+    folder, document = tmp_path / "inbox", json.dumps({"things": [put(item_id={"S": "1"})]})
+    folder.mkdir()
+    job, sweeps = SeedStream(spark, out_dir), []
+    with mock.patch("itemflow.streaming.items.passed_over_files", wraps=passed_over_files) as sweep:
+        query = job.watch(str(folder), str(tmp_path / "progress"), every="0 seconds", batches_per_sweep=3)
+        for names in (["a"], [".hidden", "b"], ["c"], ["d"], ["void"]):
+            for name in names:
+                (tmp_path / name).write_text("" if name == "void" else document)
+                (folder / name).hardlink_to(tmp_path / name)
+            while job.tables.version() <= len(sweeps):
+                query.processAllAvailable()
+            sweeps.append(sweep.call_count)
+        query.processAllAvailable()
+        query.stop()
+    assert sweeps == [1, 1, 1, 2, 3]
+    reported = [(".hidden", None, "hidden_file"), ("void", None, "malformed_file")]
+    assert by_name(quarantine(spark, f"{out_dir}/entries")) == reported
+    assert rows(job.result().select("file_path")) == [(str(folder / "d"),)]
+
+
 def test_loading_twice_equals_loading_once(spark, awkward_dir, tmp_path):
     seeds_path, items_path = table_paths(awkward_dir, "bulk_files", "stored_items")
     once = seeding.load_seeds(spark, seeds_path, ITEM_TABLE, f"{tmp_path}/once", items_path)
