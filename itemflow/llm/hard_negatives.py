@@ -5,8 +5,9 @@ anchors is clustered once. A task searches one block of candidates for one block
 merges the few best of each. That happens twice, for the positives and then for the band of scores below each. The
 results are exact, and nothing is collected or broadcast.
 
-Every block of anchors needs its own copy of the candidates. So that the shuffle holds only a few at a time, blocks are
-mined in waves, and each wave's triples are stored before the next begins.
+The candidates are shuffled only once, into stored buckets. Each block of anchors then travels to them, and its triples
+are stored before the next sets out. Where the blocks of candidates are many, a few go first as a pilot. What they find
+is a floor for all the others, whose walks end sooner and report only what can still enter the result.
 """
 
 import math
@@ -21,12 +22,14 @@ from itemflow.llm.shared_lists import Search, Vectors, cluster_anchors
 from itemflow.llm.support.arrays import from_lists, owners_of
 from itemflow.llm.support.frames import arrow_schema
 from itemflow.plans.materialize import saved
+from itemflow.sources.buckets import Buckets, read_buckets, write_buckets
 from itemflow.sources.folders import scratch_path, subfolder
 from itemflow.sources.tables import read_parquet, write_table
 
 # A block has about this many rows, or fewer if they hold this many components together.
 BLOCK_ANCHORS, BLOCK_CANDIDATES, BLOCK_COMPONENTS = 1 << 14, 1 << 17, 1 << 22
-BLOCKS_PER_WAVE = 2
+# With fewer blocks of candidates, a pilot saves less than its own job costs.
+MIN_BLOCKS_FOR_PILOT = 36
 TRIPLE_FIELDS = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
 _LONG = np.iinfo(np.int64)
@@ -50,6 +53,24 @@ def _every_block(blocks: range) -> Column:
     return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
 
 
+def _ranked(found: DataFrame, limit: int) -> DataFrame:
+    """The best rows of each band of each anchor, with their ``rank``."""
+    best_first = Window.partitionBy("anchor", "asker").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "key")
+    ranked = found.withColumn("asker", F.col("band.key")).withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= limit).drop("asker")
+
+
+def _with_raised_floors(anchors: DataFrame, last_results: DataFrame) -> DataFrame:
+    """Let each band that is already full begin at the score of its last result, with which a tie can still win."""
+    floors = F.map_from_entries(F.collect_list(F.struct("band.key", "score"))).alias("floors")
+    floors = last_results.groupBy("anchor").agg(floors).withColumnRenamed("anchor", "key")
+
+    def raised(band: Column) -> Column:
+        return band.withField("low", F.coalesce(F.try_element_at("floors", band["key"]), band["low"]))
+
+    return anchors.join(floors, "key", "left").withColumn("bands", F.transform("bands", raised)).drop("floors")
+
+
 @dataclass(frozen=True)
 class _Blocks:
     """All ``rows`` that take part, the length of the longest vector, and into how many blocks each side is dealt."""
@@ -58,15 +79,19 @@ class _Blocks:
     width: int
     anchor_blocks: int
     candidate_blocks: int
+    candidates: Buckets
 
     @classmethod
     def of(cls, rows: DataFrame) -> "_Blocks":
         size, anchors, width = rows.agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector"))).first()
-        width = width or 1
+        spark, width = rows.sparkSession, width or 1
         fitting = max(BLOCK_COMPONENTS // width, 1)
         anchor_blocks = math.ceil(max(anchors, 1) / min(BLOCK_ANCHORS, fitting))
-        for_all_cores = rows.sparkSession.sparkContext.defaultParallelism / min(anchor_blocks, BLOCKS_PER_WAVE)
-        return cls(rows, width, anchor_blocks, math.ceil(max(size / min(BLOCK_CANDIDATES, fitting), for_all_cores)))
+        blocks = max(math.ceil(size / min(BLOCK_CANDIDATES, fitting)), spark.sparkContext.defaultParallelism)
+        dealt, path = rows.drop("is_anchor").withColumn("block", _block(blocks)), scratch_path(spark, "candidates")
+        write_buckets(dealt, path, ["block"], at_least=blocks)
+        candidates = read_buckets(spark, path, ", ".join(map(" ".join, dealt.dtypes)), ["block"])
+        return cls(rows, width, anchor_blocks, blocks, candidates)
 
     def clustered_anchors(self) -> DataFrame:
         """The anchors with their ``anchor_block`` and their ``cluster`` in it."""
@@ -78,13 +103,21 @@ class _Blocks:
 
         return saved(anchors.groupBy("anchor_block").applyInArrow(cluster, anchors.schema), "anchors")
 
-    def waves(self) -> list[range]:
-        """The blocks of anchors that are mined together."""
-        blocks = range(self.anchor_blocks)
-        return [blocks[start : start + BLOCKS_PER_WAVE] for start in blocks[::BLOCKS_PER_WAVE]]
-
-    def search(self, anchors: DataFrame, wave: range, limit: int, same_label: bool) -> DataFrame:
-        """For each of the ``bands`` of a wave's anchors, the best rows as ``_FOUND_FIELDS`` with their ``rank``."""
+    def search(self, anchors: DataFrame, limit: int, same_label: bool) -> DataFrame:
+        """For each of the ``bands`` of one block of anchors, the best rows as ``_FOUND_FIELDS`` with their ``rank``.
+
+        After a pilot of ``p`` blocks, each other block reports about ``limit / p`` rows per band. The root of the
+        number of blocks therefore makes the fewest rows in all.
+        """
+        blocks = range(self.candidate_blocks)
+        if len(blocks) < MIN_BLOCKS_FOR_PILOT:
+            return _ranked(self._best_by_block(anchors, blocks, limit, same_label), limit)
+        anchors, pilot = saved(anchors, "asking-anchors"), math.isqrt(len(blocks))
+        first = saved(_ranked(self._best_by_block(anchors, blocks[:pilot], limit, same_label), limit), "pilot")
+        anchors = _with_raised_floors(anchors, first.where(F.col("rank") == limit))
+        return _ranked(self._best_by_block(anchors, blocks[pilot:], limit, same_label).union(first.drop("rank")), limit)
+
+    def _best_by_block(self, anchors: DataFrame, blocks: range, limit: int, same_label: bool) -> DataFrame:
         width, schema = self.width, arrow_schema(_FOUND_FIELDS)
 
         def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -103,16 +136,9 @@ class _Blocks:
             found = offered.select(["key", "vec_id"]).take(candidate)
             return pa.table([*anchor.columns, bands.take(band), *found.columns, score], schema=schema)
 
-        # A tile is little data but much work, so adaptive execution must not merge the tasks.
-        tile = ["anchor_block", "candidate_block"]
-        tasks = max(self.candidate_blocks, int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        asking = anchors.withColumn("candidate_block", _every_block(range(self.candidate_blocks)))
-        offered = self.rows.withColumn("candidate_block", _block(self.candidate_blocks))
-        offered = offered.withColumn("anchor_block", _every_block(wave))
-        asking, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, offered))
-        found = asking.cogroup(offered).applyInArrow(search_tile, _FOUND_FIELDS).withColumn("asker", F.col("band.key"))
-        best_first = Window.partitionBy("anchor", "asker").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "key")
-        return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= limit)
+        asking = anchors.withColumn("block", _every_block(blocks)).repartition(self.candidates.count, "block")
+        offered = self.candidates.rows.where(F.col("block").between(blocks[0], blocks[-1]))
+        return asking.groupBy("block").cogroup(offered.groupBy("block")).applyInArrow(search_tile, _FOUND_FIELDS)
 
 
 def _band_below(score: Column, least_percent: int, most_percent: int) -> list[Column]:
@@ -159,13 +185,13 @@ def mine_hard_negatives(
     all_anchors, path = blocks.clustered_anchors(), scratch_path(rows.sparkSession, "triples")
     any_score = F.struct("key", "vec_id", F.lit(0), F.lit(_LONG.min), F.lit(_LONG.max)).cast(_BAND)
     band = F.struct("key", "vec_id", "score", *_band_below(F.col("score"), least_percent, most_percent))
-    for wave in blocks.waves():
-        anchors = all_anchors.where(F.col("anchor_block").isin(*wave))
-        closest = blocks.search(anchors.withColumn("bands", F.array(any_score)), wave, positives, same_label=True)
+    for block in range(blocks.anchor_blocks):
+        anchors = all_anchors.where(F.col("anchor_block") == block)
+        closest = blocks.search(anchors.withColumn("bands", F.array(any_score)), positives, same_label=True)
         bands = closest.where((F.col("score") >= 0) & (band["low"] <= band["high"]))
         bands = bands.select(F.col("anchor").alias("key"), band.alias("band"))
         bands = bands.groupBy("key").agg(F.collect_list("band").alias("bands"))
-        found = blocks.search(anchors.join(bands, "key"), wave, negatives, same_label=False)
+        found = blocks.search(anchors.join(bands, "key"), negatives, same_label=False)
         triples = found.selectExpr(
             "anchor_id",
             "band.vec_id AS positive_id",
@@ -174,5 +200,5 @@ def mine_hard_negatives(
             "band.score AS positive_score",
             "score AS negative_score",
         )
-        write_table(triples, subfolder(path, f"wave={wave.start}"))
-    return read_parquet(rows.sparkSession, path, TRIPLE_FIELDS).drop("wave")
+        write_table(triples, subfolder(path, f"block={block}"))
+    return read_parquet(rows.sparkSession, path, TRIPLE_FIELDS).drop("block")

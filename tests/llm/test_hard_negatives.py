@@ -15,8 +15,9 @@ from itemflow.llm.queries import TRAINING_TRIPLES_SQL, training_triples
 from itemflow.llm.shared_lists import Search, Vectors, cluster_anchors
 from itemflow.sources.tables import table_path
 from tests.compare import assert_same_table
-from tests.frames import bag, frame, rows
+from tests.frames import bag, configured, frame, plan, rows
 from tests.llm.corpora import with_clashing_columns
+from tests.shuffles import FULL_PATHS, shuffled_scans
 
 SCHEMA = "vec_id bigint, embedding array<double>, topic string"
 MANY_TIES = {"scale": 2, "positives": 3, "negatives": 4, "least_percent": 0, "most_percent": 100}
@@ -65,6 +66,28 @@ def test_triples_equal_those_from_all_scores_in_any_blocks(spark, monkeypatch, o
     assert bag(mined(spark, table, **options)) == expected
 
 
+def test_candidates_stay_put_and_a_pilot_spares_most_results_without_changing_any(spark, monkeypatch):
+    searches, search = [], hard_negatives._Blocks._best_by_block
+
+    def recorded(*arguments):
+        searches.append(search(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(hard_negatives._Blocks, "_best_by_block", recorded)
+    monkeypatch.setattr(hard_negatives, "BLOCK_CANDIDATES", 100)
+    random, size, blocks = np.random.default_rng(2), 3600, 36
+    # The bands of the rare label are not full after the pilot.
+    labels = ["rare"] * 3 + random.choice(["a", "b", "c"], size - 3).tolist()
+    table = list(zip(range(size), random.normal(size=(size, 8)).tolist(), labels))
+    expected = by_all_scores(table, spacing=200, **MANY_TIES)
+    assert bag(mined(spark, table, spacing=200, **MANY_TIES)) == expected
+    _, _, pilot, rest = searches
+    assert pilot.count() + rest.count() < blocks * len(expected) / 2
+    with configured(spark, FULL_PATHS):
+        planned = plan(rest.select("*"))
+    assert "/candidates-" in planned and not any("/candidates-" in scan for scan in shuffled_scans(planned))
+
+
 def test_members_of_tight_clusters_stop_early_with_the_exact_result():
     random = np.random.default_rng(1)
     values = np.floor(256 * clustered(random, 20_000)).astype(np.int64)
