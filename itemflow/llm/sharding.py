@@ -7,20 +7,25 @@ Each dimension is quantised by the exact ranks of its values, the rows are sorte
 the order is cut into runs. Only grid lines, one total per sorted partition and the starts of the shards are collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
+from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemflow.plans.materialize import saved
 from itemflow.plans.slices import bigint_array, with_slice
+from itemflow.sources.folders import subfolder
+from itemflow.sources.tables import write_table
 
 GRID_BITS, MAX_GRID_BITS = 8, 12
 ROWS_PER_FILE = 200_000
 # The bits of ``monotonically_increasing_id`` that count the rows of one partition.
 _ROW_BITS = 33
+# Readers of the shards pass over a folder whose name starts with an underscore.
+_FILE_LIST, _EMPTY_SHARD = "_manifest/files", "_manifest/schema"
 
 
 def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
@@ -161,11 +166,32 @@ def write_shards(
     """Write the result of :func:`assign_shards` to new ``shard=N`` folders, without a shuffle, and list the files.
 
     Each file gives its ``file_path``, ``shard``, ``n_rows`` and, for every dimension, a struct of its ``min`` and
-    ``max``. Spark skips by the same statistics in the files' footers; other loaders can pick files from this list.
+    ``max``. That list is stored last, in ``_manifest``, where :func:`read_shards` and other loaders pick files from it.
     """
     writer = sharded.sortWithinPartitions("shard", "slot").write.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path, mode="errorifexists", partitionBy="shard")
     files = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
     bounds = (F.struct(F.min(name).alias("min"), F.max(name).alias("max")).alias(name) for name in dimensions)
     file_path = files.metadataColumn("_metadata")["file_path"].alias("file_path")
-    return files.groupBy(file_path, "shard").agg(F.count("*").alias("n_rows"), *bounds)
+    write_table(sharded.limit(0), subfolder(path, _EMPTY_SHARD))
+    listed = files.groupBy(file_path, "shard").agg(F.count("*").alias("n_rows"), *bounds)
+    return write_table(listed, subfolder(path, _FILE_LIST))
+
+
+def read_shards(spark: SparkSession, path: str, ranges: Mapping[str, tuple]) -> DataFrame:
+    """The rows of :func:`write_shards` within closed ``(least, greatest)`` ranges of its dimensions.
+
+    An end that is None is open, and a null lies within no range that has an end. Only files whose bounds reach into all
+    ranges are opened. Spark alone would list every file and read its footer; here just the chosen names are collected.
+    """
+    files, nothing = (spark.read.parquet(subfolder(path, name)) for name in (_FILE_LIST, _EMPTY_SHARD))
+    wanted = F.lit(True)
+    for name, (least, greatest) in ranges.items():
+        if least is not None:
+            files, wanted = files.where(F.col(name)["max"] >= least), wanted & (F.col(name) >= least)
+        if greatest is not None:
+            files, wanted = files.where(F.col(name)["min"] <= greatest), wanted & (F.col(name) <= greatest)
+    chosen = files.select("shard", "file_path").collect()
+    paths = [subfolder(path, f"shard={shard}", basename(file_path)) for shard, file_path in chosen]
+    found = spark.read.schema(nothing.schema).option("basePath", path).parquet(*paths) if paths else nothing
+    return found.where(wanted).to(nothing.schema)
