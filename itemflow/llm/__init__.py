@@ -9,6 +9,7 @@ from itemflow.llm.archives.warc import read_warc
 from itemflow.llm.chat import expand_conversations, parse_turns, trainable_text
 from itemflow.llm.collocations import mine_collocations
 from itemflow.llm.context_mixing import code_length, train_context_mixing_model, with_code_length
+from itemflow.llm.corpus_recall import with_recollections
 from itemflow.llm.decontamination import drop_contaminated, find_contamination
 from itemflow.llm.e8 import LatticeHash
 from itemflow.llm.embedding_dedup import find_similar_embeddings
@@ -18,7 +19,7 @@ from itemflow.llm.language_id import train_language_identifier, with_language
 from itemflow.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from itemflow.llm.packing import assemble_sequences, pack_pieces
 from itemflow.llm.positional_index import build_index, find_phrases, open_index
-from itemflow.llm.sharding import assign_shards, write_shards
+from itemflow.llm.sharding import assign_shards, read_shards, write_shards
 from itemflow.llm.substring_dedup import drop_repeated_passages, find_repeated_passages
 from itemflow.llm.tokens import tokenize_into_pieces
 from itemflow.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
@@ -50,6 +51,7 @@ __all__ = [
     "open_index",
     "pack_pieces",
     "parse_turns",
+    "read_shards",
     "read_warc",
     "tokenize_into_pieces",
     "train_context_mixing_model",
@@ -60,6 +62,7 @@ __all__ = [
     "unigram_scores",
     "with_code_length",
     "with_language",
+    "with_recollections",
     "with_toxicity",
     "write_shards",
 ]

@@ -15,6 +15,7 @@ well it has done in that text so far.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,8 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from itemflow.llm.match_predictor import LOG_ODDS, match_states
-from itemflow.llm.support.arrays import GOLDEN, as_lists, eight_byte_view, mix, portions, ranges
-from itemflow.llm.support.words import Words, text_bytes
+from itemflow.llm.support.arrays import GOLDEN, eight_byte_view, mix, portions, ranges
+from itemflow.llm.support.words import NON_SPACE, text_bytes
 
 ORDERS = np.array([0, 1, 2, 3, 4], np.uint64)
 MAX_ORDER = int(ORDERS.max())
@@ -44,6 +45,7 @@ STRIDES_AT_ONCE = 32768
 GRAMS_AT_ONCE, TEXTS_AT_ONCE = 1024, 24
 
 _BIT_PLACES = np.arange(8, dtype=np.uint64)
+_AS_READ = bytes(byte if NON_SPACE[byte] else ord(" ") for byte in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -57,11 +59,23 @@ class ByteStream:
     @classmethod
     def of(cls, texts: pa.Array) -> ByteStream:
         """Lay out a column of texts; a null text is empty."""
-        words = Words.of(texts, lower=True)
-        data, offsets = text_bytes(pc.binary_join(as_lists(words.strings(), words.offsets), " "))
+        data, offsets = text_bytes(pc.ascii_trim_whitespace(texts))
+        data = np.frombuffer(data.tobytes().translate(_AS_READ), np.uint8)
+        is_space = data == ord(" ")
+        surplus = np.flatnonzero(is_space[1:] & is_space[:-1])
+        data, offsets = np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets)
         view = eight_byte_view(np.insert(data, np.repeat(offsets, MAX_ORDER), END))
         return cls(view, offsets[:-1] + MAX_ORDER * np.arange(len(texts)), np.diff(offsets) + 1)
 
+    @cached_property
+    def data(self) -> np.ndarray:
+        """The byte at each place."""
+        return self.view[MAX_ORDER:].astype(np.uint8)
+
+    def match_states(self) -> np.ndarray:
+        """The state of the match predictor at each place, from each text's own past."""
+        return match_states(self.view[MAX_ORDER:], self.starts)
+
     def grams(self, places: np.ndarray) -> np.ndarray:
         """The grams at these places. Byte ``i`` of text ``t`` has the place ``starts[t] + i``."""
         return self.view[places] & np.uint64(256 ** (MAX_ORDER + 1) - 1)
@@ -171,8 +185,8 @@ class Mixer:
             rows[:, :-1], rows[:, -1] = weighted, np.sign(mixed) * self.corrections.take(entries)
         return terms.reshape(len(grams) + 1, -1)
 
-    def code_lengths(self, counts: np.ndarray, stream: ByteStream) -> np.ndarray:
-        """The bits that each text costs, adapting to it as it is read.
+    def code_lengths(self, counts: np.ndarray, stream: ByteStream, states: np.ndarray | None = None) -> np.ndarray:
+        """The bits that each text costs, adapting to it as it is read; ``states`` replace the stream's match states.
 
         Every text starts from the trained weights and learns only from its own past, so its cost does not depend
         on its neighbours. Texts advance together, stride by stride; sorted by length, the unfinished ones come first.
@@ -181,7 +195,7 @@ class Mixer:
         starts, lengths = stream.starts[order], stream.lengths[order]
         unfinished = np.searchsorted(-lengths, -np.arange(0, lengths[0], STRIDE))
         gains, nats = np.ones((len(order), len(ORDERS) + 2), np.float32), np.zeros(len(order))
-        states = sliding_window_view(np.pad(match_states(stream.view[MAX_ORDER:], starts), (0, STRIDE)), STRIDE)
+        states = sliding_window_view(np.pad(stream.match_states() if states is None else states, (0, STRIDE)), STRIDE)
         for steps in portions(unfinished, STRIDES_AT_ONCE):
             sizes = unfinished[steps]
             text, read = ranges(0, sizes), STRIDE * np.repeat(np.arange(steps.start, steps.stop), sizes)

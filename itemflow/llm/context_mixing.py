@@ -3,9 +3,11 @@
 Training reads every byte of the corpus once and reduces it to a table of grams and their counts, which grows with
 the corpus. From that table tasks fill the predictors' hashed counters, and then train the mixer online, shard by shard;
 the shards' mixers are averaged. Only the counters, whose number follows that of the grams, and the mixer are collected.
+The same scan and shuffle find what follows long contexts more than once, which stays a table.
 """
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.bit_mixer import ByteStream, Mixer, counters_of, short_counts
+from itemflow.llm.corpus_recall import MIN_SIGHTINGS, Cues, likeliest_sequels, recall, with_recollections
 from itemflow.llm.support.arrays import mix, ranges
 from itemflow.llm.support.frames import Columns, map_text_blocks, text_function, with_fields
 from itemflow.llm.support.memory import releasing_memory
@@ -34,16 +37,23 @@ SCORE_FIELDS = "n_bytes long, bits double, bits_per_byte double, log10_probabili
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The broadcast counters of all predictors, and their mixer."""
+    """The broadcast counters of the short contexts, the mixer, and the table of the long contexts' sequels."""
 
     counts: Broadcast
     mixer: Mixer
+    sequels: DataFrame
 
 
-def _count_grams(block: pa.RecordBatch) -> Columns:
+def _sightings(block: pa.RecordBatch) -> Columns:
+    """The grams of some texts, which have no ``sequel``, and then the contexts of their cues."""
     stream = ByteStream.of(block["text"])
     grams, counts = np.unique(stream.grams(ranges(stream.starts, stream.lengths)), return_counts=True)
-    return {"gram": grams.view(np.int64), "count": counts}
+    cues = Cues.of(stream)
+    return {
+        "key": np.concatenate([grams.view(np.int64), cues.contexts]),
+        "sequel": pa.concat_arrays([pa.nulls(len(grams), pa.binary()), cues.sequels(stream)]),
+        "count": np.pad(counts, (0, len(cues.places)), constant_values=1),
+    }
 
 
 def _fill_counters(grams: DataFrame, table_size: int) -> np.ndarray:
@@ -89,23 +99,31 @@ def train_context_mixing_model(docs: DataFrame, max_counters: int = MAX_COUNTERS
     """
     if not MIN_COUNTERS <= max_counters <= 1 << 32:
         raise ValueError(f"max_counters must be between {MIN_COUNTERS} and 2 ** 32")
-    partial = map_text_blocks(docs.select("text"), _count_grams, "gram long, count long", BLOCK_BYTES)
-    grams = saved(partial.groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts")
+    partial = map_text_blocks(docs.select("text"), _sightings, "key long, sequel binary, count long", BLOCK_BYTES)
+    seen, is_gram = partial.groupBy("key", "sequel").agg(F.sum("count").alias("count")), F.col("sequel").isNull()
+    seen = saved(seen.where(is_gram | (F.col("count") >= MIN_SIGHTINGS)), "sightings")
+    grams = seen.where(is_gram).select(F.col("key").alias("gram"), "count")
+    sequels = likeliest_sequels(seen.where(~is_gram).withColumnRenamed("key", "context"))
     table_size = min(max(COUNTERS_PER_GRAM * grams.count(), MIN_COUNTERS), max_counters)
     counts = docs.sparkSession.sparkContext.broadcast(_fill_counters(grams, table_size))
-    return ContextMixingModel(counts, _train_mixer(grams, counts))
+    return ContextMixingModel(counts, _train_mixer(grams, counts), sequels)
 
 
-def code_length(text: Column | str, model: ContextMixingModel) -> Column:
+def code_length(text: Column | str, model: ContextMixingModel, recalled: Column | str | None = None) -> Column:
     """A struct of ``SCORE_FIELDS``: what the whole text costs under the model.
 
     The model reads the words, with A-Z in lower case and joined by one space, and then an end byte, which
-    ``n_bytes`` counts too. A null or blank text is that byte alone.
+    ``n_bytes`` counts too. A null or blank text is that byte alone. Only with ``recalled``, the column that
+    ``with_recollections`` adds, does it also recognise the passages that its corpus repeats.
     """
+    mixer, counts = model.mixer, model.counts
 
-    def score(texts: pa.Array) -> Columns:
+    def score(texts: pa.Array, recollections: pa.ListArray | None = None) -> Columns:
         stream = ByteStream.of(texts)
-        bits = model.mixer.code_lengths(model.counts.value, stream)
+        states = stream.match_states()
+        if recollections is not None:
+            recall(states, stream, recollections.flatten())
+        bits = mixer.code_lengths(counts.value, stream, states)
         return {
             "n_bytes": stream.lengths,
             "bits": bits,
@@ -113,9 +131,15 @@ def code_length(text: Column | str, model: ContextMixingModel) -> Column:
             "log10_probability": -bits * math.log10(2),
         }
 
-    return text_function(score, SCORE_FIELDS, BLOCK_BYTES)(text)
+    return text_function(score, SCORE_FIELDS, BLOCK_BYTES)(text, *([] if recalled is None else [recalled]))
 
 
-def with_code_length(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
-    """Add or replace the fields of :func:`code_length`. Every row is scored by its text alone, without a shuffle."""
-    return with_fields(docs, code_length("text", model))
+def with_code_length(docs: DataFrame, model: ContextMixingModel, long_contexts: bool = True) -> DataFrame:
+    """Add or replace the fields of :func:`code_length`. Every row is scored by its text alone, and repeated rows alike.
+
+    Without ``long_contexts`` nothing is shuffled, but a passage that the corpus repeats costs about as much as any.
+    """
+    if not long_contexts:
+        return with_fields(docs, code_length("text", model))
+    name = f"recalled_{uuid.uuid4().hex}"
+    return with_fields(with_recollections(docs, model.sequels, name), code_length("text", model, name)).drop(name)

@@ -53,3 +53,10 @@ def match_states(view: np.ndarray, starts: np.ndarray) -> np.ndarray:
         states[places] = 1 + len(_VOTES) * np.minimum(streaks, MAX_STREAK) + right_bits
         streak = streaks[-1] + 1 if len(places) and places[-1] == stop - 1 and right_bits[-1] == 8 else 0
     return states
+
+
+def offer_guesses(states: np.ndarray, places: np.ndarray, streaks: np.ndarray, differences: np.ndarray) -> None:
+    """Take guesses from elsewhere, given by the bits that they got wrong, where their streak is the longer one."""
+    least_states = 1 + len(_VOTES) * np.minimum(streaks, MAX_STREAK)
+    surer = np.flatnonzero(least_states > states[places])
+    states[places[surer]] = least_states[surer] + 8 - np.frexp(differences[surer].astype(np.float32))[1]

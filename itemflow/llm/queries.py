@@ -79,8 +79,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by word counts, learned from six folds in seven."""
     docs, is_held_out = read_documents(spark, data_dir), held_out(LANGUAGE_MODEL_FOLDS)
     training = docs.where(~is_held_out)
-    baseline = llm.train_unigram_model(training)
-    cost = llm.code_length("text", llm.train_context_mixing_model(training))
+    baseline, model = llm.train_unigram_model(training), llm.train_context_mixing_model(training)
+    docs = llm.with_recollections(docs.select("doc_id", "text"), model.sequels)
+    cost = llm.code_length("text", model, "recalled")
     return llm.unigram_scores(docs, baseline, cost.alias("cost")).select(
         "doc_id",
         is_held_out.alias("held_out"),

@@ -10,7 +10,7 @@ import pytest
 from itemflow import llm
 from itemflow.llm import bit_mixer, match_predictor
 from itemflow.llm.bit_mixer import END, MAX_ORDER, ByteStream, Mixer, counters_of
-from itemflow.llm.support.arrays import eight_byte_view
+from itemflow.llm.support.arrays import GOLDEN, eight_byte_view
 from tests.frames import records, rows
 from tests.llm.corpora import LOWER_ASCII, Writer, documents, odd_documents, split_words, with_clashing_columns
 
@@ -70,25 +70,49 @@ def test_the_weights_adapt_to_a_foreign_text_as_it_is_read(model, monkeypatch):
     assert adapting < 0.9 * bits(model, foreign)
 
 
-def bit_by_bit(model, text):
+def as_read(text):
+    return " ".join(split_words((text or "").translate(LOWER_ASCII))).encode() + bytes([END])
+
+
+def cues(data):
+    """By place, the context and the sequel of each cue."""
+    hashes = {at: int.from_bytes(data[at - 8 : at], "little") * int(GOLDEN) % 2**64 for at in range(8, len(data))}
+    picked = {at for at, value in hashes.items() if value < 2**57}
+    places = [at for at in sorted(picked) if at >= 24 and picked.isdisjoint(range(at - 16, at))]
+    return {at: (data[at - 24 : at], data[at:end][:1024]) for at, end in zip(places, [*places[1:], None])}
+
+
+def repeated_sequels(texts):
+    seen = Counter(cue for text in texts for cue in cues(as_read(text)).values())
+    return {context: sequel for count, (context, sequel) in sorted(zip(seen.values(), seen)) if count > 1}
+
+
+def bit_by_bit(model, text, sequels=None):
     """The cost of a text, one bit after the other, with a dictionary for what the text has shown so far."""
-    data, mixer = " ".join(split_words(text.translate(LOWER_ASCII))).encode() + bytes([END]), model.mixer
+    data, mixer = as_read(text), model.mixer
+    own_cues, recalled, recalled_streak = cues(data) if sequels else {}, b"", 0
     counts = (model.counts.value.astype(np.uint32) << 16).view(np.float32)
     gains, gradient, last_seen, streak, total = np.ones(7), np.zeros(7), {}, 0, 0
     for place, byte in enumerate(data):
         gram = int.from_bytes((bytes([END] * MAX_ORDER) + data)[place : place + MAX_ORDER + 1], "little")
         source = last_seen.get(context := data[place - 12 : place] if place >= 12 else place)
         guess = data[source] if source is not None and place - source <= match_predictor.WINDOW_BYTES else None
+        if place in own_cues:
+            recalled, recalled_streak = sequels.get(own_cues[place][0], b""), 12
+        own_guess, sureness = guess, min(streak, 127)
+        if recalled and (guess is None or min(recalled_streak, 127) > sureness):
+            guess, sureness = recalled[0], min(recalled_streak, 127)
         for bit, counters in enumerate(counters_of(np.array([gram], np.uint64), len(counts))[0]):
             same, other = counts[counters], counts[counters ^ 1]
             gate = 8 * bit + min(int(same[-1] + other[-1]).bit_length(), 7)
             weighted = mixer.weights[gate] * np.log((same + 0.05) / (other + 0.05))
             correction = np.sign(sum(weighted)) * mixer.corrections[12 * gate + min(int(abs(sum(weighted))), 11)]
             vote = 0 if guess is None or (guess ^ byte) >> 8 - bit else -1 if (guess ^ byte) >> 7 - bit else 1
-            inputs = np.array([*weighted, correction, vote * math.log(1 + (min(streak, 127) + 1) ** 2 / 8)])
+            inputs = np.array([*weighted, correction, vote * math.log(1 + (sureness + 1) ** 2 / 8)])
             probability = 1 / (1 + math.exp(-inputs @ gains))
             total, gradient = total - math.log2(probability), gradient + (1 - probability) * inputs
-        last_seen[context], streak = place, streak + 1 if guess == byte else 0
+        last_seen[context], streak = place, streak + 1 if own_guess == byte else 0
+        recalled, recalled_streak = recalled[1:] if recalled[:1] == bytes([byte]) else b"", recalled_streak + 1
         if (place + 1) % bit_mixer.STRIDE == 0:
             gains, gradient = gains + (bit_mixer.READING_RATE * gradient).clip(-0.1, 0.1), np.zeros(7)
     return total
@@ -103,6 +127,23 @@ def test_costs_equal_those_of_coding_bit_by_bit(model, monkeypatch, window):
     assert bits(model, *texts) == pytest.approx([bit_by_bit(model, text) for text in texts], rel=1e-4)
 
 
+def test_passages_that_the_corpus_repeats_are_cheap_and_cost_what_they_do_bit_by_bit(spark):
+    writer = Writer(906)
+    twice, thrice, once = writer.text(400), writer.text(200), writer.text(400)
+    variant, capitals = writer.edited(thrice, 8), twice.encode().upper().decode()
+    corpus = [text for _, text in TRAINING] + [twice, capitals, once, *[thrice] * 3, *[variant] * 2]
+    model = llm.train_context_mixing_model(documents(spark, list(enumerate(corpus))))
+    texts = [twice, once, variant, f" {writer.text(30)} \t\n{thrice} {thrice}\n", thrice[:500], None]
+    scored = llm.with_code_length(documents(spark, [(7, text) for text in texts * 2]), model)
+    found, sequels = rows(scored.select("text", "bits")), repeated_sequels(corpus)
+    expected = {text: bit_by_bit(model, text, sequels) for text in texts}
+    assert Counter(text for text, _ in found) == Counter(texts * 2)
+    assert found == [(text, pytest.approx(expected[text], rel=1e-4)) for text, _ in found]
+    plain = llm.with_code_length(documents(spark, [(1, twice), (2, once)]), model, long_contexts=False)
+    plain = dict(rows(plain.select("text", "bits")))
+    assert expected[twice] < plain[twice] / 4 and expected[once] == pytest.approx(plain[once], rel=1e-4)
+
+
 def test_the_counters_are_the_counts_of_the_corpus_and_their_table_grows_with_it(spark, model):
     stream, counts = ByteStream.of(pa.array(text for _, text in TRAINING)), model.counts.value
     places = np.concatenate([start + np.arange(length) for start, length in zip(stream.starts, stream.lengths)])
