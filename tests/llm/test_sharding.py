@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise, product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,21 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, out_dir):
         assert 0 < sum(file[name]["min"] <= value <= file[name]["max"] for file in files) <= len(files) / 4
 
 
+def test_a_box_is_read_exactly_without_opening_the_files_outside_it(spark, out_dir):
+    table, dimensions = [*corpus(2000), (None, None, None, None), (1, "", "site3", float("nan"))], ["source", "quality"]
+    sharded = llm.assign_shards(frame(spark, SCHEMA, table), dimensions, 4)
+    files = records(llm.write_shards(sharded, out_dir, dimensions, rows_per_file=80))
+    assert llm.read_shards(spark, out_dir, {"quality": (None, None)}).count() == len(table)
+    outside = [file for file in files if file["source"]["max"] < "site3" or file["quality"]["min"] > 0.3]
+    assert len(outside) > len(files) / 2
+    for file in outside:
+        # Made-up damage, which fails any read of the file.
+        Path(out_dir, f"shard={file['shard']}", Path(file["file_path"]).name).write_bytes(b"spoilt")
+    box = llm.read_shards(spark, out_dir, {"source": ("site3", None), "quality": (0.1, 0.3)})
+    assert bag(box) == bag(sharded.where("source >= 'site3' AND quality BETWEEN 0.1 AND 0.3")) != Counter()
+    assert rows(llm.read_shards(spark, out_dir, {"source": ("zz", "zz")})) == []
+
+
 def test_clocks_keep_their_order_through_a_change_to_winter_time(spark):
     clocks = [(no, "", datetime(2024, 11, 3, 4) + timedelta(minutes=15 * no)) for no in range(16)]
     docs = frame(spark, "doc_id bigint, text string, seen timestamp_ntz", clocks)
@@ -98,6 +114,7 @@ def test_clocks_keep_their_order_through_a_change_to_winter_time(spark):
 def test_an_empty_corpus_has_no_shards(spark, out_dir, weight):
     sharded = llm.assign_shards(frame(spark, SCHEMA, []), ["source", "quality"], 3, weight and F.lit(weight))
     assert rows(sharded) == rows(llm.write_shards(sharded, out_dir, ["source"])) == []
+    assert llm.read_shards(spark, out_dir, {"source": ("a", "b")}).dtypes == sharded.dtypes
 
 
 def test_the_report_gives_each_document_with_its_size_and_checksum(spark, sample_dir):
