@@ -1,9 +1,9 @@
 """Scoring texts by how well a context-mixing model of the corpus compresses them.
 
-Training reads every byte of the corpus once and reduces it to a table of grams and their counts, which grows with
+Training reads every byte of the corpus and reduces it to a table of grams and their counts, which grows with
 the corpus. From that table tasks fill the predictors' hashed counters, and then train the mixer online, shard by shard;
 the shards' mixers are averaged. Only the counters, whose number follows that of the grams, and the mixer are collected.
-The same scan and shuffle find what follows long contexts more than once, which stays a table.
+The same scan counts the long contexts, and a second finds what follows them more than once, which stays a table.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.bit_mixer import ByteStream, Mixer, counters_of, short_counts
-from itemflow.llm.corpus_recall import MIN_SIGHTINGS, Cues, likeliest_sequels, recall, with_recollections
+from itemflow.llm.corpus_recall import MIN_SIGHTINGS, Cues, recall, repeated_sequels, with_recollections
 from itemflow.llm.support.arrays import mix, ranges
 from itemflow.llm.support.frames import Columns, map_text_blocks, text_function, with_fields
 from itemflow.llm.support.memory import releasing_memory
@@ -45,13 +45,13 @@ class ContextMixingModel:
 
 
 def _sightings(block: pa.RecordBatch) -> Columns:
-    """The grams of some texts, which have no ``sequel``, and then the contexts of their cues."""
+    """The grams of some texts, and then the contexts of their cues."""
     stream = ByteStream.of(block["text"])
     grams, counts = np.unique(stream.grams(ranges(stream.starts, stream.lengths)), return_counts=True)
     cues = Cues.of(stream)
     return {
         "key": np.concatenate([grams.view(np.int64), cues.contexts]),
-        "sequel": pa.concat_arrays([pa.nulls(len(grams), pa.binary()), cues.sequels(stream)]),
+        "is_gram": np.repeat([True, False], [len(grams), len(cues.places)]),
         "count": np.pad(counts, (0, len(cues.places)), constant_values=1),
     }
 
@@ -99,11 +99,11 @@ def train_context_mixing_model(docs: DataFrame, max_counters: int = MAX_COUNTERS
     """
     if not MIN_COUNTERS <= max_counters <= 1 << 32:
         raise ValueError(f"max_counters must be between {MIN_COUNTERS} and 2 ** 32")
-    partial = map_text_blocks(docs.select("text"), _sightings, "key long, sequel binary, count long", BLOCK_BYTES)
-    seen, is_gram = partial.groupBy("key", "sequel").agg(F.sum("count").alias("count")), F.col("sequel").isNull()
+    partial = map_text_blocks(docs.select("text"), _sightings, "key long, is_gram boolean, count long", BLOCK_BYTES)
+    seen, is_gram = partial.groupBy("key", "is_gram").agg(F.sum("count").alias("count")), F.col("is_gram")
     seen = saved(seen.where(is_gram | (F.col("count") >= MIN_SIGHTINGS)), "sightings")
     grams = seen.where(is_gram).select(F.col("key").alias("gram"), "count")
-    sequels = likeliest_sequels(seen.where(~is_gram).withColumnRenamed("key", "context"))
+    sequels = repeated_sequels(docs, seen.where(~is_gram).withColumnRenamed("key", "context"))
     table_size = min(max(COUNTERS_PER_GRAM * grams.count(), MIN_COUNTERS), max_counters)
     counts = docs.sparkSession.sparkContext.broadcast(_fill_counters(grams, table_size))
     return ContextMixingModel(counts, _train_mixer(grams, counts), sequels)

@@ -20,6 +20,7 @@ from itemflow.llm.bit_mixer import MAX_ORDER, ByteStream
 from itemflow.llm.match_predictor import CONTEXT_BYTES, offer_guesses
 from itemflow.llm.support.arrays import GOLDEN, mix, offsets_of, portions, ranges
 from itemflow.llm.support.frames import Columns, map_text_blocks
+from itemflow.llm.support.masks import is_set, mask_of
 from itemflow.llm.support.words import text_bytes
 from itemflow.plans.materialize import saved
 
@@ -66,10 +67,23 @@ class Cues:
         return sequels_and_gaps.take(2 * np.arange(len(self.places)))
 
 
-def likeliest_sequels(sightings: DataFrame) -> DataFrame:
-    """Of rows ``(context, sequel, count)``, the commonest ``sequel`` of each context; in a tie the greatest."""
-    likeliest = F.max(F.struct("count", "sequel"))["sequel"].alias("sequel")
-    return saved(sightings.groupBy("context").agg(likeliest), "sequels")
+def repeated_sequels(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Each ``context`` with the commonest of its repeated sequels as ``sequel``; in a tie the greatest.
+
+    ``contexts`` has the ``count`` of each in the texts, so that the sequels of the unique ones need not be shuffled.
+    """
+    mask = mask_of(contexts.where(F.col("count") >= MIN_SIGHTINGS), "context")
+    repeated = docs.sparkSession.sparkContext.broadcast(mask)
+
+    def sequels_of(block: pa.RecordBatch) -> Columns:
+        stream = ByteStream.of(block["text"])
+        cues = Cues.of(stream)
+        kept = is_set(repeated.value, cues.contexts)
+        return {"context": cues.contexts[kept], "sequel": cues.sequels(stream).filter(kept)}
+
+    seen = map_text_blocks(docs.select("text"), sequels_of, "context long, sequel binary")
+    seen = seen.groupBy("context", "sequel").count().where(F.col("count") >= MIN_SIGHTINGS)
+    return saved(seen.groupBy("context").agg(F.max(F.struct("count", "sequel"))["sequel"].alias("sequel")), "sequels")
 
 
 def with_recollections(docs: DataFrame, sequels: DataFrame, name: str = "recalled") -> DataFrame:
@@ -77,10 +91,12 @@ def with_recollections(docs: DataFrame, sequels: DataFrame, name: str = "recalle
 
     It holds one sequel per cue at most, however many copies a text has. All other columns are unchanged.
     """
+    known = docs.sparkSession.sparkContext.broadcast(mask_of(sequels, "context"))
 
     def cues_of(block: pa.RecordBatch) -> Columns:
         cues = Cues.of(ByteStream.of(block["text"]))
-        return {"content": block["content"].take(cues.texts), "context": cues.contexts}
+        kept = is_set(known.value, cues.contexts)
+        return {"content": block["content"].take(cues.texts[kept]), "context": cues.contexts[kept]}
 
     # Texts whose hashes collide only get each other's sequels too, which their own cues never ask for.
     content = F.xxhash64("text").alias("content")
