@@ -23,13 +23,12 @@ from itemflow.llm.e8 import LatticeHash
 from itemflow.llm.support.arrays import from_lists, offsets_of, portions
 from itemflow.llm.support.frames import row_key
 from itemflow.llm.support.links import join_trees, merge_classes, name_classes
+from itemflow.llm.support.masks import is_set, mask_of
 from itemflow.llm.support.tiles import deal_tiles, tile_sides, whole_tiles
 from itemflow.plans.materialize import saved
 
 CHUNK_VECTORS, STRIP_VECTORS = 1024, 128
 CROWDED_CELL = 16
-# Probes of empty cells are dropped before the shuffle, by a bit mask of this many bits per cell up to 32 MB.
-MASK_BITS_PER_CELL, MAX_MASK_WORDS = 32, 1 << 22
 MIN_RADIUS = 1e-3
 # More than a cosine in double precision can be off by.
 ROUNDING = 1e-9
@@ -54,40 +53,38 @@ def _sized_hash(rows: DataFrame) -> LatticeHash:
     return LatticeHash.for_rows(largest or 0)
 
 
-def _visits(nodes: DataFrame, lattice: LatticeHash, threshold: float, mask: np.ndarray) -> DataFrame:
-    """Each ``cell`` in the mask that a ``node`` probes, and whether it ``resides`` there.
+def _visits(nodes: DataFrame, lattice: LatticeHash, threshold: float, masks: list[np.ndarray]) -> DataFrame:
+    """Each ``cell`` in the first mask where a ``node`` ``resides``, and each in the second that it only probes.
 
     Cells are named so that vectors of other groups and lengths have none of them.
     """
-    radius, shared = max(math.sqrt(2 - 2 * threshold), MIN_RADIUS), nodes.sparkSession.sparkContext.broadcast(mask)
+    radius, shared = max(math.sqrt(2 - 2 * threshold), MIN_RADIUS), nodes.sparkSession.sparkContext.broadcast(masks)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[at : at + CHUNK_VECTORS] for batch in batches for at in range(0, len(batch), CHUNK_VECTORS)):
             for rows, matrix in _matrices(some["embedding"]):
                 cells = lattice.cells(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), radius)
                 cells ^= some["space"].to_numpy()[rows, None, None]
-                row, _, step = kept = np.nonzero(shared.value[(cells >> 6) % len(shared.value)] >> (cells & 63) & 1)
+                wanted = map(is_set, shared.value, np.split(cells, [1], axis=2))
+                row, _, step = kept = np.nonzero(np.dstack(list(wanted)))
                 yield pa.record_batch({"node": some["node"].take(rows[row]), "cell": cells[kept], "resides": step == 0})
 
     spaces = nodes.select("node", "embedding", F.xxhash64("group", F.size("embedding")).alias("space"))
     return spaces.mapInArrow(probe, "node long, cell long, resides boolean")
 
 
-def _occupied(census: DataFrame) -> np.ndarray:
-    """A mask with the bit of every cell of the census set."""
-    words = min(census.count() * MASK_BITS_PER_CELL // 64 + 1, MAX_MASK_WORDS)
-    bits = census.groupBy(F.pmod(F.shiftright("cell", 6), F.lit(words)))
-    bits, mask = bits.agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))")).toArrow(), np.zeros(words, np.int64)
-    mask[bits[0].to_numpy()] = bits[1].to_numpy()
-    return mask
-
-
 def _meetings(nodes: DataFrame, lattice: LatticeHash, threshold: float) -> DataFrame:
     """The visits to cells where another node resides, with the number of ``residents`` and the ``first`` of them."""
-    homes = _visits(nodes, replace(lattice, probes=1), threshold, mask=np.array([-1]))
+    homes = _visits(nodes, replace(lattice, probes=1), threshold, masks=[np.array([-1])] * 2)
     census = saved(homes.groupBy("cell").agg(F.count("*").alias("residents"), F.min("node").alias("first")), "cells")
-    visits = _visits(nodes, lattice, threshold, _occupied(census)).join(census, "cell")
-    return saved(visits.where("residents > 1 OR NOT resides"), "meetings")
+    # Nobody meets in most cells. Masks keep those out of the shuffle, on both sides of the join.
+    masks = [mask_of(census.where("residents > 1"), "cell"), mask_of(census, "cell")]
+    visits = saved(_visits(nodes, lattice, threshold, masks), "visits")
+    visited = nodes.sparkSession.sparkContext.broadcast(mask_of(visits, "cell"))
+    is_visited = F.arrow_udf(lambda cells: pa.array(is_set(visited.value, cells.to_numpy())), "boolean")
+    # Catalyst would otherwise infer the same filter for the other side of the join.
+    met = visits.join(census.where(is_visited.asNondeterministic()("cell")), "cell")
+    return saved(met.where("residents > 1 OR NOT resides"), "meetings")
 
 
 def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
