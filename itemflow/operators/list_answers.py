@@ -4,23 +4,24 @@ Copying the table per request would multiply it by their number. The first reque
 items, and each later one only those that differ from the answer before it.
 """
 
+from collections import Counter
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.functions.clock import local_stamp
 from itemflow.operators.export import PAGE_SIZE, envelope_pages
-from itemflow.operators.listing import ASCEND, BY_KEY, DESCEND, DIRECTIONS, SORT_COLUMNS, Ordering, requested_ordering
+from itemflow.operators.listing import BY_KEY, DIRECTIONS, SORT_COLUMNS, Ordering, requested_ordering
 from itemflow.operators.routing import LIST, UPDATE
 from itemflow.operators.validation import is_complete, validate_updates
-from itemflow.plans.dominance import dominance_sums
+from itemflow.plans.changing_order import WAYS, entry_positions
 from itemflow.plans.keyed_log import KeyedLog
 from itemflow.plans.latest import latest
 from itemflow.plans.materialize import saved
-from itemflow.plans.measures import previous, running_sum
-from itemflow.plans.positions import with_position
-from itemflow.plans.slices import bigint_array
+from itemflow.plans.measures import following, last_before, running_sum
+from itemflow.plans.slices import bigint_array, slice_rows, sliced_by
 from itemflow.schemas import ITEM_COLUMNS, ITEM_SCHEMA, VALUE_COLUMNS, WRITE_ORDER
 
 LIST_REQUEST_SCHEMA = "seq bigint, sort_column string, direction string, order_no int"
@@ -30,15 +31,16 @@ LIST_ANSWER_SCHEMA = (
 # Orderings are numbered by their place here, from 1; number 0 is the unsorted listing.
 ORDERINGS = [Ordering(column, direction) for column in SORT_COLUMNS for direction in DIRECTIONS]
 _ORDER_NUMBERS = range(len(ORDERINGS) + 1)
+_SINCE = [f"since_{number}" for number in _ORDER_NUMBERS]
+_UNTIL = [f"until_{number}" for number in _ORDER_NUMBERS]
 
 
-def _answer_no(order_no: Column | int, requests_before: Column | int) -> Column | int:
-    """One number for an ordering and a request among those for it; it grows from each to the next."""
-    return requests_before * len(_ORDER_NUMBERS) + order_no
+class _Answers(NamedTuple):
+    """The numbers of one ordering's answers: from ``first`` to just before ``end``, and shown from ``wanted`` on."""
 
-
-def _order_no() -> Column:
-    return F.col("answer_no") % len(_ORDER_NUMBERS)
+    first: int
+    wanted: int
+    end: int
 
 
 def list_requests(routed: DataFrame) -> DataFrame:
@@ -55,82 +57,118 @@ def _listed() -> Column:
     return F.when(is_complete(), F.struct(*VALUE_COLUMNS)).alias("listed")
 
 
-def _timeline(lists: DataFrame, writes: DataFrame) -> DataFrame:
-    """The distinct list requests and writes, each with the ``next_answers`` of all orderings from it on."""
-    lists, writes = lists.withColumn("is_request", F.lit(True)), writes.select(*WRITE_ORDER, "item_id", _listed())
-    traffic = saved(lists.unionByName(writes, allowMissingColumns=True).distinct(), "traffic")
-    asks = {number: F.col("order_no").eqNullSafe(number).cast("int") for number in _ORDER_NUMBERS}
-    counts = {f"asked_{number}": running_sum(asks[number]) for number in asks}
-    counted = KeyedLog.whole(traffic, WRITE_ORDER).scan(**counts)
-    next_answers = F.array(*(_answer_no(number, F.col(f"asked_{number}") - asks[number]) for number in asks))
-    return saved(counted.rows().select(*traffic.columns, next_answers.alias("next_answers")), "timeline")
-
+def _timeline(lists: DataFrame, writes: DataFrame, is_wanted: Column) -> tuple[DataFrame, list[_Answers], int]:
+    """The distinct list requests and the writes, with the answers of each ordering and the number of rows.
 
-def _changes(items: DataFrame, writes: DataFrame, last_answers: dict[int, int], shows_first: bool) -> DataFrame:
-    """By ``answer_no``, the items whose ``listed`` values differ from what they ``were`` in the answer before.
-
-    Items that nothing writes to appear only in the first answers, and come straight from the table. Unless one of
-    those answers is shown, only their times are kept.
+    Answers are numbered through one ordering after the other. ``since_N`` is the next of ordering N from a row on.
     """
-    is_asked = F.col("answer_no") <= F.lit([last_answers.get(number, -1) for number in _ORDER_NUMBERS])[_order_no()]
-    first_answers = F.lit([_answer_no(number, 0) for number in last_answers]).cast("array<bigint>")
-    stored, written = items.select("item_id", _listed()), writes.select("item_id").distinct()
-    changing = stored.join(written, "item_id", "left_semi").withColumn("next_answers", first_answers)
-    states = (
-        writes.unionByName(changing, allowMissingColumns=True)
-        .select("item_id", *WRITE_ORDER, "listed", F.explode("next_answers").alias("answer_no"))
-        .where(is_asked)
-    )
-    # The stored state has no seq, and within a struct that null ranks below every write.
-    states = saved(latest(states, ["item_id", "answer_no"], WRITE_ORDER), "states")
-    were = F.when(F.col("before.order_no") == F.col("order_no"), F.col("before.listed"))
-    changed = (
-        KeyedLog.of(states.withColumn("order_no", _order_no()), order=["order_no", "answer_no"])
-        .scan(before=previous("order_no", "listed"))
-        .where(~were.eqNullSafe(F.col("listed")))
+    lists = lists.select("seq", F.lit(True).alias("is_request"), "order_no")
+    writes = writes.select(*WRITE_ORDER, "item_id", _listed())
+    traffic = saved(lists.distinct(), "lists").unionByName(writes, allowMissingColumns=True)
+    size = traffic.count()
+    traffic, last_slice = sliced_by(traffic, "seq", slice_rows(traffic.sparkSession, size))
+    asked, skipped = Counter(), Counter()
+    by_slice = traffic.where(F.isnotnull("order_no")).groupBy("order_no", "_slice")
+    for number, slice_no, count, unwanted in by_slice.agg(F.count("*"), F.count_if(~is_wanted)).collect():
+        asked[number, slice_no] = count
+        skipped[number] += unwanted
+
+    earlier = Window.partitionBy("_slice").orderBy(*WRITE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    answers, since, first = [], {}, 0
+    for number in _ORDER_NUMBERS:
+        *starts, end = accumulate((asked[number, slice_no] for slice_no in range(last_slice + 1)), initial=first)
+        within = F.count(F.when(F.col("order_no") == number, 1)).over(earlier)
+        since[_SINCE[number]] = bigint_array(starts)[F.col("_slice")] + within
+        answers.append(_Answers(first, first + skipped[number], end))
+        first = end
+    return saved(traffic.withColumns(since).drop("_slice"), "timeline"), answers, size
+
+
+def _versions(items: DataFrame, writes: DataFrame, answers: list[_Answers], write_count: int) -> DataFrame:
+    """One row per state of an item, which ordering N meets from answer ``since_N`` to just before ``until_N``.
+
+    ``gain_N`` is what it adds to the size of the listing, and null unless it differs from the answer before. A state
+    has values only if ``is_listed``. Items that nothing writes to keep only their times, unless they are shown.
+    """
+    is_met = [f"since_{number} < until_{number}" for number in _ORDER_NUMBERS]
+    until = [f"coalesce(next.since_{number}, {own.end}L) AS until_{number}" for number, own in enumerate(answers)]
+
+    def with_gains(states: DataFrame, before: list[str]) -> DataFrame:
+        gains = (
+            f"if({met} AND NOT listed <=> {were}, int(isnotnull(listed)) - int(isnotnull({were})), NULL) AS gain_{no}"
+            for no, (met, were) in enumerate(zip(is_met, before))
+        )
+        return states.selectExpr("item_id", "listed.*", "isnotnull(listed) AS is_listed", *_SINCE, *_UNTIL, *gains)
+
+    first_writes = writes.groupBy("item_id").agg(F.struct(*(F.min(name).alias(name) for name in _SINCE)).alias("next"))
+    stored = items.where(is_complete()).select(*ITEM_COLUMNS).join(first_writes, "item_id", "left")
+    if not any(own.first == own.wanted < own.end for own in answers):
+        unused = (name for name in VALUE_COLUMNS if name not in SORT_COLUMNS)
+        stored = stored.withColumns({name: F.when(F.isnotnull("next"), F.col(name)) for name in unused})
+    since = (f"{own.first}L AS {name}" for name, own in zip(_SINCE, answers))
+    stored = saved(stored, "stored-versions").withColumn("listed", F.struct(*VALUE_COLUMNS))
+    stored = stored.selectExpr("item_id", "listed", "next", *since, *until)
+
+    # The stored state has no seq, and that null ranks below every write.
+    overwritten = stored.where(F.isnotnull("next")).select("item_id", "listed", *_SINCE)
+    written = (
+        KeyedLog.of(writes.unionByName(overwritten, allowMissingColumns=True), order=WRITE_ORDER, size=2 * write_count)
+        .scan(next=following(*_SINCE))
+        .apply(lambda part: part.selectExpr("item_id", *WRITE_ORDER, "listed", *_SINCE, *until))
+        .where(F.expr(" OR ".join(is_met)))
+        .scan(**{f"were_{no}": last_before(F.when(F.expr(met), F.struct("listed"))) for no, met in enumerate(is_met)})
+        .where(F.isnotnull("seq"))
         .rows()
-        .select("answer_no", "item_id", "listed", were.alias("were"))
     )
-    steady = stored.dropna().join(written, "item_id", "left_anti")
-    if not shows_first:
-        steady = steady.withColumn("listed", F.struct(*(F.col("listed")[name].alias(name) for name in SORT_COLUMNS)))
-    steady = saved(steady, "steady-items").withColumn("answer_no", F.explode(first_answers))
-    return saved(changed, "list-changes").unionByName(steady, allowMissingColumns=True)
-
-
-def _ranked_moves(changes: DataFrame) -> DataFrame:
-    """With a change, an item leaves the place of its old time and enters a new one. Rank these in their orderings."""
-
-    def move(values: str, delta: int) -> Column:
-        times = (F.col(values)[name].alias(name) for name in SORT_COLUMNS)
-        return F.when(F.isnotnull(values), F.struct(F.lit(delta).alias("delta"), *times))
-
-    def stamp_if(direction: str) -> Column:
-        numbered = ((number, each) for number, each in enumerate(ORDERINGS, 1) if each.direction == direction)
-        return F.coalesce(*(F.when(F.col("group") == number, F.col(each.column)) for number, each in numbered))
-
-    moves = changes.where(_order_no() > 0).select(
-        _order_no().alias("group"),
-        F.col("answer_no").alias("time"),
-        "item_id",
-        F.inline(F.array_compact(F.array(move("listed", 1), move("were", -1)))),
+    written = saved(with_gains(written, [f"were_{number}.listed" for number in _ORDER_NUMBERS]), "written-versions")
+    return with_gains(stored, ["NULL" for _ in _ORDER_NUMBERS]).unionByName(written)
+
+
+def _with_sizes(requests: DataFrame, versions: DataFrame, count: int) -> DataFrame:
+    """Add each listing's ``item_count``, and how many items it has ``added``, which is null if none differs."""
+    gains = (f"struct(since_{number} AS answer_no, gain_{number} AS gain)" for number in _ORDER_NUMBERS)
+    changes = versions.selectExpr(f"inline(array({', '.join(gains)}))").where(F.isnotnull("gain"))
+    growth = requests.join(changes.groupBy("answer_no").agg(F.sum("gain").alias("added")), "answer_no", "left")
+    by_ordering = KeyedLog.of(saved(growth, "list-growth"), "order_no", size=count)
+    return by_ordering.scan(item_count=running_sum(F.zeroifnull("added"))).rows()
+
+
+def _is_shown(order_no: int, answers: list[_Answers]) -> str:
+    return f"gain_{order_no} IS NOT NULL AND since_{order_no} >= {answers[order_no].wanted}"
+
+
+def _unplaced_changes(versions: DataFrame, requests: DataFrame, answers: list[_Answers], size: int) -> DataFrame:
+    """The rows without a position: those of the unsorted answers, and those of items that are gone."""
+    showing = [f"if({_is_shown(number, answers)}, since_{number}, NULL)" for number in _ORDER_NUMBERS]
+    unsorted = versions.where("is_listed").selectExpr(f"{showing[0]} AS answer_no", *ITEM_COLUMNS)
+    gone = versions.where("NOT is_listed").selectExpr(f"explode(array({', '.join(showing)}))", *ITEM_COLUMNS)
+    changes = unsorted.union(gone).where(F.isnotnull("answer_no"))
+    return KeyedLog.of(changes, "answer_no", ["item_id"], size).join(requests, "inner").rows()
+
+
+def _placed_changes(versions: DataFrame, requests: DataFrame, answers: list[_Answers], size: int) -> DataFrame:
+    """The rows with a position. The two directions of a time column share their sorts."""
+    choices = {name: [] for name in ("stamp", *(f"{end}_{way}" for end in ("since", "until", "shown") for way in WAYS))}
+    for sort_no, column in enumerate(SORT_COLUMNS):
+        values = {"stamp": column}
+        for way, direction in zip(WAYS, DIRECTIONS):
+            number = ORDERINGS.index(Ordering(column, direction)) + 1
+            values |= {f"{end}_{way}": f"{end}_{number}" for end in ("since", "until")}
+            values[f"shown_{way}"] = _is_shown(number, answers)
+        for name, value in values.items():
+            choices[name].append(f"WHEN {sort_no} THEN {value}")
+    chosen = (f"CASE sort_no {' '.join(cases)} END AS {name}" for name, cases in choices.items())
+    values = (f"if(shown_up OR shown_down, {name}, NULL) AS {name}" for name in VALUE_COLUMNS)
+    stays = (
+        versions.where("is_listed")
+        .withColumn("sort_no", F.explode(F.lit(list(range(len(SORT_COLUMNS))))))
+        .selectExpr("sort_no", *ITEM_COLUMNS, *chosen)
+        .where("since_up < until_up OR since_down < until_down")
+        .selectExpr("sort_no", "item_id", *choices, *values)
     )
-    order = [F.col("group"), stamp_if(ASCEND), stamp_if(DESCEND).desc(), *map(F.col, ("item_id", "time", "delta"))]
-    return with_position(moves, order, "rank").drop(*SORT_COLUMNS)
-
-
-def _positions(changes: DataFrame) -> DataFrame:
-    """Each change's place in its sorted listing: the items of the first answer up to it, and the net moves since."""
-    ranked, is_first = _ranked_moves(changes), F.col("time") == F.col("group")
-    counted = KeyedLog.whole(ranked, ["rank"]).scan(firsts=running_sum(is_first.cast("int"))).rows()
-    sizes = dict(ranked.where(is_first).groupBy("group").count().collect())
-    before_group = bigint_array(accumulate((sizes.get(number, 0) for number in _ORDER_NUMBERS), initial=0))
-    places = {"rank": F.col("rank") - F.col("firsts"), "firsts": F.col("firsts") - before_group[F.col("group")]}
-    counted = saved(counted.withColumns(places), "list-moves")
-    later = counted.where(~is_first)
-    placed = later.where("delta = 1").join(dominance_sums(later, later.count()), "rank")
-    placed = placed.unionByName(counted.where(is_first).withColumn("total", F.lit(0)))
-    return placed.selectExpr("time AS answer_no", "item_id", "firsts + total AS list_position")
+    moments = requests.where("order_no > 0").selectExpr("answer_no AS time", "seq", "order_no", "item_count")
+    placed = entry_positions(stays, moments, ITEM_COLUMNS, [own.end for own in answers], len(SORT_COLUMNS) * size)
+    return placed.withColumnRenamed("position", "list_position")
 
 
 def answer_listings(items: DataFrame, writes: DataFrame, lists: DataFrame, from_seq: int | None = None) -> DataFrame:
@@ -139,28 +177,22 @@ def answer_listings(items: DataFrame, writes: DataFrame, lists: DataFrame, from_
     A listing holds the items without a null, and ``item_count`` is its size. There is one row per item that is new or
     differs from the last listing with the same ordering, with its ``list_position`` in the whole listing unless that is
     unsorted, and one with the key alone per item that is gone. A request without such items has one row of nulls.
-    Requests before ``from_seq`` get no rows; they only are what the next ones are compared with.
+    Requests before ``from_seq`` get no rows; they only are what the next ones are compared with. ``writes`` should be
+    cheap to scan more than once.
     """
-    timeline, is_list = _timeline(lists, writes), F.col("order_no").isNotNull()
-    requests = timeline.where(is_list).select(
-        "seq", "sort_column", "direction", "order_no", F.col("next_answers")[F.col("order_no")].alias("answer_no")
-    )
-    is_wanted = F.lit(True) if from_seq is None else F.col("seq") >= from_seq
-    ends = requests.groupBy("order_no").agg(F.count_if(~is_wanted), F.max("answer_no")).collect()
-    skipped, last_answers = ({end["order_no"]: end[column] for end in ends} for column in (1, 2))
-    changes = _changes(items, timeline.where(~is_list), last_answers, shows_first=0 in skipped.values())
-    added = changes.groupBy("answer_no").agg((F.count("listed") - F.count("were")).alias("added"))
-    sizes = KeyedLog.of(saved(requests.join(added, "answer_no", "left"), "list-growth"), "order_no")
-    requests = saved(sizes.scan(item_count=running_sum(F.zeroifnull("added"))).rows().where(is_wanted), "list-requests")
-
-    first_wanted = bigint_array(_answer_no(number, skipped.get(number, 0)) for number in _ORDER_NUMBERS)
-    is_shown = F.col("answer_no") >= first_wanted[_order_no()]
-    changed = KeyedLog.of(changes.where(is_shown), "answer_no", ["item_id"]).join(requests, "inner").rows()
-    return (
-        changed.join(_positions(changes).where(is_shown), ["answer_no", "item_id"], "left")
-        .unionByName(requests.where(F.col("added").isNull()), allowMissingColumns=True)
-        .select("seq", "sort_column", "direction", "item_count", "list_position", "item_id", "listed.*")
-    )
+    is_wanted, is_list = F.lit(True) if from_seq is None else F.col("seq") >= from_seq, F.isnotnull("order_no")
+    timeline, answers, length = _timeline(lists, writes, is_wanted)
+    versions = _versions(items, timeline.where(~is_list).drop("order_no"), answers, length - answers[-1].end)
+    requests = timeline.where(is_list).select("seq", "order_no", F.array(*_SINCE)[F.col("order_no")].alias("answer_no"))
+    requests = saved(_with_sizes(requests, versions, answers[-1].end).where(is_wanted), "list-requests")
+
+    size, changed = versions.count(), requests.where(F.isnotnull("added"))
+    rows = requests.where(F.isnull("added"))
+    for changes in (_placed_changes, _unplaced_changes):
+        rows = rows.unionByName(changes(versions, changed, answers, size), allowMissingColumns=True)
+    sort_column, direction = (F.get(F.lit(list(names)), F.col("order_no") - 1) for names in zip(*ORDERINGS))
+    rows = rows.withColumns({"sort_column": sort_column, "direction": direction})
+    return rows.select("seq", "sort_column", "direction", "item_count", "list_position", *ITEM_COLUMNS)
 
 
 def answer_list_requests(items: DataFrame, routed: DataFrame) -> DataFrame:

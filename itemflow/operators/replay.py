@@ -8,6 +8,7 @@ from itemflow.operators.mutations import updated_by
 from itemflow.operators.routing import FETCH, UPDATE
 from itemflow.operators.validation import INVALID, check_update_bodies, is_valid
 from itemflow.plans.keyed_log import KeyedLog
+from itemflow.plans.materialize import saved
 from itemflow.plans.measures import following, last_seen
 from itemflow.schemas import ITEM_COLUMNS, VALUE_COLUMNS
 
@@ -57,7 +58,9 @@ def answer_item_requests(items: DataFrame, routed: DataFrame, puts: DataFrame |
         log = KeyedLog.of(requests).apply(read_bodies).distinct()
         states = look_up(log.scan(update=last_seen(F.col("change"))), items).rows()
     else:
-        states = _states_amid_puts(items, read_bodies(requests).distinct(), puts, requests.count() + puts.count())
+        # The search for hot keys and both parts of the log scan these, and none should parse the bodies again.
+        requests = saved(read_bodies(requests).distinct(), "item-requests")
+        states = _states_amid_puts(items, requests, puts, requests.count() + puts.count())
     outcome = F.when(F.col("errors").isNotNull(), INVALID).when(F.col("found"), OK).otherwise(NOT_FOUND)
     return states.withColumns({**updated_by("update"), "outcome": outcome}).select(
         "seq",

@@ -1,32 +1,57 @@
-"""Places in an order that changes over time, without sorting anything more than once."""
+"""Sums over all that is both earlier and lower, with a fixed number of shuffles however many events there are."""
 
-from pyspark.sql import DataFrame
+from math import isqrt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemflow.plans.keyed_log import KeyedLog
-from itemflow.plans.materialize import saved
-from itemflow.plans.measures import running_sum
+from itemflow.plans.keyed_log import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
+from itemflow.plans.slices import sliced_by
+
+DIGIT_BITS = 3
+
 
-DIGIT_BITS = 4
+def block_rows(spark: SparkSession, size: int) -> int:
+    """How many of ``size`` rows make up a block.
+
+    It grows with the root of the size, so that there are always far fewer pairs of blocks than rows.
+    """
+    return max(4 * isqrt(size), int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))), 1)
+
+
+def lower_sums(events: DataFrame, block: str, top_rank: int) -> DataFrame:
+    """Add the ``total`` of ``delta`` over the events of the same block with a lower ``rank`` and no greater ``time``.
+
+    Every lower rank first differs from an event's own in exactly one digit, so one running sum over time per digit
+    counts them all. A block stays in its task for all digits.
+    """
+    base, columns = 1 << DIGIT_BITS, events.columns
+    events = events.repartition(block).selectExpr("*", "0L AS total")
+    for shift in range(0, top_rank.bit_length(), DIGIT_BITS):
+        node = f"bigint({block}) * {top_rank + 1} + shiftright(rank, {shift + DIGIT_BITS}) AS node"
+        so_far = f"OVER (PARTITION BY node, {block} ORDER BY time, rank ROWS UNBOUNDED PRECEDING)"
+        below = (f"WHEN {bound} THEN sum(if(digit < {bound}, delta, 0)) {so_far}" for bound in range(1, base))
+        events = events.selectExpr("*", node, f"shiftright(rank, {shift}) % {base} AS digit")
+        events = events.selectExpr(*columns, f"total + CASE digit {' '.join(below)} ELSE 0 END AS total")
+    return events
 
 
-def dominance_sums(events: DataFrame, size: int) -> DataFrame:
-    """For each ``rank``, the ``total`` of ``delta`` over the events of its ``group`` with no greater rank or ``time``.
+def dominance_sums(events: DataFrame, top_rank: int) -> DataFrame:
+    """Add to each event the ``total`` of ``delta`` over the events with a lower ``rank`` and no greater ``time``.
 
-    The ranks are distinct, from 1 to ``size``. With +1 for entering an order and -1 for leaving it, the total
-    is a place in that order. Every lower rank first differs from an event's own in exactly one digit, so one running
-    sum over time per digit counts them all: a pass per digit, however many times there are.
+    Ranks and times are bigints from 0, and ``events`` should be cheap to scan more than once. Time is cut into periods
+    of about equally many events, each of which opens with one balance per rank. Ranks should therefore be few, such as
+    the numbers of blocks.
     """
-    base = 1 << DIGIT_BITS
-    events = events.select("group", "rank", "time", "delta", F.col("delta").cast("bigint").alias("total"))
-    for shift in range(0, size.bit_length(), DIGIT_BITS):
-        digit, higher_digits = F.shiftright("rank", shift) % base, F.shiftright("rank", shift + DIGIT_BITS)
-        split = events.withColumns({"node": F.concat_ws(":", "group", higher_digits), "digit": digit.cast("int")})
-        below = {
-            f"below_{bound}": running_sum(F.when(F.col("digit") < bound, F.col("delta")).otherwise(0))
-            for bound in range(1, min(base, (size >> shift) + 1))
-        }
-        scanned = KeyedLog.of(split, "node", ["time", "rank"], size).scan(**below).rows()
-        total = F.col("total") + F.array(F.lit(0), *below)[F.col("digit")]
-        events = saved(scanned.withColumn("total", total).select(*events.columns), "dominance")
-    return events.select("rank", "total")
+    events, last = sliced_by(events, "time", block_rows(events.sparkSession, events.count()))
+    periods = Window.partitionBy("rank").orderBy("_slice")
+    carried = {"delta": F.sum("net").over(periods), "until": F.lead("_slice", default=last).over(periods)}
+    balances = (
+        events.groupBy("rank", "_slice")
+        .agg(F.sum("delta").alias("net"))
+        .withColumns(carried)
+        .where("delta != 0 AND _slice < until")
+        .selectExpr("rank", "delta", "-1L AS time", "explode(sequence(_slice + 1, until)) AS _slice")
+    )
+    opened = events.unionByName(balances, allowMissingColumns=True)
+    return lower_sums(opened, "_slice", top_rank).where("time >= 0").drop("_slice")

@@ -4,7 +4,7 @@ Each can be computed by one window, and also piece by piece for a key that is cu
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -60,6 +60,11 @@ def last_seen(value: Column) -> Measure:
     )
 
 
+def last_before(value: Column) -> Measure:
+    """The most recent non-null ``value`` among the earlier rows."""
+    return replace(last_seen(value), within=lambda window: F.last(value, ignorenulls=True).over(_up_to(window, -1)))
+
+
 def running_sum(value: Column) -> Measure:
     """The sum so far of a ``value`` that is never null, the row's own included."""
     return Measure(

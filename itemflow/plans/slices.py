@@ -44,6 +44,12 @@ def sample_for_cuts(rows: DataFrame, rows_per_slice: int) -> tuple[DataFrame, in
     return rows.sample(stride / rows_per_slice, SAMPLE_SEED), stride
 
 
+def sampled_cuts(places: DataFrame, rows_per_slice: int) -> list[tuple]:
+    """Rows of ``places``, which has no nulls, that lie about one slice apart when sorted by all columns."""
+    sample, stride = sample_for_cuts(places, rows_per_slice)
+    return sorted(zip(*sample.toArrow().to_pydict().values()))[stride - 1 :: stride]
+
+
 def with_slice(rows: DataFrame, place: Column, cuts: Column, most_cuts: int) -> DataFrame:
     """Add ``_slice``, the number of values in the sorted array ``cuts`` that are at most ``place``.
 
@@ -62,6 +68,12 @@ def bigint_array(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
+def sliced_by(rows: DataFrame, order: str, rows_per_slice: int) -> tuple[DataFrame, int]:
+    """Add ``_slice`` by ranges of a bigint column without nulls, and give the number of the last slice."""
+    cuts = sorted({cut for (cut,) in sampled_cuts(rows.select(order), rows_per_slice)})
+    return with_slice(rows, F.col(order), bigint_array(cuts), max(len(cuts), 1)), len(cuts)
+
+
 def touched_ranges(rows: DataFrame, number: Column, ranges: Mapping[int, tuple[int, int]]) -> list[int]:
     """The keys of the closed ranges that hold some row's ``number``. Two rows per range are collected at most."""
     cuts = sorted({cut for low, high in ranges.values() for cut in (low, min(high + 1, -_LOWEST - 1))})

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from itemflow import ITEM_SCHEMA
+from itemflow.plans import materialize
 from itemflow.sources.tables import table_path
 
 STAMP = "2023-01-01 00:00:00"
@@ -86,6 +87,20 @@ def written_plans():
         yield plans
 
 
+@contextmanager
+def scratch_sizes():
+    """Gather the number of rows of every scratch table that is saved in a block, micro-batches included."""
+    sizes, write = [], materialize.write_table
+
+    def noted(result, path):
+        written = write(result, path)
+        sizes.append(written.count())
+        return written
+
+    with mock.patch.object(materialize, "write_table", noted):
+        yield sizes
+
+
 @contextmanager
 def configured(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""

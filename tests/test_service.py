@@ -12,16 +12,16 @@ from pyspark.errors import StreamingQueryException
 from itemflow import ITEM_COLUMNS
 from itemflow.jobs.requests import answer_lists, read_list_answer
 from itemflow.jobs.seeding import assess_loader_runs
-from itemflow.operators.listing import resolve_ordering
+from itemflow.operators.listing import DIRECTIONS, SORT_COLUMNS, resolve_ordering
 from itemflow.operators.routing import ITEMS_PATH
 from itemflow.queries.seeds import ITEM_TABLE, SEED_PUTS_SQL, SEED_REJECTS_SQL
 from itemflow.queries.streams import stream_whole_service
 from itemflow.sources.tables import read_table, table_path, table_paths
 from itemflow.streaming.service import ServiceStream
-from tests.awkward_data import write_rows
+from tests.awkward_data import write_data_folder, write_rows
 from tests.compare import assert_matches_sql, connect
 from tests.deliveries import Deliveries, crashing_after_first_write
-from tests.frames import bag, item, item_frame, records, rows, table_rows
+from tests.frames import bag, item, item_frame, records, rows, scratch_sizes, table_rows
 from tests.plain_json import check_body
 from tests.scans import spoil_snapshots_without
 
@@ -166,6 +166,26 @@ def test_the_backfilled_service_equals_serving_one_by_one_with_hot_keys(spark, a
     assert with_checked_bodies(stream_whole_service(spark, awkward_dir)) == OneByOne(awkward_dir).responses
 
 
+def listed_around_an_update(folder, size, copies=1):
+    """A data folder in which every ordering is asked for before and after one update, which comes in ``copies``."""
+    arguments = [None, *({column: direction} for column in SORT_COLUMNS for direction in DIRECTIONS)]
+    lists = [{"http_method": "GET", "url_path": ITEMS_PATH, "params": params} for params in arguments]
+    update = {"http_method": "PATCH", "url_path": f"{ITEMS_PATH}1", "body": '{"status": "fault"}'}
+    calls = [{**call, "seq": seq, "ts": datetime(2024, 6, 1)} for seq, call in enumerate([*lists, update, *lists])]
+    calls += [calls[len(lists)]] * (copies - 1)
+    stored = [dict(zip(ITEM_COLUMNS, item(str(number)))) for number in range(size)]
+    return write_data_folder(folder, stored_items=stored, gateway_requests=calls)
+
+
+def test_a_batch_saves_the_table_once_for_all_orderings(spark, tmp_path):
+    size, batches = 1000, 2
+    data_dir = listed_around_an_update(tmp_path, size)
+    with scratch_sizes() as sizes:
+        responses = stream_whole_service(spark, data_dir)
+    assert with_checked_bodies(responses) == OneByOne(data_dir).responses
+    assert sum(sizes) < 1.2 * size * batches
+
+
 def test_a_rerun_undoes_an_update_and_a_batch_without_lists_reads_only_its_buckets(spark, out_dir, tmp_path):
     entry = {"PutRequest": {"Item": {name: {"S": value} for name, value in zip(ITEM_COLUMNS, item("1"))}}}
     write_rows(tmp_path / "seeds", "bulk_files", [{"file_path": "a", "file_text": json.dumps({ITEM_TABLE: [entry]})}])
