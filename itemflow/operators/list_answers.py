@@ -198,8 +198,9 @@ def answer_listings(items: DataFrame, writes: DataFrame, lists: DataFrame, from_
 def answer_list_requests(items: DataFrame, routed: DataFrame) -> DataFrame:
     """:func:`answer_listings` for routed requests, whose valid updates of stored keys are the only writes."""
     updates = validate_updates(routed.where(F.col("route") == UPDATE)).valid
-    updates = saved(updates.select("seq", "item_id", "status", local_stamp(F.col("ts")).alias("updated_at")), "updates")
-    writes = KeyedLog.of(updates).join(items.select("item_id", "name", "image", "created_at"), "inner").rows()
+    updates = updates.select("seq", "item_id", "status", local_stamp(F.col("ts")).alias("updated_at"))
+    updates = KeyedLog.of(saved(updates.distinct(), "updates"))
+    writes = saved(updates.join(items.select("item_id", "name", "image", "created_at"), "inner").rows(), "writes")
     return answer_listings(items, writes.withColumn("is_request", F.lit(True)), list_requests(routed))
 
 

@@ -234,3 +234,12 @@ def test_list_answers_are_the_changes_between_whole_listings(spark, any_dir, out
     assert bag(answer_lists(spark, *table_paths(any_dir, "stored_items", "gateway_requests"), out_dir)) == expected
     for seq, listing in wholes.values():
         assert items_on(read_list_answer(spark, f"{out_dir}/answers", seq, PAGE_SIZE)) == listing
+
+
+def test_list_answers_save_the_table_once_and_no_copy_of_an_update(spark, tmp_path, out_dir):
+    size = 1000
+    inputs = table_paths(listed_around_an_update(tmp_path, size, copies=size), "stored_items", "gateway_requests")
+    with scratch_sizes() as sizes:
+        answers = answer_lists(spark, *inputs, out_dir)
+    assert dict(rows(answers.groupBy("seq").count())) == dict.fromkeys(range(5), size) | dict.fromkeys(range(6, 11), 1)
+    assert sum(sizes) < 1.2 * size
